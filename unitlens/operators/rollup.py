@@ -12,11 +12,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from unitlens.catalog import Metric
 from unitlens.functions.text import safe_ratio
 
 HIERARCHY = ("college_code", "dept_code")
+# Measures are summed as decimals so a sum is exact and does not depend on how
+# rows are split across tasks; ties between units then stay ties.
+EXACT = DecimalType(38, 10)
 LEVEL_NAMES = ("dept", "college", "total")
 
 
@@ -56,7 +60,7 @@ def base_metric_sums(facts: DataFrame, ids: Sequence[int], by: Sequence[str] = (
                      skip_nulls: bool = True, include_total: bool = True) -> DataFrame:
     """Sum each base metric id per ``by`` at department, college and institution level.
 
-    Output is wide: one ``m<id>`` column per id.  With ``skip_nulls`` a sum skips
+    Output is wide: one ``m<id>`` double column per id, summed exactly as decimals.  With ``skip_nulls`` a sum skips
     null values and is null only when the unit has no value; without it any null
     contributing value makes the sum null.  Conditional sums replace a pivot, so
     no value-discovery job runs.
@@ -65,19 +69,17 @@ def base_metric_sums(facts: DataFrame, ids: Sequence[int], by: Sequence[str] = (
     roll_aggs: list[Column] = []
     for i in ids:
         hit = F.col("row_id") == F.lit(i)
-        dept_aggs.append(F.sum(F.when(hit, F.col("value"))).alias(f"m{i}"))
+        dept_aggs.append(F.sum(F.when(hit, F.col("value").cast(EXACT))).alias(f"m{i}"))
         roll_aggs.append(F.sum(f"m{i}").alias(f"m{i}"))
         if not skip_nulls:
             dept_aggs.append(F.count_if(hit & F.col("value").isNull()).alias(f"z{i}"))
             roll_aggs.append(F.sum(f"z{i}").alias(f"z{i}"))
     dept = facts.groupBy(*by, *HIERARCHY).agg(*dept_aggs)
     rolled = rollup_levels(dept, by, roll_aggs, include_total=include_total)
+    sums = [F.col(f"m{i}").cast("double") for i in ids]
     if not skip_nulls:
-        rolled = rolled.select(
-            *by, *HIERARCHY, "level",
-            *[F.when(F.col(f"z{i}") > 0, F.lit(None).cast("double")).otherwise(F.col(f"m{i}"))
-              .alias(f"m{i}") for i in ids])
-    return rolled
+        sums = [F.when(F.col(f"z{i}") > 0, F.lit(None).cast("double")).otherwise(m) for i, m in zip(ids, sums)]
+    return rolled.select(*by, *HIERARCHY, "level", *[m.alias(f"m{i}") for i, m in zip(ids, sums)])
 
 
 def metric_expression(metric: Metric, guard: str = "nonzero") -> Column:

@@ -16,7 +16,7 @@ from unitlens import catalog
 from unitlens.functions.text import relative_change
 from unitlens.operators.peers import attach_benchmark, benchmark_status, empirical_cutoffs, tertile_band
 from unitlens.operators.reshape import unpivot_metrics
-from unitlens.operators.rollup import rollup_levels
+from unitlens.operators.rollup import EXACT, rollup_levels
 from unitlens.sources.tables import Warehouse
 
 POPULATION_COLUMNS = (
@@ -55,14 +55,15 @@ def _rates(rows: DataFrame, period: str, college: str, dept: str, outcomes: dict
     """
     dept_aggs = [F.count(F.lit(1)).alias("_n")]
     for out, src in outcomes.items():
-        dept_aggs += [F.sum(src).alias(f"_s_{out}"), F.count(src).alias(f"_c_{out}")]
+        dept_aggs += [F.sum(F.col(src).cast(EXACT)).alias(f"_s_{out}"), F.count(src).alias(f"_c_{out}")]
     per_dept = rows.groupBy(period, F.col(college).alias("college_code"),
                             F.col(dept).alias("dept_code")).agg(*dept_aggs)
     roll = [F.sum("_n").alias("n")]
     for out in outcomes:
         roll += [F.sum(f"_s_{out}").alias(f"_s_{out}"), F.sum(f"_c_{out}").alias(f"_c_{out}")]
     rolled = rollup_levels(per_dept, [period], roll)
-    means = [F.when(F.col(f"_c_{o}") > 0, F.col(f"_s_{o}") / F.col(f"_c_{o}")).alias(o) for o in outcomes]
+    means = [F.when(F.col(f"_c_{o}") > 0, F.col(f"_s_{o}").cast("double") / F.col(f"_c_{o}")).alias(o)
+             for o in outcomes]
     return rolled.select(*UNIT_KEYS, period, F.col("n").cast("long").alias("n"), *means)
 
 
