@@ -112,6 +112,5 @@ def keep_latest_period(df: DataFrame, by: Sequence[str], period: str = "year_id"
 def trailing_by_group(df: DataFrame, by: Sequence[str], back: int = catalog.TREND_BACK_YEARS,
                       period: str = "cohort") -> DataFrame:
     """Keep periods within ``back`` of each group's own latest period."""
-    w = Window.partitionBy(*by)
-    latest = F.max(period).over(w)
-    return df.filter(F.col(period) >= latest - back)
+    latest = F.max(period).over(Window.partitionBy(*by))
+    return df.withColumn("_latest", latest).filter(F.col(period) >= F.col("_latest") - back).drop("_latest")
