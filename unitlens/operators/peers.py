@@ -61,12 +61,31 @@ def approximate_cutoffs(df: DataFrame, by: Sequence[str], value: str = "value",
     return out.select(*by, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def tertile_band(value: Column, low: Column, high: Column, low_is_better: Column | bool = False) -> Column:
+def _sql(x) -> str:
+    if isinstance(x, bool):
+        return "true" if x else "false"
+    return x
+
+
+def tertile_band_sql(value: str, low: str, high: str, low_is_better: str | bool = False) -> str:
+    """``tertile_band`` as SQL text over column names or SQL expressions."""
+    swap = _sql(low_is_better)
+    return (f"CASE WHEN {value} IS NULL OR {low} IS NULL OR {high} IS NULL THEN CAST(NULL AS STRING) "
+            f"WHEN {value} < {low} THEN CASE WHEN {swap} THEN 'top' ELSE 'bottom' END "
+            f"WHEN {value} > {high} THEN CASE WHEN {swap} THEN 'bottom' ELSE 'top' END "
+            f"ELSE 'middle' END")
+
+
+def tertile_band(value: Column | str, low: Column | str, high: Column | str,
+                 low_is_better: Column | str | bool = False) -> Column:
     """Below the low cutoff -> bottom, above the high -> top, other non-null -> middle.
 
     A value equal to a cutoff is middle, so ties share a band.  When lower is
-    better, top and bottom swap.  Null value or cutoffs give null.
+    better, top and bottom swap.  Null value or cutoffs give null.  String
+    arguments are column names or SQL expressions and build one expression.
     """
+    if all(isinstance(x, (str, bool)) for x in (value, low, high, low_is_better)):
+        return F.expr(tertile_band_sql(value, low, high, low_is_better))
     swap = F.lit(low_is_better) if isinstance(low_is_better, bool) else low_is_better
     below = F.when(swap, F.lit("top")).otherwise(F.lit("bottom"))
     above = F.when(swap, F.lit("bottom")).otherwise(F.lit("top"))
@@ -74,16 +93,28 @@ def tertile_band(value: Column, low: Column, high: Column, low_is_better: Column
             .when(value < low, below).when(value > high, above).otherwise(F.lit("middle")))
 
 
-def benchmark_status(change: Column, benchmark: Column, low_is_better: Column | bool = False) -> Column:
+def benchmark_status_sql(change: str, benchmark: str, low_is_better: str | bool = False) -> str:
+    """``benchmark_status`` as SQL text."""
+    swap = _sql(low_is_better)
+    return (f"CASE WHEN {change} > {benchmark} THEN CASE WHEN {swap} THEN 'unfavorable' ELSE 'favorable' END "
+            f"WHEN {change} < {benchmark} THEN CASE WHEN {swap} THEN 'favorable' ELSE 'unfavorable' END END")
+
+
+def benchmark_status(change: Column | str, benchmark: Column | str,
+                     low_is_better: Column | str | bool = False) -> Column:
     """Change above the benchmark -> favorable, below -> unfavorable; equal or null -> null."""
+    if all(isinstance(x, (str, bool)) for x in (change, benchmark, low_is_better)):
+        return F.expr(benchmark_status_sql(change, benchmark, low_is_better))
     swap = F.lit(low_is_better) if isinstance(low_is_better, bool) else low_is_better
     up = F.when(swap, F.lit("unfavorable")).otherwise(F.lit("favorable"))
     down = F.when(swap, F.lit("favorable")).otherwise(F.lit("unfavorable"))
     return F.when(change > benchmark, up).when(change < benchmark, down)
 
 
-def sign_status(c: Column) -> Column:
+def sign_status(c: Column | str) -> Column:
     """Positive -> favorable, negative -> unfavorable, zero or null -> null."""
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN {c} > 0 THEN 'favorable' WHEN {c} < 0 THEN 'unfavorable' END")
     return F.when(c > 0, F.lit("favorable")).when(c < 0, F.lit("unfavorable"))
 
 

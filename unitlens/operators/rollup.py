@@ -8,14 +8,12 @@ the Expand of grouping sets only ever sees department rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from unitlens.catalog import Metric
-from unitlens.functions.text import safe_ratio
 
 HIERARCHY = ("college_code", "dept_code")
 # Measures are summed as decimals so a sum is exact and does not depend on how
@@ -31,17 +29,19 @@ def hierarchy_sets(by: Sequence[str], levels: Sequence[str] = HIERARCHY,
     return [list(by) + list(levels[:k]) for k in range(len(levels), last - 1, -1)]
 
 
-def level_column(gid: Column, n_levels: int = 2, names: Sequence[str] = LEVEL_NAMES) -> Column:
-    """Map ``grouping_id()`` over (..., level_1, ..., level_n) to a level name.
+def level_column(gid: str = "_gid", n_levels: int = 2, names: Sequence[str] = LEVEL_NAMES) -> Column:
+    """Map the ``grouping_id()`` column over (..., level_1, ..., level_n) to a level name.
 
     Grouping id bit 0 is the last grouping column, so dropping the k finest levels
     gives ``2**k - 1``.  This tells a subtotal from a null code, unlike a label test.
     """
-    expr = None
-    for k in range(n_levels + 1):
-        cond = gid == F.lit((1 << k) - 1)
-        expr = F.when(cond, F.lit(names[k])) if expr is None else expr.when(cond, F.lit(names[k]))
-    return expr
+    return F.expr(level_sql(gid, n_levels, names))
+
+
+def level_sql(gid: str = "_gid", n_levels: int = 2, names: Sequence[str] = LEVEL_NAMES) -> str:
+    """``level_column`` as SQL text: one expression, one call into the JVM."""
+    cases = " ".join(f"WHEN {gid} = {(1 << k) - 1} THEN '{names[k]}'" for k in range(n_levels + 1))
+    return f"CASE {cases} END"
 
 
 def rollup_levels(df: DataFrame, by: Sequence[str], aggs: Sequence[Column],
@@ -52,8 +52,9 @@ def rollup_levels(df: DataFrame, by: Sequence[str], aggs: Sequence[Column],
     Codes of the levels above a row's level are null; ``level`` says which.
     """
     sets = hierarchy_sets(by, levels, include_total)
-    out = df.groupingSets(sets, *by, *levels).agg(*aggs, F.grouping_id().alias("_gid"))
-    return out.withColumn("level", level_column(F.col("_gid"), len(levels), names)).drop("_gid")
+    out = df.groupingSets(sets, *by, *levels).agg(*aggs, F.expr("grouping_id() AS _gid"))
+    keep = [c for c in out.columns if c != "_gid"]
+    return out.select(*keep, F.expr(f"{level_sql('_gid', len(levels), names)} AS level"))
 
 
 def base_metric_sums(facts: DataFrame, ids: Sequence[int], by: Sequence[str] = ("year_id",),
@@ -65,38 +66,45 @@ def base_metric_sums(facts: DataFrame, ids: Sequence[int], by: Sequence[str] = (
     contributing value makes the sum null.  Conditional sums replace a pivot, so
     no value-discovery job runs.
     """
-    dept_aggs: list[Column] = []
-    roll_aggs: list[Column] = []
-    for i in ids:
-        hit = F.col("row_id") == F.lit(i)
-        dept_aggs.append(F.sum(F.when(hit, F.col("value").cast(EXACT))).alias(f"m{i}"))
-        roll_aggs.append(F.sum(f"m{i}").alias(f"m{i}"))
-        if not skip_nulls:
-            dept_aggs.append(F.count_if(hit & F.col("value").isNull()).alias(f"z{i}"))
-            roll_aggs.append(F.sum(f"z{i}").alias(f"z{i}"))
-    dept = facts.groupBy(*by, *HIERARCHY).agg(*dept_aggs)
-    rolled = rollup_levels(dept, by, roll_aggs, include_total=include_total)
-    sums = [F.col(f"m{i}").cast("double") for i in ids]
+    exact = EXACT.simpleString()
+    dept_aggs = [f"sum(CASE WHEN row_id = {i} THEN CAST(value AS {exact}) END) AS m{i}" for i in ids]
+    roll_aggs = [f"sum(m{i}) AS m{i}" for i in ids]
     if not skip_nulls:
-        sums = [F.when(F.col(f"z{i}") > 0, F.lit(None).cast("double")).otherwise(m) for i, m in zip(ids, sums)]
-    return rolled.select(*by, *HIERARCHY, "level", *[m.alias(f"m{i}") for i, m in zip(ids, sums)])
-
-
-def metric_expression(metric: Metric, guard: str = "nonzero") -> Column:
-    """A catalog metric over the wide ``m<id>`` sums of one unit and year."""
-    cols = [F.col(f"m{i}") for i in metric.inputs]
+        dept_aggs += [f"count_if(row_id = {i} AND value IS NULL) AS z{i}" for i in ids]
+        roll_aggs += [f"sum(z{i}) AS z{i}" for i in ids]
+    dept = facts.groupBy(*by, *HIERARCHY).agg(*[F.expr(a) for a in dept_aggs])
+    rolled = rollup_levels(dept, by, [F.expr(a) for a in roll_aggs], include_total=include_total)
+    if skip_nulls:
+        sums = [f"CAST(m{i} AS DOUBLE) AS m{i}" for i in ids]
+    else:
+        sums = [f"CASE WHEN z{i} > 0 THEN CAST(NULL AS DOUBLE) ELSE CAST(m{i} AS DOUBLE) END AS m{i}" for i in ids]
+    return rolled.select(*by, *HIERARCHY, "level", *[F.expr(x) for x in sums])
+
+
+def metric_sql(metric: Metric, guard: str = "nonzero") -> str:
+    """A catalog metric over the wide ``m<id>`` sums of one unit and year, as SQL text.
+
+    Ratios are null when either side is null or the denominator is 0 (not above
+    0 with ``guard='positive'``); sums are null when any part is null.
+    """
+    cols = [f"m{i}" for i in metric.inputs]
     if metric.kind == "base":
         return cols[0]
     if metric.kind == "ratio":
-        return safe_ratio(cols[0], cols[1], guard)
+        test = ">" if guard == "positive" else "<>"
+        return f"CASE WHEN {cols[1]} {test} 0 THEN {cols[0]} / {cols[1]} END"
     if metric.kind == "sum":
-        return reduce(lambda a, b: a + b, cols)
+        return " + ".join(cols)
     raise ValueError(f"unknown metric kind {metric.kind!r}")
 
 
+def metric_expression(metric: Metric, guard: str = "nonzero") -> Column:
+    return F.expr(metric_sql(metric, guard))
+
+
 def derive_metrics(wide: DataFrame, metrics: Sequence[Metric], keys: Sequence[str],
                    guard: str = "nonzero") -> DataFrame:
     """Compute every catalog metric from the sums and return it long, nulls dropped."""
-    derived = wide.select(*keys, *[metric_expression(m, guard).alias(m.name) for m in metrics])
+    derived = wide.select(*keys, *[F.expr(f"{metric_sql(m, guard)} AS {m.name}") for m in metrics])
     long = derived.unpivot(list(keys), [m.name for m in metrics], "metric", "value")
     return long.filter(F.col("value").isNotNull())

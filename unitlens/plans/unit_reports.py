@@ -19,7 +19,7 @@ from unitlens.functions.text import unit_label
 from unitlens.operators.facts import latest_per_key
 from unitlens.operators.hierarchy import attach_hierarchy, college_names, department_names, org_hierarchy
 from unitlens.operators.peers import (
-    approximate_cutoffs, attach_benchmark, benchmark_status as status_expr, empirical_cutoffs,
+    approximate_cutoffs, attach_benchmark, benchmark_status_sql as status_sql, empirical_cutoffs,
     metric_visibility, tertile_band,
 )
 from unitlens.operators.periods import (
@@ -33,8 +33,9 @@ from unitlens.sources.tables import Warehouse, literal_frame
 UNIT_KEYS = ("level", "college_code", "dept_code")
 
 
-def _low_better():
-    return F.col("metric").isin(*catalog.LOW_IS_BETTER)
+def _low_better() -> str:
+    """SQL test for metrics where lower is better."""
+    return "metric IN (" + ", ".join(f"'{m}'" for m in catalog.LOW_IS_BETTER) + ")"
 
 
 def _instructional(col: str = "college_code"):
@@ -127,11 +128,10 @@ def institution_changes(wh: Warehouse) -> DataFrame:
 
 def _with_status(df: DataFrame, wh: Warehouse) -> DataFrame:
     out = attach_benchmark(df, institution_changes(wh))
-    not_total = F.col("level") != "total"
-    for k in (1, 5):
-        s = status_expr(F.col(f"change_{k}"), F.col(f"bench_{k}"), _low_better())
-        out = out.withColumn(f"status_{k}", F.when(not_total, s))
-    return out
+    status = {f"status_{k}": F.expr(f"CASE WHEN level <> 'total' THEN "
+                                    f"{status_sql(f'change_{k}', f'bench_{k}', _low_better())} END")
+              for k in (1, 5)}
+    return out.withColumns(status)
 
 
 def benchmark_status(wh: Warehouse) -> DataFrame:
@@ -145,12 +145,10 @@ def _trend(wh: Warehouse, units) -> DataFrame:
     rows = (trailing_six_years(wh)
             .filter(units & F.col("metric").isin(*catalog.TREND_METRICS))
             .join(_year_names(wh), "year_id", "left"))
-    w = Window.partitionBy(*UNIT_KEYS, "metric")
-    for k in (0, 1, 5):
-        rows = rows.withColumn(f"_v{k}", F.max(F.when(F.col("offset") == k, F.col("value"))).over(w))
-    for k in (1, 5):
-        rows = rows.withColumn(f"change_{k}", F.when(F.col(f"_v{k}") != 0,
-                                                      (F.col("_v0") - F.col(f"_v{k}")) / F.col(f"_v{k}")))
+    over = "OVER (PARTITION BY level, college_code, dept_code, metric)"
+    vals = {k: f"max(CASE WHEN offset = {k} THEN value END) {over}" for k in (0, 1, 5)}
+    rows = rows.withColumns({f"change_{k}": F.expr(f"CASE WHEN {vals[k]} <> 0 THEN ({vals[0]} - {vals[k]}) / {vals[k]} END")
+                             for k in (1, 5)})
     return _with_status(rows, wh)
 
 
@@ -243,8 +241,7 @@ def approx_peer_cutoffs(wh: Warehouse) -> DataFrame:
 
 
 def _band(df: DataFrame) -> DataFrame:
-    return df.withColumn("band", tertile_band(F.col("value"), F.col("low_cutoff"),
-                                              F.col("high_cutoff"), _low_better()))
+    return df.withColumn("band", tertile_band("value", "low_cutoff", "high_cutoff", _low_better()))
 
 
 def tertile_bands(wh: Warehouse) -> DataFrame:

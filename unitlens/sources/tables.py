@@ -119,13 +119,24 @@ class Warehouse:
         return self._memo[key]
 
 
+def _sql_literal(value, sql_type: str) -> str:
+    if value is None:
+        return f"CAST(NULL AS {sql_type})"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"CAST({value!r} AS {sql_type})"
+
+
 def literal_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A small configuration table built as JVM literals (no Python workers, no RDD).
 
     ``schema`` is ``"name type, name type"``; used for catalog lookups whose size is
-    fixed by configuration, never for data.
+    fixed by configuration, never for data.  Built as one SQL expression so it
+    costs a single call into the JVM.
     """
     from pyspark.sql import functions as F
     fields = [f.strip().split() for f in schema.split(",")]
-    structs = [F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, fields)]) for row in rows]
-    return spark.range(1).select(F.inline(F.array(*structs)))
+    structs = ", ".join(
+        "named_struct(" + ", ".join(f"'{n}', {_sql_literal(v, t)}" for v, (n, t) in zip(row, fields)) + ")"
+        for row in rows)
+    return spark.range(1).select(F.expr(f"inline(array({structs}))"))
