@@ -384,3 +384,199 @@ LEFT JOIN unit_metrics m ON m.rowid = f.row_id
 LEFT JOIN leaf_units l ON l.atoms = f.auc_id
 WHERE y.year_id IS NULL OR m.rowid IS NULL OR l.atoms IS NULL OR f.value IS NULL""",
 }
+
+# ---- cohort snapshots and trends -------------------------------------------------------
+
+MATURE = """
+mature AS (SELECT max(cohort) FILTER (WHERE grad6 IS NOT NULL) AS m FROM pop)"""
+
+
+def _tertiles(source: str, by: str, value: str) -> str:
+    """Empirical cutoffs over non-null ``value`` per ``by`` from ``source`` (rank rule in thousandths)."""
+    return f"""
+SELECT {by}, CAST(any_value(n) AS BIGINT) AS n,
+  (max({value}) FILTER (WHERE rn = (n * 333 + 999) // 1000) + max({value}) FILTER (WHERE rn = (n * 333) // 1000 + 1)) / 2 AS low_cutoff,
+  (max({value}) FILTER (WHERE rn = (n * 666 + 999) // 1000) + max({value}) FILTER (WHERE rn = (n * 666) // 1000 + 1)) / 2 AS high_cutoff
+FROM (SELECT {by}, {value}, row_number() OVER (PARTITION BY {by} ORDER BY {value}) AS rn,
+             count(*) OVER (PARTITION BY {by}) AS n
+      FROM {source} WHERE {value} IS NOT NULL)
+GROUP BY {by}"""
+
+
+COHORT_LONG = """
+snap_src AS (SELECT r.* FROM rates r JOIN mature ON r.cohort = mature.m WHERE level IN ('dept', 'college')),
+snap AS (
+  SELECT level, college_code, dept_code, cohort, upper(metric) AS metric, n, value
+  FROM (UNPIVOT INCLUDE NULLS snap_src
+        ON persist1, persist2, persist3, grad4, grad5, grad6 INTO NAME metric VALUE value)
+)"""
+
+SERIES = """
+rate_series AS (
+  SELECT level, college_code, dept_code, upper(metric) AS metric, cohort AS period, value / 100.0 AS value
+  FROM (UNPIVOT (SELECT * FROM rates WHERE cohort >= (SELECT m FROM mature) - 5)
+        ON persist1, persist2, persist3, grad4, grad5, grad6 INTO NAME metric VALUE value)
+  WHERE value IS NOT NULL
+),
+ttd_series AS (
+  SELECT level, college_code, dept_code, 'TTD' AS metric, CAST(substr(graduating_cohort, 1, 4) AS INTEGER) AS period,
+         ttd AS value
+  FROM ttd WHERE regexp_full_match(graduating_cohort, '[0-9]{4}-[0-9]{4}') AND ttd IS NOT NULL
+    AND CAST(substr(graduating_cohort, 1, 4) AS INTEGER) BETWEEN 2014 AND 2019
+),
+series AS (SELECT * FROM rate_series UNION ALL SELECT * FROM ttd_series),
+anchor AS (SELECT metric, max(period) AS a FROM series WHERE level = 'total' GROUP BY metric),
+win AS (
+  SELECT s.*, a.a - s.period AS "offset" FROM series s JOIN anchor a ON s.metric = a.metric
+  WHERE s.period BETWEEN a.a - 5 AND a.a
+),
+ch AS (
+  SELECT level, college_code, dept_code, metric,
+         CASE WHEN v1 <> 0 THEN (v0 - v1) / v1 END AS change_1,
+         CASE WHEN v5 <> 0 THEN (v0 - v5) / v5 END AS change_5
+  FROM (SELECT level, college_code, dept_code, metric,
+               max(value) FILTER (WHERE "offset" = 0) AS v0, max(value) FILTER (WHERE "offset" = 1) AS v1,
+               max(value) FILTER (WHERE "offset" = 5) AS v5
+        FROM win GROUP BY ALL)
+),
+judged AS (
+  SELECT w.*, c.change_1, c.change_5,
+    CASE WHEN w.level = 'total' THEN NULL
+         WHEN c.change_1 > t.change_1 THEN CASE WHEN w.metric = 'TTD' THEN 'unfavorable' ELSE 'favorable' END
+         WHEN c.change_1 < t.change_1 THEN CASE WHEN w.metric = 'TTD' THEN 'favorable' ELSE 'unfavorable' END END AS status_1,
+    CASE WHEN w.level = 'total' THEN NULL
+         WHEN c.change_5 > t.change_5 THEN CASE WHEN w.metric = 'TTD' THEN 'unfavorable' ELSE 'favorable' END
+         WHEN c.change_5 < t.change_5 THEN CASE WHEN w.metric = 'TTD' THEN 'favorable' ELSE 'unfavorable' END END AS status_5
+  FROM win w
+  JOIN ch c ON c.level = w.level AND c.college_code IS NOT DISTINCT FROM w.college_code
+           AND c.dept_code IS NOT DISTINCT FROM w.dept_code AND c.metric = w.metric
+  LEFT JOIN (SELECT * FROM ch WHERE level = 'total') t ON t.metric = w.metric
+)"""
+
+PROGRAMS = f"""
+prog AS (
+  SELECT version, year, college, {COLLEGE_MAP} AS college_code, phd_program, taxonomy,
+         {_num('faculty_in_prog')} AS faculty_in_prog,
+         CASE WHEN trim(prog_in_mult_taxonomies) = 'Y' THEN 'Y' ELSE 'N' END AS mult_flag,
+         {_num('pct_schlr_rsch_index')} AS pct_schlr_rsch_index, {_num('rank_schlr_rsch_index')} AS rank_schlr_rsch_index,
+         {_num('pct_journal_pubs_per_faculty')} AS pct_journal_pubs_per_faculty,
+         {_num('pct_citations_per_faculty')} AS pct_citations_per_faculty,
+         {_num('pct_grants_per_faculty')} AS pct_grants_per_faculty,
+         {_num('pct_grant_dollars_per_faculty')} AS pct_grant_dollars_per_faculty,
+         {_num('pct_awards_per_faculty')} AS pct_awards_per_faculty,
+         {_num('pct_citations_per_publication')} AS pct_citations_per_publication,
+         {_num('pct_dollars_per_grant')} AS pct_dollars_per_grant
+  FROM program_research
+)"""
+
+LEGACY = f"""
+lsums AS (
+  SELECT 'dept' AS level, college_code, dept_code, year_id, row_id,
+         CASE WHEN count(*) FILTER (WHERE value IS NULL) > 0 THEN NULL
+              ELSE CAST(sum(CAST(value AS DECIMAL(38, 10))) AS DOUBLE) END AS v
+  FROM placed GROUP BY college_code, dept_code, year_id, row_id
+  UNION ALL
+  SELECT 'college', college_code, NULL, year_id, row_id,
+         CASE WHEN count(*) FILTER (WHERE value IS NULL) > 0 THEN NULL
+              ELSE CAST(sum(CAST(value AS DECIMAL(38, 10))) AS DOUBLE) END
+  FROM placed GROUP BY college_code, year_id, row_id
+),{_wide("lsums", "lwide")},{_metrics("lwide", positive=True, name="lmetrics")},
+llong AS (
+  SELECT * FROM (UNPIVOT lmetrics ON Total_Student, Undergraduates, Masters, Doctoral, Grad_Prof,
+                 V1, V2, V3, V4, V5, V6, V7, V8, V9 INTO NAME metric VALUE value)
+  WHERE value IS NOT NULL
+),
+extract AS (
+  SELECT l.level, l.college_code, l.dept_code, l.metric, y.year_name, l.value
+  FROM llong l JOIN (SELECT metric, max(year_id) AS L FROM llong GROUP BY metric) m
+    ON l.metric = m.metric AND l.year_id = m.L
+  LEFT JOIN fiscal_years y ON y.year_id = l.year_id
+  WHERE l.college_code IN {INSTRUCTIONAL}
+)"""
+
+ORACLE_SQL.update({
+    "cohort_scorecard": _with([POPULATION, RATES, MATURE, COHORT_LONG], f"""
+, cut AS ({_tertiles("(SELECT * FROM snap WHERE level = 'dept')", "metric", "value")})
+SELECT s.level, s.college_code, s.dept_code, s.cohort, s.metric, s.n, s.value,
+       CASE WHEN s.level = 'dept' THEN c.low_cutoff END AS low_cutoff,
+       CASE WHEN s.level = 'dept' THEN c.high_cutoff END AS high_cutoff,
+       CASE WHEN s.level <> 'dept' OR s.value IS NULL OR c.low_cutoff IS NULL THEN NULL
+            WHEN s.value < c.low_cutoff THEN 'bottom' WHEN s.value > c.high_cutoff THEN 'top' ELSE 'middle' END AS band
+FROM snap s LEFT JOIN cut c ON c.metric = s.metric"""),
+    "completion_scorecard": _with([POPULATION, TTD], f"""
+, rows AS (SELECT *, 'TTD' AS m FROM ttd WHERE level IN ('dept', 'college') AND graduating_cohort = '2019-2020'),
+cut AS ({_tertiles("(SELECT * FROM rows WHERE level = 'dept')", "m", "ttd")})
+SELECT r.level, r.college_code, r.dept_code, r.graduating_cohort, r.n, r.ttd,
+       CASE WHEN r.level = 'dept' THEN c.low_cutoff END AS low_cutoff,
+       CASE WHEN r.level = 'dept' THEN c.high_cutoff END AS high_cutoff,
+       CASE WHEN r.level <> 'dept' OR r.ttd IS NULL OR c.low_cutoff IS NULL THEN NULL
+            WHEN r.ttd < c.low_cutoff THEN 'top' WHEN r.ttd > c.high_cutoff THEN 'bottom' ELSE 'middle' END AS band
+FROM rows r LEFT JOIN cut c ON c.m = r.m"""),
+    "college_cohort_trend": _with([POPULATION, RATES, TTD, MATURE, SERIES], """
+SELECT level, college_code, metric, period, "offset", value, change_1, change_5, status_1, status_5
+FROM judged WHERE level IN ('college', 'total')"""),
+    "department_cohort_trend": _with([POPULATION, RATES, TTD, MATURE, SERIES], """
+SELECT level, college_code, dept_code, metric, period, "offset", value, change_1, change_5, status_1, status_5
+FROM judged WHERE level IN ('dept', 'college')"""),
+    "trailing_cohorts": _with([POPULATION, RATES, MATURE, SERIES], """
+SELECT s.level, s.college_code, s.metric, s.period AS cohort, s.value
+FROM rate_series s JOIN (SELECT level, college_code, metric, max(period) AS l FROM rate_series
+                         WHERE level IN ('college', 'total') GROUP BY ALL) m
+  ON m.level = s.level AND m.college_code IS NOT DISTINCT FROM s.college_code AND m.metric = s.metric
+WHERE s.period >= m.l - 5"""),
+    "program_scorecard": _with([PROGRAMS], f"""
+, rel_rows AS (SELECT * EXCLUDE (year) FROM prog WHERE version = '2021.1'),
+long AS (
+  SELECT * FROM (UNPIVOT INCLUDE NULLS rel_rows
+    ON pct_journal_pubs_per_faculty, pct_citations_per_faculty, pct_grants_per_faculty,
+       pct_grant_dollars_per_faculty, pct_awards_per_faculty, pct_citations_per_publication, pct_dollars_per_grant
+    INTO NAME measure VALUE value)
+),
+cut AS ({_tertiles("long", "measure", "value")})
+SELECT l.version, l.college, l.college_code, l.phd_program, l.taxonomy, l.faculty_in_prog, l.mult_flag,
+       l.pct_schlr_rsch_index, l.rank_schlr_rsch_index, l.measure, l.value, c.low_cutoff, c.high_cutoff,
+       CASE WHEN l.value IS NULL THEN NULL WHEN l.value < c.low_cutoff THEN 'bottom'
+            WHEN l.value > c.high_cutoff THEN 'top' ELSE 'middle' END AS band
+FROM long l LEFT JOIN cut c ON c.measure = l.measure"""),
+    "research_trend": _with([DEPT_RESEARCH], """
+, yrs AS (SELECT college, year, row_number() OVER (PARTITION BY college ORDER BY year) AS k
+          FROM (SELECT DISTINCT college, year FROM dr)),
+lab AS (SELECT college, max(year) FILTER (WHERE k = 1) AS year_1, max(year) FILTER (WHERE k = 2) AS year_2,
+               max(year) FILTER (WHERE k = 3) AS year_3 FROM yrs GROUP BY college),
+v AS (SELECT d.college, any_value(d.college_code) AS college_code, d.dept, d.taxonomy,
+             max(d.idx) FILTER (WHERE y.k = 1) AS value_1, max(d.idx) FILTER (WHERE y.k = 2) AS value_2,
+             max(d.idx) FILTER (WHERE y.k = 3) AS value_3
+      FROM dr d JOIN yrs y ON y.college = d.college AND y.year = d.year GROUP BY d.college, d.dept, d.taxonomy)
+SELECT v.college, v.college_code, v.dept, v.taxonomy, lab.year_1, lab.year_2, lab.year_3,
+       value_1, value_2, value_3,
+       CASE WHEN value_1 <> 0 THEN (value_3 - value_1) / value_1 END AS change_long,
+       CASE WHEN value_2 <> 0 THEN (value_3 - value_2) / value_2 END AS change_short,
+       CASE WHEN (value_3 - value_1) / nullif(value_1, 0) > 0 THEN 'favorable'
+            WHEN (value_3 - value_1) / nullif(value_1, 0) < 0 THEN 'unfavorable' END AS status_long,
+       CASE WHEN (value_3 - value_2) / nullif(value_2, 0) > 0 THEN 'favorable'
+            WHEN (value_3 - value_2) / nullif(value_2, 0) < 0 THEN 'unfavorable' END AS status_short
+FROM v JOIN lab ON lab.college = v.college"""),
+    "program_release_change": _with([PROGRAMS], """
+, rel AS (SELECT version, row_number() OVER (ORDER BY version) AS k
+          FROM (SELECT version FROM (SELECT DISTINCT version FROM prog) ORDER BY version DESC LIMIT 3)),
+lab AS (SELECT max(version) FILTER (WHERE k = 1) AS release_1, max(version) FILTER (WHERE k = 2) AS release_2,
+               max(version) FILTER (WHERE k = 3) AS release_3 FROM rel),
+v AS (SELECT p.phd_program, p.taxonomy, arg_max(p.college_code, r.k) AS college_code,
+             max(p.pct_schlr_rsch_index) FILTER (WHERE r.k = 1) AS value_1,
+             max(p.pct_schlr_rsch_index) FILTER (WHERE r.k = 2) AS value_2,
+             max(p.pct_schlr_rsch_index) FILTER (WHERE r.k = 3) AS value_3
+      FROM prog p JOIN rel r ON r.version = p.version GROUP BY p.phd_program, p.taxonomy)
+SELECT v.phd_program, v.taxonomy, v.college_code, lab.release_1, lab.release_2, lab.release_3,
+       value_1, value_2, value_3,
+       CASE WHEN value_1 <> 0 THEN (value_3 - value_1) / value_1 END AS change_long,
+       CASE WHEN value_2 <> 0 THEN (value_3 - value_2) / value_2 END AS change_short,
+       CASE WHEN (value_3 - value_1) / nullif(value_1, 0) > 0 THEN 'favorable'
+            WHEN (value_3 - value_1) / nullif(value_1, 0) < 0 THEN 'unfavorable' END AS status_long,
+       CASE WHEN (value_3 - value_2) / nullif(value_2, 0) > 0 THEN 'favorable'
+            WHEN (value_3 - value_2) / nullif(value_2, 0) < 0 THEN 'unfavorable' END AS status_short
+FROM v, lab"""),
+    "latest_metrics_extract": _with([CURRENT_FACTS, ORG, PLACED, LEGACY], "SELECT * FROM extract"),
+    "interpolated_cutoffs": _with([CURRENT_FACTS, ORG, PLACED, LEGACY], """
+SELECT metric, count(*) AS n, quantile_cont(value, 1.0 / 3) AS low_cutoff, quantile_cont(value, 2.0 / 3) AS high_cutoff
+FROM extract WHERE level = 'dept' AND metric IN ('V1', 'V2', 'V3', 'V4', 'V5') GROUP BY metric"""),
+})
