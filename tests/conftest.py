@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from unitlens.session import build_session
+from unitlens.session import build_session, ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +19,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     })
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="unitlens-ckpt-"))
+    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="unitlens-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

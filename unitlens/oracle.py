@@ -407,8 +407,7 @@ COHORT_LONG = """
 snap_src AS (SELECT r.* FROM rates r JOIN mature ON r.cohort = mature.m WHERE level IN ('dept', 'college')),
 snap AS (
   SELECT level, college_code, dept_code, cohort, upper(metric) AS metric, n, value
-  FROM (UNPIVOT INCLUDE NULLS snap_src
-        ON persist1, persist2, persist3, grad4, grad5, grad6 INTO NAME metric VALUE value)
+  FROM snap_src UNPIVOT INCLUDE NULLS (value FOR metric IN (persist1, persist2, persist3, grad4, grad5, grad6))
 )"""
 
 SERIES = """
@@ -527,10 +526,9 @@ WHERE s.period >= m.l - 5"""),
     "program_scorecard": _with([PROGRAMS], f"""
 , rel_rows AS (SELECT * EXCLUDE (year) FROM prog WHERE version = '2021.1'),
 long AS (
-  SELECT * FROM (UNPIVOT INCLUDE NULLS rel_rows
-    ON pct_journal_pubs_per_faculty, pct_citations_per_faculty, pct_grants_per_faculty,
-       pct_grant_dollars_per_faculty, pct_awards_per_faculty, pct_citations_per_publication, pct_dollars_per_grant
-    INTO NAME measure VALUE value)
+  SELECT * FROM rel_rows UNPIVOT INCLUDE NULLS (value FOR measure IN (
+    pct_journal_pubs_per_faculty, pct_citations_per_faculty, pct_grants_per_faculty,
+    pct_grant_dollars_per_faculty, pct_awards_per_faculty, pct_citations_per_publication, pct_dollars_per_grant))
 ),
 cut AS ({_tertiles("long", "measure", "value")})
 SELECT l.version, l.college, l.college_code, l.phd_program, l.taxonomy, l.faculty_in_prog, l.mult_flag,

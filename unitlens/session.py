@@ -31,16 +31,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 
     Read from ``spark.checkpoint.dir``; the SparkContext checkpoint dir is
-    pointed at it so ``DataFrame.checkpoint()`` writes to the same place.
+    pointed at it so ``DataFrame.checkpoint()`` writes to the same place.  A
+    session started without that setting may name its folder with
+    ``SparkContext.setCheckpointDir`` instead (the setting cannot change once
+    the session runs).
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
+        root = spark.sparkContext.getCheckpointDir()
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
+        # setCheckpointDir adds a per-application subfolder; stage beside it.
+        return root.rstrip("/").rsplit("/", 1)[0]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Use the configured checkpoint folder; only when none is configured, use ``fallback``."""
+    if not spark.conf.get("spark.checkpoint.dir", None) and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(fallback)
+    return checkpoint_root(spark)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/unitlens/{purpose}/{uuid.uuid4().hex}"
