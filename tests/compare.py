@@ -22,7 +22,15 @@ def duck_connection(base: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    """Plain Python value: None for any missing marker, UTC-naive ISO text for timestamps."""
+    """Plain Python value: None for any missing marker, UTC-naive ISO text for timestamps.
+
+    Arrays become tuples and structs tuples of their field values, so nested
+    cells compare by value whichever engine produced them.
+    """
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)) or (hasattr(v, "ndim") and getattr(v, "ndim", 0) == 1):
+        return tuple(_norm(x) for x in v)
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, pd.Timestamp):

@@ -14,7 +14,10 @@ from unitlens.operators.peers import (
     sign_status, tertile_band,
 )
 from unitlens.operators.periods import derive_anchors, keep_latest_period, period_change, trailing_by_group
-from unitlens.operators.reshape import period_matrix, pivot_metrics, stack_tables, union_distinct, unpivot_metrics
+from unitlens.operators.ordering import order_with_subtotals
+from unitlens.operators.reshape import (
+    category_cells, period_matrix, pivot_metrics, stack_tables, union_distinct, unpivot_metrics,
+)
 from unitlens.operators.rollup import base_metric_sums, derive_metrics
 
 
@@ -213,3 +216,35 @@ def test_set_operations(spark):
     b = spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
     assert stack_tables([a, b]).count() == 4
     assert union_distinct([a, b]).count() == 2
+
+
+def test_category_cells_keep_null_category_and_total_apart(spark):
+    comp = spark.createDataFrame(
+        [("u1", "White", 3), ("u1", None, 1), ("u1", "Asian", 2), ("u1", "Total", 6), ("u2", "Total", 0)],
+        "unit string, category string, headcount long")
+    is_total = F.col("category").eqNullSafe(F.lit("Total"))
+    out = category_cells(comp, ["unit"], "category", ["headcount"], include=~is_total,
+                         extra=[F.max(F.when(is_total, F.col("headcount"))).alias("total")])
+    got = {r.unit: ([(c.category, c.headcount) for c in r.cells], r.total) for r in out.collect()}
+    assert got["u1"] == ([(None, 1), ("Asian", 2), ("White", 3)], 6)
+    assert got["u2"] == ([], 0)
+
+
+def test_subtotal_first_per_table(spark):
+    df = spark.createDataFrame(
+        [("2015", "c", "college", None, "c-All"), ("2015", "c", "dept", "d2", "b-x"), ("2015", "c", "dept", "d1", "a-y"),
+         ("2020", "c", "dept", "d1", "a-y"), ("2020", "c", "college", None, "c-All"),
+         ("2020", "c", "dept", "d3", "a-y")],
+        "year string, college string, level string, dept string, label string")
+    out = order_with_subtotals(df, ["year", "college"], F.col("level") == "college", F.col("label"),
+                               tiebreak=["dept"], subtotal_last=False)
+    got = rows(out, "year", "row_order", "level", "dept")
+    assert got == [("2015", 1, "college", None), ("2015", 2, "dept", "d1"), ("2015", 3, "dept", "d2"),
+                   ("2020", 1, "college", None), ("2020", 2, "dept", "d1"), ("2020", 3, "dept", "d3")]
+
+
+def test_period_matrix_carries_unit_columns(spark):
+    df = spark.createDataFrame([("u", 0, 4.0, 0.5), ("u", 1, 2.0, 0.5), ("u", 5, None, 0.5)],
+                               "unit string, offset int, value double, change double")
+    r = period_matrix(df, ["unit"], carry=["change"]).first()
+    assert (r.y0, r.y1, r.y2, r.y5, r.change) == (4.0, 2.0, None, None, 0.5)

@@ -128,6 +128,11 @@ def college_period_matrix(spark: SparkSession, base: str) -> DataFrame:
     return unit_reports.college_period_matrix(Warehouse(spark, base))
 
 
+def department_period_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Department trend matrix with offsets across and each unit's changes."""
+    return unit_reports.department_period_matrix(Warehouse(spark, base))
+
+
 def enrollment_growth_leaders(spark: SparkSession, base: str) -> DataFrame:
     """Top ten departments by five-year enrollment growth."""
     return unit_reports.enrollment_growth_leaders(Warehouse(spark, base))
@@ -243,6 +248,16 @@ def workforce_citizenship(spark: SparkSession, base: str) -> DataFrame:
     return workforce_reports.workforce_citizenship(Warehouse(spark, base))
 
 
+def workforce_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Race or ethnicity breakdown tables per snapshot year, employee group and college."""
+    return workforce_reports.workforce_breakdown(Warehouse(spark, base))
+
+
+def workforce_change_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Five-year headcount difference tables per employee group and college."""
+    return workforce_reports.workforce_change_breakdown(Warehouse(spark, base))
+
+
 def unmapped_positions(spark: SparkSession, base: str) -> DataFrame:
     """Active positions that cannot be placed, per year."""
     return workforce_reports.unmapped_positions(Warehouse(spark, base))

@@ -24,13 +24,18 @@ def sequence_global(df: DataFrame, order: Sequence[Column | str], name: str = "p
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def order_with_subtotals(df: DataFrame, group: str, is_subtotal: Column, label: Column,
+def order_with_subtotals(df: DataFrame, group: str | Sequence[str], is_subtotal: Column, label: Column,
                          tiebreak: Sequence[Column | str] = (), subtotal_last: bool = True,
                          name: str = "row_order") -> DataFrame:
-    """Rows in label order within a group, the subtotal last (or first)."""
+    """Rows in label order within a group, the subtotal last (or first).
+
+    ``group`` is one column or several; a group is one displayed table, so the
+    window holds that table's rows only.
+    """
     sub = is_subtotal.cast("int")
     key = sub if subtotal_last else -sub
-    w = Window.partitionBy(group).orderBy(key, label, *tiebreak)
+    by = [group] if isinstance(group, str) else list(group)
+    w = Window.partitionBy(*by).orderBy(key, label, *tiebreak)
     return df.withColumn(name, F.row_number().over(w).cast("int"))
 
 

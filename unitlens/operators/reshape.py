@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -47,12 +47,36 @@ def pivot_with_periods(df: DataFrame, keys: Sequence[str], names: Sequence[str],
 
 
 def period_matrix(df: DataFrame, rows: Sequence[str], offsets: Sequence[int] = (5, 4, 3, 2, 1, 0),
-                  value: str = "value", prefix: str = "y") -> DataFrame:
-    """Units down, offsets across (oldest first); duplicate cells are summed."""
+                  value: str = "value", prefix: str = "y", carry: Sequence[str] = ()) -> DataFrame:
+    """Units down, offsets across (oldest first); duplicate cells are summed.
+
+    ``carry`` columns hold one value per row key (such as a unit's changes) and
+    are kept alongside the cells.
+    """
     aggs = [F.sum(F.when(F.col("offset") == k, F.col(value))).alias(f"{prefix}{k}") for k in offsets]
+    aggs += [F.max(c).alias(c) for c in carry]
     return df.groupBy(*rows).agg(*aggs)
 
 
+def category_cells(df: DataFrame, rows: Sequence[str], category: str, fields: Sequence[str],
+                   name: str = "cells", include: Column | None = None,
+                   extra: Sequence[Column] = ()) -> DataFrame:
+    """Categories across: per row key, one sorted array of (category, fields...) cells.
+
+    ``df`` holds one row per row key and category (already aggregated).  The
+    category set comes from the data and may include a null category, so cells
+    are an array of structs rather than a map or a column per value; a null
+    category sorts first.  Each array holds one element per category present for
+    the key, so its size is bounded by the category list, not by the rows
+    counted.  Rows where ``include`` is false stay out of the cells but still
+    feed the ``extra`` aggregates (such as a total carried in the same rows).
+    """
+    cell = F.struct(F.col(category).alias("category"), *[F.col(f) for f in fields])
+    if include is not None:
+        cell = F.when(include, cell)
+    return df.groupBy(*rows).agg(F.array_sort(F.collect_list(cell)).alias(name), *extra)
+
+
 def crosstab_with_totals(df: DataFrame, rows: Sequence[str], col: str, value: str,
                          categories: Sequence[str], total_label: str = "Total") -> DataFrame:
     """Rows x categories with a total column; empty cells stay null."""

@@ -578,3 +578,65 @@ FROM v, lab"""),
 SELECT metric, count(*) AS n, quantile_cont(value, 1.0 / 3) AS low_cutoff, quantile_cont(value, 2.0 / 3) AS high_cutoff
 FROM extract WHERE level = 'dept' AND metric IN ('V1', 'V2', 'V3', 'V4', 'V5') GROUP BY metric"""),
 })
+
+# ---- matrices and breakdown tables -----------------------------------------------------
+
+UNIT_NAMES = """
+dept_names AS (SELECT level_4_code AS dept_code, trim(level_4_display_name) AS dept_name FROM departments),
+college_names AS (SELECT level_3_code AS college_code, trim(level_3_rc_administering_name) AS college_name
+                  FROM colleges)"""
+
+
+def _breakdown(table: str, group: str) -> str:
+    """Label the units of ``table`` and number them per ``group``: college subtotal first, then by label."""
+    return f"""
+SELECT t.*, b.unit_label,
+       CAST(row_number() OVER (PARTITION BY {group}
+                               ORDER BY CASE WHEN t.level = 'college' THEN 0 ELSE 1 END, b.unit_label, t.dept_code)
+            AS INTEGER) AS row_order
+FROM {table} t
+JOIN (SELECT DISTINCT u.level, u.college_code, u.dept_code,
+             CASE WHEN u.level = 'college'
+                  THEN coalesce(trim(u.college_code), '') || '-' || coalesce(cn.college_name, '') || '-All'
+                  ELSE coalesce(trim(u.dept_code), '') || '-' || coalesce(dn.dept_name, '') END AS unit_label
+      FROM {table} u LEFT JOIN dept_names dn ON dn.dept_code = u.dept_code
+      LEFT JOIN college_names cn ON cn.college_code = u.college_code) b
+  ON b.level = t.level AND b.college_code IS NOT DISTINCT FROM t.college_code
+ AND b.dept_code IS NOT DISTINCT FROM t.dept_code"""
+
+
+ORACLE_SQL.update({
+    "department_period_matrix": f"""
+SELECT level, college_code, dept_code, metric,
+       sum(value) FILTER (WHERE "offset" = 5) AS y5, sum(value) FILTER (WHERE "offset" = 4) AS y4,
+       sum(value) FILTER (WHERE "offset" = 3) AS y3, sum(value) FILTER (WHERE "offset" = 2) AS y2,
+       sum(value) FILTER (WHERE "offset" = 1) AS y1, sum(value) FILTER (WHERE "offset" = 0) AS y0,
+       max(change_1) AS change_1, max(change_5) AS change_5, max(status_1) AS status_1, max(status_5) AS status_5
+FROM ({ORACLE_SQL["department_trend"]}) t
+GROUP BY level, college_code, dept_code, metric""",
+    "workforce_breakdown": _with([ACTIVE, ORG, PLACED_POSITIONS, COMPOSITION, UNIT_NAMES], """
+, tab AS (
+  SELECT cyear, employee_group, level, college_code, dept_code,
+         list({'category': category, 'headcount': headcount} ORDER BY category NULLS FIRST, headcount)
+           FILTER (WHERE category IS DISTINCT FROM 'Total') AS cells,
+         max(headcount) FILTER (WHERE category = 'Total') AS total
+  FROM comp GROUP BY cyear, employee_group, level, college_code, dept_code
+)""" + _breakdown("tab", "t.cyear, t.employee_group, t.college_code")),
+    "workforce_change_breakdown": _with([ACTIVE, ORG, PLACED_POSITIONS, COMPOSITION, UNIT_NAMES], f"""
+, wch AS (
+  SELECT employee_group, level, college_code, dept_code, category,
+         coalesce(sum(headcount) FILTER (WHERE cyear = '2020'), 0)
+           - coalesce(sum(headcount) FILTER (WHERE cyear = '2015'), 0) AS change
+  FROM comp GROUP BY employee_group, level, college_code, dept_code, category
+),
+tab AS (
+  SELECT employee_group, level, college_code, dept_code,
+         list({{'category': category, 'change': change,
+                'status': CASE WHEN change > 0 THEN 'favorable' WHEN change < 0 THEN 'unfavorable' END}}
+              ORDER BY category NULLS FIRST, change) FILTER (WHERE category IS DISTINCT FROM 'Total') AS cells,
+         max(change) FILTER (WHERE category = 'Total') AS total_change,
+         max(CASE WHEN change > 0 THEN 'favorable' WHEN change < 0 THEN 'unfavorable' END)
+           FILTER (WHERE category = 'Total') AS total_status
+  FROM wch GROUP BY employee_group, level, college_code, dept_code
+)""" + _breakdown("tab", "t.employee_group, t.college_code")),
+})

@@ -173,6 +173,18 @@ def college_period_matrix(wh: Warehouse) -> DataFrame:
     return period_matrix(college_trend(wh), ["level", "college_code", "metric"])
 
 
+def department_period_matrix(wh: Warehouse) -> DataFrame:
+    """The department trend as a matrix: departments and their college down, offsets 5..0 across.
+
+    Each row keeps its unit's one- and five-year change and status, the columns
+    the trend table shows beside the six years.
+    """
+    out = period_matrix(department_trend(wh), ["level", "college_code", "dept_code", "metric"],
+                        carry=("change_1", "change_5", "status_1", "status_5"))
+    return out.select("level", "college_code", "dept_code", "metric", "y5", "y4", "y3", "y2", "y1", "y0",
+                      "change_1", "change_5", "status_1", "status_5")
+
+
 def enrollment_growth_leaders(wh: Warehouse, top: int = 10) -> DataFrame:
     """The departments whose five-year enrollment growth most exceeds the institution's.
 

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from unitlens import catalog
 from unitlens.functions.rules import citizenship, employee_group, race_ethnicity
+from unitlens.functions.text import unit_label
+from unitlens.operators.hierarchy import college_names, department_names
+from unitlens.operators.ordering import order_with_subtotals
 from unitlens.operators.peers import sign_status
+from unitlens.operators.reshape import category_cells
 from unitlens.plans.unit_reports import hierarchy
 from unitlens.sources.tables import Warehouse
 
@@ -111,3 +115,57 @@ def workforce_citizenship(wh: Warehouse) -> DataFrame:
     return (position_units(wh).groupBy("cyear", "college_code", "citizenship")
             .agg(F.count(F.lit(1)).alias("headcount")))
 
+
+
+def _label_units(df: DataFrame, wh: Warehouse, group: Sequence[str]) -> DataFrame:
+    """Add ``unit_label`` and ``row_order``: the college subtotal first, then departments by label.
+
+    Labels are ``code-name`` for departments and ``code-name-All`` for the college
+    row.  Department and college names are fixed-size lookups and broadcast; the
+    numbering window holds one college's units of one table.
+    """
+    named = (df.join(F.broadcast(department_names(wh.departments)), "dept_code", "left")
+             .join(F.broadcast(college_names(wh.colleges)), "college_code", "left"))
+    is_college = F.col("level") == "college"
+    label = F.when(is_college, unit_label("college_code", "college_name", "All")).otherwise(
+        unit_label("dept_code", "dept_name"))
+    named = named.withColumn("unit_label", label)
+    ordered = order_with_subtotals(named, group, is_college, F.col("unit_label"),
+                                   tiebreak=[F.col("dept_code")], subtotal_last=False)
+    return ordered.drop("dept_name", "college_name")
+
+
+def workforce_breakdown(wh: Warehouse, years: Sequence[str] = catalog.DEFAULT_SNAPSHOT_YEARS) -> DataFrame:
+    """Race or ethnicity breakdown tables: one per snapshot year, employee group and college.
+
+    Rows are the college subtotal, then its departments by label; ``cells`` holds
+    the headcount of each category present (sorted, a missing category first) and
+    ``total`` the headcount over all categories.  One aggregate over the
+    composition rows builds both, so no join on nullable unit codes is needed.
+    """
+    keys = ["cyear", "employee_group", "level", "college_code", "dept_code"]
+    is_total = F.col("category").eqNullSafe(F.lit("Total"))
+    table = category_cells(workforce_composition(wh, years), keys, "category", ["headcount"], include=~is_total,
+                           extra=[F.max(F.when(is_total, F.col("headcount"))).alias("total")])
+    out = _label_units(table, wh, ["cyear", "employee_group", "college_code"])
+    return out.select("cyear", "employee_group", "college_code", "level", "dept_code", "unit_label",
+                      "row_order", "cells", "total")
+
+
+def workforce_change_breakdown(wh: Warehouse, before: str = catalog.DEFAULT_SNAPSHOT_YEARS[0],
+                               after: str = catalog.DEFAULT_SNAPSHOT_YEARS[1]) -> DataFrame:
+    """The five-year difference tables: one per employee group and college.
+
+    Same rows as the breakdown; each cell holds a category's headcount change
+    (an absent year counting as 0) and its sign status, and ``total_change`` /
+    ``total_status`` hold the change over all categories.
+    """
+    keys = ["employee_group", "level", "college_code", "dept_code"]
+    is_total = F.col("category").eqNullSafe(F.lit("Total"))
+    table = category_cells(workforce_change(wh, before, after), keys, "category", ["change", "status"],
+                           include=~is_total,
+                           extra=[F.max(F.when(is_total, F.col("change"))).alias("total_change"),
+                                  F.max(F.when(is_total, F.col("status"))).alias("total_status")])
+    out = _label_units(table, wh, ["employee_group", "college_code"])
+    return out.select("employee_group", "college_code", "level", "dept_code", "unit_label", "row_order",
+                      "cells", "total_change", "total_status")
