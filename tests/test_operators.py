@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 from unitlens import catalog
 from unitlens.functions.formats import format_value
 from unitlens.functions.rules import citizenship, employee_group, race_ethnicity
-from unitlens.functions.text import normalize_flag, parse_number, row_min, row_sum, safe_ratio, unit_label
+from unitlens.functions.text import (
+    extract_code, find_text, normalize_flag, pad_code, parse_number, row_min, row_sum, safe_ratio, short_name,
+    unit_label,
+)
 from unitlens.operators.facts import latest_per_key
 from unitlens.operators.peers import (
     approximate_cutoffs, benchmark_status, empirical_cutoffs, interpolated_cutoffs, metric_visibility,
     sign_status, tertile_band,
 )
 from unitlens.operators.periods import derive_anchors, keep_latest_period, period_change, trailing_by_group
-from unitlens.operators.ordering import order_with_subtotals
+from unitlens.operators.ordering import order_with_subtotals, sequence_in_group
 from unitlens.operators.reshape import (
-    category_cells, period_matrix, pivot_metrics, stack_tables, union_distinct, unpivot_metrics,
+    category_cells, crosstab_with_totals, period_matrix, pivot_metrics, stack_tables, union_distinct,
+    unpivot_metrics,
 )
 from unitlens.operators.rollup import base_metric_sums, derive_metrics
 
@@ -248,3 +252,28 @@ def test_period_matrix_carries_unit_columns(spark):
                                "unit string, offset int, value double, change double")
     r = period_matrix(df, ["unit"], carry=["change"]).first()
     assert (r.y0, r.y1, r.y2, r.y5, r.change) == (4.0, 2.0, None, None, 0.5)
+
+
+def test_code_and_name_functions(spark):
+    df = spark.createDataFrame([("02-Agriculture-Main", "FS19", 7), ("10-all Media", "SS20", 1234567), (None, None, None)],
+                               "name string, term string, code int")
+    got = df.select(short_name("name").alias("first"), short_name("name", 2, upper=True).alias("second"),
+                    extract_code("term", 1, 1).alias("season"), extract_code("term", 3, 2).alias("yy"),
+                    find_text("name", "ALL", ignore_case=True).alias("pos"), find_text("name", "ALL").alias("exact"),
+                    pad_code("code", 5).alias("padded")).collect()
+    assert [tuple(r) for r in got] == [("02", "AGRICULTURE", "F", "19", 0, 0, "00007"),
+                                       ("10", "ALL MEDIA", "S", "20", 4, 0, "1234567"),
+                                       (None, None, None, None, None, None, None)]
+
+
+def test_crosstab_keeps_empty_cells_null(spark):
+    df = spark.createDataFrame([("d1", "A", 2), ("d1", "B", 1), ("d2", "B", 3), ("d2", None, 1)],
+                               "dept string, cat string, n long")
+    got = {r.dept: (r.A, r.B, r.Total) for r in crosstab_with_totals(df, ["dept"], "cat", "n", ["A", "B"]).collect()}
+    assert got == {"d1": (2, 1, 3), "d2": (None, 3, 4)}
+
+
+def test_sequence_restarts_per_group(spark):
+    df = spark.createDataFrame([("c1", "b"), ("c1", "a"), ("c2", "z"), (None, "y"), (None, "x")], "g string, v string")
+    got = {(r.g, r.v, r.seq) for r in sequence_in_group(df, ["g"], ["v"], start=0).collect()}
+    assert got == {("c1", "a", 0), ("c1", "b", 1), ("c2", "z", 0), (None, "x", 0), (None, "y", 1)}

@@ -1,642 +1,70 @@
-"""Independent SQL statements of what selected reports return, used by the tests.
+"""Index of the reports' reference SQL, by report name.
 
-Each statement is written against the warehouse tables registered as views
-under their own names (DuckDB dialect), without reference to the Spark plans:
-rollups are separate GROUP BY queries stacked together, ranks come from
-``row_number``, and current facts from ``QUALIFY``.  Shared steps are common
-table expressions joined into each statement.
+Each statement lives beside its report, in the ``unitlens.plans.*_sql`` modules;
+this maps report names to them for the tests.
 """
 
-from __future__ import annotations
-
-INSTRUCTIONAL = "('02','04','06','08','10','14','16','22','24','28','30','32','33','34','38','46')"
-
-CURRENT_FACTS = """
-cur AS (
-  SELECT year_id, row_id, auc_id, value, loaded_at FROM unit_facts
-  QUALIFY row_number() OVER (PARTITION BY year_id, row_id, auc_id ORDER BY loaded_at DESC) = 1
-)"""
-
-ORG = """
-org AS (
-  SELECT l.atoms AS auc_id, d.level_4_code AS dept_code, trim(d.level_4_display_name) AS dept_name,
-         c.level_3_code AS college_code, trim(c.level_3_rc_administering_name) AS college_name
-  FROM leaf_units l
-  JOIN departments d ON l.level4 = d.level_4_code
-  JOIN colleges c ON d.manage_level_3 = c.level_3_code
-)"""
-
-PLACED = """
-placed AS (
-  SELECT cur.year_id, cur.row_id, cur.value, org.college_code, org.dept_code
-  FROM cur JOIN org ON cur.auc_id = org.auc_id JOIN fiscal_years y ON y.year_id = cur.year_id
-)"""
-
-SUMS = """
-sums AS (
-  SELECT 'dept' AS level, college_code, dept_code, year_id, row_id, CAST(sum(CAST(value AS DECIMAL(38, 10))) AS DOUBLE) AS v
-  FROM placed GROUP BY college_code, dept_code, year_id, row_id
-  UNION ALL
-  SELECT 'college', college_code, NULL, year_id, row_id, CAST(sum(CAST(value AS DECIMAL(38, 10))) AS DOUBLE)
-  FROM placed GROUP BY college_code, year_id, row_id
-  UNION ALL
-  SELECT 'total', NULL, NULL, year_id, row_id, CAST(sum(CAST(value AS DECIMAL(38, 10))) AS DOUBLE)
-  FROM placed GROUP BY year_id, row_id
-)"""
-
-
-def _wide(source: str, name: str = "wide") -> str:
-    ids = (46, 42, 43, 44, 45, 108, 37, 153, 882, 883, 376, 375, 81, 5, 6, 487, 488, 19)
-    cols = ",\n         ".join(f"max(v) FILTER (WHERE row_id = {i}) AS m{i}" for i in ids)
-    return f"""
-{name} AS (
-  SELECT level, college_code, dept_code, year_id,
-         {cols}
-  FROM {source} GROUP BY level, college_code, dept_code, year_id
-)"""
-
-
-def _metrics(source: str, positive: bool = False, name: str = "metrics") -> str:
-    cmp = ">" if positive else "<>"
-    return f"""
-{name} AS (
-  SELECT level, college_code, dept_code, year_id,
-    m46 AS Total_Student, m42 AS Undergraduates, m43 AS Masters, m44 AS Doctoral, m45 AS Grad_Prof,
-    CASE WHEN m37 {cmp} 0 THEN m108 / m37 END AS V1,
-    CASE WHEN m153 {cmp} 0 THEN m37 / m153 END AS V2,
-    CASE WHEN m883 {cmp} 0 THEN m882 / m883 END AS V3,
-    m376 AS V4,
-    CASE WHEN m81 {cmp} 0 THEN m375 / m81 END AS V5,
-    m5 AS V6, m6 AS V7, m487 + m488 AS V8, m19 AS V9
-  FROM {source}
-)"""
-
-
-UMV = f"""
-umv AS (
-  SELECT level, college_code, dept_code, year_id, metric, value FROM (
-    UNPIVOT metrics ON Total_Student, Undergraduates, Masters, Doctoral, Grad_Prof,
-                       V1, V2, V3, V4, V5, V6, V7, V8, V9
-    INTO NAME metric VALUE value)
-  WHERE value IS NOT NULL
-)"""
-
-AVAIL = """
-avail AS (
-  SELECT u.infounit, m.rowid AS row_id, CAST(substr(u.col, 5) AS INTEGER) AS year_id, u.value
-  FROM (UNPIVOT availability ON COLUMNS('^Year[0-9]+$') INTO NAME col VALUE value) u
-  JOIN unit_metrics m
-    ON u.typea IS NOT DISTINCT FROM m.typea AND u.subtype IS NOT DISTINCT FROM m.subtype
-   AND u.type IS NOT DISTINCT FROM m.type AND u.suborder IS NOT DISTINCT FROM m.suborder
-  WHERE u.value IS NOT NULL
-)"""
-
-ANCHORS = """
-base_anchor AS (
-  SELECT row_id, max(year_id) AS a FROM avail WHERE infounit = '51000' GROUP BY row_id
-),
-pairs AS (
-  SELECT * FROM (VALUES ('Total_Student', 46), ('Undergraduates', 42), ('Masters', 43),
-    ('Doctoral', 44), ('Grad_Prof', 45), ('V1', 108), ('V1', 37), ('V2', 37), ('V2', 153),
-    ('V3', 882), ('V3', 883), ('V4', 376), ('V5', 375), ('V5', 81), ('V6', 5), ('V7', 6),
-    ('V8', 487), ('V8', 488), ('V9', 19)) t(metric, input_id)
-),
-anchors AS (
-  SELECT p.metric, min(b.a) AS anchor_year_id, y.year_name AS anchor_year_name
-  FROM pairs p LEFT JOIN base_anchor b ON p.input_id = b.row_id
-  LEFT JOIN fiscal_years y ON y.year_id = (SELECT min(b2.a) FROM pairs p2 JOIN base_anchor b2
-                                           ON p2.input_id = b2.row_id WHERE p2.metric = p.metric)
-  GROUP BY p.metric, y.year_name
-  HAVING count(b.a) = count(*)
-)"""
-
-MAT = """
-mat AS (
-  SELECT u.level, u.college_code, u.dept_code, u.metric, u.year_id, y.year_name, u.value
-  FROM umv u JOIN anchors a ON u.metric = a.metric AND u.year_id = a.anchor_year_id
-  LEFT JOIN fiscal_years y ON y.year_id = u.year_id
-)"""
-
-TRAIL = """
-trail AS (
-  SELECT u.level, u.college_code, u.dept_code, u.metric, a.anchor_year_id - u.year_id AS "offset",
-         u.year_id, u.value
-  FROM umv u JOIN anchors a ON u.metric = a.metric
-  WHERE u.year_id BETWEEN a.anchor_year_id - 5 AND a.anchor_year_id
-)"""
-
-CHANGES = """
-changes AS (
-  SELECT level, college_code, dept_code, metric, v0, v1, v5,
-         CASE WHEN v1 <> 0 THEN (v0 - v1) / v1 END AS change_1,
-         CASE WHEN v5 <> 0 THEN (v0 - v5) / v5 END AS change_5
-  FROM (SELECT level, college_code, dept_code, metric,
-               max(value) FILTER (WHERE "offset" = 0) AS v0,
-               max(value) FILTER (WHERE "offset" = 1) AS v1,
-               max(value) FILTER (WHERE "offset" = 5) AS v5
-        FROM trail GROUP BY level, college_code, dept_code, metric)
-)"""
-
-STATUS = """
-status AS (
-  SELECT c.level, c.college_code, c.dept_code, c.metric, c.change_1, c.change_5,
-    CASE WHEN c.level = 'total' THEN NULL
-         WHEN c.change_1 > t.change_1 THEN CASE WHEN c.metric = 'V1' THEN 'unfavorable' ELSE 'favorable' END
-         WHEN c.change_1 < t.change_1 THEN CASE WHEN c.metric = 'V1' THEN 'favorable' ELSE 'unfavorable' END
-    END AS status_1,
-    CASE WHEN c.level = 'total' THEN NULL
-         WHEN c.change_5 > t.change_5 THEN CASE WHEN c.metric = 'V1' THEN 'unfavorable' ELSE 'favorable' END
-         WHEN c.change_5 < t.change_5 THEN CASE WHEN c.metric = 'V1' THEN 'favorable' ELSE 'unfavorable' END
-    END AS status_5
-  FROM changes c LEFT JOIN (SELECT * FROM changes WHERE level = 'total') t ON c.metric = t.metric
-)"""
-
-PEERS = f"""
-peers AS (
-  SELECT college_code, dept_code, metric, value FROM mat
-  WHERE level = 'dept' AND college_code IN {INSTRUCTIONAL} AND metric IN ('V1', 'V2', 'V3', 'V4', 'V5')
-),
-ranked AS (
-  SELECT metric, value, row_number() OVER (PARTITION BY metric ORDER BY value) AS rn,
-         count(*) OVER (PARTITION BY metric) AS n
-  FROM peers
-),
-cutoffs AS (
-  SELECT metric, CAST(any_value(n) AS BIGINT) AS n,
-    (max(value) FILTER (WHERE rn = (n * 333 + 999) // 1000) + max(value) FILTER (WHERE rn = (n * 333) // 1000 + 1)) / 2 AS low_cutoff,
-    (max(value) FILTER (WHERE rn = (n * 666 + 999) // 1000) + max(value) FILTER (WHERE rn = (n * 666) // 1000 + 1)) / 2 AS high_cutoff
-  FROM ranked GROUP BY metric
-)"""
-
-BANDS = """
-bands AS (
-  SELECT p.college_code, p.dept_code, p.metric, p.value, c.low_cutoff, c.high_cutoff,
-    CASE WHEN p.value < c.low_cutoff THEN CASE WHEN p.metric = 'V1' THEN 'top' ELSE 'bottom' END
-         WHEN p.value > c.high_cutoff THEN CASE WHEN p.metric = 'V1' THEN 'bottom' ELSE 'top' END
-         ELSE 'middle' END AS band
-  FROM peers p JOIN cutoffs c ON p.metric = c.metric
-)"""
-
-UNIT_CHAIN = [CURRENT_FACTS, ORG, PLACED, SUMS, _wide("sums"), _metrics("wide"), UMV, AVAIL, ANCHORS]
-
-
-def _with(parts: list[str], select: str) -> str:
-    return "WITH " + ",".join(parts) + "\n" + select
-
-
-POPULATION = """
-pop AS (
-  SELECT DISTINCT * FROM student_entries
-  WHERE student_level = 'UN' AND level_entry_status = 'FRST'
-    AND (entrant_summer_fall = 'Y' OR starts_with(entry_term_code, 'F'))
-)"""
-
-RATES = """
-rates AS (
-  SELECT 'dept' AS level, college_first AS college_code, dept_first AS dept_code, cohort, count(*) AS n,
-         avg(persist1) AS persist1, avg(persist2) AS persist2, avg(persist3) AS persist3,
-         avg(grad4) AS grad4, avg(grad5) AS grad5, avg(grad6) AS grad6
-  FROM pop GROUP BY college_first, dept_first, cohort
-  UNION ALL
-  SELECT 'college', college_first, NULL, cohort, count(*), avg(persist1), avg(persist2), avg(persist3),
-         avg(grad4), avg(grad5), avg(grad6)
-  FROM pop GROUP BY college_first, cohort
-  UNION ALL
-  SELECT 'total', NULL, NULL, cohort, count(*), avg(persist1), avg(persist2), avg(persist3),
-         avg(grad4), avg(grad5), avg(grad6)
-  FROM pop GROUP BY cohort
-)"""
-
-TTD = """
-ttd AS (
-  SELECT 'dept' AS level, college_degree AS college_code, dept_degree AS dept_code, graduating_cohort,
-         count(*) AS n, avg(ttd_in_years) AS ttd
-  FROM pop WHERE graduating_cohort IS NOT NULL GROUP BY college_degree, dept_degree, graduating_cohort
-  UNION ALL
-  SELECT 'college', college_degree, NULL, graduating_cohort, count(*), avg(ttd_in_years)
-  FROM pop WHERE graduating_cohort IS NOT NULL GROUP BY college_degree, graduating_cohort
-  UNION ALL
-  SELECT 'total', NULL, NULL, graduating_cohort, count(*), avg(ttd_in_years)
-  FROM pop WHERE graduating_cohort IS NOT NULL GROUP BY graduating_cohort
-)"""
-
-ACTIVE = """
-active AS (
-  SELECT DISTINCT position_id, cyear, mau_code, dept_code,
-    CASE WHEN emp_cat_cd_1 = 'S' THEN '4 Support Staff'
-         WHEN employee_category IN ('Fix Staff', 'Cont Staff') THEN '3 Other Academics'
-         WHEN employee_category = 'Tenure Sys' THEN '1 Tenure System Faculty'
-         ELSE '2 Fixed Term Faculty' END AS employee_group,
-    CASE WHEN ethnc_cd = 'E1' THEN ethnc_nm
-         WHEN racial_cat_cd_2 IS NOT NULL THEN 'Two or More Races'
-         WHEN racial_cat_cd_1 IS NOT NULL THEN racial_cat_nm_1
-         ELSE 'Unknown' END AS race_ethnicity,
-    CASE WHEN res_status_cd IN ('C', 'N', 'T') THEN 'Citizen or Permanent Resident'
-         WHEN res_status_cd IN ('A', 'S') THEN 'Non-Resident Alien'
-         ELSE 'Unknown' END AS citizenship
-  FROM positions
-  WHERE anl_sal > 0 AND facstafposflag = 1 AND temponcall = 'N' AND ltd = 'N'
-    AND (emp_sgrp_cd IS NULL OR emp_sgrp_cd NOT IN ('AT','AS','B4','AC','A1','AW','AD','AX','B7','B8'))
-)"""
-
-PLACED_POSITIONS = """
-pu AS (
-  SELECT a.position_id, a.cyear, org.college_code, org.dept_code, a.employee_group,
-         a.race_ethnicity, a.citizenship
-  FROM active a
-  JOIN unit_crosswalk x ON a.mau_code || a.dept_code || '00' = x.detail_text
-  JOIN org ON x.aggregated_unit_code = org.auc_id
-)"""
-
-COMPOSITION = """
-comp AS (
-  SELECT cyear, employee_group, 'dept' AS level, college_code, dept_code, race_ethnicity AS category,
-         count(*) AS headcount FROM pu WHERE cyear IN ('2015', '2020')
-  GROUP BY cyear, employee_group, college_code, dept_code, race_ethnicity
-  UNION ALL
-  SELECT cyear, employee_group, 'dept', college_code, dept_code, 'Total', count(*) FROM pu
-  WHERE cyear IN ('2015', '2020') GROUP BY cyear, employee_group, college_code, dept_code
-  UNION ALL
-  SELECT cyear, employee_group, 'college', college_code, NULL, race_ethnicity, count(*) FROM pu
-  WHERE cyear IN ('2015', '2020') GROUP BY cyear, employee_group, college_code, race_ethnicity
-  UNION ALL
-  SELECT cyear, employee_group, 'college', college_code, NULL, 'Total', count(*) FROM pu
-  WHERE cyear IN ('2015', '2020') GROUP BY cyear, employee_group, college_code
-)"""
-
-
-def _num(col: str) -> str:
-    return (f"CASE WHEN regexp_full_match(trim({col}), '-?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
-            f"THEN CAST(trim({col}) AS DOUBLE) END")
-
-
-COLLEGE_MAP = ("CASE college WHEN 'AG' THEN '02' WHEN 'CAL' THEN '04' WHEN 'BUS' THEN '08' "
-               "WHEN 'COMM' THEN '10' WHEN 'ED' THEN '14' WHEN 'ENG' THEN '16' WHEN 'CHM' THEN '22' "
-               "WHEN 'MUS' THEN '30' WHEN 'CNS' THEN '32' WHEN 'NUR' THEN '33' WHEN 'COM' THEN '34' "
-               "WHEN 'SOC' THEN '38' WHEN 'VET' THEN '46' END")
-
-DEPT_RESEARCH = f"""
-dr AS (
-  SELECT year, college, {COLLEGE_MAP} AS college_code, dept, taxonomy,
-         {_num('pct_schlr_rsch_index')} AS idx
-  FROM dept_research
-)"""
+from unitlens.plans import (
+    coverage_sql, fact_reports_sql, unit_reports_sql, cohort_reports_sql, workforce_reports_sql, research_reports_sql, legacy_extract_sql,
+)
+from unitlens.streaming import fact_upsert_sql
 
 ORACLE_SQL: dict[str, str] = {
-    "org_hierarchy": _with([ORG], "SELECT * FROM org"),
-    "current_unit_facts": _with([CURRENT_FACTS], "SELECT * FROM cur"),
-    "availability_long": _with([AVAIL], "SELECT * FROM avail"),
-    "unit_metric_values": _with(UNIT_CHAIN, "SELECT * FROM umv"),
-    "metric_anchor_years": _with(UNIT_CHAIN, "SELECT * FROM anchors"),
-    "metric_at_anchor": _with(UNIT_CHAIN + [MAT], "SELECT * FROM mat"),
-    "trailing_six_years": _with(UNIT_CHAIN + [TRAIL], "SELECT * FROM trail"),
-    "period_changes": _with(UNIT_CHAIN + [TRAIL, CHANGES], "SELECT * FROM changes"),
-    "benchmark_status": _with(UNIT_CHAIN + [TRAIL, CHANGES, STATUS], "SELECT * FROM status"),
-    "peer_cutoffs": _with(UNIT_CHAIN + [MAT, PEERS], "SELECT * FROM cutoffs"),
-    "tertile_bands": _with(UNIT_CHAIN + [MAT, PEERS, BANDS], "SELECT * FROM bands"),
-    "college_trend": _with(UNIT_CHAIN + [TRAIL, CHANGES, STATUS], f"""
-SELECT t.level, t.college_code, t.metric, t."offset", y.year_name, t.value,
-       s.change_1, s.change_5, s.status_1, s.status_5
-FROM trail t LEFT JOIN fiscal_years y ON y.year_id = t.year_id
-JOIN status s ON s.level = t.level AND s.college_code IS NOT DISTINCT FROM t.college_code
-             AND s.dept_code IS NOT DISTINCT FROM t.dept_code AND s.metric = t.metric
-WHERE t.metric <> 'Grad_Prof'
-  AND (t.level = 'total' OR (t.level = 'college' AND t.college_code IN {INSTRUCTIONAL}))"""),
-    "department_trend": _with(UNIT_CHAIN + [TRAIL, CHANGES, STATUS], f"""
-SELECT t.level, t.college_code, t.dept_code, t.metric, t."offset", y.year_name, t.value,
-       s.change_1, s.change_5, s.status_1, s.status_5
-FROM trail t LEFT JOIN fiscal_years y ON y.year_id = t.year_id
-JOIN status s ON s.level = t.level AND s.college_code IS NOT DISTINCT FROM t.college_code
-             AND s.dept_code IS NOT DISTINCT FROM t.dept_code AND s.metric = t.metric
-WHERE t.metric <> 'Grad_Prof' AND t.level IN ('dept', 'college') AND t.college_code IN {INSTRUCTIONAL}"""),
-    "unit_scorecard": _with(UNIT_CHAIN + [MAT, PEERS, BANDS], f"""
-, vis AS (
-  SELECT college_code, max(value) FILTER (WHERE metric = 'Grad_Prof') AS mx FROM mat
-  WHERE college_code IN {INSTRUCTIONAL} AND level IN ('dept', 'college') GROUP BY college_code
-)
-SELECT m.level, m.college_code, m.dept_code,
-       CASE WHEN m.level = 'dept' THEN trim(d.level_4_display_name) END AS dept_name,
-       m.metric, m.year_name, m.value, b.low_cutoff, b.high_cutoff, b.band,
-       CASE WHEN m.metric = 'Grad_Prof' THEN coalesce(vis.mx <> 0, true) ELSE true END AS visible
-FROM mat m
-LEFT JOIN departments d ON d.level_4_code = m.dept_code
-LEFT JOIN bands b ON m.level = 'dept' AND b.college_code = m.college_code AND b.dept_code = m.dept_code
-                 AND b.metric = m.metric
-LEFT JOIN vis ON vis.college_code = m.college_code
-WHERE m.level IN ('dept', 'college') AND m.college_code IN {INSTRUCTIONAL}
-  AND m.metric IN ('Undergraduates', 'Masters', 'Doctoral', 'Grad_Prof', 'V1', 'V2', 'V3', 'V4', 'V5')
-"""),
-    "cohort_population": _with([POPULATION], """
-SELECT pid, cohort, student_level, level_entry_status, entrant_summer_fall, entry_term_code,
-       college_first, dept_first, persist1, persist2, persist3, grad4, grad5, grad6,
-       graduating_cohort, college_degree, dept_degree, ttd_in_years FROM pop"""),
-    "latest_mature_cohort": _with([POPULATION], """
-SELECT max(cohort) FILTER (WHERE grad6 IS NOT NULL) AS mature_cohort,
-       max(cohort) FILTER (WHERE persist1 IS NOT NULL) AS latest_persist1_cohort FROM pop"""),
-    "cohort_rates": _with([POPULATION, RATES], "SELECT * FROM rates"),
-    "time_to_degree": _with([POPULATION, TTD], "SELECT * FROM ttd"),
-    "cohort_member_counts": _with([POPULATION], """
-SELECT cohort, count(*) AS entries, count(DISTINCT pid) AS persons,
-       count(graduating_cohort) AS completers FROM pop GROUP BY cohort"""),
-    "degree_unit_flows": _with([POPULATION], """
-SELECT cohort, college_first, college_degree, count(*) AS completers FROM pop
-WHERE graduating_cohort IS NOT NULL GROUP BY cohort, college_first, college_degree"""),
-    "active_positions": _with([ACTIVE], "SELECT * FROM active"),
-    "position_units": _with([ACTIVE, ORG, PLACED_POSITIONS], "SELECT * FROM pu"),
-    "workforce_composition": _with([ACTIVE, ORG, PLACED_POSITIONS, COMPOSITION], "SELECT * FROM comp"),
-    "workforce_change": _with([ACTIVE, ORG, PLACED_POSITIONS, COMPOSITION], """
-SELECT employee_group, level, college_code, dept_code, category,
-       CAST(sum(headcount) FILTER (WHERE cyear = '2015') AS BIGINT) AS "before",
-       CAST(sum(headcount) FILTER (WHERE cyear = '2020') AS BIGINT) AS "after",
-       CAST(coalesce(sum(headcount) FILTER (WHERE cyear = '2020'), 0)
-            - coalesce(sum(headcount) FILTER (WHERE cyear = '2015'), 0) AS BIGINT) AS change,
-       CASE WHEN coalesce(sum(headcount) FILTER (WHERE cyear = '2020'), 0)
-                 - coalesce(sum(headcount) FILTER (WHERE cyear = '2015'), 0) > 0 THEN 'favorable'
-            WHEN coalesce(sum(headcount) FILTER (WHERE cyear = '2020'), 0)
-                 - coalesce(sum(headcount) FILTER (WHERE cyear = '2015'), 0) < 0 THEN 'unfavorable'
-       END AS status
-FROM comp GROUP BY employee_group, level, college_code, dept_code, category"""),
-    "workforce_citizenship": _with([ACTIVE, ORG, PLACED_POSITIONS], """
-SELECT cyear, college_code, citizenship, count(*) AS headcount FROM pu
-GROUP BY cyear, college_code, citizenship"""),
-    "unmapped_positions": _with([ACTIVE, ORG, PLACED_POSITIONS], """
-SELECT a.cyear, count(*) AS active, count(*) FILTER (WHERE pu.position_id IS NULL) AS unmapped
-FROM active a LEFT JOIN pu ON pu.position_id = a.position_id AND pu.cyear = a.cyear
-GROUP BY a.cyear"""),
-    "research_index_by_college": _with([DEPT_RESEARCH], """
-SELECT college, any_value(college_code) AS college_code, year, count(idx) AS departments,
-       avg(idx) AS mean_index FROM dr GROUP BY college, year"""),
-    "fact_restatements": """
-SELECT year_id, row_id, count(*) AS keys, count(*) FILTER (WHERE loads > 1) AS restated,
-       min(first_load) AS first_load, max(last_load) AS last_load
-FROM (SELECT year_id, row_id, auc_id, count(DISTINCT loaded_at) AS loads,
-             min(loaded_at) AS first_load, max(loaded_at) AS last_load
-      FROM unit_facts GROUP BY year_id, row_id, auc_id)
-GROUP BY year_id, row_id""",
-    "unit_facts_quarantine": """
-SELECT f.*, CASE WHEN y.year_id IS NULL THEN 'unknown_year'
-                 WHEN m.rowid IS NULL THEN 'unknown_metric'
-                 WHEN l.atoms IS NULL THEN 'unknown_unit'
-                 WHEN f.value IS NULL THEN 'null_value' END AS reason
-FROM (SELECT DISTINCT * FROM unit_facts) f
-LEFT JOIN fiscal_years y ON y.year_id = f.year_id
-LEFT JOIN unit_metrics m ON m.rowid = f.row_id
-LEFT JOIN leaf_units l ON l.atoms = f.auc_id
-WHERE y.year_id IS NULL OR m.rowid IS NULL OR l.atoms IS NULL OR f.value IS NULL""",
+    "org_hierarchy": unit_reports_sql.ORG_HIERARCHY_SQL,
+    "current_unit_facts": fact_reports_sql.CURRENT_UNIT_FACTS_SQL,
+    "availability_long": unit_reports_sql.AVAILABILITY_LONG_SQL,
+    "unit_metric_values": unit_reports_sql.UNIT_METRIC_VALUES_SQL,
+    "metric_anchor_years": unit_reports_sql.METRIC_ANCHOR_YEARS_SQL,
+    "metric_at_anchor": unit_reports_sql.METRIC_AT_ANCHOR_SQL,
+    "trailing_six_years": unit_reports_sql.TRAILING_SIX_YEARS_SQL,
+    "period_changes": unit_reports_sql.PERIOD_CHANGES_SQL,
+    "benchmark_status": unit_reports_sql.BENCHMARK_STATUS_SQL,
+    "peer_cutoffs": unit_reports_sql.PEER_CUTOFFS_SQL,
+    "tertile_bands": unit_reports_sql.TERTILE_BANDS_SQL,
+    "college_trend": unit_reports_sql.COLLEGE_TREND_SQL,
+    "department_trend": unit_reports_sql.DEPARTMENT_TREND_SQL,
+    "unit_scorecard": unit_reports_sql.UNIT_SCORECARD_SQL,
+    "cohort_population": cohort_reports_sql.COHORT_POPULATION_SQL,
+    "latest_mature_cohort": cohort_reports_sql.LATEST_MATURE_COHORT_SQL,
+    "cohort_rates": cohort_reports_sql.COHORT_RATES_SQL,
+    "time_to_degree": cohort_reports_sql.TIME_TO_DEGREE_SQL,
+    "cohort_member_counts": cohort_reports_sql.COHORT_MEMBER_COUNTS_SQL,
+    "degree_unit_flows": cohort_reports_sql.DEGREE_UNIT_FLOWS_SQL,
+    "active_positions": workforce_reports_sql.ACTIVE_POSITIONS_SQL,
+    "position_units": workforce_reports_sql.POSITION_UNITS_SQL,
+    "workforce_composition": workforce_reports_sql.WORKFORCE_COMPOSITION_SQL,
+    "workforce_change": workforce_reports_sql.WORKFORCE_CHANGE_SQL,
+    "workforce_citizenship": workforce_reports_sql.WORKFORCE_CITIZENSHIP_SQL,
+    "unmapped_positions": workforce_reports_sql.UNMAPPED_POSITIONS_SQL,
+    "research_index_by_college": research_reports_sql.RESEARCH_INDEX_BY_COLLEGE_SQL,
+    "fact_restatements": fact_reports_sql.FACT_RESTATEMENTS_SQL,
+    "unit_facts_quarantine": fact_reports_sql.UNIT_FACTS_QUARANTINE_SQL,
+    "cohort_scorecard": cohort_reports_sql.COHORT_SCORECARD_SQL,
+    "completion_scorecard": cohort_reports_sql.COMPLETION_SCORECARD_SQL,
+    "college_cohort_trend": cohort_reports_sql.COLLEGE_COHORT_TREND_SQL,
+    "department_cohort_trend": cohort_reports_sql.DEPARTMENT_COHORT_TREND_SQL,
+    "trailing_cohorts": cohort_reports_sql.TRAILING_COHORTS_SQL,
+    "program_scorecard": research_reports_sql.PROGRAM_SCORECARD_SQL,
+    "research_trend": research_reports_sql.RESEARCH_TREND_SQL,
+    "program_release_change": research_reports_sql.PROGRAM_RELEASE_CHANGE_SQL,
+    "latest_metrics_extract": legacy_extract_sql.LATEST_METRICS_EXTRACT_SQL,
+    "interpolated_cutoffs": legacy_extract_sql.INTERPOLATED_CUTOFFS_SQL,
+    "department_period_matrix": unit_reports_sql.DEPARTMENT_PERIOD_MATRIX_SQL,
+    "workforce_breakdown": workforce_reports_sql.WORKFORCE_BREAKDOWN_SQL,
+    "workforce_change_breakdown": workforce_reports_sql.WORKFORCE_CHANGE_BREAKDOWN_SQL,
+    "student_entries_load": fact_reports_sql.STUDENT_ENTRIES_LOAD_SQL,
+    "positions_load": fact_reports_sql.POSITIONS_LOAD_SQL,
+    "unit_facts_stream_upsert": fact_upsert_sql.STREAMED_CURRENT_FACTS_SQL,
+    "program_research_load": research_reports_sql.PROGRAM_RESEARCH_LOAD_SQL,
+    "dept_research_load": research_reports_sql.DEPT_RESEARCH_LOAD_SQL,
+    "college_period_matrix": unit_reports_sql.COLLEGE_PERIOD_MATRIX_SQL,
+    "professional_visibility": unit_reports_sql.PROFESSIONAL_VISIBILITY_SQL,
+    "active_units": unit_reports_sql.ACTIVE_UNITS_SQL,
+    "teaching_unit_scorecard": unit_reports_sql.TEACHING_UNIT_SCORECARD_SQL,
+    "scorecard_wide": unit_reports_sql.SCORECARD_WIDE_SQL,
+    "band_profile": unit_reports_sql.BAND_PROFILE_SQL,
+    "report_row_order": unit_reports_sql.REPORT_ROW_ORDER_SQL,
+    "enrollment_growth_leaders": unit_reports_sql.ENROLLMENT_GROWTH_LEADERS_SQL,
+    "metric_period_labels": unit_reports_sql.METRIC_PERIOD_LABELS_SQL,
+    "section_index": coverage_sql.SECTION_INDEX_SQL,
 }
-
-# ---- cohort snapshots and trends -------------------------------------------------------
-
-MATURE = """
-mature AS (SELECT max(cohort) FILTER (WHERE grad6 IS NOT NULL) AS m FROM pop)"""
-
-
-def _tertiles(source: str, by: str, value: str) -> str:
-    """Empirical cutoffs over non-null ``value`` per ``by`` from ``source`` (rank rule in thousandths)."""
-    return f"""
-SELECT {by}, CAST(any_value(n) AS BIGINT) AS n,
-  (max({value}) FILTER (WHERE rn = (n * 333 + 999) // 1000) + max({value}) FILTER (WHERE rn = (n * 333) // 1000 + 1)) / 2 AS low_cutoff,
-  (max({value}) FILTER (WHERE rn = (n * 666 + 999) // 1000) + max({value}) FILTER (WHERE rn = (n * 666) // 1000 + 1)) / 2 AS high_cutoff
-FROM (SELECT {by}, {value}, row_number() OVER (PARTITION BY {by} ORDER BY {value}) AS rn,
-             count(*) OVER (PARTITION BY {by}) AS n
-      FROM {source} WHERE {value} IS NOT NULL)
-GROUP BY {by}"""
-
-
-COHORT_LONG = """
-snap_src AS (SELECT r.* FROM rates r JOIN mature ON r.cohort = mature.m WHERE level IN ('dept', 'college')),
-snap AS (
-  SELECT level, college_code, dept_code, cohort, upper(metric) AS metric, n, value
-  FROM snap_src UNPIVOT INCLUDE NULLS (value FOR metric IN (persist1, persist2, persist3, grad4, grad5, grad6))
-)"""
-
-SERIES = """
-rate_series AS (
-  SELECT level, college_code, dept_code, upper(metric) AS metric, cohort AS period, value / 100.0 AS value
-  FROM (UNPIVOT (SELECT * FROM rates WHERE cohort >= (SELECT m FROM mature) - 5)
-        ON persist1, persist2, persist3, grad4, grad5, grad6 INTO NAME metric VALUE value)
-  WHERE value IS NOT NULL
-),
-ttd_series AS (
-  SELECT level, college_code, dept_code, 'TTD' AS metric, CAST(substr(graduating_cohort, 1, 4) AS INTEGER) AS period,
-         ttd AS value
-  FROM ttd WHERE regexp_full_match(graduating_cohort, '[0-9]{4}-[0-9]{4}') AND ttd IS NOT NULL
-    AND CAST(substr(graduating_cohort, 1, 4) AS INTEGER) BETWEEN 2014 AND 2019
-),
-series AS (SELECT * FROM rate_series UNION ALL SELECT * FROM ttd_series),
-anchor AS (SELECT metric, max(period) AS a FROM series WHERE level = 'total' GROUP BY metric),
-win AS (
-  SELECT s.*, a.a - s.period AS "offset" FROM series s JOIN anchor a ON s.metric = a.metric
-  WHERE s.period BETWEEN a.a - 5 AND a.a
-),
-ch AS (
-  SELECT level, college_code, dept_code, metric,
-         CASE WHEN v1 <> 0 THEN (v0 - v1) / v1 END AS change_1,
-         CASE WHEN v5 <> 0 THEN (v0 - v5) / v5 END AS change_5
-  FROM (SELECT level, college_code, dept_code, metric,
-               max(value) FILTER (WHERE "offset" = 0) AS v0, max(value) FILTER (WHERE "offset" = 1) AS v1,
-               max(value) FILTER (WHERE "offset" = 5) AS v5
-        FROM win GROUP BY ALL)
-),
-judged AS (
-  SELECT w.*, c.change_1, c.change_5,
-    CASE WHEN w.level = 'total' THEN NULL
-         WHEN c.change_1 > t.change_1 THEN CASE WHEN w.metric = 'TTD' THEN 'unfavorable' ELSE 'favorable' END
-         WHEN c.change_1 < t.change_1 THEN CASE WHEN w.metric = 'TTD' THEN 'favorable' ELSE 'unfavorable' END END AS status_1,
-    CASE WHEN w.level = 'total' THEN NULL
-         WHEN c.change_5 > t.change_5 THEN CASE WHEN w.metric = 'TTD' THEN 'unfavorable' ELSE 'favorable' END
-         WHEN c.change_5 < t.change_5 THEN CASE WHEN w.metric = 'TTD' THEN 'favorable' ELSE 'unfavorable' END END AS status_5
-  FROM win w
-  JOIN ch c ON c.level = w.level AND c.college_code IS NOT DISTINCT FROM w.college_code
-           AND c.dept_code IS NOT DISTINCT FROM w.dept_code AND c.metric = w.metric
-  LEFT JOIN (SELECT * FROM ch WHERE level = 'total') t ON t.metric = w.metric
-)"""
-
-PROGRAMS = f"""
-prog AS (
-  SELECT version, year, college, {COLLEGE_MAP} AS college_code, phd_program, taxonomy,
-         {_num('faculty_in_prog')} AS faculty_in_prog,
-         CASE WHEN trim(prog_in_mult_taxonomies) = 'Y' THEN 'Y' ELSE 'N' END AS mult_flag,
-         {_num('pct_schlr_rsch_index')} AS pct_schlr_rsch_index, {_num('rank_schlr_rsch_index')} AS rank_schlr_rsch_index,
-         {_num('pct_journal_pubs_per_faculty')} AS pct_journal_pubs_per_faculty,
-         {_num('pct_citations_per_faculty')} AS pct_citations_per_faculty,
-         {_num('pct_grants_per_faculty')} AS pct_grants_per_faculty,
-         {_num('pct_grant_dollars_per_faculty')} AS pct_grant_dollars_per_faculty,
-         {_num('pct_awards_per_faculty')} AS pct_awards_per_faculty,
-         {_num('pct_citations_per_publication')} AS pct_citations_per_publication,
-         {_num('pct_dollars_per_grant')} AS pct_dollars_per_grant
-  FROM program_research
-)"""
-
-LEGACY = f"""
-lsums AS (
-  SELECT 'dept' AS level, college_code, dept_code, year_id, row_id,
-         CASE WHEN count(*) FILTER (WHERE value IS NULL) > 0 THEN NULL
-              ELSE CAST(sum(CAST(value AS DECIMAL(38, 10))) AS DOUBLE) END AS v
-  FROM placed GROUP BY college_code, dept_code, year_id, row_id
-  UNION ALL
-  SELECT 'college', college_code, NULL, year_id, row_id,
-         CASE WHEN count(*) FILTER (WHERE value IS NULL) > 0 THEN NULL
-              ELSE CAST(sum(CAST(value AS DECIMAL(38, 10))) AS DOUBLE) END
-  FROM placed GROUP BY college_code, year_id, row_id
-),{_wide("lsums", "lwide")},{_metrics("lwide", positive=True, name="lmetrics")},
-llong AS (
-  SELECT * FROM (UNPIVOT lmetrics ON Total_Student, Undergraduates, Masters, Doctoral, Grad_Prof,
-                 V1, V2, V3, V4, V5, V6, V7, V8, V9 INTO NAME metric VALUE value)
-  WHERE value IS NOT NULL
-),
-extract AS (
-  SELECT l.level, l.college_code, l.dept_code, l.metric, y.year_name, l.value
-  FROM llong l JOIN (SELECT metric, max(year_id) AS L FROM llong GROUP BY metric) m
-    ON l.metric = m.metric AND l.year_id = m.L
-  LEFT JOIN fiscal_years y ON y.year_id = l.year_id
-  WHERE l.college_code IN {INSTRUCTIONAL}
-)"""
-
-ORACLE_SQL.update({
-    "cohort_scorecard": _with([POPULATION, RATES, MATURE, COHORT_LONG], f"""
-, cut AS ({_tertiles("(SELECT * FROM snap WHERE level = 'dept')", "metric", "value")})
-SELECT s.level, s.college_code, s.dept_code, s.cohort, s.metric, s.n, s.value,
-       CASE WHEN s.level = 'dept' THEN c.low_cutoff END AS low_cutoff,
-       CASE WHEN s.level = 'dept' THEN c.high_cutoff END AS high_cutoff,
-       CASE WHEN s.level <> 'dept' OR s.value IS NULL OR c.low_cutoff IS NULL THEN NULL
-            WHEN s.value < c.low_cutoff THEN 'bottom' WHEN s.value > c.high_cutoff THEN 'top' ELSE 'middle' END AS band
-FROM snap s LEFT JOIN cut c ON c.metric = s.metric"""),
-    "completion_scorecard": _with([POPULATION, TTD], f"""
-, rows AS (SELECT *, 'TTD' AS m FROM ttd WHERE level IN ('dept', 'college') AND graduating_cohort = '2019-2020'),
-cut AS ({_tertiles("(SELECT * FROM rows WHERE level = 'dept')", "m", "ttd")})
-SELECT r.level, r.college_code, r.dept_code, r.graduating_cohort, r.n, r.ttd,
-       CASE WHEN r.level = 'dept' THEN c.low_cutoff END AS low_cutoff,
-       CASE WHEN r.level = 'dept' THEN c.high_cutoff END AS high_cutoff,
-       CASE WHEN r.level <> 'dept' OR r.ttd IS NULL OR c.low_cutoff IS NULL THEN NULL
-            WHEN r.ttd < c.low_cutoff THEN 'top' WHEN r.ttd > c.high_cutoff THEN 'bottom' ELSE 'middle' END AS band
-FROM rows r LEFT JOIN cut c ON c.m = r.m"""),
-    "college_cohort_trend": _with([POPULATION, RATES, TTD, MATURE, SERIES], """
-SELECT level, college_code, metric, period, "offset", value, change_1, change_5, status_1, status_5
-FROM judged WHERE level IN ('college', 'total')"""),
-    "department_cohort_trend": _with([POPULATION, RATES, TTD, MATURE, SERIES], """
-SELECT level, college_code, dept_code, metric, period, "offset", value, change_1, change_5, status_1, status_5
-FROM judged WHERE level IN ('dept', 'college')"""),
-    "trailing_cohorts": _with([POPULATION, RATES, MATURE, SERIES], """
-SELECT s.level, s.college_code, s.metric, s.period AS cohort, s.value
-FROM rate_series s JOIN (SELECT level, college_code, metric, max(period) AS l FROM rate_series
-                         WHERE level IN ('college', 'total') GROUP BY ALL) m
-  ON m.level = s.level AND m.college_code IS NOT DISTINCT FROM s.college_code AND m.metric = s.metric
-WHERE s.period >= m.l - 5"""),
-    "program_scorecard": _with([PROGRAMS], f"""
-, rel_rows AS (SELECT * EXCLUDE (year) FROM prog WHERE version = '2021.1'),
-long AS (
-  SELECT * FROM rel_rows UNPIVOT INCLUDE NULLS (value FOR measure IN (
-    pct_journal_pubs_per_faculty, pct_citations_per_faculty, pct_grants_per_faculty,
-    pct_grant_dollars_per_faculty, pct_awards_per_faculty, pct_citations_per_publication, pct_dollars_per_grant))
-),
-cut AS ({_tertiles("long", "measure", "value")})
-SELECT l.version, l.college, l.college_code, l.phd_program, l.taxonomy, l.faculty_in_prog, l.mult_flag,
-       l.pct_schlr_rsch_index, l.rank_schlr_rsch_index, l.measure, l.value, c.low_cutoff, c.high_cutoff,
-       CASE WHEN l.value IS NULL THEN NULL WHEN l.value < c.low_cutoff THEN 'bottom'
-            WHEN l.value > c.high_cutoff THEN 'top' ELSE 'middle' END AS band
-FROM long l LEFT JOIN cut c ON c.measure = l.measure"""),
-    "research_trend": _with([DEPT_RESEARCH], """
-, yrs AS (SELECT college, year, row_number() OVER (PARTITION BY college ORDER BY year) AS k
-          FROM (SELECT DISTINCT college, year FROM dr)),
-lab AS (SELECT college, max(year) FILTER (WHERE k = 1) AS year_1, max(year) FILTER (WHERE k = 2) AS year_2,
-               max(year) FILTER (WHERE k = 3) AS year_3 FROM yrs GROUP BY college),
-v AS (SELECT d.college, any_value(d.college_code) AS college_code, d.dept, d.taxonomy,
-             max(d.idx) FILTER (WHERE y.k = 1) AS value_1, max(d.idx) FILTER (WHERE y.k = 2) AS value_2,
-             max(d.idx) FILTER (WHERE y.k = 3) AS value_3
-      FROM dr d JOIN yrs y ON y.college = d.college AND y.year = d.year GROUP BY d.college, d.dept, d.taxonomy)
-SELECT v.college, v.college_code, v.dept, v.taxonomy, lab.year_1, lab.year_2, lab.year_3,
-       value_1, value_2, value_3,
-       CASE WHEN value_1 <> 0 THEN (value_3 - value_1) / value_1 END AS change_long,
-       CASE WHEN value_2 <> 0 THEN (value_3 - value_2) / value_2 END AS change_short,
-       CASE WHEN (value_3 - value_1) / nullif(value_1, 0) > 0 THEN 'favorable'
-            WHEN (value_3 - value_1) / nullif(value_1, 0) < 0 THEN 'unfavorable' END AS status_long,
-       CASE WHEN (value_3 - value_2) / nullif(value_2, 0) > 0 THEN 'favorable'
-            WHEN (value_3 - value_2) / nullif(value_2, 0) < 0 THEN 'unfavorable' END AS status_short
-FROM v JOIN lab ON lab.college = v.college"""),
-    "program_release_change": _with([PROGRAMS], """
-, rel AS (SELECT version, row_number() OVER (ORDER BY version) AS k
-          FROM (SELECT version FROM (SELECT DISTINCT version FROM prog) ORDER BY version DESC LIMIT 3)),
-lab AS (SELECT max(version) FILTER (WHERE k = 1) AS release_1, max(version) FILTER (WHERE k = 2) AS release_2,
-               max(version) FILTER (WHERE k = 3) AS release_3 FROM rel),
-v AS (SELECT p.phd_program, p.taxonomy, arg_max(p.college_code, r.k) AS college_code,
-             max(p.pct_schlr_rsch_index) FILTER (WHERE r.k = 1) AS value_1,
-             max(p.pct_schlr_rsch_index) FILTER (WHERE r.k = 2) AS value_2,
-             max(p.pct_schlr_rsch_index) FILTER (WHERE r.k = 3) AS value_3
-      FROM prog p JOIN rel r ON r.version = p.version GROUP BY p.phd_program, p.taxonomy)
-SELECT v.phd_program, v.taxonomy, v.college_code, lab.release_1, lab.release_2, lab.release_3,
-       value_1, value_2, value_3,
-       CASE WHEN value_1 <> 0 THEN (value_3 - value_1) / value_1 END AS change_long,
-       CASE WHEN value_2 <> 0 THEN (value_3 - value_2) / value_2 END AS change_short,
-       CASE WHEN (value_3 - value_1) / nullif(value_1, 0) > 0 THEN 'favorable'
-            WHEN (value_3 - value_1) / nullif(value_1, 0) < 0 THEN 'unfavorable' END AS status_long,
-       CASE WHEN (value_3 - value_2) / nullif(value_2, 0) > 0 THEN 'favorable'
-            WHEN (value_3 - value_2) / nullif(value_2, 0) < 0 THEN 'unfavorable' END AS status_short
-FROM v, lab"""),
-    "latest_metrics_extract": _with([CURRENT_FACTS, ORG, PLACED, LEGACY], "SELECT * FROM extract"),
-    "interpolated_cutoffs": _with([CURRENT_FACTS, ORG, PLACED, LEGACY], """
-SELECT metric, count(*) AS n, quantile_cont(value, 1.0 / 3) AS low_cutoff, quantile_cont(value, 2.0 / 3) AS high_cutoff
-FROM extract WHERE level = 'dept' AND metric IN ('V1', 'V2', 'V3', 'V4', 'V5') GROUP BY metric"""),
-})
-
-# ---- matrices and breakdown tables -----------------------------------------------------
-
-UNIT_NAMES = """
-dept_names AS (SELECT level_4_code AS dept_code, trim(level_4_display_name) AS dept_name FROM departments),
-college_names AS (SELECT level_3_code AS college_code, trim(level_3_rc_administering_name) AS college_name
-                  FROM colleges)"""
-
-
-def _breakdown(table: str, group: str) -> str:
-    """Label the units of ``table`` and number them per ``group``: college subtotal first, then by label."""
-    return f"""
-SELECT t.*, b.unit_label,
-       CAST(row_number() OVER (PARTITION BY {group}
-                               ORDER BY CASE WHEN t.level = 'college' THEN 0 ELSE 1 END, b.unit_label, t.dept_code)
-            AS INTEGER) AS row_order
-FROM {table} t
-JOIN (SELECT DISTINCT u.level, u.college_code, u.dept_code,
-             CASE WHEN u.level = 'college'
-                  THEN coalesce(trim(u.college_code), '') || '-' || coalesce(cn.college_name, '') || '-All'
-                  ELSE coalesce(trim(u.dept_code), '') || '-' || coalesce(dn.dept_name, '') END AS unit_label
-      FROM {table} u LEFT JOIN dept_names dn ON dn.dept_code = u.dept_code
-      LEFT JOIN college_names cn ON cn.college_code = u.college_code) b
-  ON b.level = t.level AND b.college_code IS NOT DISTINCT FROM t.college_code
- AND b.dept_code IS NOT DISTINCT FROM t.dept_code"""
-
-
-ORACLE_SQL.update({
-    "department_period_matrix": f"""
-SELECT level, college_code, dept_code, metric,
-       sum(value) FILTER (WHERE "offset" = 5) AS y5, sum(value) FILTER (WHERE "offset" = 4) AS y4,
-       sum(value) FILTER (WHERE "offset" = 3) AS y3, sum(value) FILTER (WHERE "offset" = 2) AS y2,
-       sum(value) FILTER (WHERE "offset" = 1) AS y1, sum(value) FILTER (WHERE "offset" = 0) AS y0,
-       max(change_1) AS change_1, max(change_5) AS change_5, max(status_1) AS status_1, max(status_5) AS status_5
-FROM ({ORACLE_SQL["department_trend"]}) t
-GROUP BY level, college_code, dept_code, metric""",
-    "workforce_breakdown": _with([ACTIVE, ORG, PLACED_POSITIONS, COMPOSITION, UNIT_NAMES], """
-, tab AS (
-  SELECT cyear, employee_group, level, college_code, dept_code,
-         list({'category': category, 'headcount': headcount} ORDER BY category NULLS FIRST, headcount)
-           FILTER (WHERE category IS DISTINCT FROM 'Total') AS cells,
-         max(headcount) FILTER (WHERE category = 'Total') AS total
-  FROM comp GROUP BY cyear, employee_group, level, college_code, dept_code
-)""" + _breakdown("tab", "t.cyear, t.employee_group, t.college_code")),
-    "workforce_change_breakdown": _with([ACTIVE, ORG, PLACED_POSITIONS, COMPOSITION, UNIT_NAMES], f"""
-, wch AS (
-  SELECT employee_group, level, college_code, dept_code, category,
-         coalesce(sum(headcount) FILTER (WHERE cyear = '2020'), 0)
-           - coalesce(sum(headcount) FILTER (WHERE cyear = '2015'), 0) AS change
-  FROM comp GROUP BY employee_group, level, college_code, dept_code, category
-),
-tab AS (
-  SELECT employee_group, level, college_code, dept_code,
-         list({{'category': category, 'change': change,
-                'status': CASE WHEN change > 0 THEN 'favorable' WHEN change < 0 THEN 'unfavorable' END}}
-              ORDER BY category NULLS FIRST, change) FILTER (WHERE category IS DISTINCT FROM 'Total') AS cells,
-         max(change) FILTER (WHERE category = 'Total') AS total_change,
-         max(CASE WHEN change > 0 THEN 'favorable' WHEN change < 0 THEN 'unfavorable' END)
-           FILTER (WHERE category = 'Total') AS total_status
-  FROM wch GROUP BY employee_group, level, college_code, dept_code
-)""" + _breakdown("tab", "t.employee_group, t.college_code")),
-})
