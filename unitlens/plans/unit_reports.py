@@ -1,10 +1,10 @@
 """Unit-metric reports: rollups, anchors, trends, peer bands and scorecards.
 
 Plan shape: the fact scan is filtered to the base metric ids (pushed to the
-reader), joined to the leaf hierarchy, reduced to the current version of each
-fact and summed to departments -- the only fact-sized shuffle.  Everything
-after that works on unit x year x metric rows, whose count is bounded by the
-department dimension and the catalog, not by the facts.
+reader), reduced to the current version of each fact (map-side first, so
+copies never travel), joined to the leaf hierarchy and summed to departments.
+Everything after that works on unit x year x metric rows, whose count is
+bounded by the department dimension and the catalog, not by the facts.
 """
 
 from __future__ import annotations
@@ -52,14 +52,16 @@ def hierarchy(wh: Warehouse) -> DataFrame:
 def current_facts_in_hierarchy(wh: Warehouse, ids=catalog.BASE_METRIC_IDS) -> DataFrame:
     """Current version of each fact for the listed ids, placed in its department and college.
 
-    Joining before the dedupe keeps one fact-sized shuffle: the dedupe key holds
-    ``auc_id``, so a shuffle on it also serves the join when the planner cannot
-    broadcast the hierarchy.
+    The facts are reduced to their current version before the hierarchy join:
+    the reduction aggregates map-side on the full fact key, so repeated rows and
+    restatements collapse before anything is shuffled, however many copies one
+    fact has.  The join then sees at most one row per fact key (a leaf holds at
+    most years x metrics of them), so no join key is hot.  Each leaf has one
+    department, so reducing before or after the join gives the same rows.
     """
     def build():
         facts = wh.unit_facts.filter(F.col("row_id").isin(*ids))
-        placed = attach_hierarchy(facts, hierarchy(wh), wh.fiscal_years)
-        return latest_per_key(placed, keys=("year_id", "row_id", "auc_id", *HIERARCHY))
+        return attach_hierarchy(latest_per_key(facts), hierarchy(wh), wh.fiscal_years)
     return wh.memo(("current_facts", tuple(ids)), build)
 
 

@@ -1,9 +1,11 @@
 """Workforce reports: active positions, their reporting units, composition and change.
 
 Plan shape: the position scan is filtered to active positions (pushed to the
-reader), deduplicated on (position_id, cyear) -- rows equal there are full
-copies -- and placed through the crosswalk and leaf hierarchy.  Headcounts are
-counted once at the finest grain and rolled up by grouping sets.
+reader) and deduplicated on (position_id, cyear) -- rows equal there are full
+copies, and they collapse map-side.  Headcount reports then count positions per
+HR department and class before placing those counts through the crosswalk and
+leaf hierarchy, so the join input is bounded by the department dimension; the
+placed counts are rolled up by grouping sets.
 """
 
 from __future__ import annotations
@@ -52,8 +54,29 @@ def _unit_lookup(wh: Warehouse) -> DataFrame:
         F.col("detail_text").alias("_detail"), "_college", "_dept")
 
 
-def _detail_key() -> Column:
-    return F.concat(F.col("mau_code"), F.col("dept_code"), F.lit("00"))
+def _detail_key(college: str = "mau_code", dept: str = "dept_code") -> Column:
+    return F.concat(F.col(college), F.col(dept), F.lit("00"))
+
+
+def _placed_counts(wh: Warehouse, by: Sequence[str], years: Sequence[str] | None = None,
+                   how: str = "inner") -> DataFrame:
+    """Active positions counted per snapshot year, HR department and ``by``, then placed.
+
+    Counting (with map-side partial aggregation) before the crosswalk join means
+    the join sees one row per HR department and class rather than one per
+    position, so a department holding a large share of all positions is one
+    row, not a hot join key.  Each detail code maps to one leaf and each leaf to
+    one department, so placing counts gives the same totals as placing
+    positions.  With ``how='left'`` unplaced counts keep a null ``_detail``.
+    """
+    act = active_positions(wh)
+    if years is not None:
+        act = act.filter(F.col("cyear").isin(*years))
+    counts = (act.groupBy("cyear", "mau_code", F.col("dept_code").alias("_hr_dept"), *by)
+              .agg(F.count(F.lit(1)).alias("_n")))
+    placed = counts.join(_unit_lookup(wh), _detail_key("mau_code", "_hr_dept") == F.col("_detail"), how)
+    return placed.select("cyear", F.col("_college").alias("college_code"), F.col("_dept").alias("dept_code"),
+                         *by, "_detail", "_n")
 
 
 def position_units(wh: Warehouse) -> DataFrame:
@@ -68,17 +91,16 @@ def position_units(wh: Warehouse) -> DataFrame:
 
 def unmapped_positions(wh: Warehouse) -> DataFrame:
     """Per year: active positions and those that cannot be placed in a reporting unit."""
-    tagged = active_positions(wh).join(_unit_lookup(wh), _detail_key() == F.col("_detail"), "left")
-    return tagged.groupBy("cyear").agg(F.count(F.lit(1)).alias("active"),
-                                       F.count_if(F.col("_detail").isNull()).alias("unmapped"))
+    tagged = _placed_counts(wh, [], how="left")
+    unplaced = F.when(F.col("_detail").isNull(), F.col("_n")).otherwise(F.lit(0))
+    return tagged.groupBy("cyear").agg(F.sum("_n").cast("long").alias("active"),
+                                       F.sum(unplaced).cast("long").alias("unmapped"))
 
 
 def workforce_composition(wh: Warehouse, years: Sequence[str] = catalog.DEFAULT_SNAPSHOT_YEARS) -> DataFrame:
     """Headcount per year, employee group, unit (department or college) and category (race or Total)."""
     base = ["cyear", "employee_group"]
-    fine = (position_units(wh).filter(F.col("cyear").isin(*years))
-            .groupBy(*base, "college_code", "dept_code", "race_ethnicity")
-            .agg(F.count(F.lit(1)).alias("_n")))
+    fine = _placed_counts(wh, ["employee_group", "race_ethnicity"], years)
     cols = [*base, "college_code", "dept_code", "race_ethnicity"]
     sets = [cols, [*base, "college_code", "dept_code"], [*base, "college_code", "race_ethnicity"],
             [*base, "college_code"]]
@@ -112,8 +134,8 @@ def workforce_change(wh: Warehouse, before: str = catalog.DEFAULT_SNAPSHOT_YEARS
 
 def workforce_citizenship(wh: Warehouse) -> DataFrame:
     """Active headcount per year, college and citizenship class."""
-    return (position_units(wh).groupBy("cyear", "college_code", "citizenship")
-            .agg(F.count(F.lit(1)).alias("headcount")))
+    return (_placed_counts(wh, ["citizenship"]).groupBy("cyear", "college_code", "citizenship")
+            .agg(F.sum("_n").cast("long").alias("headcount")))
 
 
 
