@@ -28,8 +28,33 @@ def test_fact_filter_and_pruning_reach_scan(spark, data_dir):
     assert scan and "row_id" in scan[0] and "In(row_id" in scan[0]
 
 
-def test_population_filter_reaches_scan(spark, data_dir):
-    text = plan_text(api.cohort_rates(spark, os.path.join(data_dir, "sf0.001")))
-    scan = [line for line in text.splitlines() if "student_entries.parquet" in line]
-    assert scan and "EqualTo(student_level,UN)" in scan[0]
-    assert "college_first_name" not in scan[0].split("ReadSchema")[-1]
+@pytest.fixture()
+def full_metadata(spark):
+    """Plan strings with untruncated scan metadata (pushed filters, read schema)."""
+    key = "spark.sql.maxMetadataStringLength"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "100000")
+    yield
+    spark.conf.set(key, old)
+
+
+def scan_line(df, table: str) -> str:
+    lines = [line for line in plan_text(df).splitlines() if f"{table}.parquet" in line]
+    assert lines, table
+    return lines[0]
+
+
+def test_population_filter_reaches_scan(spark, data_dir, full_metadata):
+    line = scan_line(api.cohort_rates(spark, os.path.join(data_dir, "sf0.001")), "student_entries")
+    pushed = line.split("PushedFilters: ")[1].split("]")[0]
+    assert "EqualTo(student_level,UN)" in pushed and "EqualTo(level_entry_status,FRST)" in pushed
+
+
+def test_scans_read_only_needed_columns(spark, data_dir, full_metadata):
+    base = os.path.join(data_dir, "sf0.001")
+    schema = scan_line(api.approx_distinct_students(spark, base), "student_entries").split("ReadSchema: ")[1]
+    assert schema.startswith("struct<pid:string,cohort:int,college_first:string>")
+    schema = scan_line(api.unit_metric_values(spark, base), "unit_facts").split("ReadSchema: ")[1]
+    assert schema.startswith("struct<year_id:int,row_id:int,auc_id:string,value:double,loaded_at:timestamp>")
+    schema = scan_line(api.workforce_citizenship(spark, base), "positions").split("ReadSchema: ")[1]
+    assert "anl_sal" in schema and "ethnc_nm" not in schema and "racial_cat_nm_1" not in schema

@@ -21,7 +21,10 @@ def empirical_cutoffs(df: DataFrame, by: Sequence[str], value: str = "value",
 
     Values are first counted per distinct value (a map-side combine), and ranks
     come from a running count over those distinct values, so the sorted window
-    holds one row per distinct value rather than one per peer.
+    holds one row per distinct value rather than one per peer.  That is bounded
+    by the peer dimension (departments) or by the values' precision (percentiles
+    on 0-100), not by row counts; for peer sets whose distinct values grow with
+    the data, ``approximate_cutoffs`` never sorts a group in one task.
     """
     counts = (df.filter(F.col(value).isNotNull())
               .groupBy(*by, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
