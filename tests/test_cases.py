@@ -14,9 +14,9 @@ from unitlens.sources.tables import SCHEMAS, RESEARCH_TEXT_MEASURES
 
 COLLEGES = [("02", "College of Agriculture "), ("99", "Administration")]
 DEPARTMENTS = [("10001", "Small Animal Clinical Sciences ", "02"), ("10002", "Surgery", "02"),
-               ("20001", "Budget Office", "99")]
-LEAVES = [("1000001", "10001", "02"), ("1000002", "10002", "02"), ("2000001", "20001", "99"),
-          ("3000001", None, "02")]
+               ("10003", "Pathobiology", "02"), ("20001", "Budget Office", "99")]
+LEAVES = [("1000001", "10001", "02"), ("1000002", "10002", "02"), ("1000003", "10003", "02"),
+          ("2000001", "20001", "99"), ("3000001", None, "02")]
 
 
 def write(spark, base, name, rows, schema=None):
@@ -153,3 +153,25 @@ def test_rates_skip_null_outcomes(spark, scratch):
         entry("A000000006", 2010, 0.0, flag=None, term="SS11")])   # null flag, spring term: out
     rates = {r.level: (r.n, r.persist1) for r in api.cohort_rates(spark, base).filter("cohort = 2010").collect()}
     assert rates == {"dept": (4, 200.0 / 3), "college": (4, 200.0 / 3), "total": (4, 200.0 / 3)}
+
+
+def test_department_switches_narrow_rows_and_peers(spark, scratch):
+    base = scratch
+    hierarchy_tables(spark, base)
+    write(spark, base, "fiscal_years", [(10, "2013-14")])
+    write(spark, base, "unit_metrics", [(42, "Undergraduates", "S", "U", "T", 1), (46, "Total", "S", "E", "T", 1)])
+    write(spark, base, "availability", [("51000", "S", "U", "T", 1, 1.0), ("51000", "S", "E", "T", 1, 1.0)],
+          "infounit string, typea string, subtype string, type string, suborder int, Year10 double")
+    t0 = dt.datetime(2014, 10, 1)
+    write(spark, base, "unit_facts", [
+        (10, 42, "1000001", 0.0, t0), (10, 46, "1000001", 5.0, t0),   # enrolled, no undergraduates
+        (10, 42, "1000002", 3.0, t0), (10, 46, "1000002", 4.0, t0),   # teaching
+        (10, 42, "1000003", 2.0, t0), (10, 46, "1000003", 0.0, t0),   # no enrollment
+        (10, 46, "1000003", None, dt.datetime(2013, 1, 1))])          # older null load loses
+    depts = {}
+    for switch, report in (("all", api.unit_scorecard), ("teaching", api.teaching_unit_scorecard),
+                           ("enrolled", api.enrolled_unit_scorecard)):
+        rows = report(spark, base).collect()
+        depts[switch] = {r.dept_code for r in rows if r.level == "dept"}
+        assert {(r.level, r.value) for r in rows if r.level == "college"} == {("college", 5.0)}
+    assert depts == {"all": {"10001", "10002", "10003"}, "teaching": {"10002"}, "enrolled": {"10001", "10002"}}

@@ -315,7 +315,12 @@ def publish_scorecards(spark: SparkSession, base: str) -> DataFrame:
 
 def teaching_unit_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """The unit scorecard restricted to teaching departments, with peers recomputed over them."""
-    return unit_reports.unit_scorecard(Warehouse(spark, base), teaching_only=True)
+    return unit_reports.unit_scorecard(Warehouse(spark, base), departments="teaching")
+
+
+def enrolled_unit_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """The unit scorecard restricted to departments with enrollment, with peers recomputed over them."""
+    return unit_reports.unit_scorecard(Warehouse(spark, base), departments="enrolled")
 
 
 def unit_facts_stream_upsert(spark: SparkSession, base: str) -> DataFrame:

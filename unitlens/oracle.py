@@ -61,6 +61,7 @@ ORACLE_SQL: dict[str, str] = {
     "professional_visibility": unit_reports_sql.PROFESSIONAL_VISIBILITY_SQL,
     "active_units": unit_reports_sql.ACTIVE_UNITS_SQL,
     "teaching_unit_scorecard": unit_reports_sql.TEACHING_UNIT_SCORECARD_SQL,
+    "enrolled_unit_scorecard": unit_reports_sql.ENROLLED_UNIT_SCORECARD_SQL,
     "scorecard_wide": unit_reports_sql.SCORECARD_WIDE_SQL,
     "band_profile": unit_reports_sql.BAND_PROFILE_SQL,
     "report_row_order": unit_reports_sql.REPORT_ROW_ORDER_SQL,

@@ -15,9 +15,9 @@ from unitlens.sources.tables import Warehouse
 from unitlens.streaming.fact_upsert import FactStore
 
 
-def write_unit_scorecard(spark: SparkSession, base: str, out: str, teaching_only: bool = False) -> str:
-    """The latest-year scorecard, partitioned by college."""
-    return overwrite_partitions(unit_reports.unit_scorecard(Warehouse(spark, base), teaching_only), out,
+def write_unit_scorecard(spark: SparkSession, base: str, out: str, departments: str = "all") -> str:
+    """The latest-year scorecard (with its department switch), partitioned by college."""
+    return overwrite_partitions(unit_reports.unit_scorecard(Warehouse(spark, base), departments), out,
                                 ["college_code"])
 
 

@@ -216,37 +216,57 @@ def metric_period_labels(wh: Warehouse) -> DataFrame:
 
 # ---- peers and scorecards -------------------------------------------------------------
 
-def active_units(wh: Warehouse) -> DataFrame:
-    """Departments with undergraduates and total enrollment both above 0 at their anchors."""
+# Scorecard department switches: which departments stay (and form the peer set).
+DEPARTMENT_SWITCHES = ("all", "teaching", "enrolled")
+
+
+def _units_at_anchor(wh: Warehouse) -> DataFrame:
+    """Per department: Undergraduates and Total_Student at their anchors (null when absent)."""
     def build():
         dept = metric_at_anchor(wh).filter(
             (F.col("level") == "dept") & F.col("metric").isin("Undergraduates", "Total_Student"))
         wide = pivot_metrics(dept, ["college_code", "dept_code"], ["Undergraduates", "Total_Student"])
-        return (wide.filter((F.col("Undergraduates") > 0) & (F.col("Total_Student") > 0))
-                .select("college_code", "dept_code",
-                        F.col("Undergraduates").alias("undergraduates"),
-                        F.col("Total_Student").alias("total_student")))
-    return wh.memo("active_units", build)
+        return wide.select("college_code", "dept_code", F.col("Undergraduates").alias("undergraduates"),
+                           F.col("Total_Student").alias("total_student"))
+    return wh.memo("units_at_anchor", build)
+
+
+def active_units(wh: Warehouse) -> DataFrame:
+    """Departments with undergraduates and total enrollment both above 0 at their anchors."""
+    return _units_at_anchor(wh).filter((F.col("undergraduates") > 0) & (F.col("total_student") > 0))
+
 
+def enrolled_units(wh: Warehouse) -> DataFrame:
+    """Departments with total enrollment above 0 at its anchor."""
+    return _units_at_anchor(wh).filter(F.col("total_student") > 0)
 
-def _scorecard_departments(wh: Warehouse, teaching_only: bool) -> DataFrame:
-    """Department rows at the anchor in instructional colleges (teaching units only if asked)."""
+
+def _scorecard_departments(wh: Warehouse, departments: str) -> DataFrame:
+    """Department rows at the anchor in instructional colleges, narrowed by the department switch.
+
+    ``all`` keeps every department; ``teaching`` only those in ``active_units``;
+    ``enrolled`` only those in ``enrolled_units``.  The kept list is bounded by
+    the department dimension and broadcast.
+    """
+    if departments not in DEPARTMENT_SWITCHES:
+        raise ValueError(f"departments must be one of {DEPARTMENT_SWITCHES}, not {departments!r}")
     rows = metric_at_anchor(wh).filter((F.col("level") == "dept") & _instructional())
-    if teaching_only:
-        rows = rows.join(F.broadcast(active_units(wh).select("college_code", "dept_code")),
+    if departments != "all":
+        kept = active_units(wh) if departments == "teaching" else enrolled_units(wh)
+        rows = rows.join(F.broadcast(kept.select("college_code", "dept_code")),
                          ["college_code", "dept_code"], "left_semi")
     return rows
 
 
-def peer_rows(wh: Warehouse, teaching_only: bool = False) -> DataFrame:
-    return _scorecard_departments(wh, teaching_only).filter(
+def peer_rows(wh: Warehouse, departments: str = "all") -> DataFrame:
+    return _scorecard_departments(wh, departments).filter(
         F.col("metric").isin(*catalog.BANDED_METRICS))
 
 
-def peer_cutoffs(wh: Warehouse, teaching_only: bool = False) -> DataFrame:
+def peer_cutoffs(wh: Warehouse, departments: str = "all") -> DataFrame:
     """Exact tertile cutoffs per banded metric over department peers."""
-    return wh.memo(("peer_cutoffs", teaching_only), lambda: empirical_cutoffs(
-        peer_rows(wh, teaching_only), ["metric"]).select("metric", "n", "low_cutoff", "high_cutoff"))
+    return wh.memo(("peer_cutoffs", departments), lambda: empirical_cutoffs(
+        peer_rows(wh, departments), ["metric"]).select("metric", "n", "low_cutoff", "high_cutoff"))
 
 
 def approx_peer_cutoffs(wh: Warehouse) -> DataFrame:
@@ -275,19 +295,21 @@ def professional_visibility(wh: Warehouse) -> DataFrame:
     return wh.memo("professional_visibility", build)
 
 
-def unit_scorecard(wh: Warehouse, teaching_only: bool = False) -> DataFrame:
+def unit_scorecard(wh: Warehouse, departments: str = "all") -> DataFrame:
     """Latest-year scorecard of instructional colleges and their departments.
 
     Enrollments and the five resource ratios, each at its own anchor; ratios on
-    department rows are banded against department peers.  With ``teaching_only``
-    only departments with undergraduates and enrollment stay, and the peers are
-    those departments.
+    department rows are banded against department peers.  The ``departments``
+    switch narrows the department rows, and with them the peers: ``teaching``
+    keeps departments with undergraduates and enrollment, ``enrolled`` those
+    with enrollment.  College rows stay whatever the switch; their values still
+    include every department.
     """
     def build():
         metrics = F.col("metric").isin(*catalog.SCORECARD_METRICS)
-        depts = _scorecard_departments(wh, teaching_only).filter(metrics)
+        depts = _scorecard_departments(wh, departments).filter(metrics)
         colls = metric_at_anchor(wh).filter((F.col("level") == "college") & _instructional() & metrics)
-        cut = peer_cutoffs(wh, teaching_only).drop("n")
+        cut = peer_cutoffs(wh, departments).drop("n")
         depts = _band(attach_benchmark(depts, cut))
         rows = depts.unionByName(colls, allowMissingColumns=True)
         names = F.broadcast(department_names(wh.departments))
@@ -298,7 +320,7 @@ def unit_scorecard(wh: Warehouse, teaching_only: bool = False) -> DataFrame:
                             .otherwise(F.lit(True))))
         return rows.select(*UNIT_KEYS, "dept_name", "metric", "year_name", "value",
                            "low_cutoff", "high_cutoff", "band", "visible")
-    return wh.memo(("unit_scorecard", teaching_only), build)
+    return wh.memo(("unit_scorecard", departments), build)
 
 
 def scorecard_wide(wh: Warehouse) -> DataFrame:

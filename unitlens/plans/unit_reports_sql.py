@@ -97,7 +97,16 @@ act AS (
 
 ACTIVE_UNITS_SQL = with_ctes(UNIT_CHAIN + [MAT, ACTIVE_UNITS], "SELECT * FROM act")
 
-TEACHING_UNIT_SCORECARD_SQL = with_ctes(UNIT_CHAIN + [MAT, ACTIVE_UNITS], f"""
+ENROLLED_UNITS = """
+act AS (
+  SELECT college_code, dept_code FROM mat WHERE level = 'dept' GROUP BY college_code, dept_code
+  HAVING max(value) FILTER (WHERE metric = 'Total_Student') > 0
+)"""
+
+
+def switched_scorecard_sql(kept: str) -> str:
+    """The scorecard whose department rows and peers are the departments of CTE ``act`` in ``kept``."""
+    return with_ctes(UNIT_CHAIN + [MAT, kept], f"""
 , tpeers AS (
   SELECT m.college_code, m.dept_code, m.metric, m.value FROM mat m
   JOIN act a ON a.college_code = m.college_code AND a.dept_code = m.dept_code
@@ -131,6 +140,11 @@ LEFT JOIN vis ON vis.college_code = m.college_code
 WHERE m.college_code IN {INSTRUCTIONAL}
   AND m.metric IN ('Undergraduates', 'Masters', 'Doctoral', 'Grad_Prof', 'V1', 'V2', 'V3', 'V4', 'V5')""")
 
+
+TEACHING_UNIT_SCORECARD_SQL = switched_scorecard_sql(ACTIVE_UNITS)
+
+ENROLLED_UNIT_SCORECARD_SQL = switched_scorecard_sql(ENROLLED_UNITS)
+
 _WIDE_METRICS = ("Undergraduates", "Masters", "Doctoral", "Grad_Prof", "V1", "V2", "V3", "V4", "V5")
 
 SCORECARD_WIDE_SQL = "SELECT level, college_code, dept_code, " + ", ".join(
