@@ -96,3 +96,27 @@ def test_lookup_and_parameter(spark, scratch):
         assert "exactly one" in str(exc)
     else:
         raise AssertionError("two values for one parameter must fail")
+
+
+def test_partitioned_writes_split_a_hot_value_across_tasks(spark):
+    from unitlens.sources.sinks import cluster_for_write
+    # Made-up rows: one cohort holds most of the table.
+    rows = [(2010, f"A{i:09d}") for i in range(4000)] + [(2011 + i % 5, f"B{i:09d}") for i in range(500)]
+    df = spark.createDataFrame(rows, "cohort int, pid string").repartition(8)
+    # Adaptive execution merges small shuffle partitions; this data is tiny, so look at the split itself.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        tagged = cluster_for_write(df, ["cohort"]).withColumn("task", F.spark_partition_id())
+        got = tagged.collect()
+    finally:
+        spark.conf.set(key, "true")
+    per_task: dict[int, set] = {}
+    for r in got:
+        per_task.setdefault(r.task, set()).add(r.cohort)
+    hot_tasks = len({r.task for r in got if r.cohort == 2010})
+    assert hot_tasks > 1
+    # Contiguous key ranges: each task's cohorts touch its neighbours' at most at the edges.
+    cohorts = {r.cohort for r in got}
+    assert sum(len(c) for c in per_task.values()) <= len(per_task) + len(cohorts) - 1
+    assert len(got) == len(rows)
