@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unitlens.plans import cohort_reports, coverage, fact_reports, legacy_extract, publish, research_reports, unit_reports, workforce_reports
+from unitlens.plans import (
+    cohort_reports, coverage, fact_reports, legacy_extract, publish, research_reports, unit_reports,
+    workforce_reports,
+)
 from unitlens.operators.hierarchy import org_hierarchy as _org_hierarchy
 from unitlens.sources.tables import Warehouse
 from unitlens.streaming.fact_upsert import FactStore, start_fact_upsert

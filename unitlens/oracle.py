@@ -5,7 +5,8 @@ this maps report names to them for the tests.
 """
 
 from unitlens.plans import (
-    coverage_sql, fact_reports_sql, unit_reports_sql, cohort_reports_sql, workforce_reports_sql, research_reports_sql, legacy_extract_sql,
+    coverage_sql, fact_reports_sql, unit_reports_sql, cohort_reports_sql,
+    workforce_reports_sql, research_reports_sql, legacy_extract_sql,
 )
 from unitlens.streaming import fact_upsert_sql
 

@@ -49,7 +49,7 @@ def materialize_shared(wh: Warehouse) -> None:
                        ("time_to_degree", cohort_reports.time_to_degree),
                        ("position_units", workforce_reports.position_units)):
         df = build(wh)
-        wh._memo[key] = df.checkpoint(eager=True)
+        wh.put(key, df.checkpoint(eager=True))
 
 
 def publish_scorecards(wh: Warehouse, run_date: dt.date | str = "2020-10-01") -> DataFrame:

@@ -149,8 +149,8 @@ def _trend(wh: Warehouse, units) -> DataFrame:
             .join(_year_names(wh), "year_id", "left"))
     over = "OVER (PARTITION BY level, college_code, dept_code, metric)"
     vals = {k: f"max(CASE WHEN offset = {k} THEN value END) {over}" for k in (0, 1, 5)}
-    rows = rows.withColumns({f"change_{k}": F.expr(f"CASE WHEN {vals[k]} <> 0 THEN ({vals[0]} - {vals[k]}) / {vals[k]} END")
-                             for k in (1, 5)})
+    change = "CASE WHEN {base} <> 0 THEN ({latest} - {base}) / {base} END"
+    rows = rows.withColumns({f"change_{k}": F.expr(change.format(latest=vals[0], base=vals[k])) for k in (1, 5)})
     return _with_status(rows, wh)
 
 

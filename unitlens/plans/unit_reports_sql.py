@@ -5,7 +5,8 @@ the tests run each statement and compare its rows with the report's.
 """
 
 from unitlens.plans.shared_sql import (
-    ANCHORS, AVAIL, BANDS, CHANGES, INSTRUCTIONAL, MAT, ORG, PEERS, STATUS, TRAIL, UNIT_CHAIN, tertile_cutoffs_sql, with_ctes,
+    ANCHORS, AVAIL, BANDS, CHANGES, INSTRUCTIONAL, MAT, ORG,
+    PEERS, STATUS, TRAIL, UNIT_CHAIN, tertile_cutoffs_sql, with_ctes,
 )
 
 ORG_HIERARCHY_SQL = with_ctes([ORG], "SELECT * FROM org")

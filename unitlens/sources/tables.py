@@ -118,6 +118,10 @@ class Warehouse:
             self._memo[key] = build()
         return self._memo[key]
 
+    def put(self, key: object, df: DataFrame) -> None:
+        """Store ``df`` under ``key``; later reports that ask for the key read it (a materialised copy)."""
+        self._memo[key] = df
+
 
 def _sql_literal(value, sql_type: str) -> str:
     if value is None:
