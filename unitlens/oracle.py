@@ -1,4 +1,4 @@
-"""Index of the reports' reference SQL, by report name.
+"""Index of the reports' independent SQL, by report name.
 
 Each statement lives beside its report, in the ``unitlens.plans.*_sql`` modules;
 this maps report names to them for the tests.

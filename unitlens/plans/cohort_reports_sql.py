@@ -1,4 +1,4 @@
-"""Reference SQL of the cohort reports: one statement per report, named for what it computes.
+"""Independent SQL of the cohort reports: one statement per report, named for what it computes.
 
 DuckDB dialect over the warehouse tables registered as views under their names;
 the tests run each statement and compare its rows with the report's.

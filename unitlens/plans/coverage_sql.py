@@ -1,4 +1,4 @@
-"""Reference SQL of the coverage index, composed from the four sections' own statements."""
+"""Independent SQL of the coverage index, composed from the four sections' own statements."""
 
 from unitlens.plans.cohort_reports_sql import COHORT_SCORECARD_SQL, COMPLETION_SCORECARD_SQL
 from unitlens.plans.research_reports_sql import PROGRAM_SCORECARD_SQL

@@ -1,7 +1,7 @@
-"""Common table expressions shared by the reports' reference SQL (DuckDB dialect).
+"""Common table expressions shared by the reports' independent SQL (DuckDB dialect).
 
 Written against the warehouse tables registered as views under their own names,
-without reference to the Spark plans: rollups are separate GROUP BY queries
+independently of the Spark plans: rollups are separate GROUP BY queries
 stacked together, ranks come from ``row_number`` and current facts from
 ``QUALIFY``.  Each report module's ``*_sql`` neighbour composes these into one
 statement per report, which the tests compare with the report.

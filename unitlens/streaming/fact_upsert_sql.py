@@ -1,4 +1,4 @@
-"""Reference SQL of the streamed current-fact table.
+"""Independent SQL of the streamed current-fact table.
 
 After the whole fact table has streamed through, the store holds exactly the
 batch current-fact table, so the statement is the batch one.
