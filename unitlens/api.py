@@ -206,6 +206,16 @@ def department_cohort_trend(spark: SparkSession, base: str) -> DataFrame:
     return cohort_reports.department_cohort_trend(Warehouse(spark, base))
 
 
+def college_cohort_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Cohort outcome matrix for colleges and the institution, six periods across, with changes."""
+    return cohort_reports.college_cohort_matrix(Warehouse(spark, base))
+
+
+def department_cohort_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Cohort outcome matrix for departments and their college, six periods across, with changes."""
+    return cohort_reports.department_cohort_matrix(Warehouse(spark, base))
+
+
 def trailing_cohorts(spark: SparkSession, base: str) -> DataFrame:
     """Each college's own six-cohort window per outcome."""
     return cohort_reports.trailing_cohorts(Warehouse(spark, base))

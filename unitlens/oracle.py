@@ -69,4 +69,6 @@ ORACLE_SQL: dict[str, str] = {
     "enrollment_growth_leaders": unit_reports_sql.ENROLLMENT_GROWTH_LEADERS_SQL,
     "metric_period_labels": unit_reports_sql.METRIC_PERIOD_LABELS_SQL,
     "section_index": coverage_sql.SECTION_INDEX_SQL,
+    "college_cohort_matrix": cohort_reports_sql.COLLEGE_COHORT_MATRIX_SQL,
+    "department_cohort_matrix": cohort_reports_sql.DEPARTMENT_COHORT_MATRIX_SQL,
 }

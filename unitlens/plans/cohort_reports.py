@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from unitlens import catalog
 from unitlens.functions.text import relative_change
 from unitlens.operators.peers import attach_benchmark, benchmark_status, empirical_cutoffs, tertile_band
-from unitlens.operators.reshape import unpivot_metrics
+from unitlens.operators.reshape import period_matrix, unpivot_metrics
 from unitlens.operators.rollup import EXACT, rollup_levels
 from unitlens.sources.tables import Warehouse
 
@@ -230,6 +230,30 @@ def department_cohort_trend(wh: Warehouse, ceiling: str = catalog.DEFAULT_GRADUA
                       "change_1", "change_5", "status_1", "status_5")
 
 
+def _cohort_matrix(trend: DataFrame, units: list[str]) -> DataFrame:
+    """Trend rows as a matrix: offsets 5..0 across, the metric's anchor period and the unit's changes."""
+    rows = trend.withColumn("anchor_period", (F.col("period") + F.col("offset")).cast("int"))
+    out = period_matrix(rows, [*units, "metric"],
+                        carry=("anchor_period", "change_1", "change_5", "status_1", "status_5"))
+    return out.select(*units, "metric", "anchor_period", "y5", "y4", "y3", "y2", "y1", "y0",
+                      "change_1", "change_5", "status_1", "status_5")
+
+
+def college_cohort_matrix(wh: Warehouse, ceiling: str = catalog.DEFAULT_GRADUATING_CEILING) -> DataFrame:
+    """The college cohort trend as a matrix: colleges and the institution down, six periods across.
+
+    Column ``y<k>`` holds the value ``k`` periods before the metric's anchor
+    period (``anchor_period``, the same for every unit of a metric), with the
+    unit's one- and five-period changes and their status beside them.
+    """
+    return _cohort_matrix(college_cohort_trend(wh, ceiling), ["level", "college_code"])
+
+
+def department_cohort_matrix(wh: Warehouse, ceiling: str = catalog.DEFAULT_GRADUATING_CEILING) -> DataFrame:
+    """The department cohort trend as a matrix: departments and their college down, six periods across."""
+    return _cohort_matrix(department_cohort_trend(wh, ceiling), ["level", "college_code", "dept_code"])
+
+
 def trailing_cohorts(wh: Warehouse) -> DataFrame:
     """Per college (and the institution) and outcome: its own latest cohort with a value and the five before."""
     rates, _ = _outcome_series(wh, ("college", "total"), catalog.DEFAULT_GRADUATING_CEILING)

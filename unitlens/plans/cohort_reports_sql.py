@@ -62,3 +62,18 @@ FROM rate_series s JOIN (SELECT level, college_code, metric, max(period) AS l FR
                          WHERE level IN ('college', 'total') GROUP BY ALL) m
   ON m.level = s.level AND m.college_code IS NOT DISTINCT FROM s.college_code AND m.metric = s.metric
 WHERE s.period >= m.l - 5""")
+
+
+def cohort_matrix_sql(trend_sql: str, units: str) -> str:
+    """Pivot a cohort trend statement: offsets 5..0 across, anchor period and changes per unit and metric."""
+    cells = ", ".join(f'sum(value) FILTER (WHERE "offset" = {k}) AS y{k}' for k in (5, 4, 3, 2, 1, 0))
+    return f"""
+SELECT {units}, metric, CAST(max(period + "offset") AS INTEGER) AS anchor_period, {cells},
+       max(change_1) AS change_1, max(change_5) AS change_5, max(status_1) AS status_1, max(status_5) AS status_5
+FROM ({trend_sql}) t
+GROUP BY {units}, metric"""
+
+
+COLLEGE_COHORT_MATRIX_SQL = cohort_matrix_sql(COLLEGE_COHORT_TREND_SQL, "level, college_code")
+
+DEPARTMENT_COHORT_MATRIX_SQL = cohort_matrix_sql(DEPARTMENT_COHORT_TREND_SQL, "level, college_code, dept_code")
