@@ -10,6 +10,32 @@ from pyspark.sql import functions as F
 from unitlens import catalog
 
 
+def sql_literal(value) -> str:
+    """A Python value as Spark SQL literal text."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def in_list_sql(column: str, values: Sequence) -> str:
+    """``column IN (values...)`` as SQL text; the column is a name, quoted as an identifier."""
+    return f"`{column}` IN ({', '.join(sql_literal(v) for v in values)})"
+
+
+def in_list(column: str, values: Sequence) -> Column:
+    """Membership in a fixed list, built as one SQL expression.
+
+    Same null rules as ``Column.isin`` (a null value gives null, which filters
+    out), and the same ``In`` predicate reaches the Parquet reader; one call
+    into the JVM instead of one per listed value.
+    """
+    return F.expr(in_list_sql(column, values))
+
+
 def recode(c: Column | str, mapping: Mapping[str, str], default: Column | None = None) -> Column:
     """Look a code up in a literal map; unmapped codes give ``default`` (null by default)."""
     col = F.col(c) if isinstance(c, str) else c

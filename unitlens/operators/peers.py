@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unitlens import catalog
@@ -26,18 +26,18 @@ def empirical_cutoffs(df: DataFrame, by: Sequence[str], value: str = "value",
     on 0-100), not by row counts; for peer sets whose distinct values grow with
     the data, ``approximate_cutoffs`` never sorts a group in one task.
     """
+    keys = ", ".join(f"`{b}`" for b in by)
     counts = (df.filter(F.col(value).isNotNull())
-              .groupBy(*by, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
-    order = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (counts.withColumn("_cum", F.sum("_c").over(order))
-              .withColumn("_n", F.sum("_c").over(Window.partitionBy(*by))))
-    aggs = [F.first("_n").alias("n")]
+              .groupBy(*by, F.col(value).alias("_v")).agg(F.expr("count(1) AS _c")))
+    ranked = counts.select("*", F.expr(
+        f"sum(_c) OVER (PARTITION BY {keys} ORDER BY _v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _cum"),
+        F.expr(f"sum(_c) OVER (PARTITION BY {keys}) AS _n"))
+    aggs = [F.expr("CAST(first(_n) AS BIGINT) AS n")]
     for p, name in zip(points, names):
-        lo = F.expr(f"(_n * {int(p)} + 999) div 1000")
-        hi = F.expr(f"(_n * {int(p)}) div 1000 + 1")
-        aggs.append(((F.min(F.when(F.col("_cum") >= lo, F.col("_v")))
-                      + F.min(F.when(F.col("_cum") >= hi, F.col("_v")))) / 2.0).alias(name))
-    return ranked.groupBy(*by).agg(*aggs).withColumn("n", F.col("n").cast("long"))
+        lo, hi = f"(_n * {int(p)} + 999) div 1000", f"(_n * {int(p)}) div 1000 + 1"
+        aggs.append(F.expr(f"(min(CASE WHEN _cum >= {lo} THEN _v END) + min(CASE WHEN _cum >= {hi} THEN _v END)) / 2.0 "
+                           f"AS {name}"))
+    return ranked.groupBy(*by).agg(*aggs)
 
 
 def interpolated_cutoffs(df: DataFrame, by: Sequence[str], value: str = "value",

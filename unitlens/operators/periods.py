@@ -31,8 +31,8 @@ def resolve_metric_keys(df: DataFrame, metrics: DataFrame) -> DataFrame:
     Missing parts match each other (null-safe), and rows that match no metric
     drop out.  The metric list is a fixed-size lookup and is broadcast.
     """
-    ref = metrics.select(F.col("rowid").alias("row_id"), *[F.col(k).alias(f"_r_{k}") for k in REF_KEYS])
-    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in REF_KEYS]
+    ref = metrics.selectExpr("rowid AS row_id", *[f"{k} AS _r_{k}" for k in REF_KEYS])
+    cond = F.expr(" AND ".join(f"{k} <=> _r_{k}" for k in REF_KEYS))
     joined = df.join(F.broadcast(ref), cond, "inner")
     return joined.drop(*[f"_r_{k}" for k in REF_KEYS])
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unitlens import catalog
+from unitlens.functions.rules import in_list
 from unitlens.functions.text import relative_change
 from unitlens.operators.peers import attach_benchmark, benchmark_status, empirical_cutoffs, tertile_band
 from unitlens.operators.reshape import period_matrix, unpivot_metrics
@@ -124,7 +125,7 @@ def _banded_snapshot(rows: DataFrame, by_metric: str, value: str, low_is_better:
 def cohort_scorecard(wh: Warehouse) -> DataFrame:
     """The latest mature cohort: entrants and six banded outcome rates per entry department and college."""
     mature = F.broadcast(latest_mature_cohort(wh).select(F.col("mature_cohort").alias("cohort")))
-    rows = (cohort_rates(wh).filter(F.col("level").isin("dept", "college"))
+    rows = (cohort_rates(wh).filter(in_list("level", ("dept", "college")))
             .join(mature, "cohort", "inner"))
     long = unpivot_metrics(rows, [*UNIT_KEYS, "cohort", "n"], list(catalog.COHORT_OUTCOMES))
     long = long.withColumn("metric", F.upper("metric"))
@@ -134,7 +135,7 @@ def cohort_scorecard(wh: Warehouse) -> DataFrame:
 
 def completion_scorecard(wh: Warehouse, ceiling: str = catalog.DEFAULT_GRADUATING_CEILING) -> DataFrame:
     """Time to degree for the reported graduating cohort, banded with shorter as better."""
-    rows = time_to_degree(wh).filter(F.col("level").isin("dept", "college")
+    rows = time_to_degree(wh).filter(in_list("level", ("dept", "college"))
                                      & (F.col("graduating_cohort") == F.lit(ceiling)))
     out = _banded_snapshot(rows.withColumn("_m", F.lit(catalog.TTD_METRIC)), "_m", "ttd", True)
     return out.select(*UNIT_KEYS, "graduating_cohort", "n", "ttd", "low_cutoff", "high_cutoff", "band")
@@ -150,13 +151,13 @@ def _mature_cohort_value(wh: Warehouse) -> Column:
 def _outcome_series(wh: Warehouse, levels: tuple[str, ...], ceiling: str) -> tuple[DataFrame, DataFrame]:
     """Long series (unit, metric, period, value): rates as fractions from M-5 up, and TTD over C-5..C."""
     rates = cohort_rates(wh).filter(
-        F.col("level").isin(*levels)
+        in_list("level", levels)
         & (F.col("cohort") >= _mature_cohort_value(wh) - catalog.TREND_BACK_YEARS))
     long = unpivot_metrics(rates, [*UNIT_KEYS, "cohort"], list(catalog.COHORT_OUTCOMES), drop_nulls=True)
     long = long.select(*UNIT_KEYS, F.upper("metric").alias("metric"), F.col("cohort").alias("period"),
                        (F.col("value") / catalog.RATE_SCALE).alias("value"))
     first_year = int(ceiling[:4])
-    ttd = (time_to_degree(wh).filter(F.col("level").isin(*levels)
+    ttd = (time_to_degree(wh).filter(in_list("level", levels)
                                      & F.col("graduating_cohort").rlike(GRAD_COHORT_PATTERN)
                                      & F.col("ttd").isNotNull())
            .select(*UNIT_KEYS, F.lit(catalog.TTD_METRIC).alias("metric"),
@@ -188,7 +189,7 @@ def _cohort_changes(win: DataFrame) -> DataFrame:
 
 
 def _judge(win: DataFrame, changes: DataFrame, bench: DataFrame) -> DataFrame:
-    low = F.col("metric").isin(*catalog.COHORT_LOW_IS_BETTER)
+    low = in_list("metric", catalog.COHORT_LOW_IS_BETTER)
     joined = (win.join(changes, [F.col("level") == F.col("_l"), F.col("college_code").eqNullSafe(F.col("_c")),
                                  F.col("dept_code").eqNullSafe(F.col("_d")), F.col("metric") == F.col("_mm")],
                        "left")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitlens import catalog
+from unitlens.functions.rules import in_list
 from unitlens.operators.peers import interpolated_cutoffs as interpolate
 from unitlens.operators.periods import keep_latest_period
 from unitlens.operators.rollup import HIERARCHY, base_metric_sums, derive_metrics
@@ -28,7 +29,7 @@ def latest_metrics_extract(wh: Warehouse) -> DataFrame:
         long = derive_metrics(wide, catalog.UNIT_METRICS, ["level", *HIERARCHY, "year_id"], guard="positive")
         latest = keep_latest_period(long, ["metric"])
         names = F.broadcast(wh.fiscal_years.select("year_id", "year_name"))
-        return (latest.filter(F.col("college_code").isin(*catalog.INSTRUCTIONAL_COLLEGES))
+        return (latest.filter(in_list("college_code", catalog.INSTRUCTIONAL_COLLEGES))
                 .join(names, "year_id", "left")
                 .select("level", *HIERARCHY, "metric", "year_name", "value"))
     return wh.memo("latest_metrics_extract", build)
@@ -37,7 +38,7 @@ def latest_metrics_extract(wh: Warehouse) -> DataFrame:
 def interpolated_cutoffs(wh: Warehouse) -> DataFrame:
     """Legacy tertile cutoffs by linear interpolation over department values of the extract."""
     rows = latest_metrics_extract(wh).filter(
-        (F.col("level") == "dept") & F.col("metric").isin(*catalog.BANDED_METRICS))
+        (F.col("level") == "dept") & in_list("metric", catalog.BANDED_METRICS))
     return interpolate(rows, ["metric"]).select("metric", "n", "low_cutoff", "high_cutoff")
 
 

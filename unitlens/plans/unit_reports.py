@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from unitlens import catalog
 from unitlens.functions.formats import format_value
-from unitlens.functions.rules import recode
+from unitlens.functions.rules import in_list, recode
 from unitlens.functions.text import unit_label
 from unitlens.operators.facts import latest_per_key
 from unitlens.operators.hierarchy import attach_hierarchy, college_names, department_names, org_hierarchy
@@ -39,7 +39,7 @@ def _low_better() -> str:
 
 
 def _instructional(col: str = "college_code"):
-    return F.col(col).isin(*catalog.INSTRUCTIONAL_COLLEGES)
+    return in_list(col, catalog.INSTRUCTIONAL_COLLEGES)
 
 
 # ---- hierarchy and facts ---------------------------------------------------------------
@@ -60,7 +60,7 @@ def current_facts_in_hierarchy(wh: Warehouse, ids=catalog.BASE_METRIC_IDS) -> Da
     department, so reducing before or after the join gives the same rows.
     """
     def build():
-        facts = wh.unit_facts.filter(F.col("row_id").isin(*ids))
+        facts = wh.unit_facts.filter(in_list("row_id", ids))
         return attach_hierarchy(latest_per_key(facts), hierarchy(wh), wh.fiscal_years)
     return wh.memo(("current_facts", tuple(ids)), build)
 
@@ -145,7 +145,7 @@ def benchmark_status(wh: Warehouse) -> DataFrame:
 def _trend(wh: Warehouse, units) -> DataFrame:
     """Trailing rows of the trend metrics for the chosen units, with changes and status."""
     rows = (trailing_six_years(wh)
-            .filter(units & F.col("metric").isin(*catalog.TREND_METRICS))
+            .filter(units & in_list("metric", catalog.TREND_METRICS))
             .join(_year_names(wh), "year_id", "left"))
     over = "OVER (PARTITION BY level, college_code, dept_code, metric)"
     vals = {k: f"max(CASE WHEN offset = {k} THEN value END) {over}" for k in (0, 1, 5)}
@@ -164,7 +164,7 @@ def college_trend(wh: Warehouse) -> DataFrame:
 
 def department_trend(wh: Warehouse) -> DataFrame:
     """Six-year trend for every department of every instructional college and its subtotal."""
-    units = F.col("level").isin("dept", "college") & _instructional()
+    units = in_list("level", ("dept", "college")) & _instructional()
     out = _trend(wh, units)
     return out.select("level", "college_code", "dept_code", "metric", "offset", "year_name", "value",
                       "change_1", "change_5", "status_1", "status_5")
@@ -224,7 +224,7 @@ def _units_at_anchor(wh: Warehouse) -> DataFrame:
     """Per department: Undergraduates and Total_Student at their anchors (null when absent)."""
     def build():
         dept = metric_at_anchor(wh).filter(
-            (F.col("level") == "dept") & F.col("metric").isin("Undergraduates", "Total_Student"))
+            (F.col("level") == "dept") & in_list("metric", ("Undergraduates", "Total_Student")))
         wide = pivot_metrics(dept, ["college_code", "dept_code"], ["Undergraduates", "Total_Student"])
         return wide.select("college_code", "dept_code", F.col("Undergraduates").alias("undergraduates"),
                            F.col("Total_Student").alias("total_student"))
@@ -260,7 +260,7 @@ def _scorecard_departments(wh: Warehouse, departments: str) -> DataFrame:
 
 def peer_rows(wh: Warehouse, departments: str = "all") -> DataFrame:
     return _scorecard_departments(wh, departments).filter(
-        F.col("metric").isin(*catalog.BANDED_METRICS))
+        in_list("metric", catalog.BANDED_METRICS))
 
 
 def peer_cutoffs(wh: Warehouse, departments: str = "all") -> DataFrame:
@@ -288,7 +288,7 @@ def tertile_bands(wh: Warehouse) -> DataFrame:
 def professional_visibility(wh: Warehouse) -> DataFrame:
     """Per instructional college: hide professional enrollment when its maximum is exactly 0."""
     def build():
-        rows = metric_at_anchor(wh).filter(_instructional() & F.col("level").isin("dept", "college"))
+        rows = metric_at_anchor(wh).filter(_instructional() & in_list("level", ("dept", "college")))
         grad = rows.withColumn("value", F.when(F.col("metric") == "Grad_Prof", F.col("value")))
         return metric_visibility(grad, ["college_code"]).select(
             "college_code", F.col("group_max").alias("max_grad_prof"), "visible")
@@ -306,7 +306,7 @@ def unit_scorecard(wh: Warehouse, departments: str = "all") -> DataFrame:
     include every department.
     """
     def build():
-        metrics = F.col("metric").isin(*catalog.SCORECARD_METRICS)
+        metrics = in_list("metric", catalog.SCORECARD_METRICS)
         depts = _scorecard_departments(wh, departments).filter(metrics)
         colls = metric_at_anchor(wh).filter((F.col("level") == "college") & _instructional() & metrics)
         cut = peer_cutoffs(wh, departments).drop("n")
@@ -353,7 +353,7 @@ def formatted_cells(wh: Warehouse) -> DataFrame:
 def band_profile(wh: Warehouse) -> DataFrame:
     """How often each scorecard department lands in each third over V1..V5."""
     rows = unit_scorecard(wh).filter(F.col("level") == "dept")
-    banded = F.col("metric").isin(*catalog.BANDED_METRICS)
+    banded = in_list("metric", catalog.BANDED_METRICS)
     counts = rows.groupBy("college_code", "dept_code").agg(
         *[F.count_if(banded & (F.col("band") == b)).cast("int").alias(b) for b in ("top", "middle", "bottom")])
     n = len(catalog.BANDED_METRICS)

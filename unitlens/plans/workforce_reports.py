@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unitlens import catalog
-from unitlens.functions.rules import citizenship, employee_group, race_ethnicity
+from unitlens.functions.rules import citizenship, employee_group, in_list, in_list_sql, race_ethnicity
 from unitlens.functions.text import unit_label
 from unitlens.operators.hierarchy import college_names, department_names
 from unitlens.operators.ordering import order_with_subtotals
@@ -28,9 +28,8 @@ from unitlens.sources.tables import Warehouse
 
 def active_rule(excluded: Sequence[str] = catalog.EXCLUDED_SUBGROUPS) -> Column:
     """Paid regular positions; a null subgroup passes, any other null fails."""
-    return ((F.col("anl_sal") > 0) & (F.col("facstafposflag") == 1)
-            & (F.col("temponcall") == "N") & (F.col("ltd") == "N")
-            & (F.col("emp_sgrp_cd").isNull() | ~F.col("emp_sgrp_cd").isin(*excluded)))
+    return F.expr("anl_sal > 0 AND facstafposflag = 1 AND temponcall = 'N' AND ltd = 'N' "
+                  f"AND (emp_sgrp_cd IS NULL OR NOT ({in_list_sql('emp_sgrp_cd', excluded)}))")
 
 
 def active_positions(wh: Warehouse) -> DataFrame:
@@ -71,7 +70,7 @@ def _placed_counts(wh: Warehouse, by: Sequence[str], years: Sequence[str] | None
     """
     act = active_positions(wh)
     if years is not None:
-        act = act.filter(F.col("cyear").isin(*years))
+        act = act.filter(in_list("cyear", years))
     counts = (act.groupBy("cyear", "mau_code", F.col("dept_code").alias("_hr_dept"), *by)
               .agg(F.count(F.lit(1)).alias("_n")))
     placed = counts.join(_unit_lookup(wh), _detail_key("mau_code", "_hr_dept") == F.col("_detail"), how)
