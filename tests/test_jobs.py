@@ -120,3 +120,13 @@ def test_partitioned_writes_split_a_hot_value_across_tasks(spark):
     cohorts = {r.cohort for r in got}
     assert sum(len(c) for c in per_task.values()) <= len(per_task) + len(cohorts) - 1
     assert len(got) == len(rows)
+
+
+def test_warehouse_passes_reader_options(spark, data_dir, scratch):
+    base = os.path.join(data_dir, "sf0.001")
+    years = Warehouse(spark, base).fiscal_years
+    years.write.option("header", True).csv(os.path.join(scratch, "fiscal_years"))
+    wh = Warehouse(spark, scratch, fmt="csv", table_options={"fiscal_years": {"header": "true"}})
+    back = wh.fiscal_years
+    assert dict(back.dtypes) == {"year_id": "int", "year_name": "string"}
+    assert back.exceptAll(years).count() == 0 and years.exceptAll(back).count() == 0

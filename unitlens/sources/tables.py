@@ -71,11 +71,15 @@ def scan_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
 
     ``fmt='jdbc'`` reads ``name`` from a database instead; ``options`` then carries
     ``url`` and, for parallel reads, ``partitionColumn``/``lowerBound``/``upperBound``/
-    ``numPartitions``.
+    ``numPartitions``.  The declared schema reaches the JDBC reader as its
+    ``customSchema`` unless the caller gives one.
     """
     if fmt == "jdbc":
-        reader = spark.read.format("jdbc").options(**(options or {})).option("dbtable", name)
-        return reader.load()
+        opts = dict(options or {})
+        if name in SCHEMAS:
+            ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[name].fields)
+            opts.setdefault("customSchema", ddl)
+        return spark.read.format("jdbc").options(**opts).option("dbtable", name).load()
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
@@ -93,16 +97,24 @@ class Warehouse:
     reuse the exchange.
     """
 
-    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet",
+                 options: dict[str, str] | None = None,
+                 table_options: dict[str, dict[str, str]] | None = None):
+        """``options`` go to every table's reader (for JDBC: ``url``, ``user``, ``fetchsize``);
+        ``table_options`` add per-table ones, such as ``partitionColumn``, ``lowerBound``,
+        ``upperBound`` and ``numPartitions`` for a parallel read of a large table."""
         self.spark = spark
         self.base = base
         self.fmt = fmt
+        self.options = dict(options or {})
+        self.table_options = {k: dict(v) for k, v in (table_options or {}).items()}
         self._tables: dict[str, DataFrame] = {}
         self._memo: dict[object, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = scan_table(self.spark, self.base, name, self.fmt)
+            opts = {**self.options, **self.table_options.get(name, {})}
+            self._tables[name] = scan_table(self.spark, self.base, name, self.fmt, opts or None)
         return self._tables[name]
 
     def __getattr__(self, name: str) -> DataFrame:
