@@ -277,3 +277,10 @@ def test_sequence_restarts_per_group(spark):
     df = spark.createDataFrame([("c1", "b"), ("c1", "a"), ("c2", "z"), (None, "y"), (None, "x")], "g string, v string")
     got = {(r.g, r.v, r.seq) for r in sequence_in_group(df, ["g"], ["v"], start=0).collect()}
     assert got == {("c1", "a", 0), ("c1", "b", 1), ("c2", "z", 0), (None, "x", 0), (None, "y", 1)}
+
+
+def test_shuffle_sizing():
+    from unitlens.session import shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 200
+    assert shuffle_partitions_for(2 << 40) == 16384
+    assert shuffle_partitions_for(1 << 60) == 100_000

@@ -9,20 +9,46 @@ from pyspark.sql import SparkSession
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Coalesce shuffle partitions up to the advisory size rather than keeping many tiny
+    # ones for parallelism: on a shared cluster each task then carries a useful amount.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Bytes one shuffle partition should hold before adaptive execution coalesces it.
+TARGET_PARTITION_BYTES = 128 << 20
+
+
+def shuffle_partitions_for(shuffle_bytes: int, target: int = TARGET_PARTITION_BYTES,
+                           floor: int = 200, ceiling: int = 100_000) -> int:
+    """Initial shuffle partitions so the largest shuffle's partitions hold about ``target`` bytes.
+
+    Adaptive execution later merges partitions that turn out small and splits
+    skewed ones, so erring high is cheap while erring low makes tasks spill.
+    Example: a 2 TB fact shuffle (after column pruning and map-side reduction)
+    gives 16,384 partitions of 128 MB.
+    """
+    return max(floor, min(ceiling, -(-int(shuffle_bytes) // target)))
+
 
 def build_session(app_name: str = "unitlens", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
+                  conf: dict[str, str] | None = None, shuffle_bytes: int | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the jobs expect.
+
+    ``shuffle_bytes`` (the expected size of the largest shuffle) sizes
+    ``spark.sql.shuffle.partitions`` by ``shuffle_partitions_for``; settings in
+    ``conf`` win over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    sized = {} if shuffle_bytes is None else {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions_for(shuffle_bytes))}
+    for key, value in {**DEFAULT_CONF, **sized, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
