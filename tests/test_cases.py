@@ -175,3 +175,44 @@ def test_department_switches_narrow_rows_and_peers(spark, scratch):
         depts[switch] = {r.dept_code for r in rows if r.level == "dept"}
         assert {(r.level, r.value) for r in rows if r.level == "college"} == {("college", 5.0)}
     assert depts == {"all": {"10001", "10002", "10003"}, "teaching": {"10002"}, "enrolled": {"10001", "10002"}}
+
+
+def graduate(pid, college, dept, ttd, cohort="2019-2020"):
+    return (pid, 2014, "UN", "FRST", "Y", "FS14", college, "College", dept, "Dept", 100.0, 100.0, 100.0,
+            100.0, 100.0, 100.0, cohort, college, None, dept, None, ttd)
+
+
+def test_switches_for_subtotal_bands_null_subgroups_and_research_years(spark, scratch):
+    from unitlens.plans import cohort_reports, research_reports, workforce_reports
+    from unitlens.sources.tables import Warehouse
+    base = scratch
+    hierarchy_tables(spark, base)
+    write(spark, base, "student_entries", [
+        graduate("A1", "02", "10001", 4.0), graduate("A2", "02", "10001", 4.0), graduate("A3", "02", "10002", 5.0),
+        graduate("A4", "99", "20001", 6.0), graduate("A5", "99", "20001", None)])
+    wh = Warehouse(spark, base)
+    plain = {(r.level, r.college_code): r.band for r in cohort_reports.completion_scorecard(wh).collect()}
+    ranked = {(r.level, r.college_code, r.dept_code): (r.ttd, r.band)
+              for r in cohort_reports.completion_scorecard(wh, rank_subtotals=True).collect()}
+    assert plain[("college", "02")] is None and plain[("college", "99")] is None
+    # Department cutoffs over 4, 5, 6 are 4 and 5; shorter is better.
+    assert ranked[("dept", "02", "10001")] == (4.0, "middle")
+    assert ranked[("college", "02", None)] == (pytest.approx(13 / 3), "middle")
+    assert ranked[("college", "99", None)] == (6.0, "bottom")
+
+    write(spark, base, "unit_crosswalk", [("HRD000100", "1000001")])
+    write(spark, base, "positions", [position(1, "2020", "A"), position(2, "2020", "A", sub="ZZ"),
+                                     position(3, "2020", "A", sub="AT")])
+    kept = {r.cyear: r.active for r in workforce_reports.unmapped_positions(wh).collect()}
+    strict = {r.cyear: r.active for r in workforce_reports.unmapped_positions(wh, keep_null_subgroup=False).collect()}
+    assert kept == {"2020": 2} and strict == {"2020": 1}
+
+    write(spark, base, "dept_research", [
+        research_row("2017", "AG", "Animal Science", "40"), research_row("2018", "AG", "Animal Science", "50"),
+        research_row("2019", "AG", "Animal Science", "60"), research_row("2020", "AG", "Animal Science", "90"),
+        research_row("2017", "LAW", "Law", "70")])
+    chosen = {r.dept: r for r in research_reports.research_trend(wh, years=("2018", "2019", "2020")).collect()}
+    a = chosen["Animal Science"]
+    assert (a.year_1, a.year_3, a.value_1, a.value_3) == ("2018", "2020", 50.0, 90.0)
+    assert a.change_long == pytest.approx(0.8) and a.change_short == pytest.approx(0.5)
+    assert (chosen["Law"].value_1, chosen["Law"].change_long) == (None, None)

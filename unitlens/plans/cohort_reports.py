@@ -111,33 +111,46 @@ def approx_distinct_students(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
 
 # ---- snapshots -------------------------------------------------------------------------
 
-def _banded_snapshot(rows: DataFrame, by_metric: str, value: str, low_is_better: bool) -> DataFrame:
-    """Cutoffs over department rows with a value; bands on department rows only."""
+def _banded_snapshot(rows: DataFrame, by_metric: str, value: str, low_is_better: bool,
+                     rank_subtotals: bool = False) -> DataFrame:
+    """Cutoffs over department rows with a value; bands on department rows only.
+
+    With ``rank_subtotals`` college rows are banded too, against the same
+    department cutoffs (they never join the peer set).
+    """
     dept = F.col("level") == "dept"
     cut = empirical_cutoffs(rows.filter(dept), [by_metric], value).drop("n")
     out = attach_benchmark(rows, cut, [by_metric])
-    out = out.withColumn("low_cutoff", F.when(dept, F.col("low_cutoff"))) \
-             .withColumn("high_cutoff", F.when(dept, F.col("high_cutoff")))
+    if not rank_subtotals:
+        out = out.withColumn("low_cutoff", F.when(dept, F.col("low_cutoff"))) \
+                 .withColumn("high_cutoff", F.when(dept, F.col("high_cutoff")))
     return out.withColumn("band", tertile_band(F.col(value), F.col("low_cutoff"), F.col("high_cutoff"),
                                                low_is_better))
 
 
-def cohort_scorecard(wh: Warehouse) -> DataFrame:
-    """The latest mature cohort: entrants and six banded outcome rates per entry department and college."""
+def cohort_scorecard(wh: Warehouse, rank_subtotals: bool = False) -> DataFrame:
+    """The latest mature cohort: entrants and six banded outcome rates per entry department and college.
+
+    College rows are unranked unless ``rank_subtotals``.
+    """
     mature = F.broadcast(latest_mature_cohort(wh).select(F.col("mature_cohort").alias("cohort")))
     rows = (cohort_rates(wh).filter(in_list("level", ("dept", "college")))
             .join(mature, "cohort", "inner"))
     long = unpivot_metrics(rows, [*UNIT_KEYS, "cohort", "n"], list(catalog.COHORT_OUTCOMES))
     long = long.withColumn("metric", F.upper("metric"))
-    out = _banded_snapshot(long, "metric", "value", False)
+    out = _banded_snapshot(long, "metric", "value", False, rank_subtotals)
     return out.select(*UNIT_KEYS, "cohort", "metric", "n", "value", "low_cutoff", "high_cutoff", "band")
 
 
-def completion_scorecard(wh: Warehouse, ceiling: str = catalog.DEFAULT_GRADUATING_CEILING) -> DataFrame:
-    """Time to degree for the reported graduating cohort, banded with shorter as better."""
+def completion_scorecard(wh: Warehouse, ceiling: str = catalog.DEFAULT_GRADUATING_CEILING,
+                         rank_subtotals: bool = False) -> DataFrame:
+    """Time to degree for the reported graduating cohort, banded with shorter as better.
+
+    College rows are unranked unless ``rank_subtotals``.
+    """
     rows = time_to_degree(wh).filter(in_list("level", ("dept", "college"))
                                      & (F.col("graduating_cohort") == F.lit(ceiling)))
-    out = _banded_snapshot(rows.withColumn("_m", F.lit(catalog.TTD_METRIC)), "_m", "ttd", True)
+    out = _banded_snapshot(rows.withColumn("_m", F.lit(catalog.TTD_METRIC)), "_m", "ttd", True, rank_subtotals)
     return out.select(*UNIT_KEYS, "graduating_cohort", "n", "ttd", "low_cutoff", "high_cutoff", "band")
 
 

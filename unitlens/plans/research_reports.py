@@ -7,11 +7,13 @@ numbered on the distinct release / year list only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitlens import catalog
-from unitlens.functions.rules import college_code_from_abbreviation
+from unitlens.functions.rules import college_code_from_abbreviation, sql_literal
 from unitlens.functions.text import normalize_flag, parse_number, relative_change
 from unitlens.operators.peers import attach_benchmark, empirical_cutoffs, sign_status, tertile_band
 from unitlens.operators.reshape import unpivot_metrics
@@ -76,20 +78,35 @@ def program_release_change(wh: Warehouse) -> DataFrame:
                       "status_long", "status_short")
 
 
-def research_trend(wh: Warehouse) -> DataFrame:
-    """Research index per department and taxonomy over each college's first three years."""
+def research_trend(wh: Warehouse, years: Sequence[str] | None = None) -> DataFrame:
+    """Research index per department and taxonomy over three years, changes judged against zero.
+
+    By default the years are each college's first three year texts, sorted.
+    ``years`` names three explicit years used for every college instead; a
+    college's missing year then gives null values and changes.
+    """
     rows = dept_research_load(wh)
-    years = rows.select("college", "year").distinct()
-    years = years.withColumn("_k", F.row_number().over(Window.partitionBy("college").orderBy("year")))
-    first3 = years.filter(F.col("_k") <= 3)
-    labels = first3.groupBy("college").agg(
-        *[F.max(F.when(F.col("_k") == k, F.col("year"))).alias(f"year_{k}") for k in (1, 2, 3)])
-    tagged = rows.join(first3, ["college", "year"], "left")
+    if years is not None:
+        if len(years) != 3:
+            raise ValueError("research_trend takes exactly three years")
+        period = " ".join(f"WHEN {sql_literal(y)} THEN {k}" for k, y in enumerate(years, start=1))
+        tagged = rows.withColumn("_k", F.expr(f"CASE year {period} END"))
+    else:
+        listed = rows.select("college", "year").distinct()
+        listed = listed.withColumn("_k", F.row_number().over(Window.partitionBy("college").orderBy("year")))
+        first3 = listed.filter(F.col("_k") <= 3)
+        labels = first3.groupBy("college").agg(
+            *[F.max(F.when(F.col("_k") == k, F.col("year"))).alias(f"year_{k}") for k in (1, 2, 3)])
+        tagged = rows.join(first3, ["college", "year"], "left")
     per = tagged.groupBy("college", "dept", "taxonomy").agg(
         F.first("college_code", ignorenulls=True).alias("college_code"),
         *[F.max(F.when(F.col("_k") == k, F.col(catalog.RESEARCH_INDEX))).alias(f"value_{k}")
           for k in (1, 2, 3)])
-    out = _three_way_change(per.join(labels, "college", "left"))
+    if years is not None:
+        per = per.withColumns({f"year_{k}": F.lit(y) for k, y in enumerate(years, start=1)})
+    else:
+        per = per.join(labels, "college", "left")
+    out = _three_way_change(per)
     return out.select("college", "college_code", "dept", "taxonomy", "year_1", "year_2", "year_3",
                       "value_1", "value_2", "value_3", "change_long", "change_short",
                       "status_long", "status_short")

@@ -295,7 +295,7 @@ def professional_visibility(wh: Warehouse) -> DataFrame:
     return wh.memo("professional_visibility", build)
 
 
-def unit_scorecard(wh: Warehouse, departments: str = "all") -> DataFrame:
+def unit_scorecard(wh: Warehouse, departments: str = "all", rank_subtotals: bool = False) -> DataFrame:
     """Latest-year scorecard of instructional colleges and their departments.
 
     Enrollments and the five resource ratios, each at its own anchor; ratios on
@@ -303,7 +303,8 @@ def unit_scorecard(wh: Warehouse, departments: str = "all") -> DataFrame:
     switch narrows the department rows, and with them the peers: ``teaching``
     keeps departments with undergraduates and enrollment, ``enrolled`` those
     with enrollment.  College rows stay whatever the switch; their values still
-    include every department.
+    include every department.  College rows are unranked unless
+    ``rank_subtotals``, which bands them against the department cutoffs.
     """
     def build():
         metrics = in_list("metric", catalog.SCORECARD_METRICS)
@@ -311,6 +312,8 @@ def unit_scorecard(wh: Warehouse, departments: str = "all") -> DataFrame:
         colls = metric_at_anchor(wh).filter((F.col("level") == "college") & _instructional() & metrics)
         cut = peer_cutoffs(wh, departments).drop("n")
         depts = _band(attach_benchmark(depts, cut))
+        if rank_subtotals:
+            colls = _band(attach_benchmark(colls, cut))
         rows = depts.unionByName(colls, allowMissingColumns=True)
         names = F.broadcast(department_names(wh.departments))
         vis = F.broadcast(professional_visibility(wh).select("college_code", F.col("visible").alias("_vis")))
@@ -320,7 +323,7 @@ def unit_scorecard(wh: Warehouse, departments: str = "all") -> DataFrame:
                             .otherwise(F.lit(True))))
         return rows.select(*UNIT_KEYS, "dept_name", "metric", "year_name", "value",
                            "low_cutoff", "high_cutoff", "band", "visible")
-    return wh.memo(("unit_scorecard", departments), build)
+    return wh.memo(("unit_scorecard", departments, rank_subtotals), build)
 
 
 def scorecard_wide(wh: Warehouse) -> DataFrame:

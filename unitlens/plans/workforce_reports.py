@@ -26,16 +26,20 @@ from unitlens.plans.unit_reports import hierarchy
 from unitlens.sources.tables import Warehouse
 
 
-def active_rule(excluded: Sequence[str] = catalog.EXCLUDED_SUBGROUPS) -> Column:
-    """Paid regular positions; a null subgroup passes, any other null fails."""
-    return F.expr("anl_sal > 0 AND facstafposflag = 1 AND temponcall = 'N' AND ltd = 'N' "
-                  f"AND (emp_sgrp_cd IS NULL OR NOT ({in_list_sql('emp_sgrp_cd', excluded)}))")
+def active_rule(excluded: Sequence[str] = catalog.EXCLUDED_SUBGROUPS, keep_null_subgroup: bool = True) -> Column:
+    """Paid regular positions; any null fails except a null subgroup, which passes unless
+    ``keep_null_subgroup`` is off."""
+    subgroup = f"NOT ({in_list_sql('emp_sgrp_cd', excluded)})"
+    if keep_null_subgroup:
+        subgroup = f"(emp_sgrp_cd IS NULL OR {subgroup})"
+    return F.expr(f"anl_sal > 0 AND facstafposflag = 1 AND temponcall = 'N' AND ltd = 'N' AND {subgroup}")
 
 
-def active_positions(wh: Warehouse) -> DataFrame:
+def active_positions(wh: Warehouse, keep_null_subgroup: bool = True) -> DataFrame:
     """Active positions, once each, classified by employee group, race or ethnicity and citizenship."""
-    return wh.memo("active_positions", lambda: (
-        wh.positions.filter(active_rule()).dropDuplicates(["position_id", "cyear"])
+    return wh.memo(("active_positions", keep_null_subgroup), lambda: (
+        wh.positions.filter(active_rule(keep_null_subgroup=keep_null_subgroup))
+        .dropDuplicates(["position_id", "cyear"])
         .select("position_id", "cyear", "mau_code", "dept_code",
                 employee_group().alias("employee_group"), race_ethnicity().alias("race_ethnicity"),
                 citizenship().alias("citizenship"))))
@@ -58,7 +62,7 @@ def _detail_key(college: str = "mau_code", dept: str = "dept_code") -> Column:
 
 
 def _placed_counts(wh: Warehouse, by: Sequence[str], years: Sequence[str] | None = None,
-                   how: str = "inner") -> DataFrame:
+                   how: str = "inner", keep_null_subgroup: bool = True) -> DataFrame:
     """Active positions counted per snapshot year, HR department and ``by``, then placed.
 
     Counting (with map-side partial aggregation) before the crosswalk join means
@@ -68,7 +72,7 @@ def _placed_counts(wh: Warehouse, by: Sequence[str], years: Sequence[str] | None
     one department, so placing counts gives the same totals as placing
     positions.  With ``how='left'`` unplaced counts keep a null ``_detail``.
     """
-    act = active_positions(wh)
+    act = active_positions(wh, keep_null_subgroup)
     if years is not None:
         act = act.filter(in_list("cyear", years))
     counts = (act.groupBy("cyear", "mau_code", F.col("dept_code").alias("_hr_dept"), *by)
@@ -78,28 +82,30 @@ def _placed_counts(wh: Warehouse, by: Sequence[str], years: Sequence[str] | None
                          *by, "_detail", "_n")
 
 
-def position_units(wh: Warehouse) -> DataFrame:
+def position_units(wh: Warehouse, keep_null_subgroup: bool = True) -> DataFrame:
     """Active positions placed in their reporting department and college."""
     def build():
-        placed = active_positions(wh).join(_unit_lookup(wh), _detail_key() == F.col("_detail"), "inner")
+        placed = active_positions(wh, keep_null_subgroup).join(
+            _unit_lookup(wh), _detail_key() == F.col("_detail"), "inner")
         return placed.select("position_id", "cyear", F.col("_college").alias("college_code"),
                              F.col("_dept").alias("dept_code"), "employee_group", "race_ethnicity",
                              "citizenship")
-    return wh.memo("position_units", build)
+    return wh.memo(("position_units", keep_null_subgroup), build)
 
 
-def unmapped_positions(wh: Warehouse) -> DataFrame:
+def unmapped_positions(wh: Warehouse, keep_null_subgroup: bool = True) -> DataFrame:
     """Per year: active positions and those that cannot be placed in a reporting unit."""
-    tagged = _placed_counts(wh, [], how="left")
+    tagged = _placed_counts(wh, [], how="left", keep_null_subgroup=keep_null_subgroup)
     unplaced = F.when(F.col("_detail").isNull(), F.col("_n")).otherwise(F.lit(0))
     return tagged.groupBy("cyear").agg(F.sum("_n").cast("long").alias("active"),
                                        F.sum(unplaced).cast("long").alias("unmapped"))
 
 
-def workforce_composition(wh: Warehouse, years: Sequence[str] = catalog.DEFAULT_SNAPSHOT_YEARS) -> DataFrame:
+def workforce_composition(wh: Warehouse, years: Sequence[str] = catalog.DEFAULT_SNAPSHOT_YEARS,
+                          keep_null_subgroup: bool = True) -> DataFrame:
     """Headcount per year, employee group, unit (department or college) and category (race or Total)."""
     base = ["cyear", "employee_group"]
-    fine = _placed_counts(wh, ["employee_group", "race_ethnicity"], years)
+    fine = _placed_counts(wh, ["employee_group", "race_ethnicity"], years, keep_null_subgroup=keep_null_subgroup)
     cols = [*base, "college_code", "dept_code", "race_ethnicity"]
     sets = [cols, [*base, "college_code", "dept_code"], [*base, "college_code", "race_ethnicity"],
             [*base, "college_code"]]
@@ -115,13 +121,13 @@ def workforce_composition(wh: Warehouse, years: Sequence[str] = catalog.DEFAULT_
 
 
 def workforce_change(wh: Warehouse, before: str = catalog.DEFAULT_SNAPSHOT_YEARS[0],
-                     after: str = catalog.DEFAULT_SNAPSHOT_YEARS[1]) -> DataFrame:
+                     after: str = catalog.DEFAULT_SNAPSHOT_YEARS[1], keep_null_subgroup: bool = True) -> DataFrame:
     """Headcount change between two snapshot years, an absent side counting as 0.
 
     One conditional aggregate replaces a full outer join of the two snapshots;
     null keys group together, as a null-safe join would match them.
     """
-    comp = workforce_composition(wh, (before, after))
+    comp = workforce_composition(wh, (before, after), keep_null_subgroup)
     keys = ["employee_group", "level", "college_code", "dept_code", "category"]
     out = comp.groupBy(*keys).agg(
         F.sum(F.when(F.col("cyear") == before, F.col("headcount"))).alias("before"),
@@ -131,9 +137,10 @@ def workforce_change(wh: Warehouse, before: str = catalog.DEFAULT_SNAPSHOT_YEARS
                       change.cast("long").alias("change"), sign_status(change).alias("status"))
 
 
-def workforce_citizenship(wh: Warehouse) -> DataFrame:
+def workforce_citizenship(wh: Warehouse, keep_null_subgroup: bool = True) -> DataFrame:
     """Active headcount per year, college and citizenship class."""
-    return (_placed_counts(wh, ["citizenship"]).groupBy("cyear", "college_code", "citizenship")
+    counts = _placed_counts(wh, ["citizenship"], keep_null_subgroup=keep_null_subgroup)
+    return (counts.groupBy("cyear", "college_code", "citizenship")
             .agg(F.sum("_n").cast("long").alias("headcount")))
 
 
@@ -156,7 +163,8 @@ def _label_units(df: DataFrame, wh: Warehouse, group: Sequence[str]) -> DataFram
     return ordered.drop("dept_name", "college_name")
 
 
-def workforce_breakdown(wh: Warehouse, years: Sequence[str] = catalog.DEFAULT_SNAPSHOT_YEARS) -> DataFrame:
+def workforce_breakdown(wh: Warehouse, years: Sequence[str] = catalog.DEFAULT_SNAPSHOT_YEARS,
+                        keep_null_subgroup: bool = True) -> DataFrame:
     """Race or ethnicity breakdown tables: one per snapshot year, employee group and college.
 
     Rows are the college subtotal, then its departments by label; ``cells`` holds
@@ -166,7 +174,8 @@ def workforce_breakdown(wh: Warehouse, years: Sequence[str] = catalog.DEFAULT_SN
     """
     keys = ["cyear", "employee_group", "level", "college_code", "dept_code"]
     is_total = F.col("category").eqNullSafe(F.lit("Total"))
-    table = category_cells(workforce_composition(wh, years), keys, "category", ["headcount"], include=~is_total,
+    table = category_cells(workforce_composition(wh, years, keep_null_subgroup), keys, "category", ["headcount"],
+                           include=~is_total,
                            extra=[F.max(F.when(is_total, F.col("headcount"))).alias("total")])
     out = _label_units(table, wh, ["cyear", "employee_group", "college_code"])
     return out.select("cyear", "employee_group", "college_code", "level", "dept_code", "unit_label",
@@ -174,7 +183,8 @@ def workforce_breakdown(wh: Warehouse, years: Sequence[str] = catalog.DEFAULT_SN
 
 
 def workforce_change_breakdown(wh: Warehouse, before: str = catalog.DEFAULT_SNAPSHOT_YEARS[0],
-                               after: str = catalog.DEFAULT_SNAPSHOT_YEARS[1]) -> DataFrame:
+                               after: str = catalog.DEFAULT_SNAPSHOT_YEARS[1],
+                               keep_null_subgroup: bool = True) -> DataFrame:
     """The five-year difference tables: one per employee group and college.
 
     Same rows as the breakdown; each cell holds a category's headcount change
@@ -183,7 +193,8 @@ def workforce_change_breakdown(wh: Warehouse, before: str = catalog.DEFAULT_SNAP
     """
     keys = ["employee_group", "level", "college_code", "dept_code"]
     is_total = F.col("category").eqNullSafe(F.lit("Total"))
-    table = category_cells(workforce_change(wh, before, after), keys, "category", ["change", "status"],
+    table = category_cells(workforce_change(wh, before, after, keep_null_subgroup), keys, "category",
+                           ["change", "status"],
                            include=~is_total,
                            extra=[F.max(F.when(is_total, F.col("change"))).alias("total_change"),
                                   F.max(F.when(is_total, F.col("status"))).alias("total_status")])
