@@ -64,6 +64,9 @@ def test_stage_legacy_extract(spark, data_dir, scratch):
     jobs.stage_latest_metrics(spark, base, scratch)
     assert read_staged(spark, scratch, "latest_metrics_extract").count() == api.latest_metrics_extract(spark, base).count()
     assert read_staged(spark, scratch, "interpolated_cutoffs").count() == api.interpolated_cutoffs(spark, base).count()
+    from unitlens.plans.legacy_extract import legacy_report_from_stage
+    staged, direct = legacy_report_from_stage(spark, scratch), api.legacy_scorecard(spark, base)
+    assert staged.exceptAll(direct).count() == 0 and direct.exceptAll(staged).count() == 0
 
 
 def test_publish_overwrites_only_its_partitions(spark, data_dir, scratch):

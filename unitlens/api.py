@@ -316,6 +316,11 @@ def interpolated_cutoffs(spark: SparkSession, base: str) -> DataFrame:
     return legacy_extract.interpolated_cutoffs(Warehouse(spark, base))
 
 
+def legacy_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Legacy scorecard: the latest-year extract with recomputed empirical cutoffs, bands and visibility."""
+    return legacy_extract.legacy_scorecard(Warehouse(spark, base))
+
+
 def section_index(spark: SparkSession, base: str) -> DataFrame:
     """Which report sections have rows for each college."""
     return coverage.section_index(Warehouse(spark, base))

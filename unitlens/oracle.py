@@ -71,4 +71,5 @@ ORACLE_SQL: dict[str, str] = {
     "section_index": coverage_sql.SECTION_INDEX_SQL,
     "college_cohort_matrix": cohort_reports_sql.COLLEGE_COHORT_MATRIX_SQL,
     "department_cohort_matrix": cohort_reports_sql.DEPARTMENT_COHORT_MATRIX_SQL,
+    "legacy_scorecard": legacy_extract_sql.LEGACY_SCORECARD_SQL,
 }
