@@ -216,3 +216,16 @@ def test_switches_for_subtotal_bands_null_subgroups_and_research_years(spark, sc
     assert (a.year_1, a.year_3, a.value_1, a.value_3) == ("2018", "2020", 50.0, 90.0)
     assert a.change_long == pytest.approx(0.8) and a.change_short == pytest.approx(0.5)
     assert (chosen["Law"].value_1, chosen["Law"].change_long) == (None, None)
+
+
+def test_named_entering_cohort(spark, scratch):
+    from unitlens.plans import cohort_reports
+    from unitlens.sources.tables import Warehouse
+    base = scratch
+    write(spark, base, "student_entries", [
+        entry("A1", 2010, 100.0), entry("A2", 2010, 0.0), entry("A3", 2011, 100.0)])
+    wh = Warehouse(spark, base)
+    named = cohort_reports.cohort_scorecard(wh, cohort=2010).filter("metric = 'PERSIST1'").collect()
+    assert {(r.level, r.cohort, r.n, r.value) for r in named} == {("dept", 2010, 2, 50.0), ("college", 2010, 2, 50.0)}
+    # No grad6 outcome is known, so there is no mature cohort and the default snapshot is empty.
+    assert cohort_reports.cohort_scorecard(wh).count() == 0

@@ -128,14 +128,18 @@ def _banded_snapshot(rows: DataFrame, by_metric: str, value: str, low_is_better:
                                                low_is_better))
 
 
-def cohort_scorecard(wh: Warehouse, rank_subtotals: bool = False) -> DataFrame:
+def cohort_scorecard(wh: Warehouse, rank_subtotals: bool = False, cohort: int | None = None) -> DataFrame:
     """The latest mature cohort: entrants and six banded outcome rates per entry department and college.
 
+    ``cohort`` reports a named entering cohort instead of the latest mature one.
     College rows are unranked unless ``rank_subtotals``.
     """
-    mature = F.broadcast(latest_mature_cohort(wh).select(F.col("mature_cohort").alias("cohort")))
-    rows = (cohort_rates(wh).filter(in_list("level", ("dept", "college")))
-            .join(mature, "cohort", "inner"))
+    rows = cohort_rates(wh).filter(in_list("level", ("dept", "college")))
+    if cohort is None:
+        mature = F.broadcast(latest_mature_cohort(wh).select(F.col("mature_cohort").alias("cohort")))
+        rows = rows.join(mature, "cohort", "inner")
+    else:
+        rows = rows.filter(F.col("cohort") == F.lit(int(cohort)))
     long = unpivot_metrics(rows, [*UNIT_KEYS, "cohort", "n"], list(catalog.COHORT_OUTCOMES))
     long = long.withColumn("metric", F.upper("metric"))
     out = _banded_snapshot(long, "metric", "value", False, rank_subtotals)
