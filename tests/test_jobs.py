@@ -74,9 +74,11 @@ def test_publish_overwrites_only_its_partitions(spark, data_dir, scratch):
     out = os.path.join(scratch, "published")
     wh = Warehouse(spark, base)
     publish.publish_job(wh, out, "2020-10-01", materialize=True)
-    publish.publish_job(Warehouse(spark, base), out, "2020-11-01", materialize=False)
-    publish.publish_job(Warehouse(spark, base), out, "2020-11-01", materialize=False)
+    publish.publish_job(Warehouse(spark, base), out, "2020-11-01", materialize=False, version="v2")
+    publish.publish_job(Warehouse(spark, base), out, "2020-11-01", materialize=False, version="v2")
     back = spark.read.parquet(out)
+    versions = {(r.run_date, r.data_version) for r in back.select("run_date", "data_version").distinct().collect()}
+    assert versions == {(20201001, None), (20201101, "v2")}
     per_run = {r.run_date: r["count"] for r in back.groupBy("run_date").count().collect()}
     n = publish.publish_scorecards(Warehouse(spark, base), "2020-10-01").count()
     assert per_run == {20201001: n, 20201101: n}

@@ -52,16 +52,24 @@ def materialize_shared(wh: Warehouse) -> None:
         wh.put(key, df.checkpoint(eager=True))
 
 
-def publish_scorecards(wh: Warehouse, run_date: dt.date | str = "2020-10-01") -> DataFrame:
-    """All sections stacked into one long cell table, tagged with run date and section."""
+def publish_scorecards(wh: Warehouse, run_date: dt.date | str = "2020-10-01",
+                       version: str | None = None) -> DataFrame:
+    """All sections stacked into one long cell table, tagged with run date and section.
+
+    ``version`` (the source data version the run read) is carried as
+    ``data_version`` on every row; the column is always present (null when no
+    version is given) so runs with and without one share a schema.
+    """
     parts = [df.withColumn("section", F.lit(name)) for name, df in report_sections(wh).items()]
-    return stack_tables(parts).withColumn("run_date", stamp_run(run_date))
+    out = stack_tables(parts).withColumn("run_date", stamp_run(run_date))
+    return out.withColumn("data_version", F.lit(None if version is None else str(version)).cast("string"))
 
 
-def publish_job(wh: Warehouse, path: str, run_date: dt.date | str, materialize: bool = True) -> str:
+def publish_job(wh: Warehouse, path: str, run_date: dt.date | str, materialize: bool = True,
+                version: str | None = None) -> str:
     """Write the dated dataset, replacing only this run's (run_date, section, college) partitions."""
     if materialize:
         from unitlens.session import checkpoint_root
         checkpoint_root(wh.spark)
         materialize_shared(wh)
-    return overwrite_partitions(publish_scorecards(wh, run_date), path, PARTITIONS)
+    return overwrite_partitions(publish_scorecards(wh, run_date, version), path, PARTITIONS)
