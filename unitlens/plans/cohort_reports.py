@@ -128,32 +128,45 @@ def _banded_snapshot(rows: DataFrame, by_metric: str, value: str, low_is_better:
                                                low_is_better))
 
 
+def snapshot_cohort_rows(wh: Warehouse, cohort: int | None = None) -> DataFrame:
+    """Department and college rates of the reported cohort (the latest mature one unless named).
+
+    The cohort scorecard unpivots these rows keeping missing rates, so it has
+    exactly their units.
+    """
+    rows = cohort_rates(wh).filter(in_list("level", ("dept", "college")))
+    if cohort is None:
+        mature = F.broadcast(latest_mature_cohort(wh).select(F.col("mature_cohort").alias("cohort")))
+        return rows.join(mature, "cohort", "inner")
+    return rows.filter(F.col("cohort") == F.lit(int(cohort)))
+
+
 def cohort_scorecard(wh: Warehouse, rank_subtotals: bool = False, cohort: int | None = None) -> DataFrame:
     """The latest mature cohort: entrants and six banded outcome rates per entry department and college.
 
     ``cohort`` reports a named entering cohort instead of the latest mature one.
     College rows are unranked unless ``rank_subtotals``.
     """
-    rows = cohort_rates(wh).filter(in_list("level", ("dept", "college")))
-    if cohort is None:
-        mature = F.broadcast(latest_mature_cohort(wh).select(F.col("mature_cohort").alias("cohort")))
-        rows = rows.join(mature, "cohort", "inner")
-    else:
-        rows = rows.filter(F.col("cohort") == F.lit(int(cohort)))
+    rows = snapshot_cohort_rows(wh, cohort)
     long = unpivot_metrics(rows, [*UNIT_KEYS, "cohort", "n"], list(catalog.COHORT_OUTCOMES))
     long = long.withColumn("metric", F.upper("metric"))
     out = _banded_snapshot(long, "metric", "value", False, rank_subtotals)
     return out.select(*UNIT_KEYS, "cohort", "metric", "n", "value", "low_cutoff", "high_cutoff", "band")
 
 
+def completion_rows(wh: Warehouse, ceiling: str = catalog.DEFAULT_GRADUATING_CEILING) -> DataFrame:
+    """Department and college time-to-degree rows of the reported graduating cohort."""
+    return time_to_degree(wh).filter(in_list("level", ("dept", "college"))
+                                     & (F.col("graduating_cohort") == F.lit(ceiling)))
+
+
 def completion_scorecard(wh: Warehouse, ceiling: str = catalog.DEFAULT_GRADUATING_CEILING,
                          rank_subtotals: bool = False) -> DataFrame:
     """Time to degree for the reported graduating cohort, banded with shorter as better.
 
     College rows are unranked unless ``rank_subtotals``.
     """
-    rows = time_to_degree(wh).filter(in_list("level", ("dept", "college"))
-                                     & (F.col("graduating_cohort") == F.lit(ceiling)))
+    rows = completion_rows(wh, ceiling)
     out = _banded_snapshot(rows.withColumn("_m", F.lit(catalog.TTD_METRIC)), "_m", "ttd", True, rank_subtotals)
     return out.select(*UNIT_KEYS, "graduating_cohort", "n", "ttd", "low_cutoff", "high_cutoff", "band")
 

@@ -19,11 +19,14 @@ def section_index(wh: Warehouse) -> DataFrame:
     The global position is numbered on the (college x section) list, whose size
     is bounded by the college dimension, never on report rows.
     """
+    depts, colleges = unit_reports.scorecard_rows(wh)
+    # Each section's rows before banding: banding only adds columns, so these have the
+    # same colleges as the scorecards themselves without computing their cutoffs.
     sources = {
-        "unit_metrics": unit_reports.unit_scorecard(wh),
-        "research": research_reports.program_scorecard(wh),
-        "entering_cohort": cohort_reports.cohort_scorecard(wh),
-        "completion": cohort_reports.completion_scorecard(wh),
+        "unit_metrics": depts.select("college_code").unionByName(colleges.select("college_code")),
+        "research": research_reports.release_programs(wh),
+        "entering_cohort": cohort_reports.snapshot_cohort_rows(wh),
+        "completion": cohort_reports.completion_rows(wh),
     }
     parts = [sources[name].select("college_code", F.lit(name).alias("section"),
                                   F.lit(order).alias("section_order"))

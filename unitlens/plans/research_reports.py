@@ -37,9 +37,18 @@ def dept_research_load(wh: Warehouse) -> DataFrame:
         *[parse_number(m).alias(m) for m in catalog.RESEARCH_MEASURES]))
 
 
+def release_programs(wh: Warehouse, release: str = catalog.DEFAULT_RELEASE) -> DataFrame:
+    """The typed program rows of one release: the rows the program scorecard is built from."""
+    return program_research_load(wh).filter(F.col("version") == F.lit(release))
+
+
 def program_scorecard(wh: Warehouse, release: str = catalog.DEFAULT_RELEASE) -> DataFrame:
-    """One release: each program, taxonomy and banded percentile against all the release's programs."""
-    rows = program_research_load(wh).filter(F.col("version") == F.lit(release))
+    """One release: each program, taxonomy and banded percentile against all the release's programs.
+
+    Every release row yields one row per banded measure (missing values stay,
+    unbanded), so the scorecard has exactly the colleges of ``release_programs``.
+    """
+    rows = release_programs(wh, release)
     keep = ["version", "college", "college_code", "phd_program", "taxonomy", "faculty_in_prog",
             "mult_flag", "pct_schlr_rsch_index", "rank_schlr_rsch_index"]
     long = unpivot_metrics(rows, keep, list(catalog.BANDED_RESEARCH_MEASURES), "measure", "value")

@@ -295,6 +295,18 @@ def professional_visibility(wh: Warehouse) -> DataFrame:
     return wh.memo("professional_visibility", build)
 
 
+def scorecard_rows(wh: Warehouse, departments: str = "all") -> tuple[DataFrame, DataFrame]:
+    """The department rows and the college rows the scorecard shows, before banding and labels.
+
+    Banding and labelling only add columns, so these decide which units and
+    colleges the scorecard has.
+    """
+    metrics = in_list("metric", catalog.SCORECARD_METRICS)
+    depts = _scorecard_departments(wh, departments).filter(metrics)
+    colls = metric_at_anchor(wh).filter((F.col("level") == "college") & _instructional() & metrics)
+    return depts, colls
+
+
 def unit_scorecard(wh: Warehouse, departments: str = "all", rank_subtotals: bool = False) -> DataFrame:
     """Latest-year scorecard of instructional colleges and their departments.
 
@@ -307,9 +319,7 @@ def unit_scorecard(wh: Warehouse, departments: str = "all", rank_subtotals: bool
     ``rank_subtotals``, which bands them against the department cutoffs.
     """
     def build():
-        metrics = in_list("metric", catalog.SCORECARD_METRICS)
-        depts = _scorecard_departments(wh, departments).filter(metrics)
-        colls = metric_at_anchor(wh).filter((F.col("level") == "college") & _instructional() & metrics)
+        depts, colls = scorecard_rows(wh, departments)
         cut = peer_cutoffs(wh, departments).drop("n")
         depts = _band(attach_benchmark(depts, cut))
         if rank_subtotals:
