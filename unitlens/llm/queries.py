@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from unitlens.llm import near_duplicates as duplicates, quality_ledger as quality
+from unitlens.llm import (license_scan, near_duplicates as duplicates, piece_sampling, pseudonyms as personal,
+                          quality_ledger as quality, sharding, source_mixing)
+
+# A key for trials; real runs pass a secret of their own.
+TRIAL_KEY = "trial"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,3 +27,32 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document, over two-word shingles."""
     return duplicates.near_duplicates(documents(spark, folder), shingle=2).withColumnRenamed("key", "doc_id")
+
+
+def shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document; shards hold 64 MB of text at most."""
+    return sharding.assign_shards(documents(spark, folder)).select("doc_id", "source", "n_bytes", "shard", "shard_bytes")
+
+
+def licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document states, and the licence sentences found."""
+    return license_scan.scan_licences(documents(spark, folder)).select("doc_id", "licences", "licence_sentences")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents as often as a mix of evened-out sources reads them, with their place in each pass."""
+    return source_mixing.mix_sources(documents(spark, folder))
+
+
+def sampled_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """One sampled segmentation of every document, and whether it decodes to the same text."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = piece_sampling.encode_texts(documents(spark, folder).select("doc_id", "text"), model)
+    decoded = piece_sampling.decode_texts(encoded.withColumnRenamed("text", "original"), model)
+    return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
+                          F.col("text").eqNullSafe(F.col("original")).alias("lossless"))
+
+
+def pseudonymised(spark: SparkSession, folder: str, key: str = TRIAL_KEY) -> DataFrame:
+    """Every document with pseudonyms for its personal data, and how many values they replace."""
+    return personal.pseudonymise_texts(documents(spark, folder), key, count="n_pseudonyms").select("doc_id", "text", "n_pseudonyms")
