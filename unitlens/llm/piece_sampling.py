@@ -28,8 +28,8 @@ SPACE = "▁"
 # Stands for a space sign that is itself in the text; no valid text holds a lone surrogate.
 LITERAL_SPACE_SIGN = "\ud800"
 PART = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
-BATCH_CHARS = 1 << 21
-KNOWN_EDGES = 1 << 22
+BATCH_CHARS = 1 << 20
+KNOWN_EDGES = 3 << 20
 
 
 class Pieces:
@@ -49,10 +49,6 @@ class Pieces:
         self.spelled = {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
         self.spelled |= {int(i): bytes([b]) for b, i in enumerate(self.bytes)}
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids, without the space that every text gets in front."""
-        return b"".join(map(self.spelled.__getitem__, ids)).decode()[1:]
-
 
 def _uniform(keys: np.ndarray) -> np.ndarray:
     x = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -64,72 +60,69 @@ def sampler(pieces: Pieces, sharpness: float) -> Callable[[list[str], np.ndarray
     """A function of texts and their keys that gives all piece ids in one array, and each text's number of ids."""
     import ahocorasick
     matcher = ahocorasick.Automaton()
-    single = np.full(0x110000, -1, np.int64)
+    single = np.full(0x110000, -1, np.int32)
     for piece, i in pieces.ids.items():
         if len(piece) > 1:
             matcher.add_word(piece, i)
         else:
             single[ord(piece)] = i
     matcher.make_automaton()
-    length = np.ones(len(pieces.log_weight), np.int64)
+    length = np.ones(len(pieces.log_weight), np.int32)
     length[list(pieces.ids.values())] = [len(piece) for piece in pieces.ids]
     log_weight = sharpness * pieces.log_weight
     byte_weight = sharpness * -np.log(len(log_weight))
 
-    def lattice(parts: list[str]):
-        """Edges grouped by end, with the running sum of their probabilities given their end."""
+    def lattice(parts: list[str]) -> list[np.ndarray]:
+        """Edges grouped by their end: start, piece, probability given the end in units of 2 ** -32.
+
+        Then the first and last edge of every place, and the end and begin of every part.
+        """
         joined = "\n".join(parts) + "\n"
-        pairs = np.fromiter(chain.from_iterable(matcher.iter(joined)), np.int64).reshape(-1, 2)
+        pairs = np.fromiter(chain.from_iterable(matcher.iter(joined)), np.int32).reshape(-1, 2)
         end, piece = pairs[:, 0] + 1, pairs[:, 1]
         start, weight = end - length[piece], log_weight[piece]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        stop = np.cumsum(sizes + 1) - 1
+        sizes = np.fromiter(map(len, parts), np.int32, len(parts))
+        stop = np.cumsum(sizes + 1, dtype=np.int32) - 1
         # One edge for every character: its own piece, or -1 - code point for its bytes.
-        codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.int32)
         inside = np.ones(len(joined), bool)
         inside[stop] = False
-        inside, codes = np.flatnonzero(inside), codes[inside]
+        inside = np.flatnonzero(inside).astype(np.int32)
+        codes = codes[inside]
         alone = single[codes]
-        end, start = np.r_[end, inside + 1], np.r_[start, inside]
-        piece = np.r_[piece, np.where(alone < 0, -1 - codes, alone)]
-        weight = np.r_[weight, np.where(alone < 0, byte_weight, log_weight[alone])]
+        end, start = np.concatenate([end, inside + 1]), np.concatenate([start, inside])
+        piece = np.concatenate([piece, np.where(alone < 0, -1 - codes, alone)])
+        weight = np.concatenate([weight, np.where(alone < 0, byte_weight, log_weight[alone])])
         depth = end - np.repeat(stop - sizes, sizes + 1)[end - 1]
-        order = np.lexsort((end, depth))
+        order = np.argsort(depth.astype(np.int64) * len(joined) + end, kind="stable")
         end, start, piece, weight, depth = (x[order] for x in (end, start, piece, weight, depth))
         total = np.zeros(len(joined) + 1)  # log of the summed weights of all paths to a place
-        levels = np.flatnonzero(np.r_[True, depth[1:] != depth[:-1]])
-        chance = np.empty(len(end))
-        node = np.empty(len(joined) + 1, np.int64)
-        first, nodes = np.flatnonzero(np.r_[True, end[1:] != end[:-1]]), 0
-        for lo, hi in zip(levels, np.r_[levels[1:], len(end)]):
-            a, b = np.searchsorted(first, [lo, hi])
-            heads = first[a:b] - lo
+        units = np.empty(len(end), np.uint32)
+        heads = np.flatnonzero(np.concatenate([[True], end[1:] != end[:-1]]))
+        levels = np.concatenate([np.flatnonzero(np.concatenate([[True], depth[1:] != depth[:-1]])), [len(end)]])
+        for lo, hi in zip(levels, levels[1:]):
+            own = heads[slice(*np.searchsorted(heads, [lo, hi]))]
+            counts = np.diff(own, append=hi)
             x = total[start[lo:hi]] + weight[lo:hi]
-            counts = np.diff(np.r_[heads, hi - lo])
-            top = np.maximum.reduceat(x, heads)
-            summed = top + np.log(np.add.reduceat(np.exp(x - np.repeat(top, counts)), heads))
-            total[end[first[a:b]]] = summed
-            chance[lo:hi] = np.exp(x - np.repeat(summed, counts))
-            node[end[first[a:b]]] = np.arange(nodes, nodes + b - a)
-            nodes += b - a
-        # Whole numbers add up exactly, so a draw does not depend on what else is in the batch.
-        units = np.rint(chance * (1 << 32)).astype(np.int64)
-        sums = np.cumsum(units)
-        low = sums[first] - units[first]
-        size = np.diff(np.r_[low, sums[-1]])
-        return [start.astype(np.int32), piece.astype(np.int32), sums, node, low, size, stop, stop - sizes]
+            top = np.maximum.reduceat(x, own - lo)
+            summed = top + np.log(np.add.reduceat(np.exp(x - np.repeat(top, counts)), own - lo))
+            total[end[own]] = summed
+            units[lo:hi] = np.minimum(np.rint(np.exp(x - np.repeat(summed, counts)) * 2.0 ** 32), 2 ** 32 - 1)
+        first, last = np.zeros((2, len(joined) + 1), np.int32)
+        first[end[heads]], last[end[heads]] = heads, np.append(heads[1:], len(end)) - 1
+        return [start, piece, units, first, last, stop, stop - sizes]
 
     # Parts seen so far and their edges; once there are many, only those of the batch are added.
     index: dict[str, int] = defaultdict(count().__next__)
     known: list[np.ndarray] = []
 
-    def extended(lattice_: list[np.ndarray], more: list[np.ndarray]) -> list[np.ndarray]:
-        """Two lattices as one: places, edges and nodes of the second follow those of the first."""
-        if not lattice_:
-            return more
-        places, units, nodes = len(lattice_[3]), lattice_[2][-1], len(lattice_[4])
-        shifts = (places, 0, units, nodes, units, 0, places, places)
-        return [np.concatenate([a, b + a.dtype.type(shift)]) for a, b, shift in zip(lattice_, more, shifts)]
+    def extended(old: list[np.ndarray], new: list[np.ndarray]) -> list[np.ndarray]:
+        """Two lattices as one: places and edges of the second follow those of the first."""
+        if not old:
+            return new
+        edges, places = len(old[0]), len(old[3])
+        shifts = (places, 0, 0, edges, edges, places, places)
+        return [np.concatenate([a, b + b.dtype.type(shift)]) for a, b, shift in zip(old, new, shifts)]
 
     def sample(texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         nonlocal known
@@ -142,7 +135,7 @@ def sampler(pieces: Pieces, sharpness: float) -> Callable[[list[str], np.ndarray
             return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
         new = list(islice(index, seen, None))
         both = extended(known, lattice(new)) if new else known
-        start, piece, sums, node, low, size, stop, begin = both
+        start, piece, units, first, last, stop, begin = both
         if len(start) <= KNOWN_EDGES:
             known = both
         else:
@@ -155,8 +148,13 @@ def sampler(pieces: Pieces, sharpness: float) -> Callable[[list[str], np.ndarray
         at, open_, steps = stop[which], np.arange(len(which)), []
         while len(open_):
             seeds[open_] += np.uint64(0xD1342543DE82EF95)
-            n = node[at[open_]]
-            edge = np.searchsorted(sums, low[n] + (_uniform(seeds[open_]) * size[n]).astype(np.int64), side="right")
+            edge, end = first[at[open_]], last[at[open_]]
+            rest = (_uniform(seeds[open_]) * 2.0 ** 32).astype(np.int64) - units[edge]
+            beyond = np.flatnonzero((rest >= 0) & (edge < end))
+            while len(beyond):
+                edge[beyond] += 1
+                rest[beyond] -= units[edge[beyond]]
+                beyond = beyond[(rest[beyond] >= 0) & (edge[beyond] < end[beyond])]
             steps.append((open_, piece[edge]))
             at[open_] = start[edge]
             open_ = open_[at[open_] > begin[which[open_]]]
@@ -210,10 +208,9 @@ def sampled_pieces(text: Column, key: Column, pieces: Pieces, sharpness: float =
 
 def decoded(ids: Column, pieces: Pieces) -> Column:
     """The text of piece ids, exactly as it was encoded."""
-    @F.arrow_udf(T.StringType())
-    def decode(rows: pa.Array) -> pa.Array:
-        return pa.array([None if row is None else pieces.decode(row) for row in rows.to_pylist()], pa.string())
-    return decode(ids)
+    spelled = F.split(F.lit(",".join(pieces.spelled.get(i, b"").hex() for i in range(len(pieces.log_weight)))), ",")
+    text = F.decode(F.unhex(F.array_join(F.transform(ids, lambda i: spelled[i]), "")), "UTF-8")
+    return F.substring(text, 2, 2147483647)
 
 
 def encode_texts(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "text",
