@@ -49,3 +49,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return edges
         state = new
         edges = _small_star(_large_star(edges)).checkpoint()
+
+
+def component_keys(rows: DataFrame, roots: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    """``rows`` with ``component_id``, the smallest key of their component, and ``kept``, whether it is their own.
+
+    ``rows`` hold ``key`` and ``node``; rows of one node belong together, and so do nodes with
+    one root.  A null node belongs to nothing.  ``facts`` (unique on ``node``) come along.
+    """
+    nodes = (rows.filter("node is not null").groupBy("node").agg(F.min("key").alias("least"), F.count("*").alias("n"))
+             .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    found = nodes.groupBy("root").agg(F.min("least").alias("component_id"), F.sum("n").alias("n")).filter("n > 1").drop("n")
+    named = spread_join(nodes.select("node", "root"), found, "root").select("node", "component_id")
+    if facts is not None:
+        named = facts.join(named, "node", "left")
+    return (spread_join(rows, named, "node", "left").withColumn("component_id", F.coalesce("component_id", "key"))
+            .withColumn("kept", F.col("key").eqNullSafe(F.col("component_id"))))

@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from unitlens.llm.components import connected_components, spread_join
+from unitlens.llm.components import component_keys, connected_components, spread_join
 
 WORD = re.compile(r"[^ \t-\r]+")
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -198,18 +198,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
               .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
               .select("family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node", "text"))
     links = placed.groupBy("family", "i", "j").applyInArrow(_true_links(shingle, percent), "a bigint, b bigint")
-    return _classes(rows, connected_components(links))
-
-
-def _classes(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    """The smallest key of every component, given back to each row."""
-    nodes = (rows.filter("node is not null").groupBy("node").agg(F.min("key").alias("least"), F.count("*").alias("n"))
-             .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    found = nodes.groupBy("root").agg(F.min("least").alias("component_id"), F.sum("n").alias("n")).filter("n > 1").drop("n")
-    named = spread_join(nodes.select("node", "root"), found, "root").select("node", "component_id")
-    return (spread_join(rows.select("key", "n_shingles", "node"), named, "node", "left")
-            .select("key", "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
-            .withColumn("kept", F.col("key").eqNullSafe(F.col("component_id"))))
+    return component_keys(rows.select("key", "n_shingles", "node"), connected_components(links)).drop("node")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from unitlens.llm import (license_scan, near_duplicates as duplicates, piece_sampling, pseudonyms as personal,
-                          quality_ledger as quality, sharding, source_mixing)
+from unitlens.llm import (license_scan, near_duplicates as duplicates, ngram_scores, piece_sampling, pseudonyms as personal,
+                          quality_ledger as quality, sharding, source_mixing, token_counts as counts, vector_links)
 
 # A key for trials; real runs pass a secret of their own.
 TRIAL_KEY = "trial"
@@ -56,3 +56,19 @@ def sampled_pieces(spark: SparkSession, folder: str, tokenizers: str | None = No
 def pseudonymised(spark: SparkSession, folder: str, key: str = TRIAL_KEY) -> DataFrame:
     """Every document with pseudonyms for its personal data, and how many values they replace."""
     return personal.pseudonymise_texts(documents(spark, folder), key, count="n_pseudonyms").select("doc_id", "text", "n_pseudonyms")
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The tokens of every document, and whether they exceed a context of 2048."""
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return counts.count_tokens(documents(spark, folder), file).select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def vector_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate class of every embedding, at a cosine of 0.95."""
+    return vector_links.linked_vectors(spark.read.parquet(f"{folder}/embeddings.parquet")).withColumnRenamed("key", "vec_id")
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of every document under a model of the training documents."""
+    return ngram_scores.score_texts(documents(spark, folder)).withColumnRenamed("key", "doc_id")
