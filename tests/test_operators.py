@@ -283,4 +283,4 @@ def test_shuffle_sizing():
     from unitlens.session import shuffle_partitions_for
     assert shuffle_partitions_for(0) == 200
     assert shuffle_partitions_for(2 << 40) == 16384
-    assert shuffle_partitions_for(1 << 60) == 100_000
+    assert shuffle_partitions_for(20 << 40) == 163840

@@ -23,7 +23,7 @@ def parse_number(c: Column | str, width: int | None = None) -> Column:
     ``width`` reads only the first ``width`` characters, so ``'2018-2019'`` at
     width 4 gives 2018.
     """
-    text = F.trim(_col(c))
+    text = clean_text(c)
     if width is not None:
         text = F.substring(text, 1, width)
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
@@ -31,7 +31,7 @@ def parse_number(c: Column | str, width: int | None = None) -> Column:
 
 def normalize_flag(c: Column | str) -> Column:
     """'Y' after trimming stays 'Y'; anything else, missing included, is 'N'."""
-    return F.when(F.trim(_col(c)) == F.lit("Y"), F.lit("Y")).otherwise(F.lit("N"))
+    return F.when(clean_text(c) == F.lit("Y"), F.lit("Y")).otherwise(F.lit("N"))
 
 
 def extract_code(c: Column | str, start: int, length: int) -> Column:
@@ -60,14 +60,14 @@ def pad_code(c: Column | str, width: int) -> Column:
 
 
 def clean_text(c: Column | str) -> Column:
-    """Trim leading and trailing white space; null stays null."""
-    return F.trim(_col(c))
+    """Strip leading and trailing white space, tabs and line breaks included; null stays null."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
 def unit_label(code: Column | str, name: Column | str, suffix: str | None = None) -> Column:
     """``code-name`` (or ``code-name-All`` for a subtotal), with null parts as empty text."""
-    parts = [F.coalesce(F.trim(_col(code)), F.lit("")), F.lit("-"),
-             F.coalesce(F.trim(_col(name)), F.lit(""))]
+    parts = [F.coalesce(clean_text(code), F.lit("")), F.lit("-"),
+             F.coalesce(clean_text(name), F.lit(""))]
     if suffix:
         parts += [F.lit("-"), F.lit(suffix)]
     return F.concat(*parts)

@@ -50,9 +50,8 @@ def quarantine_reasons(facts: DataFrame, years: DataFrame, metrics: DataFrame,
 def restatement_audit(facts: DataFrame) -> DataFrame:
     """Per year and metric: keys present, keys loaded more than once, first and last load."""
     per_key = (facts.groupBy("year_id", "row_id", "auc_id")
-               .agg(F.count_distinct("loaded_at").alias("_loads"),
-                    F.min("loaded_at").alias("_first"), F.max("loaded_at").alias("_last")))
+               .agg(F.min("loaded_at").alias("_first"), F.max("loaded_at").alias("_last")))
     return (per_key.groupBy("year_id", "row_id")
             .agg(F.count(F.lit(1)).alias("keys"),
-                 F.count_if(F.col("_loads") > 1).alias("restated"),
+                 F.count_if(F.col("_first") < F.col("_last")).alias("restated"),
                  F.min("_first").alias("first_load"), F.max("_last").alias("last_load")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unitlens.functions.text import clean_text
+
 
 def org_hierarchy(leaves: DataFrame, departments: DataFrame, colleges: DataFrame) -> DataFrame:
     """One row per leaf whose department and managing college both resolve.
@@ -15,11 +17,11 @@ def org_hierarchy(leaves: DataFrame, departments: DataFrame, colleges: DataFrame
     """
     dept = departments.select(
         F.col("level_4_code").alias("dept_code"),
-        F.trim("level_4_display_name").alias("dept_name"),
+        clean_text("level_4_display_name").alias("dept_name"),
         F.col("manage_level_3").alias("_college"))
     coll = colleges.select(
         F.col("level_3_code").alias("college_code"),
-        F.trim("level_3_rc_administering_name").alias("college_name"))
+        clean_text("level_3_rc_administering_name").alias("college_name"))
     dept_coll = dept.join(F.broadcast(coll), F.col("_college") == F.col("college_code"), "inner")
     return (leaves.select(F.col("atoms").alias("auc_id"), F.col("level4").alias("_l4"))
             .join(F.broadcast(dept_coll), F.col("_l4") == F.col("dept_code"), "inner")
@@ -28,12 +30,12 @@ def org_hierarchy(leaves: DataFrame, departments: DataFrame, colleges: DataFrame
 
 def department_names(departments: DataFrame) -> DataFrame:
     return departments.select(F.col("level_4_code").alias("dept_code"),
-                              F.trim("level_4_display_name").alias("dept_name"))
+                              clean_text("level_4_display_name").alias("dept_name"))
 
 
 def college_names(colleges: DataFrame) -> DataFrame:
     return colleges.select(F.col("level_3_code").alias("college_code"),
-                           F.trim("level_3_rc_administering_name").alias("college_name"))
+                           clean_text("level_3_rc_administering_name").alias("college_name"))
 
 
 def attach_hierarchy(facts: DataFrame, hierarchy: DataFrame, years: DataFrame,

@@ -2,7 +2,7 @@
 
 Each job builds its plan from one warehouse folder and writes to a path the
 caller names.  Writes overwrite, so a rerun replaces the table instead of
-appending, and partitioned writes replace only the partitions they produce.
+appending: what a new run lacks is gone from the table.
 """
 
 from __future__ import annotations
@@ -10,25 +10,24 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from unitlens.plans import cohort_reports, fact_reports, legacy_extract, unit_reports
-from unitlens.sources.sinks import overwrite_partitions, write_table
+from unitlens.sources.sinks import write_table
 from unitlens.sources.tables import Warehouse
 from unitlens.streaming.fact_upsert import FactStore
 
 
 def write_unit_scorecard(spark: SparkSession, base: str, out: str, departments: str = "all") -> str:
     """The latest-year scorecard (with its department switch), partitioned by college."""
-    return overwrite_partitions(unit_reports.unit_scorecard(Warehouse(spark, base), departments), out,
-                                ["college_code"])
+    return write_table(unit_reports.unit_scorecard(Warehouse(spark, base), departments), out, ["college_code"])
 
 
 def write_college_trend(spark: SparkSession, base: str, out: str) -> str:
     """The college trend table, partitioned by college (the institution lands in the null partition)."""
-    return overwrite_partitions(unit_reports.college_trend(Warehouse(spark, base)), out, ["college_code"])
+    return write_table(unit_reports.college_trend(Warehouse(spark, base)), out, ["college_code"])
 
 
 def write_department_trend(spark: SparkSession, base: str, out: str) -> str:
     """The department trend table, partitioned by college."""
-    return overwrite_partitions(unit_reports.department_trend(Warehouse(spark, base)), out, ["college_code"])
+    return write_table(unit_reports.department_trend(Warehouse(spark, base)), out, ["college_code"])
 
 
 def write_cohort_trends(spark: SparkSession, base: str, out: str) -> dict[str, str]:

@@ -66,7 +66,10 @@ def _three_way_change(df: DataFrame) -> DataFrame:
 
 
 def program_release_change(wh: Warehouse) -> DataFrame:
-    """Each program's research index across the last three releases, judged against zero."""
+    """Each program's research index across the last three releases, judged against zero.
+
+    Programs seen only in older releases stay, without values.
+    """
     rows = program_research_load(wh)
     releases = rows.select("version").distinct()
     # Newest three releases, numbered 1 (oldest) to 3 on the distinct release list.
@@ -75,9 +78,9 @@ def program_release_change(wh: Warehouse) -> DataFrame:
     last = last.withColumn("_k", F.row_number().over(Window.orderBy("version")))
     labels = last.agg(*[F.max(F.when(F.col("_k") == k, F.col("version"))).alias(f"release_{k}")
                         for k in (1, 2, 3)])
-    tagged = rows.join(F.broadcast(last.select("version", "_k")), "version", "inner")
+    tagged = rows.join(F.broadcast(last.select("version", "_k")), "version", "left")
     per = tagged.groupBy("phd_program", "taxonomy").agg(
-        F.max_by("college_code", "_k").alias("college_code"),
+        F.max_by("college_code", "version").alias("college_code"),
         *[F.max(F.when(F.col("_k") == k, F.col(catalog.RESEARCH_INDEX))).alias(f"value_{k}")
           for k in (1, 2, 3)])
     per = per.withColumns({f"release_{k}": labels.select(f"release_{k}").scalar() for k in (1, 2, 3)})

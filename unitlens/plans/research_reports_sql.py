@@ -50,11 +50,11 @@ PROGRAM_RELEASE_CHANGE_SQL = with_ctes([PROGRAMS], """
           FROM (SELECT version FROM (SELECT DISTINCT version FROM prog) ORDER BY version DESC LIMIT 3)),
 lab AS (SELECT max(version) FILTER (WHERE k = 1) AS release_1, max(version) FILTER (WHERE k = 2) AS release_2,
                max(version) FILTER (WHERE k = 3) AS release_3 FROM rel),
-v AS (SELECT p.phd_program, p.taxonomy, arg_max(p.college_code, r.k) AS college_code,
+v AS (SELECT p.phd_program, p.taxonomy, arg_max(p.college_code, p.version) AS college_code,
              max(p.pct_schlr_rsch_index) FILTER (WHERE r.k = 1) AS value_1,
              max(p.pct_schlr_rsch_index) FILTER (WHERE r.k = 2) AS value_2,
              max(p.pct_schlr_rsch_index) FILTER (WHERE r.k = 3) AS value_3
-      FROM prog p JOIN rel r ON r.version = p.version GROUP BY p.phd_program, p.taxonomy)
+      FROM prog p LEFT JOIN rel r ON r.version = p.version GROUP BY p.phd_program, p.taxonomy)
 SELECT v.phd_program, v.taxonomy, v.college_code, lab.release_1, lab.release_2, lab.release_3,
        value_1, value_2, value_3,
        CASE WHEN value_1 <> 0 THEN (value_3 - value_1) / value_1 END AS change_long,

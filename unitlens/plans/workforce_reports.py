@@ -39,10 +39,11 @@ def active_positions(wh: Warehouse, keep_null_subgroup: bool = True) -> DataFram
     """Active positions, once each, classified by employee group, race or ethnicity and citizenship."""
     return wh.memo(("active_positions", keep_null_subgroup), lambda: (
         wh.positions.filter(active_rule(keep_null_subgroup=keep_null_subgroup))
-        .dropDuplicates(["position_id", "cyear"])
         .select("position_id", "cyear", "mau_code", "dept_code",
                 employee_group().alias("employee_group"), race_ethnicity().alias("race_ethnicity"),
-                citizenship().alias("citizenship"))))
+                citizenship().alias("citizenship"))
+        # Rows of one position and year are full copies; equal short rows are found by hashing.
+        .distinct()))
 
 
 def _unit_lookup(wh: Warehouse) -> DataFrame:

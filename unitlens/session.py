@@ -24,7 +24,7 @@ TARGET_PARTITION_BYTES = 128 << 20
 
 
 def shuffle_partitions_for(shuffle_bytes: int, target: int = TARGET_PARTITION_BYTES,
-                           floor: int = 200, ceiling: int = 100_000) -> int:
+                           floor: int = 200) -> int:
     """Initial shuffle partitions so the largest shuffle's partitions hold about ``target`` bytes.
 
     Adaptive execution later merges partitions that turn out small and splits
@@ -32,7 +32,7 @@ def shuffle_partitions_for(shuffle_bytes: int, target: int = TARGET_PARTITION_BY
     Example: a 2 TB fact shuffle (after column pruning and map-side reduction)
     gives 16,384 partitions of 128 MB.
     """
-    return max(floor, min(ceiling, -(-int(shuffle_bytes) // target)))
+    return max(floor, -(-int(shuffle_bytes) // target))
 
 
 def build_session(app_name: str = "unitlens", master: str | None = None,

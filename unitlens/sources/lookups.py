@@ -10,6 +10,8 @@ GLOSSARY_SCHEMA = T.StructType([T.StructField("section", T.StringType()),
                                 T.StructField("term", T.StringType()),
                                 T.StructField("definition", T.StringType())])
 
+from unitlens.functions.text import clean_text
+
 
 def load_lookup(spark: SparkSession, path: str, schema: T.StructType = GLOSSARY_SCHEMA) -> DataFrame:
     """A headed CSV lookup (such as the report glossary) read with a declared schema."""
@@ -23,7 +25,7 @@ def resolve_parameter(params: DataFrame, name: str, name_col: str = "parameter_n
     The parameter table is filtered and reduced on the cluster; the value is
     attached to the plan as a scalar subquery, never collected to the driver.
     """
-    vals = params.filter(F.col(name_col) == F.lit(name)).select(F.trim(value_col).alias("v")).distinct()
+    vals = params.filter(F.col(name_col) == F.lit(name)).select(clean_text(value_col).alias("v")).distinct()
     checked = vals.agg(F.when(F.count(F.lit(1)) == 1, F.max("v"))
                        .otherwise(F.raise_error(F.lit(f"parameter {name} must have exactly one value")))
                        .alias("v"))

@@ -23,7 +23,7 @@ def cluster_for_write(df: DataFrame, partition_by: Sequence[str], sort_within: S
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
                 mode: str = "overwrite", sort_within: Sequence[str] = ()) -> str:
-    """Write a table; a rerun replaces it rather than appending.
+    """Write a table; a rerun replaces it whole, whatever partition overwrite mode the session has.
 
     With ``partition_by`` rows are first clustered by ``cluster_for_write``.
     """
@@ -32,7 +32,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt:
         out = cluster_for_write(out, partition_by, sort_within)
     elif sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode(mode).format(fmt)
+    writer = out.write.mode(mode).option("partitionOverwriteMode", "static").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -11,6 +11,8 @@ writes the reduced table for readers that want one file set.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,7 +64,9 @@ def start_fact_upsert(spark: SparkSession, source: str, store: FactStore, checkp
     stream = reader.parquet(source)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, f"{name}-{batch_id:012d}")
+        # The checkpoint names its stream; another stream or a new checkpoint has another id.
+        metadata = batch.sparkSession.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+        store.upsert(batch, f"{name}-{json.loads(metadata)['id']}-{batch_id:012d}")
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
