@@ -50,6 +50,17 @@ def test_population_filter_reaches_scan(spark, data_dir, full_metadata):
     assert "EqualTo(student_level,UN)" in pushed and "EqualTo(level_entry_status,FRST)" in pushed
 
 
+@pytest.mark.parametrize("name", ["college_cohort_trend", "department_cohort_trend"])
+def test_cohort_trends_scan_entries_once(spark, data_dir, name, full_metadata):
+    # Without adaptive execution the plan shows the reuse that it would otherwise find at run time.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(getattr(api, name)(spark, os.path.join(data_dir, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert text.count("student_entries.parquet") == 1
+
+
 def test_scans_read_only_needed_columns(spark, data_dir, full_metadata):
     base = os.path.join(data_dir, "sf0.001")
     schema = scan_line(api.approx_distinct_students(spark, base), "student_entries").split("ReadSchema: ")[1]

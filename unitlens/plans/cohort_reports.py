@@ -9,7 +9,7 @@ count of non-null outcomes, so they stay exact across levels.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitlens import catalog
@@ -49,6 +49,12 @@ def latest_mature_cohort(wh: Warehouse) -> DataFrame:
         F.max(F.when(F.col("persist1").isNotNull(), F.col("cohort"))).alias("latest_persist1_cohort")))
 
 
+def _mature_cohort(wh: Warehouse) -> DataFrame:
+    """The mature cohort as one row, taken from the cohort rates: their reader scans no entries again."""
+    return (cohort_rates(wh).filter((F.col("level") == "total") & F.col("grad6").isNotNull())
+            .agg(F.max("cohort").alias("cohort")))
+
+
 def _rates(rows: DataFrame, period: str, college: str, dept: str, outcomes: dict[str, str]) -> DataFrame:
     """Count and mean outcomes per period at department, college and institution level.
 
@@ -75,12 +81,18 @@ def cohort_rates(wh: Warehouse) -> DataFrame:
         {o: o for o in catalog.COHORT_OUTCOMES}))
 
 
-def time_to_degree(wh: Warehouse) -> DataFrame:
-    """Graduates and mean years to degree per graduating cohort text, by degree unit."""
+def time_to_degree(wh: Warehouse, beside_rates: bool = False) -> DataFrame:
+    """Graduates and mean years to degree per graduating cohort text, by degree unit.
+
+    Alone, only graduates are shuffled.  A report that also reads ``cohort_rates`` sets
+    ``beside_rates``: graduates are then told apart after the sums, so both start from the
+    same rows and the entries are scanned and shuffled once.
+    """
     def build():
-        grads = cohort_population(wh).filter(F.col("graduating_cohort").isNotNull())
-        out = _rates(grads, "graduating_cohort", "college_degree", "dept_degree", {"ttd": "ttd_in_years"})
-        return out.select(*UNIT_KEYS, "graduating_cohort", "n", "ttd")
+        graduated = F.col("graduating_cohort").isNotNull()
+        rows = cohort_population(wh) if beside_rates else cohort_population(wh).filter(graduated)
+        out = _rates(rows, "graduating_cohort", "college_degree", "dept_degree", {"ttd": "ttd_in_years"})
+        return out.filter(graduated).select(*UNIT_KEYS, "graduating_cohort", "n", "ttd")
     return wh.memo("time_to_degree", build)
 
 
@@ -136,8 +148,7 @@ def snapshot_cohort_rows(wh: Warehouse, cohort: int | None = None) -> DataFrame:
     """
     rows = cohort_rates(wh).filter(in_list("level", ("dept", "college")))
     if cohort is None:
-        mature = F.broadcast(latest_mature_cohort(wh).select(F.col("mature_cohort").alias("cohort")))
-        return rows.join(mature, "cohort", "inner")
+        return rows.join(F.broadcast(_mature_cohort(wh)), "cohort", "inner")
     return rows.filter(F.col("cohort") == F.lit(int(cohort)))
 
 
@@ -173,23 +184,18 @@ def completion_scorecard(wh: Warehouse, ceiling: str = catalog.DEFAULT_GRADUATIN
 
 # ---- trends ----------------------------------------------------------------------------
 
-def _mature_cohort_value(wh: Warehouse) -> Column:
-    """The mature cohort as a scalar subquery (one aggregated row, evaluated once)."""
-    return latest_mature_cohort(wh).select("mature_cohort").scalar()
-
-
 def _outcome_series(wh: Warehouse, levels: tuple[str, ...], ceiling: str) -> tuple[DataFrame, DataFrame]:
     """Long series (unit, metric, period, value): rates as fractions from M-5 up, and TTD over C-5..C."""
     rates = cohort_rates(wh).filter(
         in_list("level", levels)
-        & (F.col("cohort") >= _mature_cohort_value(wh) - catalog.TREND_BACK_YEARS))
+        & (F.col("cohort") >= _mature_cohort(wh).scalar() - catalog.TREND_BACK_YEARS))
     long = unpivot_metrics(rates, [*UNIT_KEYS, "cohort"], list(catalog.COHORT_OUTCOMES), drop_nulls=True)
     long = long.select(*UNIT_KEYS, F.upper("metric").alias("metric"), F.col("cohort").alias("period"),
                        (F.col("value") / catalog.RATE_SCALE).alias("value"))
     first_year = int(ceiling[:4])
-    ttd = (time_to_degree(wh).filter(in_list("level", levels)
-                                     & F.col("graduating_cohort").rlike(GRAD_COHORT_PATTERN)
-                                     & F.col("ttd").isNotNull())
+    ttd = (time_to_degree(wh, beside_rates=True)
+           .filter(in_list("level", levels) & F.col("graduating_cohort").rlike(GRAD_COHORT_PATTERN)
+                   & F.col("ttd").isNotNull())
            .select(*UNIT_KEYS, F.lit(catalog.TTD_METRIC).alias("metric"),
                    F.substring("graduating_cohort", 1, 4).cast("int").alias("period"),
                    F.col("ttd").alias("value"))
@@ -209,54 +215,30 @@ def _cohort_trend(wh: Warehouse, levels: tuple[str, ...], ceiling: str) -> DataF
     return win
 
 
-def _cohort_changes(win: DataFrame) -> DataFrame:
-    keys = [*UNIT_KEYS, "metric"]
-    vals = [F.max(F.when(F.col("offset") == k, F.col("value"))).alias(f"_v{k}") for k in (0, 1, 5)]
-    ch = win.groupBy(*keys).agg(*vals)
-    for k in (1, 5):
-        ch = ch.withColumn(f"change_{k}", relative_change(F.col("_v0"), F.col(f"_v{k}")))
-    return ch.drop("_v0", "_v1", "_v5")
-
-
-def _judge(win: DataFrame, changes: DataFrame, bench: DataFrame) -> DataFrame:
+def _judged(win: DataFrame) -> DataFrame:
+    """Each unit's one- and five-period changes beside its values, judged against the institution's."""
+    unit = Window.partitionBy(*UNIT_KEYS, "metric")
+    out = win.withColumns({f"_v{k}": F.max(F.when(F.col("offset") == k, F.col("value"))).over(unit) for k in (0, 1, 5)})
+    out = out.withColumns({f"change_{k}": relative_change(F.col("_v0"), F.col(f"_v{k}")) for k in (1, 5)})
+    bench = out.filter(F.col("level") == "total").groupBy("metric").agg(
+        F.max("change_1").alias("bench_1"), F.max("change_5").alias("bench_5"))
     low = in_list("metric", catalog.COHORT_LOW_IS_BETTER)
-    joined = (win.join(changes, [F.col("level") == F.col("_l"), F.col("college_code").eqNullSafe(F.col("_c")),
-                                 F.col("dept_code").eqNullSafe(F.col("_d")), F.col("metric") == F.col("_mm")],
-                       "left")
-              .drop("_l", "_c", "_d", "_mm"))
-    joined = attach_benchmark(joined, bench)
     not_total = F.col("level") != "total"
-    for k in (1, 5):
-        joined = joined.withColumn(f"status_{k}",
-                                   F.when(not_total, benchmark_status(F.col(f"change_{k}"), F.col(f"bench_{k}"), low)))
-    return joined
-
-
-def _renamed_changes(changes: DataFrame) -> DataFrame:
-    return changes.select(F.col("level").alias("_l"), F.col("college_code").alias("_c"),
-                          F.col("dept_code").alias("_d"), F.col("metric").alias("_mm"),
-                          "change_1", "change_5")
-
-
-def _bench(changes: DataFrame) -> DataFrame:
-    return changes.filter(F.col("level") == "total").select(
-        "metric", F.col("change_1").alias("bench_1"), F.col("change_5").alias("bench_5"))
+    return attach_benchmark(out, bench).withColumns({
+        f"status_{k}": F.when(not_total, benchmark_status(F.col(f"change_{k}"), F.col(f"bench_{k}"), low))
+        for k in (1, 5)})
 
 
 def college_cohort_trend(wh: Warehouse, ceiling: str = catalog.DEFAULT_GRADUATING_CEILING) -> DataFrame:
     """Six-period outcome trend for each college and the institution, judged against the institution."""
-    win = _cohort_trend(wh, ("college", "total"), ceiling)
-    changes = _cohort_changes(win)
-    out = _judge(win, _renamed_changes(changes), _bench(changes))
+    out = _judged(_cohort_trend(wh, ("college", "total"), ceiling))
     return out.select("level", "college_code", "metric", "period", "offset", "value",
                       "change_1", "change_5", "status_1", "status_5")
 
 
 def department_cohort_trend(wh: Warehouse, ceiling: str = catalog.DEFAULT_GRADUATING_CEILING) -> DataFrame:
     """The outcome trend for every department and college, on the institution's periods and benchmark."""
-    win = _cohort_trend(wh, ("dept", "college", "total"), ceiling)
-    changes = _cohort_changes(win)
-    out = _judge(win.filter(F.col("level") != "total"), _renamed_changes(changes), _bench(changes))
+    out = _judged(_cohort_trend(wh, ("dept", "college", "total"), ceiling)).filter(F.col("level") != "total")
     return out.select("level", "college_code", "dept_code", "metric", "period", "offset", "value",
                       "change_1", "change_5", "status_1", "status_5")
 
