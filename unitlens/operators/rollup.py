@@ -63,16 +63,18 @@ def base_metric_sums(facts: DataFrame, ids: Sequence[int], by: Sequence[str] = (
 
     Output is wide: one ``m<id>`` double column per id, summed exactly as decimals.  With ``skip_nulls`` a sum skips
     null values and is null only when the unit has no value; without it any null
-    contributing value makes the sum null.  Conditional sums replace a pivot, so
-    no value-discovery job runs.
+    contributing value makes the sum null.  Facts are summed once per metric id; only
+    those sums, bounded by the dimensions, are spread into columns.
     """
-    exact = EXACT.simpleString()
-    dept_aggs = [f"sum(CASE WHEN row_id = {i} THEN CAST(value AS {exact}) END) AS m{i}" for i in ids]
+    fact_aggs = [f"sum(CAST(value AS {EXACT.simpleString()})) AS _sum"]
+    dept_aggs = [f"max(CASE WHEN row_id = {i} THEN _sum END) AS m{i}" for i in ids]
     roll_aggs = [f"sum(m{i}) AS m{i}" for i in ids]
     if not skip_nulls:
-        dept_aggs += [f"count_if(row_id = {i} AND value IS NULL) AS z{i}" for i in ids]
+        fact_aggs += ["count_if(value IS NULL) AS _nulls"]
+        dept_aggs += [f"max(CASE WHEN row_id = {i} THEN _nulls END) AS z{i}" for i in ids]
         roll_aggs += [f"sum(z{i}) AS z{i}" for i in ids]
-    dept = facts.groupBy(*by, *HIERARCHY).agg(*[F.expr(a) for a in dept_aggs])
+    per_metric = facts.groupBy(*by, *HIERARCHY, "row_id").agg(*[F.expr(a) for a in fact_aggs])
+    dept = per_metric.groupBy(*by, *HIERARCHY).agg(*[F.expr(a) for a in dept_aggs])
     rolled = rollup_levels(dept, by, [F.expr(a) for a in roll_aggs], include_total=include_total)
     if skip_nulls:
         sums = [f"CAST(m{i} AS DOUBLE) AS m{i}" for i in ids]
