@@ -145,3 +145,21 @@ def test_scores(spark):
         assert abs(found[key].base_score - base) < 1e-9 * abs(base) + 1e-9
         assert found[key].train_tokens == counts.total()
     assert all(r.score < 0 for r in found.values())
+
+
+def test_scores_know_word_order(spark):
+    draw = random.Random(1)
+    chain = {f"w{i}": [f"w{draw.randrange(60)}" for _ in range(2)] for i in range(60)}
+    rows = []
+    for key in range(600):
+        words = [f"w{draw.randrange(60)}"]
+        while len(words) < 40:
+            words.append(draw.choice(chain[words[-1]]))
+        rows.append((key, " ".join(words)))
+    held_out = [key for key, _ in rows if zlib.crc32(str(key).encode()) % 7 == 2]
+    mixed = [key for key in range(600, 1200) if zlib.crc32(str(key).encode()) % 7 == 2][:len(held_out)]
+    rows += [(new, " ".join(draw.sample(words := rows[old][1].split(), len(words)))) for old, new in zip(held_out, mixed)]
+    found = {r.key: r for r in ngram_scores.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for old, new in zip(held_out, mixed):
+        assert abs(found[old].base_score - found[new].base_score) < 1e-6
+        assert found[old].score > found[new].score + 10

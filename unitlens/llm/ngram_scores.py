@@ -1,23 +1,28 @@
 """Language-model scores of texts by deleted interpolation.
 
 Tokens are words and one end per text; words that training never saw are one token kind
-together.  A seen word is as likely as its share of the training tokens mixed with the chance
-of its spelling, which steadies the shares of rare words.  The spelling model predicts each byte from up to ``ORDERS - 1`` bytes before it in the word:
-maximum-likelihood estimates of all orders are mixed with weights that depend on how often
-the longest context was seen.  The weights come from expectation-maximisation on a part of
-the training texts whose counts were left out ("deleted") for that step.
-
-Only distinct words travel: each task counts its words before the shuffle, and the scores go
-back to blocks of texts once per block and word.  Contexts fall into a fixed number of
-classes, so the model sent to every task has a fixed greatest size (about 20 MB).
+together.  A token is predicted from the two tokens before it: the estimates from triples, from
+pairs and from the word alone are mixed, with weights that depend on how often the context was
+seen.  A word alone is as likely as its share of the training tokens mixed with the chance of its
+spelling, which predicts each byte from up to ``ORDERS - 1`` bytes before it in the word.  All
+weights come from expectation-maximisation on a part of the training texts whose counts were
+left out ("deleted") for that step.
+
+Texts lie in blocks.  Each block sends the distinct words, pairs, triples and byte runs of its
+texts with their counts, cut into ranges of keys; each range adds them up and answers every
+block.  So a key travels once per block however common it is, no task holds the counts of the
+whole corpus, and the statistics grow with it.  Words and their runs go as 64-bit hashes.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 import string
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,164 +31,249 @@ from pyspark.sql import DataFrame, functions as F
 WORD = re.compile(rb"[^ \t-\r]+")
 LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 END = b"\n"  # no word holds it
-ORDERS, CLASSES, BUCKETS = 5, 1 << 12, 24
+ORDERS = 5
+BUCKETS = 64  # one per binary length of a count
 STEPS = 6
 FOLDS, HELD_OUT, DELETED = 7, 2, 3
-BLOCK_BYTES = 16 << 20
-TASK_WORDS = 1 << 20
+BLOCK_BYTES = 8 << 20
+WORDS, PAIRS, TRIPLES, BYTES = range(4)
+ALL_WORDS, ALL_BYTES = ORDERS, ORDERS + 1  # stand in for an order in the keys of totals
 
 
 def tokens(text: str | None) -> list[bytes]:
     return [*WORD.findall((text or "").encode().translate(LOWER)), END]
 
 
-def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of every byte of every word and the space after it: the cell per order, and the word's number.
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hashes of ordered pairs of hashes."""
+    x = (first ^ (first >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + second
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(32))
 
-    A cell is the class of the bytes before, times 256, plus the byte.
+
+def _run_keys(order: int, runs: np.ndarray) -> np.ndarray:
+    """Keys of byte runs: one to one, and spread over all 64 bits."""
+    return (runs | (order << 8 * ORDERS)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Of every byte of every word and the space after it: the run of ``ORDERS`` bytes that it ends, and the word's number.
+
+    Spaces stand for what lies before the word.
     """
     data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.int64)
     spaces = np.flatnonzero(data == 32)
     since = np.arange(len(data)) - np.repeat(spaces, np.diff(spaces, append=len(data)))
     since[spaces[1:]] = np.diff(spaces)
-    context, cells = np.zeros(len(data), np.int64), []
-    for order in range(ORDERS):
-        if order:
-            before = np.concatenate([np.zeros(order, np.int64), data[:-order]]) + 1
-            context = (context * 1_000_003 + np.where(since >= order, before, 0)) & 0xFFFFFFFFFF
-        cells.append((((context * 0x9E3779B1) >> 15) % CLASSES * 256 + data)[1:])
-    return np.array(cells), np.repeat(np.arange(len(words)), np.diff(spaces))
-
-
-class Model:
-    """Counts per order and cell, mixture weights per bucket of context counts, and the shares of words, spelling and unseen words."""
-
-    def __init__(self, cells: list[tuple[np.ndarray, np.ndarray]], total: int, weights: np.ndarray, shares: np.ndarray):
-        self.cells, self.total, self.weights, self.shares = cells, total, weights, shares
-        self.counts: np.ndarray | None = None
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"counts": None}
-
-    def estimates(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The estimates of each byte (the last row: all bytes alike), its bucket, and its word."""
-        if self.counts is None:
-            self.counts = np.zeros((ORDERS, CLASSES * 256), np.float32)
-            for row, (cell, count) in zip(self.counts, self.cells):
-                row[cell] = count
-            self.sums = self.counts.reshape(ORDERS, CLASSES, 256).sum(axis=2)
-        cells, word = spelled(words)
-        seen = np.take_along_axis(self.sums, cells >> 8, axis=1)
-        found = np.take_along_axis(self.counts, cells, axis=1) / np.maximum(seen, 1)
-        bucket = np.minimum(np.log2(seen[-1] + 1).astype(np.int64), BUCKETS - 1)
-        return np.vstack([found, np.full((1, len(word)), 1 / 256)]), bucket, word
-
-    def log10(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
-        estimates, bucket, word = self.estimates(words)
-        mixed = np.log((self.weights[bucket].T * estimates).sum(axis=0))
-        spelling = np.exp(np.maximum(np.bincount(word, mixed, len(words)), -700))
-        seen = self.shares[0] * counts / max(self.total, 1) + self.shares[1] * spelling
-        return np.log10(np.where(counts > 0, seen, self.shares[2]))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Training and deleted counts of each word; words of held-out texts come with zeros."""
-    def packed(counts: dict[int, Counter]) -> pa.RecordBatch:
-        words = list(set().union(*counts.values()))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.binary())] + [pa.array([counts[part][w] for w in words], pa.int64()) for part in (0, 1)],
-            names=["word", "kept", "deleted"])
-    counts = {part: Counter() for part in (0, 1, 2)}
-    for batch in batches:
-        for part, text in zip(batch.column("part").to_pylist(), batch.column("text")):
-            counts[part].update(tokens(text.as_py()))
-        if sum(map(len, counts.values())) > TASK_WORDS:
-            yield packed(counts)
-            counts = {part: Counter() for part in (0, 1, 2)}
-    yield packed(counts)
-
-
-def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros((2, ORDERS, CLASSES * 256), np.int64)
-    for batch in batches:
-        if batch.num_rows:
-            cells, word = spelled(batch.column("word").to_pylist())
-            for total, name in zip(totals, ("kept", "deleted")):
-                counts = batch.column(name).to_numpy()[word]
-                for row, cell in zip(total, cells):
-                    np.add.at(row, cell, counts)
-    order, cell = np.nonzero(totals.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (order, cell, *totals[:, order, cell])],
-                                     names=["order", "cell", "kept", "deleted"])
-
-
-def _expectations(model: Model):
-    """How much each order, and words, spelling and the unseen kind, explain of the deleted counts."""
+    runs = data.copy()
+    for back in range(1, ORDERS):
+        runs |= np.where(since >= back, np.roll(data, back), 32) << 8 * back
+    return runs[1:], np.repeat(np.arange(len(words)), np.diff(spaces))
+
+
+class Weights(NamedTuple):
+    """Of triples and pairs by bucket, of byte orders by bucket, and of shares, spelling and unseen words."""
+
+    triples: np.ndarray
+    pairs: np.ndarray
+    orders: np.ndarray
+    shares: np.ndarray
+
+
+class Evidence(NamedTuple):
+    """What the counts say about the tokens of a block."""
+
+    word: np.ndarray  # of each token: its number among the distinct words
+    by_triple: np.ndarray
+    by_pair: np.ndarray
+    triple_bucket: np.ndarray
+    pair_bucket: np.ndarray
+    share: np.ndarray  # of each distinct word
+    by_order: np.ndarray  # of each distinct byte run; the last row: all bytes alike
+    run_bucket: np.ndarray
+    run: np.ndarray  # of each byte of the distinct words
+    run_word: np.ndarray
+
+
+def _bucket(counts: np.ndarray) -> np.ndarray:
+    return np.frexp(counts)[1].astype(np.uint8)
+
+
+class Block:
+    """The distinct keys of some texts by kind, sorted, with their counts."""
+
+    def __init__(self, texts: pa.ChunkedArray):
+        index: defaultdict[bytes, int] = defaultdict()
+        index.default_factory = index.__len__
+        found = [np.array([index[word] for word in tokens(text.as_py())], np.int32) for text in texts]
+        self.word, self.end = np.concatenate(found), index[END]
+        self.starts = np.cumsum([0] + [len(x) for x in found[:-1]])
+        hashes = np.frombuffer(b"".join(blake2b(word, digest_size=8).digest() for word in index), np.uint64)
+        # The end of the text before stands before the first word.
+        pair = _joined(hashes[np.roll(self.word, 1)], hashes[self.word])
+        context = np.roll(pair, 1)
+        context[self.starts] = _joined(hashes[[self.end]], hashes[[self.end]])
+        triple = _joined(context, hashes[self.word])
+        words, self.rank = np.unique(hashes, return_inverse=True)
+        pairs, self.pair = np.unique(pair, return_inverse=True)
+        triples, self.triple = np.unique(triple, return_inverse=True)
+        runs, self.run_word = spelled([b"" if word == END else word for word in index])
+        self.runs, self.run = np.unique(runs, return_inverse=True)
+        times = np.bincount(self.word)
+        run_times = np.bincount(self.run, times[self.run_word])
+        keys = [_run_keys(order, self.runs & ((1 << 8 * (order + 1)) - 1)) for order in range(ORDERS)]
+        keys += [_run_keys(ALL_WORDS, np.zeros(1, np.int64)), _run_keys(ALL_BYTES, np.zeros(1, np.int64))]
+        byte_keys, self.place = np.unique(np.concatenate(keys), return_inverse=True)
+        run_counts = np.concatenate([np.tile(run_times, ORDERS), [len(self.word), run_times.sum()]])
+        self.keys = [words, pairs, triples, byte_keys]
+        self.counts = [np.bincount(self.rank, times), np.bincount(self.pair), np.bincount(self.triple), np.bincount(self.place, run_counts)]
+
+    def evidence(self, totals: list[np.ndarray]) -> Evidence:
+        """``totals``: the training counts of ``keys``."""
+        seen = totals[WORDS][self.rank]
+        pair, triple = totals[PAIRS][self.pair], totals[TRIPLES][self.triple]
+        # Every token but an end is followed by another, so its count is also that of the context.
+        before, before_pair = seen[np.roll(self.word, 1)], np.roll(pair, 1)
+        before_pair[self.starts] = seen[self.end]
+        runs = totals[BYTES][self.place]
+        all_words, all_bytes = runs[-2:]
+        by_order = runs[:-2].reshape(ORDERS, -1)
+        contexts = [np.full(len(self.runs), all_bytes)]
+        for order in range(1, ORDERS):
+            context = (self.runs >> 8) & ((1 << 8 * order) - 1)
+            place = np.searchsorted(self.keys[BYTES], _run_keys(order - 1, context))
+            inside = totals[BYTES][np.minimum(place, len(totals[BYTES]) - 1)]
+            contexts.append(np.where(context & 255 == 32, all_words, inside))
+        return Evidence(
+            self.word, (triple / np.maximum(before_pair, 1)).astype(np.float32), (pair / np.maximum(before, 1)).astype(np.float32),
+            _bucket(before_pair), _bucket(before), seen / max(all_words, 1),
+            np.vstack([by_order / np.maximum(contexts, 1), np.full((1, len(self.runs)), 1 / 256)]), _bucket(contexts[-1]),
+            self.run.astype(np.int32), self.run_word.astype(np.int32))
+
+
+def _alone(found: Evidence, weights: Weights) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each distinct word: the two parts of its chance without context (unseen words: as one kind), and that of its spelling."""
+    mixed = np.log((weights.orders[found.run_bucket].T * found.by_order).sum(axis=0))
+    spelling = np.exp(np.maximum(np.bincount(found.run_word, mixed[found.run], len(found.share)), -700))
+    known = found.share > 0
+    return np.where(known, weights.shares[0] * found.share, weights.shares[2]), np.where(known, weights.shares[1] * spelling, 0), spelling
+
+
+def _chances(found: Evidence, weights: Weights, alone: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each token: what triples, pairs and the word alone add to its chance."""
+    triple, pair = weights.triples[found.triple_bucket], weights.pairs[found.pair_bucket]
+    return triple * found.by_triple, (1 - triple) * pair * found.by_pair, (1 - triple) * (1 - pair) * alone[found.word]
+
+
+def _expectations(found: Evidence, weights: Weights) -> np.ndarray:
+    """How much each part of the mixtures explains of the block's tokens."""
+    share, spelling, _ = _alone(found, weights)
+    parts = np.array(_chances(found, weights, share + spelling))
+    parts /= parts.sum(axis=0)
+    triples = [np.bincount(found.triple_bucket, x, BUCKETS) for x in (parts[0], parts[1] + parts[2])]
+    pairs = [np.bincount(found.pair_bucket, x, BUCKETS) for x in parts[1:]]
+    times = np.bincount(np.asarray(found.run), np.bincount(found.word, minlength=len(share))[found.run_word], found.by_order.shape[1])
+    orders = weights.orders[found.run_bucket].T * found.by_order
+    orders *= times / orders.sum(axis=0)
+    by_order = [np.bincount(found.run_bucket, x, BUCKETS) for x in orders]
+    alone, known = np.bincount(found.word, parts[2], len(share)), found.share > 0
+    by_share = alone * share / (share + spelling)
+    return np.concatenate([*triples, *pairs, *by_order, [by_share[known].sum(), (alone - by_share)[known].sum(), alone[~known].sum()]])
+
+
+def _fitted(sums: np.ndarray) -> Weights:
+    triples, pairs, orders = np.split(sums[:-3].reshape(-1, BUCKETS) + 1e-3, [2, 4])
+    shares = sums[-3:] + 1e-3
+    # A context that was never seen says nothing.
+    seen = np.arange(BUCKETS) > 0
+    return Weights(seen * triples[0] / triples.sum(axis=0), seen * pairs[0] / pairs.sum(axis=0), (orders / orders.sum(axis=0)).T, shares / shares.sum())
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers, byte by byte of their places, so that high zeros take no room."""
+    return pa.compress(np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * size, "zstd", asbytes=True), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+
+
+def _ask(ranges: int):
+    cuts = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+
+    def ask(texts: pa.Table) -> pa.Table:
+        block, rows = Block(texts.column("text")), []
+        for kind, (keys, counts) in enumerate(zip(block.keys, block.counts)):
+            edges = [0, *np.searchsorted(keys, cuts), len(keys)]
+            rows += [(kind, i, b - a, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(counts[a:b]))
+                     for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+        names = ["kind", "range", "size", "keys", "counts"]
+        return pa.table({"block": pa.repeat(texts.column("block")[0], len(rows)), "part": pa.repeat(texts.column("part")[0], len(rows)),
+                         **dict(zip(names, map(pa.array, zip(*rows))))})
+    return ask
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """Totals of each block's keys over all training texts, and without the deleted part for blocks of that part."""
+    sizes, parts = asked.column("size").to_pylist(), asked.column("part").to_numpy()
+    keys = np.concatenate([np.cumsum(_unpacked(x.as_py(), n), dtype=np.uint64) for x, n in zip(asked.column("keys"), sizes)])
+    counts = np.concatenate([_unpacked(x.as_py(), n) for x, n in zip(asked.column("counts"), sizes)])
+    part = np.repeat(parts, sizes)
+    distinct, place = np.unique(keys, return_inverse=True)
+    kept = np.bincount(place, counts * (part == 0), len(distinct))
+    total = kept + np.bincount(place, counts * (part == 1), len(distinct))
+    places = np.split(place, np.cumsum(sizes)[:-1])
+    once = np.arange(len(sizes)) == 0
+    return pa.table({
+        "block": asked.column("block"), "kind": asked.column("kind"), "range": asked.column("range"), "size": asked.column("size"),
+        "total": pa.array([_packed(total[x]) for x in places], pa.binary()),
+        "kept": pa.array([_packed(kept[x]) if p == 1 else None for x, p in zip(places, parts)], pa.binary()),
+        "range_keys": pa.array(once * int((total > 0).sum())), "range_count": pa.array(once * int(total.sum()))})
+
+
+def _totals(told: pa.Table, name: str) -> list[np.ndarray]:
+    told = told.sort_by([("kind", "ascending"), ("range", "ascending")])
+    kinds = told.column("kind").to_numpy()
+    found = [_unpacked(x.as_py(), n.as_py()).astype(np.float64) for x, n in zip(told.column(name), told.column("size"))]
+    return [np.concatenate([x for x, k in zip(found, kinds) if k == kind]) for kind in (WORDS, PAIRS, TRIPLES, BYTES)]
+
+
+def _gather(texts: pa.Table, told: pa.Table) -> pa.Table:
+    found = pickle.dumps(tuple(Block(texts.column("text")).evidence(_totals(told, "kept"))))
+    return pa.table({"evidence": pa.array([pa.compress(found, "zstd", asbytes=True)], pa.binary()), "size": pa.array([len(found)])})
+
+
+def _expect(weights: Weights):
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        orders, shares = np.zeros((BUCKETS, ORDERS + 1)), np.zeros(3)
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            words, times = batch.column("word").to_pylist(), batch.column("deleted").to_numpy()
-            estimates, bucket, word = model.estimates(words)
-            parts = model.weights[bucket].T * estimates
-            mixed = parts.sum(axis=0)
-            for order, part in enumerate(parts):
-                orders[:, order] += np.bincount(bucket, part / mixed * times[word], BUCKETS)
-            kept = batch.column("kept").to_numpy()
-            whole = model.shares[0] * kept / max(model.total, 1)
-            spelling = model.shares[1] * np.exp(np.maximum(np.bincount(word, np.log(mixed), len(words)), -700))
-            by_word = np.where(kept > 0, whole / (whole + spelling), 0)
-            shares += [(times * by_word).sum(), (times * (1 - by_word))[kept > 0].sum(), times[kept == 0].sum()]
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(orders.ravel(), shares)), pa.array(np.arange(orders.size + 3))],
-                                         names=["value", "place"])
+            for data, size in zip(batch.column("evidence"), batch.column("size")):
+                found = Evidence(*pickle.loads(pa.decompress(data.as_py(), size.as_py(), "zstd", asbytes=True)))
+                sums = _expectations(found, weights)
+                yield pa.RecordBatch.from_arrays([pa.array(sums), pa.array(np.arange(len(sums)))], names=["value", "place"])
     return expect
 
 
-def train(words: DataFrame) -> Model:
-    """Fit a model on ``word``, ``kept`` and ``deleted`` counts; the final counts hold both parts."""
-    kept, deleted = words.agg(F.sum("kept"), F.sum("deleted")).first()
-    table = (words.filter("kept + deleted > 0").mapInArrow(_count_cells, "order bigint, cell bigint, kept bigint, deleted bigint")
-             .groupBy("order", "cell").agg(F.sum("kept").alias("kept"), F.sum("deleted").alias("deleted")).toPandas())
-    by_order = [table[table["order"] == order] for order in range(ORDERS)]
-    weights = np.full((BUCKETS, ORDERS + 1), 1 / (ORDERS + 1))
-    model = Model([(t["cell"].to_numpy(), t["kept"].to_numpy()) for t in by_order], kept or 0, weights, np.array([0.7, 0.1, 0.2]))
-    for _ in range(STEPS if kept and deleted else 0):
-        sums = words.filter("deleted > 0").mapInArrow(_expectations(model), "value double, place bigint").groupBy("place").agg(F.sum("value")).collect()
-        sums = np.array([value for _, value in sorted(sums)])
-        orders, shares = sums[:-3].reshape(weights.shape) + 1e-3, sums[-3:] + 1e-3
-        model.weights, model.shares = orders / orders.sum(axis=1, keepdims=True), shares / shares.sum()
-    return Model([(t["cell"].to_numpy(), (t["kept"] + t["deleted"]).to_numpy()) for t in by_order],
-                 (kept or 0) + (deleted or 0), model.weights, model.shares)
-
-
-def _priced(model: Model):
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = batch.column("n").to_numpy()
-            prices = model.log10(batch.column("word").to_pylist(), counts) if batch.num_rows else np.empty(0)
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(prices)], names=["word", "n", "price"])
-    return price
-
-
-def _block_words(texts: pa.Table) -> pa.Table:
-    words = set().union(*(tokens(text.as_py()) for text in texts.column("text")))
-    return pa.table({"block": pa.repeat(texts.column("block")[0], len(words)), "word": pa.array(list(words), pa.binary())})
-
-
-def _score_block(smoothed: int):
-    def score(texts: pa.Table, prices: pa.Table) -> pa.Table:
-        index = {word: i for i, word in enumerate(prices.column("word").to_pylist())}
-        counts, price = prices.column("n").to_numpy(), prices.column("price").to_numpy()
-        base = np.log10((counts + 1) / smoothed)
-        rows = []
-        for text in texts.column("text"):
-            found = [index[word] for word in tokens(text.as_py())]
-            rows.append((len(found), int((counts[found] > 0).sum()), base[found].sum(), price[found].sum()))
-        n_tokens, n_known, base_score, scores = zip(*rows) if rows else [()] * 4
-        return pa.table({"key": texts.column("key"), "held_out": texts.column("held_out"), "n_tokens": pa.array(n_tokens, pa.int64()),
-                         "n_known": pa.array(n_known, pa.int64()), "base_score": pa.array(base_score, pa.float64()),
-                         "score": pa.array(scores, pa.float64())})
+def _fit(evidence: DataFrame) -> Weights:
+    weights = _fitted(np.append(np.ones((4 + ORDERS + 1) * BUCKETS), [0.7, 0.1, 0.2]))
+    for _ in range(STEPS):
+        sums = evidence.mapInArrow(_expect(weights), "value double, place bigint").groupBy("place").agg(F.sum("value")).collect()
+        if sums:
+            weights = _fitted(np.array([value for _, value in sorted(sums)]))
+    return weights
+
+
+def _score(weights: Weights, smoothed: int):
+    def score(texts: pa.Table, told: pa.Table) -> pa.Table:
+        block, totals = Block(texts.column("text")), _totals(told, "total")
+        found = block.evidence(totals)
+        share, spelling, _ = _alone(found, weights)
+        price = np.log10(sum(_chances(found, weights, share + spelling)))
+        seen = totals[WORDS][block.rank][block.word]
+        by_text = {"n_tokens": np.ones(len(seen), np.int64), "n_known": (seen > 0).astype(np.int64),
+                   "base_score": np.log10((seen + 1) / smoothed), "score": price}
+        return pa.table({"key": texts.column("key"), "held_out": pa.array(texts.column("part").to_numpy() == 2),
+                         **{name: pa.array(np.add.reduceat(x, block.starts)) for name, x in by_text.items()}})
     return score
 
 
@@ -196,21 +286,20 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """
     fold = F.coalesce(F.crc32(F.col(key).cast("string")) % FOLDS, F.lit(0))
     part = F.when(fold == HELD_OUT, 2).when(fold == DELETED, 1).otherwise(0)
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), part.alias("part"))
-    # A fixed number of partitions: what Python does with few bytes still wants every core.
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    words = (rows.select("part", "text").mapInArrow(_count_words, "word binary, kept bigint, deleted bigint")
-             .repartition(partitions, "word").groupBy("word").agg(F.sum("kept").alias("kept"), F.sum("deleted").alias("deleted")).checkpoint())
-    model = train(words)
-    distinct = words.filter("kept + deleted > 0").count()
-    priced = words.select("word", F.expr("kept + deleted as n")).mapInArrow(_priced(model), "word binary, n bigint, price double")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = max(-(-size // BLOCK_BYTES), partitions)
-    blocked = rows.select("key", F.expr("part = 2 as held_out"), "text",
-                          F.pmod(F.xxhash64("key", "text"), F.lit(blocks)).alias("block")).repartition(partitions, "block")
-    asked = blocked.groupBy("block").applyInArrow(_block_words, "block bigint, word binary")
-    told = asked.join(priced, "word").select("block", "word", "n", "price")
-    smoothed = model.total + distinct + 1
+    # A block holds texts of one part, and each part has blocks by its share of the texts.
+    own = F.when(F.col("part") == 0, -(-blocks * (FOLDS - 2) // FOLDS)).otherwise(-(-blocks // FOLDS))
+    rows = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"), part.alias("part"))
+            .withColumn("block", F.pmod(F.xxhash64("key", "text"), own) * 3 + F.col("part")).repartition(partitions, "block"))
+    asked = rows.groupBy("block").applyInArrow(_ask(blocks), "block bigint, part int, kind bigint, range bigint, size bigint, keys binary, counts binary")
+    told = asked.groupBy("kind", "range").applyInArrow(
+        _answer, "block bigint, kind bigint, range bigint, size bigint, total binary, kept binary, range_keys bigint, range_count bigint").checkpoint()
+    distinct, total = told.filter(F.col("kind") == WORDS).agg(F.sum("range_keys"), F.sum("range_count")).first()
+    evidence = (rows.filter("part = 1").groupBy("block").cogroup(told.filter("kept is not null").groupBy("block"))
+                .applyInArrow(_gather, "evidence binary, size bigint").checkpoint())
     schema = f"key {docs.schema[key].dataType.simpleString()}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
-    return (blocked.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(_score_block(smoothed), schema)
-            .withColumn("train_tokens", F.lit(model.total).cast("bigint")))
+    return (rows.groupBy("block").cogroup(told.groupBy("block"))
+            .applyInArrow(_score(_fit(evidence), (total or 0) + (distinct or 0) + 1), schema)
+            .withColumn("train_tokens", F.lit(total or 0).cast("bigint")))
