@@ -7,6 +7,7 @@ import random
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,3 +164,19 @@ def test_scores_know_word_order(spark):
     for old, new in zip(held_out, mixed):
         assert abs(found[old].base_score - found[new].base_score) < 1e-6
         assert found[old].score > found[new].score + 10
+
+
+def test_spelling_keeps_every_context_apart():
+    draw = random.Random(2)
+    words = ["".join(draw.choices("abcdefghijklmnopqrst", k=6)) for _ in range(4000)]
+    block = ngram_scores.Block(pa.chunked_array([[" ".join(words)]]))
+    found = block.evidence(block.counts)
+    padded = [" " * 4 + word + " " for word in [*words, ""]]
+    runs = Counter(word[i:i + 5] for word in padded for i in range(len(word) - 4))
+    contexts = Counter()
+    for run, n in runs.items():
+        contexts[run[:4]] += n
+    assert len(contexts) > 9000
+    for run, share in zip(block.runs.tolist(), found.by_order[4]):
+        run = run.to_bytes(5, "big").decode()
+        assert abs(share - runs[run] / contexts[run[:4]]) < 1e-9
