@@ -180,3 +180,17 @@ def test_spelling_keeps_every_context_apart():
     for run, share in zip(block.runs.tolist(), found.by_order[4]):
         run = run.to_bytes(5, "big").decode()
         assert abs(share - runs[run] / contexts[run[:4]]) < 1e-9
+
+
+def test_random_strings_score_below_prose(spark):
+    """The junk is made up here."""
+    draw = random.Random(4)
+    words = [a + b + c for a in ("re", "con", "de", "in") for b in ("port", "form", "struct", "tain", "sist") for c in ("", "s", "ed", "ing")]
+    rows = [(key, " ".join(draw.choices(words, k=50))) for key in range(400)]
+    held_out = [key for key in range(400, 500) if zlib.crc32(str(key).encode()) % 7 == 2]
+    rows += [(key, " ".join("".join(draw.choices("bcdfgxzqj0123", k=7)) for _ in range(50))) for key in held_out]
+    found = {r.key: r for r in ngram_scores.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    prose = min(r.spelled_score for key, r in found.items() if key < 400)
+    for key in held_out:
+        assert found[key].n_known == 1 and found[key].spelled_score < prose
+        assert found[key].known_score > found[key].score > found[key].spelled_score

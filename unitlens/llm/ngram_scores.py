@@ -152,11 +152,12 @@ class Block:
 
 
 def _alone(found: Evidence, weights: Weights) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each distinct word: the two parts of its chance without context (unseen words: as one kind), and that of its spelling."""
+    """Of each distinct word: the two parts of its chance without context (unseen words: as one kind), and the logarithm of its spelling's."""
     mixed = np.log((weights.orders[found.run_bucket].T * found.by_order).sum(axis=0))
-    spelling = np.exp(np.maximum(np.bincount(found.run_word, mixed[found.run], len(found.share)), -700))
+    spelling = np.bincount(found.run_word, mixed[found.run], len(found.share))
     known = found.share > 0
-    return np.where(known, weights.shares[0] * found.share, weights.shares[2]), np.where(known, weights.shares[1] * spelling, 0), spelling
+    return (np.where(known, weights.shares[0] * found.share, weights.shares[2]),
+            np.where(known, weights.shares[1] * np.exp(np.maximum(spelling, -700)), 0), spelling)
 
 
 def _chances(found: Evidence, weights: Weights, alone: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -267,22 +268,26 @@ def _score(weights: Weights, smoothed: int):
     def score(texts: pa.Table, told: pa.Table) -> pa.Table:
         block, totals = Block(texts.column("text")), _totals(told, "total")
         found = block.evidence(totals)
-        share, spelling, _ = _alone(found, weights)
-        price = np.log10(sum(_chances(found, weights, share + spelling)))
+        share, by_spelling, spelling = _alone(found, weights)
+        price = np.log10(sum(_chances(found, weights, share + by_spelling)))
         seen = totals[WORDS][block.rank][block.word]
-        by_text = {"n_tokens": np.ones(len(seen), np.int64), "n_known": (seen > 0).astype(np.int64),
-                   "base_score": np.log10((seen + 1) / smoothed), "score": price}
+        known, base = seen > 0, np.log10((seen + 1) / smoothed)
+        by_text = {"n_tokens": np.ones(len(seen), np.int64), "n_known": known.astype(np.int64), "base_score": base, "score": price,
+                   "known_base_score": base * known, "known_score": price * known,
+                   "spelled_score": price + np.where(known, 0, spelling[block.word] / np.log(10))}
         return pa.table({"key": texts.column("key"), "held_out": pa.array(texts.column("part").to_numpy() == 2),
                          **{name: pa.array(np.add.reduceat(x, block.starts)) for name, x in by_text.items()}})
     return score
 
 
 def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``key``, ``held_out``, token counts and two log10 probabilities.
+    """One row per row of ``docs``: ``key``, ``held_out``, token counts and log10 probabilities.
 
     Rows whose CRC-32 of the key leaves 2 modulo 7 are held out of all learning, those that
     leave 3 are the deleted part; a null key is never held out.  ``base_score`` is the
-    add-one unigram score, ``score`` the model's.  A null text counts as empty: one end token.
+    add-one unigram score, ``score`` the model's; both take unseen words as one kind, and the
+    ``known_`` columns leave them out.  ``spelled_score`` also charges each unseen word its
+    spelling, so it is the one to rank texts by.  A null text counts as empty: one end token.
     """
     fold = F.coalesce(F.crc32(F.col(key).cast("string")) % FOLDS, F.lit(0))
     part = F.when(fold == HELD_OUT, 2).when(fold == DELETED, 1).otherwise(0)
@@ -299,7 +304,8 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     distinct, total = told.filter(F.col("kind") == WORDS).agg(F.sum("range_keys"), F.sum("range_count")).first()
     evidence = (rows.filter("part = 1").groupBy("block").cogroup(told.filter("kept is not null").groupBy("block"))
                 .applyInArrow(_gather, "evidence binary, size bigint").checkpoint())
-    schema = f"key {docs.schema[key].dataType.simpleString()}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
+    schema = (f"key {docs.schema[key].dataType.simpleString()}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, "
+              "score double, known_base_score double, known_score double, spelled_score double")
     return (rows.groupBy("block").cogroup(told.groupBy("block"))
             .applyInArrow(_score(_fit(evidence), (total or 0) + (distinct or 0) + 1), schema)
             .withColumn("train_tokens", F.lit(total or 0).cast("bigint")))
