@@ -194,3 +194,11 @@ def test_random_strings_score_below_prose(spark):
     for key in held_out:
         assert found[key].n_known == 1 and found[key].spelled_score < prose
         assert found[key].known_score > found[key].score > found[key].spelled_score
+
+
+def test_every_known_licence_sentence_is_found(spark):
+    known = [(f"Some words.\n{s}\nMore words", i) for i, s in license_scan.SENTENCES.items()]
+    known += [(f"Some words.\n{form.format(name)}\nMore words", f"names-{licence}")
+              for licence, names in license_scan.NAMES.items() for name in names for form in license_scan.NAMING]
+    found = license_scan.scan_licences(spark.createDataFrame(known, "text string, id string")).collect()
+    assert [(r.text, r.licence_sentences) for r in found if r.licence_sentences != [r.id]] == []

@@ -8,6 +8,8 @@ long rules come first and what they took is gone for the shorter ones.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 # Licence -> the names that sentences give it.
@@ -63,8 +65,20 @@ RULES = [
     (("isc-grant",), "ISC"),
     (("unlicense-grant",), "Unlicense"),
 ]
-# Every known sentence holds one of these; texts without them are not cut up.
-HINT = r"(?i)licen[sc]e|permission|redistribution|public domain"
+GAP = r"[^\p{L}\p{N}]+"
+
+
+def _openings(sentences: list[str]) -> str:
+    return "|".join(sorted({GAP.join(re.findall(r"[a-z0-9]+", s.lower())[:2]) for s in sentences}))
+
+
+# How a known sentence begins, after any list mark; what begins otherwise is not looked up.
+OPENING = rf"(?i)(?:{GAP})?(?:(?:\d+|[a-c]){GAP})?(?:{_openings([*SENTENCES.values(), *(form.format('') for form in NAMING)])})"
+# A colon ends a sentence unless it stands between "License" and a licence's name.
+NAMED = "|".join(sorted({re.sub(r"[^A-Za-z0-9]+", lambda _: GAP, name) for names in NAMES.values() for name in names}))
+COLON = rf"(?!(?<=licen[sc]e:|license-identifier:)\s+(?:{NAMED}))"
+SENTENCE = rf"(?i)\n[\s*#/]*\n|(?<=[.:!?]){COLON}\s+"
+LINE = rf"(?i)(?<!license:|identifier:)\n|(?<=[.;:!?]){COLON}\s+"
 
 
 def normalised(sentence: Column) -> Column:
@@ -88,15 +102,21 @@ def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     known = _known(docs)
 
-    def identifiers(parts: Column) -> Column:
-        return F.filter(F.transform(parts, lambda s: F.element_at(known, normalised(s))), lambda i: i.isNotNull())
+    def looked_up(part: Column) -> Column:
+        return F.when(part.rlike("^" + OPENING), F.element_at(known, normalised(part)))
+
+    def identifiers(parts: Column, otherwise=None) -> Column:
+        """Of each part its identifier, or else what ``otherwise`` finds inside it."""
+        pairs = F.transform(parts, lambda s: F.struct(s.alias("part"), looked_up(s).alias("id")))
+        if otherwise is None:
+            return F.filter(F.transform(pairs, lambda p: p["id"]), lambda i: i.isNotNull())
+        return F.flatten(F.transform(pairs, lambda p: F.when(p["id"].isNotNull(), F.array(p["id"])).otherwise(otherwise(p["part"]))))
 
-    column = F.col(text)
-    # A sentence may fill a line without a full stop before it, or run over lines of one paragraph.
-    by_line = identifiers(F.filter(F.split(column, r"\n|(?<=[.;:!?])\s+"), lambda s: s.rlike(HINT)))
-    by_sentence = identifiers(F.filter(F.split(column, r"\n[\s*#/]*\n|(?<=[.:!?])\s+"), lambda s: s.rlike(HINT + "|neither")))
     none = F.array().cast("array<string>")
-    found = F.when(column.rlike(HINT), F.array_union(by_sentence, by_line)).otherwise(none)
+    # A sentence may run over lines, also below a line without a full stop, or fill a line of its own.
+    by_line = lambda part: identifiers(F.split(part, LINE))
+    below = lambda part: F.when(part.rlike(r"[\n;]"), identifiers(F.split(part, rf"\n(?={OPENING})", 2), by_line)).otherwise(none)
+    found = identifiers(F.split(F.col(text), SENTENCE), below)
     sequence = F.concat(F.lit(" "), F.array_join("licence_sentences", "  "), F.lit(" "))
     state = F.struct(sequence.alias("rest"), none.alias("found"))
     rules = F.array(*(F.struct(F.lit(" " + "  ".join(ids) + " ").alias("ids"), F.lit(licence).alias("licence")) for ids, licence in RULES))
