@@ -202,3 +202,13 @@ def test_every_known_licence_sentence_is_found(spark):
               for licence, names in license_scan.NAMES.items() for name in names for form in license_scan.NAMING]
     found = license_scan.scan_licences(spark.createDataFrame(known, "text string, id string")).collect()
     assert [(r.text, r.licence_sentences) for r in found if r.licence_sentences != [r.id]] == []
+
+
+def test_licence_sentences_keep_order_and_repeats(spark):
+    two = [license_scan.SENTENCES[i] for i in ("bsd-grant", "bsd-source", "bsd-binary")]
+    three = [*two, license_scan.SENTENCES["bsd-endorse"]]
+    wrapped = [two[0].replace("without ", "without\n"), *two[1:]]
+    texts = ["\n".join(two) + "\n\n" + "\n".join(three), "Copyright (c) 2020 X\n" + "\n".join(two), "Copyright (c) 2020 X\n" + "\n".join(wrapped)]
+    found = license_scan.scan_licences(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [r.licences for r in found] == [["BSD-2-Clause", "BSD-3-Clause"], ["BSD-2-Clause"], ["BSD-2-Clause"]]
+    assert [len(r.licence_sentences) for r in found] == [7, 3, 3]
