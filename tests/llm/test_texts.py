@@ -212,3 +212,12 @@ def test_licence_sentences_keep_order_and_repeats(spark):
     found = license_scan.scan_licences(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
     assert [r.licences for r in found] == [["BSD-2-Clause", "BSD-3-Clause"], ["BSD-2-Clause"], ["BSD-2-Clause"]]
     assert [len(r.licence_sentences) for r in found] == [7, 3, 3]
+
+
+def test_one_row_of_each_class_stays(spark):
+    base = [f"w{i}" for i in range(60)]
+    one, near, other, third = " ".join(base), " ".join(base[:-1] + ["new"]), " ".join(base[::-1]), " ".join(base[::2] * 2)
+    rows = [(1, one), (1, one), (2, near), (3, other), (3, third), (4, third), (None, third), (None, "a b c"), (None, "a b c"), (None, "d e f"),
+            (5, ""), (5, ""), (None, None), (None, None)]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, left)) == Counter([(1, one), (3, other), (3, third), (None, "a b c"), (None, "d e f"), (5, ""), (5, ""), (None, None), (None, None)])

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from unitlens.llm.components import component_keys, connected_components, spread_join
 
@@ -183,6 +183,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     nothing.  A null key never names a component while another key is there.  Rows that
     repeat a key stay and are judged by their own texts.
     """
+    rows, roots = _classes(docs, key, text, shingle, percent)
+    return component_keys(rows.select("key", "n_shingles", "node"), roots).drop("node")
+
+
+def _classes(docs: DataFrame, key: str, text: str, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``key``, ``text_key``, ``n_shingles`` and ``node`` of every row, and the root of every node that is not its own."""
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     rows = (docs.withColumn("text_key", F.xxhash64("text")).withColumn("d", _describe(shingle)("text"))
             .select("key", "text_key", "d.*").checkpoint())
@@ -198,10 +204,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
               .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
               .select("family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node", "text"))
     links = placed.groupBy("family", "i", "j").applyInArrow(_true_links(shingle, percent), "a bigint, b bigint")
-    return component_keys(rows.select("key", "n_shingles", "node"), connected_components(links)).drop("node")
+    return rows, connected_components(links)
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row of each near-duplicate class: the one with the smallest key."""
-    kept = near_duplicates(docs, key, text).filter("kept").select(F.col("key").alias("_kept"))
-    return docs.join(kept, docs[key].eqNullSafe(kept["_kept"]), "left_semi")
+    """``docs`` with one row of each near-duplicate class: one with the smallest key.
+
+    Rows are told apart by key and text, so repeated rows and shared or null keys leave one
+    row a class too.  Texts without words belong to no class and all stay.
+    """
+    rows, roots = _classes(docs, key, text, shingle=5, percent=80)
+    rows = rows.withColumn("pick", F.xxhash64("key", "text_key"))
+    least = F.min(F.struct(F.col("key").isNull().alias("last"), "key", "pick"))
+    nodes = rows.filter("node is not null").groupBy("node").agg(least.alias("least")).join(roots, "node", "left")
+    picked = nodes.groupBy(F.coalesce("root", "node")).agg(F.min("least").alias("least")).select("least.pick", F.lit(False))
+    kept = picked.union(rows.filter("node is null").select("pick", F.lit(True)).distinct()).toDF("_pick", "_wordless")
+    place = F.row_number().over(Window.partitionBy("_pick").orderBy("_pick"))
+    return (docs.withColumn("_pick", F.xxhash64(F.col(key), F.xxhash64(text))).join(kept, "_pick").withColumn("_place", place)
+            .filter("_place = 1 or _wordless").select(*docs.columns))
