@@ -32,8 +32,8 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of small sources until sources are nearly even."""
-    return source_mixing.mix_sources(docs).select(*docs.columns)
+    """Repeat documents of small sources until sources are nearly even, each pass in an order of its own."""
+    return source_mixing.mix_sources(docs).sort("mix_pass", "mix_block", "mix_row").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

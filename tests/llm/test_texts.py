@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from unitlens.llm import (license_scan, near_duplicates, ngram_scores, piece_sampling, pseudonyms, quality_ledger,
                           sharding, source_mixing, token_counts)
 
@@ -221,3 +222,11 @@ def test_one_row_of_each_class_stays(spark):
             (5, ""), (5, ""), (None, None), (None, None)]
     left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert Counter(map(tuple, left)) == Counter([(1, one), (3, other), (3, third), (None, "a b c"), (None, "d e f"), (5, ""), (5, ""), (None, None), (None, None)])
+
+
+def test_mixed_documents_come_in_the_order_of_their_passes(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "small" if i % 10 == 0 else "large") for i in range(200)], "doc_id long, text string, source string")
+    order = [r.doc_id for r in corpus_pipeline.mix(spark, docs, "").collect()]
+    placed = source_mixing.mix_sources(docs).collect()
+    assert len(order) > 200 and max(r.mix_pass for r in placed) > 0
+    assert order == [r.doc_id for r in sorted(placed, key=lambda r: (r.mix_pass, r.mix_block, r.mix_row))]
