@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from unitlens.llm import (license_scan, near_duplicates as duplicates, ngram_scores, piece_sampling, pseudonyms as personal,
-                          quality_ledger as quality, sharding, source_mixing, token_counts as counts, vector_links)
+                          quality_ledger as quality, sharding, source_mixing, text_classifier, token_alignment, token_counts as counts,
+                          vector_links)
 
 # A key for trials; real runs pass a secret of their own.
 TRIAL_KEY = "trial"
@@ -72,3 +73,24 @@ def vector_classes(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probabilities of every document under a model of the training documents."""
     return ngram_scores.score_texts(documents(spark, folder)).withColumnRenamed("key", "doc_id")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality, learned from four fifths of the labelled ones."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    classifier = text_classifier.fit_classifier(docs.filter(~held_out).join(labels, "doc_id"), "quality")
+    scored = text_classifier.classify_texts(docs, classifier).withColumn("score", classifier.probability(1))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where a byte-level and a piece tokenizer cut every document alike, and how common its linked tokens are."""
+    home = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_texts(documents(spark, folder).select("doc_id", "text"), os.path.join(home, "byte_bpe_50k.json"),
+                                          os.path.join(home, "piece_bpe_32k.model"))
+    digest = F.when(F.col("alignment.n_a") > 0, F.sha2("alignment.groups", 256)).otherwise("")
+    short = aligned.select("doc_id", "alignment.n_a", "alignment.n_b", "alignment.n_groups", "alignment.links", digest.alias("groups_sha256")).checkpoint()
+    rated = token_alignment.rate_links(short, token_alignment.link_counts(short))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "rating.n_links", "rating.n_best", "rating.count_sum", "groups_sha256")
