@@ -41,7 +41,7 @@ def brute_force(text, a, b):
 
 
 def test_groups_of_two_spellings():
-    assert common_groups([1, 2, 3], [b"ab", b"c", b"de"], [7, 8, 9], [b"abc", b"d", b"e"]) == [([1, 2], [7]), ([3], [8, 9])]
+    assert common_groups([1, 2, 3], [2, 1, 2], [7, 8, 9], [3, 1, 1]) == [([1, 2], [7]), ([3], [8, 9])]
 
 
 def test_alignment_matches_whole_texts(spark, files):

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +26,16 @@ from unitlens.llm.token_counts import byte_characters
 # A single space between two words starts a token in both tokenizers, so the words on its two
 # sides are tokenized apart, and equal words are aligned once.
 WORD_STARTS = re.compile(r"(?<=\S) (?=\S)")
-KNOWN_WORDS, KNOWN_CHARS = 1 << 18, 64
-# Rows per batch that leaves a task; groups are longer than their texts.
-BATCH_ROWS = 512
+KNOWN_WORDS, KNOWN_CHARS = 1 << 17, 64
+# Texts aligned at a time; their groups are longer than the texts themselves.
+BATCH_ROWS = 64
 GROUPS = T.StructType([T.StructField("n_a", T.LongType()), T.StructField("n_b", T.LongType()), T.StructField("n_groups", T.LongType()),
                        T.StructField("groups", T.StringType()), T.StructField("links", T.ArrayType(T.LongType()))])
 
 
-def common_groups(a_ids: list[int], a_bytes: list[bytes], b_ids: list[int], b_bytes: list[bytes]) -> list[tuple[list[int], list[int]]]:
-    """Both id lists cut where a token of each ends."""
-    def ends(tokens: list[bytes]) -> dict[int, int]:
-        offset, found = 0, {}
-        for index, token in enumerate(tokens):
-            offset += len(token)
-            found[offset] = index + 1
-        return found
-    a_ends, b_ends = ends(a_bytes), ends(b_bytes)
+def common_groups(a_ids: list[int], a_sizes: Iterable[int], b_ids: list[int], b_sizes: Iterable[int]) -> list[tuple[list[int], list[int]]]:
+    """Both id lists cut where a token of each ends; sizes are the tokens' bytes."""
+    a_ends, b_ends = dict(zip(accumulate(a_sizes), count(1))), dict(zip(accumulate(b_sizes), count(1)))
     groups, a_from, b_from = [], 0, 0
     for offset in sorted(a_ends.keys() & b_ends.keys()):
         a_to, b_to = a_ends[offset], b_ends[offset]
@@ -49,8 +44,8 @@ def common_groups(a_ids: list[int], a_bytes: list[bytes], b_ids: list[int], b_by
     return groups
 
 
-def text_aligner(definition: str, model: bytes):
-    """A function from a text to its numbers of tokens and groups, the groups as text, and its links."""
+def text_aligner(definition: str, model: bytes) -> Callable[[list[str | None]], list[tuple]]:
+    """A function that gives each text's numbers of tokens and groups, the groups as text, and the links."""
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
     a, b = Tokenizer.from_str(definition), SentencePieceProcessor(model_proto=model)
@@ -61,33 +56,36 @@ def text_aligner(definition: str, model: bytes):
     b_bytes = [bytes([int(piece[3:-1], 16)]) if b.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in enumerate(pieces)]
     if any("▁" in piece.lstrip("▁") for piece in pieces):
         raise ValueError("pieces must not hold a space after another character")
+    known: dict[str, tuple | None] = {}
 
-    def align(word: str) -> tuple | None:
-        a_ids, b_ids = a.encode(" " + word, add_special_tokens=False).ids, b.encode(word)
+    def align(word: str, a_ids: list[int], b_ids: list[int]) -> tuple | None:
         a_parts, b_parts = [a_bytes[i] for i in a_ids], [b_bytes[i] for i in b_ids]
-        if not b"".join(a_parts) == b"".join(b_parts) == (" " + word).encode():
+        if not b"".join(a_parts) == b"".join(b_parts) == word.encode():
             return None
-        groups = common_groups(a_ids, a_parts, b_ids, b_parts)
-        return (len(a_ids), len(b_ids), len(groups), ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups),
-                [x[-1] << 32 | y[-1] for x, y in groups])
-
-    known: dict[str, tuple | None] = {}
-
-    def aligned(text: str | None) -> tuple:
-        found = []
-        for word in WORD_STARTS.split(text) if text else ():
-            if word not in known:
-                if len(known) >= KNOWN_WORDS:
-                    known.clear()
-                if len(word) > KNOWN_CHARS:
-                    found.append(align(word))
-                    continue
-                known[word] = align(word)
-            found.append(known[word])
-        if not found or None in found:
-            return 0, 0, 0, "", []
-        a_counts, b_counts, n_groups, groups, links = zip(*found)
-        return sum(a_counts), sum(b_counts), sum(n_groups), ";".join(groups), [link for part in links for link in part]
+        groups = common_groups(a_ids, map(len, a_parts), b_ids, map(len, b_parts))
+        text = ";".join([f"{x[0] if len(x) == 1 else ','.join(map(str, x))}|{y[0] if len(y) == 1 else ','.join(map(str, y))}" for x, y in groups])
+        return len(a_ids), len(b_ids), len(groups), text, [x[-1] << 32 | y[-1] for x, y in groups]
+
+    def aligned(texts: list[str | None]) -> list[tuple]:
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        split = [WORD_STARTS.split(text) if text else [] for text in texts]
+        new = list({word for words in split for word in words if word not in known})
+        spaced = [" " + word for word in new]
+        a_ids = (encoding.ids for encoding in a.encode_batch_fast(spaced, add_special_tokens=False))
+        known.update(zip(new, map(align, spaced, a_ids, b.encode(new, num_threads=1))))
+        out = []
+        for words in split:
+            found = [known[word] for word in words]
+            if not found or None in found:
+                out.append((0, 0, 0, "", []))
+                continue
+            a_counts, b_counts, n_groups, groups, links = zip(*found)
+            out.append((sum(a_counts), sum(b_counts), sum(n_groups), ";".join(groups), list(chain.from_iterable(links))))
+        for word in new:
+            if len(word) > KNOWN_CHARS:
+                del known[word]
+        return out
 
     return aligned
 
@@ -117,7 +115,7 @@ def align_texts(docs: DataFrame, a_file: str, b_file: str, text: str = "text", i
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH_ROWS):
                 part = batch.slice(start, BATCH_ROWS)
-                found = zip(*[aligned(value.as_py()) for value in part.column(place)])
+                found = zip(*aligned(part.column(place).to_pylist()))
                 column = pa.StructArray.from_arrays([pa.array(values, kind) for values, kind in zip(found, kinds)], names=GROUPS.names)
                 yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*batch.schema.names, into])
 
@@ -137,18 +135,18 @@ def rate_links(docs: DataFrame, counts: DataFrame, column: str = "links", into:
     ``counts`` comes from ``link_counts`` over these or more documents.  It is bounded by the vocabularies and
     therefore sent to every task.
     """
-    table = counts.select("link", "b_id", "count").toArrow().sort_by("link")
-    link, b_id, count = (table[name].to_numpy() for name in ("link", "b_id", "count"))
+    counted = counts.select("link", "b_id", "count").toArrow().sort_by("link")
+    link, b_id, times = (counted[name].to_numpy() for name in ("link", "b_id", "count"))
     highest = np.zeros(b_id.max(initial=0) + 1, np.int64)
-    np.maximum.at(highest, b_id, count)
-    best = count == highest[b_id]
+    np.maximum.at(highest, b_id, times)
+    best = times == highest[b_id]
 
     @F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in ("n_links", "n_best", "count_sum")]))
     def rate(lists: pa.Array) -> pa.Array:
         places = np.searchsorted(link, lists.flatten().to_numpy())
         sizes = lists.value_lengths().fill_null(0).to_numpy()
         ends = np.cumsum(sizes)
-        sums = [np.concatenate([[0], np.cumsum(values[places])]) for values in (best, count)]
+        sums = [np.concatenate([[0], np.cumsum(values[places])]) for values in (best, times)]
         return pa.StructArray.from_arrays([pa.array(values, pa.int64()) for values in (sizes, *(s[ends] - s[ends - sizes] for s in sums))],
                                           names=["n_links", "n_best", "count_sum"])
 
