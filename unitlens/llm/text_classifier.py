@@ -13,7 +13,6 @@ mean of its features' class scores, and a word's share of it is computed once pe
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -27,7 +26,7 @@ REPEAT = "\n"  # never part of a word
 SHORTEST, LONGEST = 3, 4
 BUCKETS, SIZE = 1 << 16, 8
 EPOCHS, RATE = 4, 0.4
-KNOWN_WORDS, KNOWN_CHARS = 1 << 19, 64
+KNOWN_WORDS, TEXTS_AT_ONCE = 1 << 18, 512
 
 
 def text_words(text: str | None) -> list[str]:
@@ -35,21 +34,42 @@ def text_words(text: str | None) -> list[str]:
     return words[:1] + [REPEAT if word == before else word for before, word in zip(words, words[1:])]
 
 
-def word_features(word: str) -> list[int]:
-    """Places of a word and its character runs in the table; ``<`` and ``>`` mark the word's ends."""
-    marked = f"<{word}>"
-    runs = [marked[i:i + n] for n in range(SHORTEST, LONGEST + 1) for i in range(len(marked) - n + 1)]
-    return [zlib.crc32(run.encode()) % BUCKETS for run in (word, *runs)]
+def _places(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return (hashes >> np.uint64(40)).astype(np.int64) % BUCKETS
+
+
+def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Features of many words at once: the word that each belongs to, and its place in the table.
+
+    ``<`` and ``>`` mark a word's ends.
+    """
+    if not words:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    letters = np.frombuffer("".join([f"<{word}>" for word in words]).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(words)), sizes)
+    left = np.repeat(starts + sizes, sizes) - np.arange(len(letters))
+    factor = np.uint64(0x9E3779B97F4A7C15)
+    whole = np.add.reduceat((letters + np.uint64(1)) * (left.astype(np.uint64) * factor | np.uint64(1)), starts)
+    owners, places = [np.arange(len(words))], [_places(whole)]
+    for n in range(SHORTEST, LONGEST + 1):
+        at = np.flatnonzero(left >= n)
+        run = np.full(len(at), n, np.uint64)
+        for i in range(n):
+            run = (run + letters[at + i]) * factor
+        owners.append(owner[at])
+        places.append(_places(run))
+    return np.concatenate(owners), np.concatenate(places)
 
 
 def text_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of a text and their shares of it."""
-    counts: Counter[int] = Counter()
-    for word, n in Counter(text_words(text)).items():
-        for feature in word_features(word):
-            counts[feature] += n
-    shares = np.fromiter(counts.values(), np.float32, len(counts))
-    return np.fromiter(counts.keys(), np.int32, len(counts)), shares / max(shares.sum(), 1)
+    counts = Counter(text_words(text))
+    owners, places = word_features(list(counts))
+    shares = np.bincount(places, np.fromiter(counts.values(), np.float64, len(counts))[owners], BUCKETS)
+    features = np.flatnonzero(shares)
+    return features.astype(np.int32), (shares[features] / max(shares.sum(), 1)).astype(np.float32)
 
 
 @F.arrow_udf(T.StructType([T.StructField("features", T.ArrayType(T.IntegerType())), T.StructField("shares", T.ArrayType(T.FloatType()))]))
@@ -124,33 +144,28 @@ def classify_texts(docs: DataFrame, classifier: Classifier, text: str = "text",
     """
     classes = len(classifier.classes)
 
+    def totals(words: list[str]) -> np.ndarray:
+        """Per word, its features' summed class scores and their number."""
+        owners, places = word_features(words)
+        columns = [np.bincount(owners, column[places], len(words)) for column in classifier.table.T]
+        return np.column_stack([*columns, np.bincount(owners, minlength=len(words))])
+
     @F.arrow_udf(T.ArrayType(T.DoubleType()))
     def probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # Words seen so far: their features' summed class scores and their number of features.
-        places: dict[str, int] = {}
-        sums = np.empty((KNOWN_WORDS, classes + 1))
-
-        def summed(word: str) -> np.ndarray:
-            features = word_features(word)
-            return np.append(classifier.table[features].sum(axis=0, dtype=np.float64), len(features))
-
-        def total(value: str | None) -> np.ndarray:
-            found, extra = [], np.zeros(classes + 1)
-            for word in text_words(value):
-                if (place := places.get(word)) is None:
-                    if len(word) > KNOWN_CHARS or len(places) == KNOWN_WORDS:
-                        extra += summed(word)
-                        continue
-                    place = places[word] = len(places)
-                    sums[place] = summed(word)
-                found.append(place)
-            return sums[found].sum(axis=0) + extra
-
+        known: dict[str, int] = {}
+        sums = np.empty((0, classes + 1))
         for texts in batches:
-            if len(places) == KNOWN_WORDS:
-                places.clear()
-            totals = np.array([total(value.as_py()) for value in texts]).reshape(len(texts), classes + 1)
-            scores = totals[:, :classes] / np.maximum(totals[:, classes:], 1) + classifier.bias
+            found = []
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                if len(known) > KNOWN_WORDS:
+                    known, sums = {}, sums[:0]
+                split = [text_words(text) for text in texts[start:start + TEXTS_AT_ONCE].to_pylist()]
+                new = list({word for words in split for word in words if word not in known})
+                known.update(zip(new, range(len(known), len(known) + len(new))))
+                sums = np.vstack([sums, totals(new)])
+                found += [sums[[known[word] for word in words]].sum(axis=0) for words in split]
+            rows = np.array(found).reshape(len(texts), classes + 1)
+            scores = rows[:, :classes] / np.maximum(rows[:, classes:], 1) + classifier.bias
             yield pa.array(list(softmax(scores)) if classes else [[]] * len(texts), pa.list_(pa.float64()))
 
     return docs.withColumn(into, probabilities(text))
