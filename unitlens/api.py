@@ -8,11 +8,13 @@ a scheduler calls.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from unitlens.plans import (
-    cohort_reports, coverage, fact_reports, legacy_extract, publish, research_reports, unit_reports,
-    workforce_reports,
+    cohort_reports, coverage, fact_reports, jobs, legacy_extract, publish, report_tables, research_reports,
+    unit_reports, workforce_reports,
 )
 from unitlens.operators.hierarchy import org_hierarchy as _org_hierarchy
 from unitlens.sources.tables import Warehouse
@@ -341,6 +343,61 @@ def enrolled_unit_scorecard(spark: SparkSession, base: str) -> DataFrame:
     return unit_reports.unit_scorecard(Warehouse(spark, base), departments="enrolled")
 
 
+def cohort_report_table(spark: SparkSession, base: str) -> DataFrame:
+    """The entering-cohort and time-to-degree tables as printed."""
+    return report_tables.cohort_report_table(Warehouse(spark, base))
+
+
+def research_report_table(spark: SparkSession, base: str) -> DataFrame:
+    """The research table as printed."""
+    return report_tables.research_report_table(Warehouse(spark, base))
+
+
+def _read_back(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+    """A partitioned report with its columns in order; declared types keep codes such as 02 as text."""
+    return spark.read.schema(", ".join(f"{name} {kind}" for name, kind in columns.items())).parquet(path).select(*columns)
+
+
+def snapshot_report(spark: SparkSession, base: str) -> DataFrame:
+    """Write today's snapshot report under the checkpoint root and return its printed cells."""
+    out = jobs.write_snapshot_report(spark, base, scratch_path(spark, "snapshot_report"), dt.date.today())
+    kinds = {"section_order": "int", "row_order": "int", "column_order": "int", "value": "double"}
+    return _read_back(spark, out, {c: kinds.get(c, "string") for c in report_tables.CELL_COLUMNS})
+
+
+def trend_report(spark: SparkSession, base: str) -> DataFrame:
+    """Write the trend reports under the checkpoint root and return their printed rows."""
+    out = jobs.write_trend_report(spark, base, scratch_path(spark, "trend_report"))
+    columns = ("report", "table_order", "metric", "level", "college_code", "dept_code", "row_order", "unit_label",
+               *report_tables.PERIOD_COLUMNS, "change_5", "change_1", "status_5", "status_1")
+    return _read_back(spark, out, {c: "int" if c.endswith("_order") else "string" for c in columns})
+
+
+def cohort_metric_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Labels, order and latest period of the cohort metrics."""
+    return cohort_reports.cohort_metric_labels(Warehouse(spark, base))
+
+
+def trend_section_index(spark: SparkSession, base: str) -> DataFrame:
+    """Which trend sections have rows for each college."""
+    return coverage.trend_section_index(Warehouse(spark, base))
+
+
+def workforce_turnover(spark: SparkSession, base: str) -> DataFrame:
+    """Positions that stayed, departed and joined between consecutive snapshots."""
+    return workforce_reports.workforce_turnover(Warehouse(spark, base))
+
+
+def growth_contributions(spark: SparkSession, base: str) -> DataFrame:
+    """Parts of each college's five-year change by department."""
+    return unit_reports.growth_contributions(Warehouse(spark, base))
+
+
+def scorecard_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Scorecard cells changed by facts loaded since December 2020."""
+    return unit_reports.scorecard_revisions(Warehouse(spark, base))
+
+
 def unit_facts_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Stream the fact table into a fresh current-fact store and return the current table.
 

@@ -26,6 +26,7 @@ class Metric:
     label: str | None = None
     trend_order: int | None = None
     fmt: str = "count"
+    trend_fmt: str = "count"
     scorecard: bool = False
     banded: bool = False
 
@@ -39,11 +40,11 @@ UNIT_METRICS: tuple[Metric, ...] = (
     Metric("Doctoral", "base", (44,), label="Doctoral Fall Enrollment", trend_order=4, scorecard=True),
     Metric("Grad_Prof", "base", (45,), scorecard=True),
     Metric("V1", "ratio", (108, 37), better="low", label="General Fund Budget/FY Admin SCH",
-           trend_order=5, fmt="currency", scorecard=True, banded=True),
+           trend_order=5, fmt="currency", trend_fmt="currency", scorecard=True, banded=True),
     Metric("V2", "ratio", (37, 153), label="Admin Based SCH per Rank Faculty FY", trend_order=6,
            scorecard=True, banded=True),
     Metric("V3", "ratio", (882, 883), label="Tuition Revenue/Instructional Cost", trend_order=7,
-           fmt="percent", scorecard=True, banded=True),
+           fmt="percent", trend_fmt="percent", scorecard=True, banded=True),
     Metric("V4", "base", (376,), label="Total Grants - 3 Year Average-PI-Real$", trend_order=8,
            fmt="currency", scorecard=True, banded=True),
     Metric("V5", "ratio", (375, 81), label="Total Grant PI Based/TS AF-FTE", trend_order=9,
@@ -87,6 +88,29 @@ COHORT_OUTCOMES: tuple[str, ...] = ("persist1", "persist2", "persist3", "grad4",
 # Time to degree, lower is better; trend order 7.
 TTD_METRIC = "TTD"
 COHORT_LOW_IS_BETTER = (TTD_METRIC,)
+
+
+@dataclass(frozen=True)
+class CohortMetric:
+    """One cohort outcome: trend label and order, the periods it is followed over, and its two cell formats."""
+
+    name: str
+    label: str
+    trend_order: int
+    period_kind: str = "Entering Cohort"
+    fmt: str = "decimal1"
+    trend_fmt: str = "percent1"
+
+
+COHORT_METRICS: tuple[CohortMetric, ...] = (
+    CohortMetric("PERSIST1", "Persist 1st Returning Fall", 1),
+    CohortMetric("PERSIST2", "Persist 2nd Returning Fall", 2),
+    CohortMetric("PERSIST3", "Persist 3rd Returning Fall", 3),
+    CohortMetric("GRAD4", "Graduated by 4th Yr", 4),
+    CohortMetric("GRAD5", "Graduated by 5th Yr", 5),
+    CohortMetric("GRAD6", "Graduated by 6th Yr", 6),
+    CohortMetric(TTD_METRIC, "Time-to-Degree in Year", 7, "Graduating Cohort", "decimal2", "decimal2"),
+)
 # Scale that turns a 0-100 rate into a fraction in trend tables.
 RATE_SCALE = 100.0
 # Reported graduating cohort ceiling.
@@ -121,9 +145,25 @@ BANDED_RESEARCH_MEASURES: tuple[str, ...] = (
     "pct_dollars_per_grant",
 )
 RESEARCH_INDEX = "pct_schlr_rsch_index"
+# Columns of the printed research table, in order.
+RESEARCH_TABLE: tuple[str, ...] = (
+    "faculty_in_prog", "national_academy_members", "mult_flag", "aau_prog_in_discipline",
+    "pct_schlr_rsch_index", "rank_schlr_rsch_index", "pct_journal_pubs_per_faculty",
+    "pct_citations_per_faculty", "pct_citations_per_publication", "pct_grants_per_faculty",
+    "pct_grant_dollars_per_faculty", "pct_dollars_per_grant", "pct_awards_per_faculty",
+)
 DEFAULT_RELEASE = "2021.1"
 
 
 def metric_inputs() -> list[tuple[str, int]]:
     """(metric, base id) pairs: the edges a derived metric's anchor is taken over."""
     return [(m.name, i) for m in UNIT_METRICS for i in m.inputs]
+
+
+# ---- run parameters ------------------------------------------------------------------
+
+# Names in the report parameter table: the reported graduating cohort, the research release and
+# the version of the unit metrics.
+CEILING_PARAMETER = "PAG_GRADUATING_COHORT_CEILING_YEAR"
+RELEASE_PARAMETER = "ACAD_ANALYTIC_AAU_COMP_VERSION"
+DATA_VERSION_PARAMETER = "DATA_VERSION_DATE"

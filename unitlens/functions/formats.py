@@ -3,29 +3,44 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _signed(rounded: Column, prefix: str, suffix: str) -> Column:
-    body = F.concat(F.lit(prefix), F.format_number(F.abs(rounded), 0), F.lit(suffix))
+# Format name -> prefix, decimals, suffix, and the factor a value is shown times.
+FORMATS: dict[str, tuple[str, int, str, float]] = {
+    "count": ("", 0, "", 1.0),
+    "decimal1": ("", 1, "", 1.0),
+    "decimal2": ("", 2, "", 1.0),
+    "currency": ("$", 0, "", 1.0),
+    "percent": ("", 0, "%", 100.0),
+    "percent1": ("", 1, "%", 100.0),
+}
+
+
+def _shown(value: Column, fmt: str) -> Column:
+    prefix, decimals, suffix, factor = FORMATS[fmt]
+    rounded = F.round(value * factor if factor != 1.0 else value, decimals)
+    body = F.concat(F.lit(prefix), F.format_number(F.abs(rounded), decimals), F.lit(suffix))
     return F.when(rounded < 0, F.concat(F.lit("-"), body)).otherwise(body)
 
 
-def format_value(value: Column, fmt: Column | str) -> Column:
-    """Grouped whole count, ``$`` currency or whole percent; blank when missing.
+def format_value(value: Column, fmt: Column | str, among: Sequence[str] = ("currency", "percent")) -> Column:
+    """A value as its report cell shows it: digits grouped by comma, in the format named; blank when missing.
 
-    Rounding is half away from zero (Spark ``round``), applied before grouping so
-    that ``format_number``'s half-even rule never sees a half.
+    ``fmt`` is one name of ``FORMATS``, or a column of names; ``among`` then lists
+    those that occur, and any other name is a whole count.  Rounding is half away
+    from zero (Spark ``round``), applied before grouping so that
+    ``format_number``'s half-even rule never sees a half.
     """
-    kind = F.lit(fmt) if isinstance(fmt, str) else fmt
-    count = _signed(F.round(value, 0), "", "")
-    money = _signed(F.round(value, 0), "$", "")
-    pct = _signed(F.round(value * 100.0, 0), "", "%")
-    text = (F.when(kind == "currency", money)
-            .when(kind == "percent", pct)
-            .otherwise(count))
+    if isinstance(fmt, str):
+        text = _shown(value, fmt)
+    else:
+        text = _shown(value, "count")
+        for name in among:
+            text = F.when(fmt == name, _shown(value, name)).otherwise(text)
     return F.when(value.isNull(), F.lit("")).otherwise(text)
 
 

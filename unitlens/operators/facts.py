@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,16 @@ def latest_per_key(facts: DataFrame, keys: Sequence[str] = FACT_KEY,
     return out.select(*keys, *carry, order)
 
 
+def versions_per_key(facts: DataFrame, since: dt.datetime, keys: Sequence[str] = FACT_KEY) -> DataFrame:
+    """Per key, the value at a past moment (``before``, from loads up to ``since``) and the latest one (``now``).
+
+    A later null replaces an earlier number in both; ``before`` is also null for a key first loaded later.
+    """
+    moment = F.timestamp_seconds(F.lit(since.timestamp()))
+    early = F.when(F.col("loaded_at") <= moment, F.col("loaded_at"))
+    return facts.groupBy(*keys).agg(F.max_by("value", early).alias("before"), F.max_by("value", "loaded_at").alias("now"))
+
+
 def quarantine_reasons(facts: DataFrame, years: DataFrame, metrics: DataFrame,
                        leaves: DataFrame) -> DataFrame:
     """Tag each distinct fact row with its first failing check (null when it passes).

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from unitlens import catalog
 from unitlens.functions.rules import in_list
-from unitlens.functions.text import relative_change
+from unitlens.functions.text import extract_code, relative_change
 from unitlens.operators.peers import attach_benchmark, benchmark_status, empirical_cutoffs, tertile_band
 from unitlens.operators.reshape import period_matrix, unpivot_metrics
 from unitlens.operators.rollup import EXACT, rollup_levels
-from unitlens.sources.tables import Warehouse
+from unitlens.sources.tables import Warehouse, literal_frame
 
 POPULATION_COLUMNS = (
     "pid", "cohort", "student_level", "level_entry_status", "entrant_summer_fall", "entry_term_code",
@@ -93,7 +93,7 @@ def time_to_degree(wh: Warehouse, beside_rates: bool = False) -> DataFrame:
         rows = cohort_population(wh) if beside_rates else cohort_population(wh).filter(graduated)
         out = _rates(rows, "graduating_cohort", "college_degree", "dept_degree", {"ttd": "ttd_in_years"})
         return out.filter(graduated).select(*UNIT_KEYS, "graduating_cohort", "n", "ttd")
-    return wh.memo("time_to_degree", build)
+    return wh.memo(("time_to_degree", beside_rates), build)
 
 
 def cohort_member_counts(wh: Warehouse) -> DataFrame:
@@ -165,26 +165,39 @@ def cohort_scorecard(wh: Warehouse, rank_subtotals: bool = False, cohort: int |
     return out.select(*UNIT_KEYS, "cohort", "metric", "n", "value", "low_cutoff", "high_cutoff", "band")
 
 
-def completion_rows(wh: Warehouse, ceiling: str = catalog.DEFAULT_GRADUATING_CEILING) -> DataFrame:
-    """Department and college time-to-degree rows of the reported graduating cohort."""
-    return time_to_degree(wh).filter(in_list("level", ("dept", "college"))
-                                     & (F.col("graduating_cohort") == F.lit(ceiling)))
-
-
-def completion_scorecard(wh: Warehouse, ceiling: str = catalog.DEFAULT_GRADUATING_CEILING,
-                         rank_subtotals: bool = False) -> DataFrame:
+def completion_scorecard(wh: Warehouse, ceiling: Column | str = catalog.DEFAULT_GRADUATING_CEILING,
+                         rank_subtotals: bool = False, beside_rates: bool = False) -> DataFrame:
     """Time to degree for the reported graduating cohort, banded with shorter as better.
 
-    College rows are unranked unless ``rank_subtotals``.
+    ``ceiling`` is the cohort's text, or a column holding it such as a run parameter.
+    College rows are unranked unless ``rank_subtotals``.  ``beside_rates`` as in ``time_to_degree``.
     """
-    rows = completion_rows(wh, ceiling)
+    rows = time_to_degree(wh, beside_rates).filter(in_list("level", ("dept", "college"))
+                                                   & (F.col("graduating_cohort") == _text(ceiling)))
     out = _banded_snapshot(rows.withColumn("_m", F.lit(catalog.TTD_METRIC)), "_m", "ttd", True, rank_subtotals)
     return out.select(*UNIT_KEYS, "graduating_cohort", "n", "ttd", "low_cutoff", "high_cutoff", "band")
 
 
+def snapshot_colleges(wh: Warehouse, ceiling: str = catalog.DEFAULT_GRADUATING_CEILING) -> tuple[DataFrame, DataFrame]:
+    """Colleges in the cohort scorecard and in the completion scorecard, without computing their figures.
+
+    Repeated rows change neither a maximum nor a distinct list, so these scans read a few
+    columns and shuffle one row per college and task.
+    """
+    entries = wh.student_entries.filter(population_rule())
+    mature = entries.filter(F.col("grad6").isNotNull()).agg(F.max("cohort").alias("cohort"))
+    entered = entries.join(F.broadcast(mature), "cohort").select(F.col("college_first").alias("college_code")).distinct()
+    finished = entries.filter(F.col("graduating_cohort") == ceiling).select(F.col("college_degree").alias("college_code")).distinct()
+    return entered, finished
+
+
 # ---- trends ----------------------------------------------------------------------------
 
-def _outcome_series(wh: Warehouse, levels: tuple[str, ...], ceiling: str) -> tuple[DataFrame, DataFrame]:
+def _text(value: Column | str) -> Column:
+    return F.lit(value) if isinstance(value, str) else value
+
+
+def _outcome_series(wh: Warehouse, levels: tuple[str, ...], ceiling: Column | str) -> tuple[DataFrame, DataFrame]:
     """Long series (unit, metric, period, value): rates as fractions from M-5 up, and TTD over C-5..C."""
     rates = cohort_rates(wh).filter(
         in_list("level", levels)
@@ -192,18 +205,18 @@ def _outcome_series(wh: Warehouse, levels: tuple[str, ...], ceiling: str) -> tup
     long = unpivot_metrics(rates, [*UNIT_KEYS, "cohort"], list(catalog.COHORT_OUTCOMES), drop_nulls=True)
     long = long.select(*UNIT_KEYS, F.upper("metric").alias("metric"), F.col("cohort").alias("period"),
                        (F.col("value") / catalog.RATE_SCALE).alias("value"))
-    first_year = int(ceiling[:4])
+    first_year = extract_code(_text(ceiling), 1, 4).cast("int")
     ttd = (time_to_degree(wh, beside_rates=True)
            .filter(in_list("level", levels) & F.col("graduating_cohort").rlike(GRAD_COHORT_PATTERN)
                    & F.col("ttd").isNotNull())
            .select(*UNIT_KEYS, F.lit(catalog.TTD_METRIC).alias("metric"),
-                   F.substring("graduating_cohort", 1, 4).cast("int").alias("period"),
+                   extract_code("graduating_cohort", 1, 4).cast("int").alias("period"),
                    F.col("ttd").alias("value"))
            .filter(F.col("period").between(first_year - catalog.TREND_BACK_YEARS, first_year)))
     return long, ttd
 
 
-def _cohort_trend(wh: Warehouse, levels: tuple[str, ...], ceiling: str) -> DataFrame:
+def _cohort_trend(wh: Warehouse, levels: tuple[str, ...], ceiling: Column | str) -> DataFrame:
     rates, ttd = _outcome_series(wh, levels, ceiling)
     series = rates.unionByName(ttd)
     # A: per metric, the latest period with an institution value; every unit is measured on it.
@@ -229,20 +242,37 @@ def _judged(win: DataFrame) -> DataFrame:
         for k in (1, 5)})
 
 
-def college_cohort_trend(wh: Warehouse, ceiling: str = catalog.DEFAULT_GRADUATING_CEILING) -> DataFrame:
-    """Six-period outcome trend for each college and the institution, judged against the institution."""
+def college_cohort_trend(wh: Warehouse, ceiling: Column | str = catalog.DEFAULT_GRADUATING_CEILING) -> DataFrame:
+    """Six-period outcome trend for each college and the institution, judged against the institution.
+
+    Time to degree ends with the graduating cohort ``ceiling``: its text, or a column holding it.
+    """
     out = _judged(_cohort_trend(wh, ("college", "total"), ceiling))
     return out.select("level", "college_code", "metric", "period", "offset", "value",
                       "change_1", "change_5", "status_1", "status_5")
 
 
-def department_cohort_trend(wh: Warehouse, ceiling: str = catalog.DEFAULT_GRADUATING_CEILING) -> DataFrame:
+def department_cohort_trend(wh: Warehouse, ceiling: Column | str = catalog.DEFAULT_GRADUATING_CEILING) -> DataFrame:
     """The outcome trend for every department and college, on the institution's periods and benchmark."""
     out = _judged(_cohort_trend(wh, ("dept", "college", "total"), ceiling)).filter(F.col("level") != "total")
     return out.select("level", "college_code", "dept_code", "metric", "period", "offset", "value",
                       "change_1", "change_5", "status_1", "status_5")
 
 
+def cohort_trend_colleges(wh: Warehouse, ceiling: Column | str = catalog.DEFAULT_GRADUATING_CEILING) -> DataFrame:
+    """Colleges with rows in the department cohort trend, without their changes and judgements."""
+    return _cohort_trend(wh, ("dept", "college", "total"), ceiling).filter(F.col("level") != "total").select("college_code")
+
+
+def cohort_metric_labels(wh: Warehouse, ceiling: Column | str = catalog.DEFAULT_GRADUATING_CEILING) -> DataFrame:
+    """Label, display order, kind of period and latest period of each cohort metric in the trend."""
+    latest = (_cohort_trend(wh, ("total",), ceiling).groupBy("metric")
+              .agg(F.max("period").cast("int").alias("anchor_period")))
+    rows = [(m.name, m.label, m.trend_order, m.period_kind) for m in catalog.COHORT_METRICS]
+    labels = literal_frame(wh.spark, rows, "metric string, label string, trend_order int, period_kind string")
+    return latest.join(F.broadcast(labels), "metric").select("metric", "label", "trend_order", "period_kind", "anchor_period")
+
+
 def _cohort_matrix(trend: DataFrame, units: list[str]) -> DataFrame:
     """Trend rows as a matrix: offsets 5..0 across, the metric's anchor period and the unit's changes."""
     rows = trend.withColumn("anchor_period", (F.col("period") + F.col("offset")).cast("int"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,30 +12,42 @@ from unitlens.operators.reshape import union_distinct
 from unitlens.plans import cohort_reports, research_reports, unit_reports
 from unitlens.sources.tables import Warehouse
 
-SECTIONS = (("unit_metrics", 1), ("research", 2), ("entering_cohort", 3), ("completion", 4))
-
-
-def section_index(wh: Warehouse) -> DataFrame:
-    """Per college and section with data: running position, section count and first section.
+def coverage_index(sections: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """Per college and section with rows: running position, section count and first section.
 
-    The global position is numbered on the (college x section) list, whose size
-    is bounded by the college dimension, never on report rows.
+    ``sections`` are in display order; each frame has a ``college_code``.  The
+    position is numbered on the (college x section) list, whose size is bounded by
+    the college dimension, never on report rows.
     """
-    depts, colleges = unit_reports.scorecard_rows(wh)
-    # Each section's rows before banding: banding only adds columns, so these have the
-    # same colleges as the scorecards themselves without computing their cutoffs.
-    sources = {
-        "unit_metrics": depts.select("college_code").unionByName(colleges.select("college_code")),
-        "research": research_reports.release_programs(wh),
-        "entering_cohort": cohort_reports.snapshot_cohort_rows(wh),
-        "completion": cohort_reports.completion_rows(wh),
-    }
-    parts = [sources[name].select("college_code", F.lit(name).alias("section"),
-                                  F.lit(order).alias("section_order"))
-             for name, order in SECTIONS]
+    parts = [rows.select("college_code", F.lit(name).alias("section"), F.lit(order).alias("section_order"))
+             for order, (name, rows) in enumerate(sections, start=1)]
     present = union_distinct(parts).filter(F.col("college_code").isNotNull())
     positioned = sequence_global(present, ["college_code", "section_order"])
-    summary = section_summary(present)
-    return positioned.join(summary, "college_code", "inner").select(
+    return positioned.join(section_summary(present), "college_code", "inner").select(
         "college_code", "section", F.col("section_order").cast("int"), "position",
         "sections_in_college", "first_section")
+
+
+def section_index(wh: Warehouse) -> DataFrame:
+    """The sections of the snapshot report.
+
+    Each section gives its rows before banding: banding only adds columns, so these have
+    the same colleges as the scorecards themselves without computing their cutoffs.
+    """
+    depts, colleges = unit_reports.scorecard_rows(wh)
+    entered, finished = cohort_reports.snapshot_colleges(wh)
+    return coverage_index([
+        ("unit_metrics", depts.select("college_code").unionByName(colleges.select("college_code"))),
+        ("research", research_reports.release_programs(wh)),
+        ("entering_cohort", entered),
+        ("completion", finished),
+    ])
+
+
+def trend_section_index(wh: Warehouse) -> DataFrame:
+    """The sections of the trend reports, from their rows before changes are judged."""
+    return coverage_index([
+        ("unit_trend", unit_reports.department_trend_rows(wh)),
+        ("research", research_reports.dept_research_load(wh)),
+        ("cohort_trend", cohort_reports.cohort_trend_colleges(wh)),
+    ])

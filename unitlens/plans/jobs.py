@@ -7,10 +7,15 @@ appending: what a new run lacks is gone from the table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import SparkSession
 
-from unitlens.plans import cohort_reports, fact_reports, legacy_extract, unit_reports
-from unitlens.sources.sinks import write_table
+from unitlens.functions.formats import stamp_run
+from unitlens.plans import cohort_reports, fact_reports, legacy_extract, report_tables, unit_reports
+from unitlens.plans.publish import PARTITIONS
+from unitlens.sources.lookups import load_lookup
+from unitlens.sources.sinks import overwrite_partitions, write_table
 from unitlens.sources.tables import Warehouse
 from unitlens.streaming.fact_upsert import FactStore
 
@@ -39,6 +44,22 @@ def write_cohort_trends(spark: SparkSession, base: str, out: str) -> dict[str, s
     }
 
 
+def write_snapshot_report(spark: SparkSession, base: str, out: str, run_date: dt.date | str, glossary: str | None = None) -> str:
+    """The printed snapshot report, divided by run date, section and college.
+
+    A run replaces only the partitions it writes.  ``glossary`` names a headed CSV file of
+    terms to print instead of the warehouse's own.
+    """
+    terms = None if glossary is None else load_lookup(spark, glossary)
+    report = report_tables.snapshot_report(Warehouse(spark, base), terms).withColumn("run_date", stamp_run(run_date))
+    return overwrite_partitions(report, out, PARTITIONS)
+
+
+def write_trend_report(spark: SparkSession, base: str, out: str) -> str:
+    """The printed trend reports, divided by report and college (the institution lands in the null partition)."""
+    return write_table(report_tables.trend_report(Warehouse(spark, base)), out, ["report", "college_code"])
+
+
 def load_student_entries(spark: SparkSession, base: str, out: str) -> str:
     """Clean student entries (exact repeats once), partitioned by entering cohort."""
     return write_table(fact_reports.student_entries_load(Warehouse(spark, base)), out, partition_by=["cohort"])

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitlens import catalog
-from unitlens.functions.rules import college_code_from_abbreviation, sql_literal
+from unitlens.functions.rules import college_code_from_abbreviation, in_list, sql_literal
 from unitlens.functions.text import normalize_flag, parse_number, relative_change
 from unitlens.operators.peers import attach_benchmark, empirical_cutoffs, sign_status, tertile_band
 from unitlens.operators.reshape import unpivot_metrics
@@ -37,9 +37,16 @@ def dept_research_load(wh: Warehouse) -> DataFrame:
         *[parse_number(m).alias(m) for m in catalog.RESEARCH_MEASURES]))
 
 
-def release_programs(wh: Warehouse, release: str = catalog.DEFAULT_RELEASE) -> DataFrame:
-    """The typed program rows of one release: the rows the program scorecard is built from."""
-    return program_research_load(wh).filter(F.col("version") == F.lit(release))
+def release_programs(wh: Warehouse, release: Column | str = catalog.DEFAULT_RELEASE) -> DataFrame:
+    """The typed program rows of one release (its name, or a column holding it): the program scorecard's rows."""
+    return program_research_load(wh).filter(F.col("version") == (F.lit(release) if isinstance(release, str) else release))
+
+
+def with_bands(long: DataFrame, measure: str = "measure") -> DataFrame:
+    """Rows of ``measure`` and ``value`` with the cutoffs and band of each percentile that is banded."""
+    peers = long.filter(in_list(measure, catalog.BANDED_RESEARCH_MEASURES))
+    out = attach_benchmark(long, empirical_cutoffs(peers, [measure]).drop("n"), [measure])
+    return out.withColumn("band", tertile_band(F.col("value"), F.col("low_cutoff"), F.col("high_cutoff")))
 
 
 def program_scorecard(wh: Warehouse, release: str = catalog.DEFAULT_RELEASE) -> DataFrame:
@@ -52,10 +59,7 @@ def program_scorecard(wh: Warehouse, release: str = catalog.DEFAULT_RELEASE) ->
     keep = ["version", "college", "college_code", "phd_program", "taxonomy", "faculty_in_prog",
             "mult_flag", "pct_schlr_rsch_index", "rank_schlr_rsch_index"]
     long = unpivot_metrics(rows, keep, list(catalog.BANDED_RESEARCH_MEASURES), "measure", "value")
-    cut = empirical_cutoffs(long, ["measure"]).drop("n")
-    out = attach_benchmark(long, cut, ["measure"])
-    out = out.withColumn("band", tertile_band(F.col("value"), F.col("low_cutoff"), F.col("high_cutoff")))
-    return out.select(*keep, "measure", "value", "low_cutoff", "high_cutoff", "band")
+    return with_bands(long).select(*keep, "measure", "value", "low_cutoff", "high_cutoff", "band")
 
 
 def _three_way_change(df: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ bounded by the department dimension and the catalog, not by the facts.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from unitlens import catalog
 from unitlens.functions.formats import format_value
 from unitlens.functions.rules import in_list, recode
 from unitlens.functions.text import unit_label
-from unitlens.operators.facts import latest_per_key
+from unitlens.operators.facts import latest_per_key, versions_per_key
 from unitlens.operators.hierarchy import attach_hierarchy, college_names, department_names, org_hierarchy
 from unitlens.operators.peers import (
     approximate_cutoffs, attach_benchmark, benchmark_status_sql as status_sql, empirical_cutoffs,
@@ -27,7 +29,7 @@ from unitlens.operators.periods import (
     metric_input_pairs, period_change, trailing_periods,
 )
 from unitlens.operators.reshape import period_matrix, pivot_metrics, pivot_with_periods
-from unitlens.operators.rollup import HIERARCHY, base_metric_sums, derive_metrics
+from unitlens.operators.rollup import EXACT, HIERARCHY, base_metric_sums, derive_metrics
 from unitlens.sources.tables import Warehouse, literal_frame
 
 UNIT_KEYS = ("level", "college_code", "dept_code")
@@ -142,11 +144,18 @@ def benchmark_status(wh: Warehouse) -> DataFrame:
     return out.select(*UNIT_KEYS, "metric", "change_1", "change_5", "status_1", "status_5")
 
 
-def _trend(wh: Warehouse, units) -> DataFrame:
-    """Trailing rows of the trend metrics for the chosen units, with changes and status."""
-    rows = (trailing_six_years(wh)
-            .filter(units & in_list("metric", catalog.TREND_METRICS))
-            .join(_year_names(wh), "year_id", "left"))
+def _trend_rows(wh: Warehouse, units) -> DataFrame:
+    return trailing_six_years(wh).filter(units & in_list("metric", catalog.TREND_METRICS))
+
+
+def department_trend_rows(wh: Warehouse) -> DataFrame:
+    """The values of the department trend: departments of instructional colleges and the college subtotals."""
+    return _trend_rows(wh, in_list("level", ("dept", "college")) & _instructional())
+
+
+def _trend(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """Trailing rows with their year, changes and status."""
+    rows = rows.join(_year_names(wh), "year_id", "left")
     over = "OVER (PARTITION BY level, college_code, dept_code, metric)"
     vals = {k: f"max(CASE WHEN offset = {k} THEN value END) {over}" for k in (0, 1, 5)}
     change = "CASE WHEN {base} <> 0 THEN ({latest} - {base}) / {base} END"
@@ -157,19 +166,35 @@ def _trend(wh: Warehouse, units) -> DataFrame:
 def college_trend(wh: Warehouse) -> DataFrame:
     """Six-year trend for each instructional college and the institution."""
     units = (F.col("level") == "total") | ((F.col("level") == "college") & _instructional())
-    out = _trend(wh, units)
+    out = _trend(wh, _trend_rows(wh, units))
     return out.select("level", "college_code", "metric", "offset", "year_name", "value",
                       "change_1", "change_5", "status_1", "status_5")
 
 
 def department_trend(wh: Warehouse) -> DataFrame:
     """Six-year trend for every department of every instructional college and its subtotal."""
-    units = in_list("level", ("dept", "college")) & _instructional()
-    out = _trend(wh, units)
+    out = _trend(wh, department_trend_rows(wh))
     return out.select("level", "college_code", "dept_code", "metric", "offset", "year_name", "value",
                       "change_1", "change_5", "status_1", "status_5")
 
 
+def growth_contributions(wh: Warehouse) -> DataFrame:
+    """Each college's five-year change split into the parts its departments contributed.
+
+    For metrics that add up over departments.  An absent department counts as 0, so a
+    college's contributions sum to its change; colleges without a change are left out.
+    """
+    additive = [m.name for m in catalog.UNIT_METRICS if m.kind == "base" and m.trend_order]
+    ends = period_change(department_trend_rows(wh).filter(in_list("metric", additive)), [*UNIT_KEYS, "metric"], lags=(5,))
+    colleges = (ends.filter((F.col("level") == "college") & F.col("change_5").isNotNull())
+                .select("college_code", "metric", F.col("v5").alias("_base"), F.col("change_5").alias("college_change_5")))
+    depts = ends.filter((F.col("level") == "dept") & F.coalesce("v0", "v5").isNotNull())
+    change = F.coalesce("v0", F.lit(0.0)) - F.coalesce("v5", F.lit(0.0))
+    return depts.drop("change_5").join(F.broadcast(colleges), ["college_code", "metric"]).select(
+        "college_code", "dept_code", "metric", F.col("v5").alias("value_5"), F.col("v0").alias("value_0"),
+        (change / F.col("_base")).alias("contribution"), "college_change_5")
+
+
 def college_period_matrix(wh: Warehouse) -> DataFrame:
     """Trend matrix: units down, offsets 5..0 across."""
     return period_matrix(college_trend(wh), ["level", "college_code", "metric"])
@@ -371,3 +396,34 @@ def band_profile(wh: Warehouse) -> DataFrame:
         *[F.count_if(banded & (F.col("band") == b)).cast("int").alias(b) for b in ("top", "middle", "bottom")])
     n = len(catalog.BANDED_METRICS)
     return counts.withColumn("unranked", (F.lit(n) - F.col("top") - F.col("middle") - F.col("bottom")).cast("int"))
+
+
+def scorecard_revisions(wh: Warehouse, since: dt.datetime = dt.datetime(2020, 12, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Scorecard cells whose value or band differs between the facts loaded by ``since`` and all facts.
+
+    Both versions of each fact come from one aggregate, so the facts are scanned and
+    shuffled once; from the department sums on, the version is one more grouping key.
+    Cutoffs belong to a version, so a band can change though the department's value did not.
+    """
+    versions = ("before", "now")
+    facts = versions_per_key(wh.unit_facts.filter(in_list("row_id", catalog.BASE_METRIC_IDS)), since)
+    placed = attach_hierarchy(facts, hierarchy(wh), wh.fiscal_years)
+    sums = placed.groupBy("year_id", *HIERARCHY, "row_id").agg(*[F.sum(F.col(v).cast(EXACT)).alias(v) for v in versions])
+    both = sums.unpivot(["year_id", *HIERARCHY, "row_id"], list(versions), "version", "value")
+    wide = base_metric_sums(both, catalog.BASE_METRIC_IDS, by=("year_id", "version"), include_total=False)
+    values = derive_metrics(wide, catalog.UNIT_METRICS, ["level", *HIERARCHY, "year_id", "version"])
+    cells = at_anchor_period(values, metric_anchor_years(wh)).filter(
+        _instructional() & in_list("metric", catalog.SCORECARD_METRICS))
+    peers = cells.filter((F.col("level") == "dept") & in_list("metric", catalog.BANDED_METRICS))
+    banded = _band(attach_benchmark(cells, empirical_cutoffs(peers, ["version", "metric"]), ["version", "metric"]))
+
+    def of(version: str, column: str) -> str:
+        return f"max(CASE WHEN version = '{version}' THEN {column} END) AS {column}_{version}"
+    sides = banded.withColumn("band", F.when(F.col("level") == "dept", F.col("band"))).groupBy(*UNIT_KEYS, "metric", "year_id").agg(
+        *[F.expr(of(v, c)) for v in versions for c in ("value", "band")])
+    change = F.col("value_now") - F.col("value_before")
+    largest = F.greatest(F.abs("value_now"), F.abs("value_before"))
+    revised = (F.col("value_before").isNull() | F.col("value_now").isNull() | (F.abs(change) > largest * 1e-9)
+               | ~F.col("band_before").eqNullSafe(F.col("band_now")))
+    return sides.filter(revised).join(_year_names(wh), "year_id", "left").select(
+        *UNIT_KEYS, "metric", "year_name", "value_before", "value_now", change.alias("change"), "band_before", "band_now")

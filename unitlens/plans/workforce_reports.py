@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitlens import catalog
@@ -21,7 +21,8 @@ from unitlens.functions.text import unit_label
 from unitlens.operators.hierarchy import college_names, department_names
 from unitlens.operators.ordering import order_with_subtotals
 from unitlens.operators.peers import sign_status
-from unitlens.operators.reshape import category_cells
+from unitlens.operators.reshape import category_cells, stack_tables
+from unitlens.operators.rollup import rollup_levels
 from unitlens.plans.unit_reports import hierarchy
 from unitlens.sources.tables import Warehouse
 
@@ -35,13 +36,15 @@ def active_rule(excluded: Sequence[str] = catalog.EXCLUDED_SUBGROUPS, keep_null_
     return F.expr(f"anl_sal > 0 AND facstafposflag = 1 AND temponcall = 'N' AND ltd = 'N' AND {subgroup}")
 
 
-def active_positions(wh: Warehouse, keep_null_subgroup: bool = True) -> DataFrame:
-    """Active positions, once each, classified by employee group, race or ethnicity and citizenship."""
-    return wh.memo(("active_positions", keep_null_subgroup), lambda: (
+# How positions are classified, in the order of the report columns.
+CLASSES = {"employee_group": employee_group, "race_ethnicity": race_ethnicity, "citizenship": citizenship}
+
+
+def active_positions(wh: Warehouse, keep_null_subgroup: bool = True, classes: Sequence[str] = tuple(CLASSES)) -> DataFrame:
+    """Active positions, once each, with the classes asked for; the scan reads only what those need."""
+    return wh.memo(("active_positions", keep_null_subgroup, tuple(classes)), lambda: (
         wh.positions.filter(active_rule(keep_null_subgroup=keep_null_subgroup))
-        .select("position_id", "cyear", "mau_code", "dept_code",
-                employee_group().alias("employee_group"), race_ethnicity().alias("race_ethnicity"),
-                citizenship().alias("citizenship"))
+        .select("position_id", "cyear", "mau_code", "dept_code", *[CLASSES[c]().alias(c) for c in classes])
         # Rows of one position and year are full copies; equal short rows are found by hashing.
         .distinct()))
 
@@ -73,7 +76,7 @@ def _placed_counts(wh: Warehouse, by: Sequence[str], years: Sequence[str] | None
     one department, so placing counts gives the same totals as placing
     positions.  With ``how='left'`` unplaced counts keep a null ``_detail``.
     """
-    act = active_positions(wh, keep_null_subgroup)
+    act = active_positions(wh, keep_null_subgroup, by)
     if years is not None:
         act = act.filter(in_list("cyear", years))
     counts = (act.groupBy("cyear", "mau_code", F.col("dept_code").alias("_hr_dept"), *by)
@@ -105,6 +108,11 @@ def unmapped_positions(wh: Warehouse, keep_null_subgroup: bool = True) -> DataFr
 def workforce_composition(wh: Warehouse, years: Sequence[str] = catalog.DEFAULT_SNAPSHOT_YEARS,
                           keep_null_subgroup: bool = True) -> DataFrame:
     """Headcount per year, employee group, unit (department or college) and category (race or Total)."""
+    return wh.memo(("workforce_composition", tuple(years), keep_null_subgroup),
+                   lambda: _composition(wh, years, keep_null_subgroup))
+
+
+def _composition(wh: Warehouse, years: Sequence[str], keep_null_subgroup: bool) -> DataFrame:
     base = ["cyear", "employee_group"]
     fine = _placed_counts(wh, ["employee_group", "race_ethnicity"], years, keep_null_subgroup=keep_null_subgroup)
     cols = [*base, "college_code", "dept_code", "race_ethnicity"]
@@ -145,6 +153,53 @@ def workforce_citizenship(wh: Warehouse, keep_null_subgroup: bool = True) -> Dat
             .agg(F.sum("_n").cast("long").alias("headcount")))
 
 
+def workforce_turnover(wh: Warehouse, keep_null_subgroup: bool = True) -> DataFrame:
+    """Positions that stayed, departed and joined between consecutive snapshots, per employee group and unit.
+
+    A position that moves to another department has left one and joined the other, but stayed in
+    the college when both belong to it; a changed employee group counts as leaving and joining
+    everywhere.  Headcounts and moves are counted per HR department before they are placed, so
+    every position is shuffled twice at most, by its own id, and no join sees single positions.
+    """
+    group = "employee_group"
+    counts = _placed_counts(wh, [group], keep_null_subgroup=keep_null_subgroup)
+    # The snapshots in which positions are placed: a few years, numbered in one task.
+    order = Window.orderBy("cyear")
+    years = F.broadcast(counts.select("cyear").distinct().select(
+        "cyear", F.lag("cyear").over(order).alias("_before"), F.lead("cyear").over(order).alias("_after")))
+
+    act = active_positions(wh, keep_null_subgroup, [group]).join(years, "cyear")
+    mine = Window.partitionBy("position_id").orderBy("cyear")
+    following = {f"_to_{c}": F.lead(c).over(mine) for c in ("cyear", group, "mau_code", "dept_code")}
+    moves = (act.withColumns(following).filter((F.col("_to_cyear") == F.col("_after")) & (F.col(f"_to_{group}") == F.col(group)))
+             .groupBy("cyear", "_after", group, "mau_code", "dept_code", "_to_mau_code", "_to_dept_code")
+             .agg(F.count(F.lit(1)).alias("_n")))
+    units = _unit_lookup(wh)
+    origin = units.toDF("_from_detail", "college_code", "_dept_from")
+    placed = (moves.join(origin, _detail_key() == F.col("_from_detail"))
+              .join(units, _detail_key("_to_mau_code", "_to_dept_code") == F.col("_detail")))
+    same_college, same_dept = F.col("_college") == F.col("college_code"), F.col("_dept") == F.col("_dept_from")
+
+    keys = [group, "college_code"]
+    none = F.lit(0).cast("long")
+    counted = counts.join(years, "cyear")
+    parts = stack_tables([
+        counted.select(F.col("cyear").alias("from_year"), F.col("_after").alias("to_year"), *keys, "dept_code",
+                       F.col("_n").alias("opening")),
+        counted.select(F.col("_before").alias("from_year"), F.col("cyear").alias("to_year"), *keys, "dept_code",
+                       F.col("_n").alias("closing")),
+        placed.select(F.col("cyear").alias("from_year"), F.col("_after").alias("to_year"), *keys,
+                      F.col("_dept_from").alias("dept_code"), F.col("_n").alias("total"),
+                      F.when(same_college, F.col("_n")).alias("college"), F.when(same_dept, F.col("_n")).alias("dept")),
+    ]).filter(F.col("from_year").isNotNull() & F.col("to_year").isNotNull())
+    sums = [F.coalesce(F.sum(c), none).alias(c) for c in ("opening", "closing", "total", "college", "dept")]
+    rolled = rollup_levels(parts, ["from_year", "to_year", group], sums)
+    stayed = F.expr("CASE level WHEN 'dept' THEN dept WHEN 'college' THEN college ELSE total END")
+    out = rolled.withColumn("stayed", stayed).withColumn("departed", F.col("opening") - F.col("stayed"))
+    return out.select("from_year", "to_year", group, "level", "college_code", "dept_code", "opening", "stayed", "departed",
+                      (F.col("closing") - F.col("stayed")).alias("joined"), "closing",
+                      F.when(F.col("opening") > 0, F.col("departed") / F.col("opening")).alias("turnover"))
+
 
 def _label_units(df: DataFrame, wh: Warehouse, group: Sequence[str]) -> DataFrame:
     """Add ``unit_label`` and ``row_order``: the college subtotal first, then departments by label.

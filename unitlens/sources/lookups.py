@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-GLOSSARY_SCHEMA = T.StructType([T.StructField("section", T.StringType()),
-                                T.StructField("term", T.StringType()),
-                                T.StructField("definition", T.StringType())])
-
 from unitlens.functions.text import clean_text
+from unitlens.sources.tables import SCHEMAS
+
+GLOSSARY_SCHEMA = SCHEMAS["glossary"]
 
 
 def load_lookup(spark: SparkSession, path: str, schema: T.StructType = GLOSSARY_SCHEMA) -> DataFrame:

@@ -32,6 +32,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "fiscal_years": _schema(("year_id", I), ("year_name", S)),
     "unit_metrics": _schema(("rowid", I), ("variable", S), ("typea", S), ("subtype", S),
                             ("type", S), ("suborder", I)),
+    "report_parameters": _schema(("parameter_name", S), ("parameter_value_text", S)),
+    "glossary": _schema(("section", S), ("term", S), ("definition", S)),
     "leaf_units": _schema(("atoms", S), ("level4", S), ("level3", S)),
     "unit_crosswalk": _schema(("detail_text", S), ("aggregated_unit_code", S)),
     "unit_facts": _schema(("year_id", I), ("row_id", I), ("auc_id", S), ("value", D),
