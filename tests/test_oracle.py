@@ -26,4 +26,4 @@ def test_report_matches_sql(spark, data_dir, connections, extract, name):
     base = os.path.join(data_dir, extract)
     count, diff = compare(getattr(api, name)(spark, base), connections[extract], ORACLE_SQL[name])
     assert not diff, diff
-    assert count >= 0
+    assert count > 0 or extract == "odd"

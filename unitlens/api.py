@@ -398,6 +398,12 @@ def scorecard_revisions(spark: SparkSession, base: str) -> DataFrame:
     return unit_reports.scorecard_revisions(Warehouse(spark, base))
 
 
+def fact_store_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Load the facts month by month into a new versioned store and report what each load changed."""
+    store = jobs.load_fact_months(spark, base, scratch_path(spark, "fact_store"))
+    return fact_reports.fact_store_versions(Warehouse(spark, base), store)
+
+
 def unit_facts_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Stream the fact table into a fresh current-fact store and return the current table.
 

@@ -22,7 +22,8 @@ FORMATS: dict[str, tuple[str, int, str, float]] = {
 
 def _shown(value: Column, fmt: str) -> Column:
     prefix, decimals, suffix, factor = FORMATS[fmt]
-    rounded = F.round(value * factor if factor != 1.0 else value, decimals)
+    # The first rounding takes away what binary fractions add, so that a half is one.
+    rounded = F.round(F.round(value * factor, 9), decimals)
     body = F.concat(F.lit(prefix), F.format_number(F.abs(rounded), decimals), F.lit(suffix))
     return F.when(rounded < 0, F.concat(F.lit("-"), body)).otherwise(body)
 

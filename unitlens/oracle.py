@@ -6,7 +6,7 @@ this maps report names to them for the tests.
 
 from unitlens.plans import (
     coverage_sql, fact_reports_sql, unit_reports_sql, cohort_reports_sql,
-    workforce_reports_sql, research_reports_sql, legacy_extract_sql,
+    workforce_reports_sql, research_reports_sql, legacy_extract_sql, report_tables_sql,
 )
 from unitlens.streaming import fact_upsert_sql
 
@@ -72,4 +72,14 @@ ORACLE_SQL: dict[str, str] = {
     "college_cohort_matrix": cohort_reports_sql.COLLEGE_COHORT_MATRIX_SQL,
     "department_cohort_matrix": cohort_reports_sql.DEPARTMENT_COHORT_MATRIX_SQL,
     "legacy_scorecard": legacy_extract_sql.LEGACY_SCORECARD_SQL,
+    "fact_store_versions": fact_reports_sql.FACT_STORE_VERSIONS_SQL,
+    "cohort_report_table": report_tables_sql.COHORT_REPORT_TABLE_SQL,
+    "research_report_table": report_tables_sql.RESEARCH_REPORT_TABLE_SQL,
+    "snapshot_report": report_tables_sql.SNAPSHOT_REPORT_SQL,
+    "trend_report": report_tables_sql.TREND_REPORT_SQL,
+    "cohort_metric_labels": cohort_reports_sql.COHORT_METRIC_LABELS_SQL,
+    "trend_section_index": coverage_sql.TREND_SECTION_INDEX_SQL,
+    "workforce_turnover": workforce_reports_sql.WORKFORCE_TURNOVER_SQL,
+    "growth_contributions": unit_reports_sql.GROWTH_CONTRIBUTIONS_SQL,
+    "scorecard_revisions": unit_reports_sql.SCORECARD_REVISIONS_SQL,
 }

@@ -77,3 +77,12 @@ GROUP BY {units}, metric"""
 COLLEGE_COHORT_MATRIX_SQL = cohort_matrix_sql(COLLEGE_COHORT_TREND_SQL, "level, college_code")
 
 DEPARTMENT_COHORT_MATRIX_SQL = cohort_matrix_sql(DEPARTMENT_COHORT_TREND_SQL, "level, college_code, dept_code")
+
+COHORT_METRIC_LABELS_SQL = f"""
+SELECT l.metric, l.label, l.trend_order, CASE l.metric WHEN 'TTD' THEN 'Graduating Cohort' ELSE 'Entering Cohort' END AS period_kind,
+       CAST(max(t.period) AS INTEGER) AS anchor_period
+FROM ({COLLEGE_COHORT_TREND_SQL}) t
+JOIN (VALUES ('PERSIST1', 'Persist 1st Returning Fall', 1), ('PERSIST2', 'Persist 2nd Returning Fall', 2),
+             ('PERSIST3', 'Persist 3rd Returning Fall', 3), ('GRAD4', 'Graduated by 4th Yr', 4), ('GRAD5', 'Graduated by 5th Yr', 5),
+             ('GRAD6', 'Graduated by 6th Yr', 6), ('TTD', 'Time-to-Degree in Year', 7)) l(metric, label, trend_order) USING (metric)
+WHERE t."offset" = 0 GROUP BY ALL"""

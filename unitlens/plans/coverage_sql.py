@@ -1,19 +1,25 @@
 """Independent SQL of the coverage index, composed from the four sections' own statements."""
 
-from unitlens.plans.cohort_reports_sql import COHORT_SCORECARD_SQL, COMPLETION_SCORECARD_SQL
-from unitlens.plans.research_reports_sql import PROGRAM_SCORECARD_SQL
-from unitlens.plans.unit_reports_sql import UNIT_SCORECARD_SQL
+from unitlens.plans.cohort_reports_sql import COHORT_SCORECARD_SQL, COMPLETION_SCORECARD_SQL, DEPARTMENT_COHORT_TREND_SQL
+from unitlens.plans.research_reports_sql import PROGRAM_SCORECARD_SQL, RESEARCH_TREND_SQL
+from unitlens.plans.unit_reports_sql import DEPARTMENT_TREND_SQL, UNIT_SCORECARD_SQL
 
-SECTION_INDEX_SQL = f"""
-WITH present AS (
-  SELECT DISTINCT college_code, 'unit_metrics' AS section, 1 AS section_order FROM ({UNIT_SCORECARD_SQL}) a
-  UNION SELECT DISTINCT college_code, 'research', 2 FROM ({PROGRAM_SCORECARD_SQL}) b
-  UNION SELECT DISTINCT college_code, 'entering_cohort', 3 FROM ({COHORT_SCORECARD_SQL}) c
-  UNION SELECT DISTINCT college_code, 'completion', 4 FROM ({COMPLETION_SCORECARD_SQL}) d
-),
-p AS (SELECT * FROM present WHERE college_code IS NOT NULL)
+
+def coverage_sql(sections: dict[str, str]) -> str:
+    """Number the sections present per college; ``sections`` are in order, each a statement with a college_code."""
+    present = " UNION ".join(f"SELECT college_code, '{name}' AS section, {i} AS section_order FROM ({sql}) s{i}"
+                             for i, (name, sql) in enumerate(sections.items(), start=1))
+    return f"""
+WITH present AS ({present}), p AS (SELECT * FROM present WHERE college_code IS NOT NULL)
 SELECT college_code, section, CAST(section_order AS INTEGER) AS section_order,
        CAST(row_number() OVER (ORDER BY college_code, section_order) AS INTEGER) AS position,
        CAST(count(*) OVER (PARTITION BY college_code) AS INTEGER) AS sections_in_college,
        first_value(section) OVER (PARTITION BY college_code ORDER BY section_order) AS first_section
 FROM p"""
+
+
+SECTION_INDEX_SQL = coverage_sql({"unit_metrics": UNIT_SCORECARD_SQL, "research": PROGRAM_SCORECARD_SQL,
+                                  "entering_cohort": COHORT_SCORECARD_SQL, "completion": COMPLETION_SCORECARD_SQL})
+
+TREND_SECTION_INDEX_SQL = coverage_sql({"unit_trend": DEPARTMENT_TREND_SQL, "research": RESEARCH_TREND_SQL,
+                                        "cohort_trend": DEPARTMENT_COHORT_TREND_SQL})

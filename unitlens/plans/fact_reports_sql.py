@@ -32,3 +32,12 @@ WHERE y.year_id IS NULL OR m.rowid IS NULL OR l.atoms IS NULL OR f.value IS NULL
 STUDENT_ENTRIES_LOAD_SQL = "SELECT DISTINCT * FROM student_entries"
 
 POSITIONS_LOAD_SQL = "SELECT DISTINCT * FROM positions"
+
+FACT_STORE_VERSIONS_SQL = """
+WITH f AS (SELECT DISTINCT *, strftime(loaded_at, '%Y-%m') AS load_month FROM unit_facts),
+n AS (SELECT year_id, row_id, auc_id, load_month, count(*) AS n FROM f GROUP BY ALL),
+k AS (SELECT *, min(load_month) OVER (PARTITION BY year_id, row_id, auc_id) AS first_month FROM n),
+m AS (SELECT load_month, CAST(sum(n) AS BIGINT) AS rows_loaded, count(*) FILTER (WHERE load_month = first_month) AS added,
+             count(*) FILTER (WHERE load_month > first_month) AS replaced FROM k GROUP BY load_month)
+SELECT CAST(row_number() OVER (ORDER BY load_month) AS INTEGER) AS version, *,
+       CAST(sum(added) OVER (ORDER BY load_month) AS BIGINT) AS current_rows FROM m"""

@@ -82,10 +82,10 @@ def quarantine_unit_facts(spark: SparkSession, base: str, quarantine_out: str, c
 
 def refresh_current_facts(spark: SparkSession, base: str, store_path: str, load_id: str,
                           compact_out: str | None = None) -> FactStore:
-    """Upsert one fact extract into the current fact store; optionally compact it.
+    """Upsert one fact extract into the current fact store; optionally write the table for outside readers.
 
-    Rerunning with the same ``load_id`` replaces that load, so the store ends the
-    same; a different load id adds a load, and the latest ``loaded_at`` still wins.
+    Rerunning with the same ``load_id`` changes nothing; a different load id adds a
+    load, and the latest ``loaded_at`` still wins.
     """
     store = FactStore(store_path)
     store.upsert(Warehouse(spark, base).unit_facts, load_id)
@@ -94,6 +94,17 @@ def refresh_current_facts(spark: SparkSession, base: str, store_path: str, load_
     return store
 
 
+def load_fact_months(spark: SparkSession, base: str, store_path: str, keep_apart: int = 12) -> FactStore:
+    """Load the facts month by month of ``loaded_at`` (UTC), one version each, and merge all but the newest months.
+
+    A rerun adds only months that are not in the store yet.
+    """
+    store = FactStore(store_path)
+    store.upsert_each(Warehouse(spark, base).unit_facts, fact_reports.load_month())
+    store.merge(spark, max(store.version(spark) - keep_apart, 1))
+    return store
+
+
 def stage_latest_metrics(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     """Write the legacy extract and its interpolated cutoffs side by side."""
     return legacy_extract.stage_legacy_extract(Warehouse(spark, base), out)

@@ -40,16 +40,19 @@ def report_sections(wh: Warehouse) -> dict[str, DataFrame]:
 def materialize_shared(wh: Warehouse) -> None:
     """Checkpoint the aggregates many sections read, cutting their lineage.
 
-    These are unit x year x metric, cohort x unit and position-unit tables: the
-    first two are bounded by the dimensions; position units grow with positions
-    and are written once instead of being recomputed per section.
+    All are bounded by the dimensions.  Cohort rates and time to degree are written as one
+    table, so the entries are scanned once for both; the headcounts serve the composition and
+    its change.
     """
-    for key, build in (("unit_metric_values", unit_reports.unit_metric_values),
-                       ("cohort_rates", cohort_reports.cohort_rates),
-                       ("time_to_degree", cohort_reports.time_to_degree),
-                       ("position_units", workforce_reports.position_units)):
-        df = build(wh)
-        wh.put(key, df.checkpoint(eager=True))
+    rates, degrees = cohort_reports.cohort_rates(wh), cohort_reports.time_to_degree(wh, beside_rates=True)
+    both = stack_tables([df.withColumn("_of", F.lit(name)) for name, df in (("rates", rates), ("degrees", degrees))]).checkpoint()
+    of_rates, of_degrees = (both.filter(F.col("_of") == name).select(*df.columns) for name, df in (("rates", rates), ("degrees", degrees)))
+    wh.put("cohort_rates", of_rates)
+    for beside_rates in (False, True):
+        wh.put(("time_to_degree", beside_rates), of_degrees)
+    wh.put("unit_metric_values", unit_reports.unit_metric_values(wh).checkpoint())
+    headcounts = workforce_reports.workforce_composition(wh)
+    wh.put(workforce_reports.composition_key(), headcounts.checkpoint())
 
 
 def publish_scorecards(wh: Warehouse, run_date: dt.date | str = "2020-10-01",

@@ -193,3 +193,30 @@ FROM anchors a JOIN (VALUES
   ('V5', 'Total Grant PI Based/TS AF-FTE', 9), ('V6', 'Tenure System Faculty Headcount', 10),
   ('V7', 'Fixed Term Faculty Headcount', 11), ('V8', 'Other Academics Headcount', 12),
   ('V9', 'Tenure System New Hire Headcount', 13)) l(metric, label, trend_order) ON l.metric = a.metric""")
+
+GROWTH_CONTRIBUTIONS_SQL = f"""
+WITH t AS ({DEPARTMENT_TREND_SQL}),
+e AS (
+  SELECT level, college_code, dept_code, metric, max(value) FILTER (WHERE "offset" = 5) AS value_5,
+         max(value) FILTER (WHERE "offset" = 0) AS value_0, max(change_5) AS change_5
+  FROM t WHERE metric IN ('Total_Student', 'Undergraduates', 'Masters', 'Doctoral', 'V4', 'V6', 'V7', 'V9') GROUP BY ALL
+)
+SELECT d.college_code, d.dept_code, d.metric, d.value_5, d.value_0,
+       (coalesce(d.value_0, 0) - coalesce(d.value_5, 0)) / c.value_5 AS contribution, c.change_5 AS college_change_5
+FROM e d JOIN e c ON c.level = 'college' AND c.college_code = d.college_code AND c.metric = d.metric AND c.change_5 IS NOT NULL
+WHERE d.level = 'dept' AND coalesce(d.value_0, d.value_5) IS NOT NULL"""
+
+_EARLIER = "FROM (SELECT * FROM unit_facts WHERE loaded_at <= TIMESTAMPTZ '2020-12-01 00:00:00+00') f"
+
+SCORECARD_REVISIONS_SQL = f"""
+WITH a AS ({UNIT_SCORECARD_SQL.replace("FROM unit_facts", _EARLIER)}), b AS ({UNIT_SCORECARD_SQL}),
+m AS (
+  SELECT coalesce(a.level, b.level) AS level, coalesce(a.college_code, b.college_code) AS college_code,
+         coalesce(a.dept_code, b.dept_code) AS dept_code, coalesce(a.metric, b.metric) AS metric,
+         coalesce(a.year_name, b.year_name) AS year_name, a.value AS value_before, b.value AS value_now,
+         b.value - a.value AS change, a.band AS band_before, b.band AS band_now
+  FROM a FULL JOIN b ON a.level = b.level AND a.college_code = b.college_code AND a.metric = b.metric
+                    AND coalesce(a.dept_code, '') = coalesce(b.dept_code, '')
+)
+SELECT * FROM m WHERE value_before IS NULL OR value_now IS NULL OR band_before IS DISTINCT FROM band_now
+   OR abs(change) > 1e-9 * greatest(abs(value_before), abs(value_now))"""

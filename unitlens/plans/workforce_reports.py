@@ -105,10 +105,15 @@ def unmapped_positions(wh: Warehouse, keep_null_subgroup: bool = True) -> DataFr
                                        F.sum(unplaced).cast("long").alias("unmapped"))
 
 
+def composition_key(years: Sequence[str] = catalog.DEFAULT_SNAPSHOT_YEARS, keep_null_subgroup: bool = True) -> tuple:
+    """What a warehouse keeps a composition under."""
+    return "workforce_composition", tuple(years), keep_null_subgroup
+
+
 def workforce_composition(wh: Warehouse, years: Sequence[str] = catalog.DEFAULT_SNAPSHOT_YEARS,
                           keep_null_subgroup: bool = True) -> DataFrame:
     """Headcount per year, employee group, unit (department or college) and category (race or Total)."""
-    return wh.memo(("workforce_composition", tuple(years), keep_null_subgroup),
+    return wh.memo(composition_key(years, keep_null_subgroup),
                    lambda: _composition(wh, years, keep_null_subgroup))
 
 

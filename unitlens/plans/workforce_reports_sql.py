@@ -62,3 +62,21 @@ tab AS (
            FILTER (WHERE category = 'Total') AS total_status
   FROM wch GROUP BY employee_group, level, college_code, dept_code
 )""" + breakdown_sql("tab", "t.employee_group, t.college_code"))
+
+_LEVELS = (("dept", "college_code", "dept_code"), ("college", "college_code", "NULL"), ("total", "NULL", "NULL"))
+
+WORKFORCE_TURNOVER_SQL = with_ctes([ACTIVE, ORG, PLACED_POSITIONS], f"""
+, years AS (SELECT cyear AS from_year, lead(cyear) OVER (ORDER BY cyear) AS to_year FROM (SELECT DISTINCT cyear FROM pu)),
+unit_positions AS ({" UNION ALL ".join(
+    f"SELECT '{level}' AS level, {college} AS college_code, {dept} AS dept_code, employee_group, cyear, position_id FROM pu"
+    for level, college, dept in _LEVELS)}),
+pairs AS (
+  SELECT from_year, to_year, employee_group, level, college_code, dept_code, position_id,
+         bool_or(cyear = from_year) AS was, bool_or(cyear = to_year) AS remains
+  FROM unit_positions JOIN years ON to_year IS NOT NULL AND cyear IN (from_year, to_year) GROUP BY ALL
+)
+SELECT from_year, to_year, employee_group, level, college_code, dept_code, count(*) FILTER (WHERE was) AS opening,
+       count(*) FILTER (WHERE was AND remains) AS stayed, count(*) FILTER (WHERE was AND NOT remains) AS departed,
+       count(*) FILTER (WHERE remains AND NOT was) AS joined, count(*) FILTER (WHERE remains) AS closing,
+       CASE WHEN count(*) FILTER (WHERE was) > 0 THEN count(*) FILTER (WHERE was AND NOT remains) / count(*) FILTER (WHERE was) END AS turnover
+FROM pairs GROUP BY from_year, to_year, employee_group, level, college_code, dept_code""")
