@@ -7,7 +7,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
-from unitlens.llm.token_alignment import align_texts, common_groups, link_counts, rate_links
+from unitlens.llm.token_alignment import align_texts, common_ends, link_counts, rate_links
 
 TEXTS = ["plain words, plain words", " two  spaces\n\n new lines \t tab ", "don't re-do 12345 x=f(a)[0]; naïve 漢字 😀", None, "", " ", "a",
          "<|endoftext|> <s> </s> <unk> <0x41> [0]", "a ▁ sign of the pieces", "x" * 3000 + " " + "ab " * 500, "word word wide \x1c odd \x00 zero",
@@ -40,8 +40,8 @@ def brute_force(text, a, b):
     return groups
 
 
-def test_groups_of_two_spellings():
-    assert common_groups([1, 2, 3], [2, 1, 2], [7, 8, 9], [3, 1, 1]) == [([1, 2], [7]), ([3], [8, 9])]
+def test_common_ends_of_two_spellings():
+    assert common_ends([2, 1, 2], [3, 1, 1]) == ([3, 5], [2, 3], [1, 3])
 
 
 def test_alignment_matches_whole_texts(spark, files):
