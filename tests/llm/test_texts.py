@@ -230,3 +230,14 @@ def test_mixed_documents_come_in_the_order_of_their_passes(spark):
     placed = source_mixing.mix_sources(docs).collect()
     assert len(order) > 200 and max(r.mix_pass for r in placed) > 0
     assert order == [r.doc_id for r in sorted(placed, key=lambda r: (r.mix_pass, r.mix_block, r.mix_row))]
+
+
+def test_sharding_and_mixing_take_any_column_names(spark):
+    columns = ["text", "source", "hash", "depth", "prefix", "entry", "doc", "bytes", "n_bytes", "shard", "passes", "block"]
+    docs = spark.createDataFrame([(f"text {i}", f"s{i % 2}", *[i] * 10) for i in range(40)], columns)
+    shards = sharding.assign_shards(docs, 40)
+    assert [c for c in shards.columns if c not in ("n_bytes", "shard", "shard_bytes")] == [c for c in columns if c not in ("n_bytes", "shard")]
+    assert shards.select("hash", "depth").exceptAll(docs.select("hash", "depth")).count() == 0 and shards.count() == 40
+    assert sharding.assign_shards(docs.limit(0)).count() == 0
+    again = source_mixing.mix_sources(source_mixing.mix_sources(docs))
+    assert len(set(again.columns)) == len(again.columns) and again.select("text").distinct().count() == 40

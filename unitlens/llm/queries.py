@@ -21,8 +21,10 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements, failed-rule bits and the policy's verdict for every document."""
     ledger = quality.rule_ledger(documents(spark, folder).select("doc_id", "text"))
-    return ledger.select("doc_id", "ledger.*", (~quality.passes("base")).alias("base_failed"),
-                         quality.passes("2").alias("kept"))
+    first = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    others = [name for name in ledger.schema["ledger"].dataType.names if name not in first]
+    return ledger.select("doc_id", *[f"ledger.{name}" for name in first], (~quality.passes("base")).alias("base_failed"),
+                         quality.passes("2").alias("kept"), *[f"ledger.{name}" for name in others])
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,9 +64,12 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, text: str = "text")
     """``docs`` with ``shard`` (its hash bits, ``root`` for none), ``shard_bytes`` and ``n_bytes``.
 
     Bytes are those of ``text`` in UTF-8; a null text has none.  Rows are never dropped or
-    repeated, and the same row always has the same hash.
+    repeated, and the same row always has the same hash.  Other columns may have any name;
+    older ones named like the three added are replaced.  An empty table stays empty.
     """
-    named = docs.withColumn("hash", F.xxhash64(*docs.columns)).withColumn("n_bytes", F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint"))
+    docs = docs.drop("n_bytes", "shard", "shard_bytes")
+    named = docs.select(F.struct("*").alias("doc"), F.xxhash64(*docs.columns).alias("hash"),
+                        F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint").alias("n_bytes"))
     sizes = named.select("hash", F.col("n_bytes").alias("bytes"))
     directory, index_depth = shard_directory(sizes, limit)
     directory = F.broadcast(directory) if directory.count() <= BROADCAST_ENTRIES else directory
@@ -74,7 +77,7 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, text: str = "text")
     return (named.withColumn("entry", _prefix("hash", index_depth)).join(directory, "entry")
             .filter(_prefix("hash", F.col("depth")) == F.col("prefix"))
             .withColumn("shard", F.when(F.col("depth") == 0, "root").otherwise(bits))
-            .select(*docs.columns, "n_bytes", "shard", "shard_bytes"))
+            .select("doc.*", "n_bytes", "shard", "shard_bytes"))
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES, text: str = "text") -> None:

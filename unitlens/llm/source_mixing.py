@@ -109,7 +109,9 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", **o
     blocks and the texts of each block in a new order.  Options are those of
     ``mixing_plan``.  Tokens are words; a text without words counts as one token.  Equal
     rows share their place and are read equally often.  An empty table gives an empty mix.
+    The places of an earlier mix are replaced.
     """
+    docs = docs.drop("mix_pass", "mix_block", "mix_row")
     seed = options.get("seed", 0)
     words = F.greatest(F.lit(1), F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(1))).cast("bigint")
     hashed = docs.select(F.col(source).alias("source"), F.xxhash64(*docs.columns).alias("row_hash"), words.alias("tokens")).checkpoint()
