@@ -119,8 +119,13 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, key: str = "vec_id",
             .select("key", "row.label", "row.anchor", F.col("row.w").alias("v")).checkpoint())
     total, anchors = once.agg(F.count("*"), F.count_if("anchor")).first()
     down, across = (max(1, -(-n // BLOCK_ROWS)) for n in (anchors, total))
-    block = lambda n: F.pmod(F.xxhash64("key"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def block(n: int) -> Column:
+        return F.pmod(F.xxhash64("key"), F.lit(n)).cast("int")
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
     candidates = once.select("key", "label", "v", block(across).alias("j"), every(down).alias("i"))
     chosen = once.filter("anchor").select("key", "label", "v", block(down).alias("i"))
 
