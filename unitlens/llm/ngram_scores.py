@@ -11,7 +11,9 @@ left out ("deleted") for that step.
 Texts lie in blocks.  Each block sends the distinct words, pairs, triples and byte runs of its
 texts with their counts, cut into ranges of keys; each range adds them up and answers every
 block.  So a key travels once per block however common it is, no task holds the counts of the
-whole corpus, and the statistics grow with it.  Words and their runs go as 64-bit hashes.
+whole corpus, and the statistics grow with it.  Words go as 64-bit hashes.  Pairs and triples,
+which are most of what is sent, keep as many bits of theirs as tell the runs of a corpus of this
+size apart: one in some ten thousand may be taken for another.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ BUCKETS = 64  # one per binary length of a count
 STEPS = 6
 FOLDS, HELD_OUT, DELETED = 7, 2, 3
 BLOCK_BYTES = 8 << 20
+SPARE_BITS = 14  # of a hash of several words, beyond the bits that number all bytes of the corpus
 WORDS, PAIRS, TRIPLES, BYTES = range(4)
 ALL_WORDS, ALL_BYTES = ORDERS, ORDERS + 1  # stand in for an order in the keys of totals
 
@@ -102,7 +105,8 @@ def _bucket(counts: np.ndarray) -> np.ndarray:
 class Block:
     """The distinct keys of some texts by kind, sorted, with their counts."""
 
-    def __init__(self, texts: pa.ChunkedArray):
+    def __init__(self, texts: pa.ChunkedArray, bits: int = 64):
+        """``bits``: how many each hash of a pair or triple keeps."""
         index: defaultdict[bytes, int] = defaultdict()
         index.default_factory = index.__len__
         found = [np.array([index[word] for word in tokens(text.as_py())], np.int32) for text in texts]
@@ -114,9 +118,10 @@ class Block:
         context = np.roll(pair, 1)
         context[self.starts] = _joined(hashes[[self.end]], hashes[[self.end]])
         triple = _joined(context, hashes[self.word])
+        kept = np.uint64((1 << 64) - (1 << (64 - bits)))
         words, self.rank = np.unique(hashes, return_inverse=True)
-        pairs, self.pair = np.unique(pair, return_inverse=True)
-        triples, self.triple = np.unique(triple, return_inverse=True)
+        pairs, self.pair = np.unique(pair & kept, return_inverse=True)
+        triples, self.triple = np.unique(triple & kept, return_inverse=True)
         runs, self.run_word = spelled([b"" if word == END else word for word in index])
         self.runs, self.run = np.unique(runs, return_inverse=True)
         times = np.bincount(self.word)
@@ -200,11 +205,11 @@ def _unpacked(data: bytes, size: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
 
 
-def _ask(ranges: int):
+def _ask(ranges: int, bits: int):
     cuts = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
 
     def ask(texts: pa.Table) -> pa.Table:
-        block, rows = Block(texts.column("text")), []
+        block, rows = Block(texts.column("text"), bits), []
         for kind, (keys, counts) in enumerate(zip(block.keys, block.counts)):
             edges = [0, *np.searchsorted(keys, cuts), len(keys)]
             rows += [(kind, i, b - a, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(counts[a:b]))
@@ -240,9 +245,11 @@ def _totals(told: pa.Table, name: str) -> list[np.ndarray]:
     return [np.concatenate([x for x, k in zip(found, kinds) if k == kind]) for kind in (WORDS, PAIRS, TRIPLES, BYTES)]
 
 
-def _gather(texts: pa.Table, told: pa.Table) -> pa.Table:
-    found = pickle.dumps(tuple(Block(texts.column("text")).evidence(_totals(told, "kept"))))
-    return pa.table({"evidence": pa.array([pa.compress(found, "zstd", asbytes=True)], pa.binary()), "size": pa.array([len(found)])})
+def _gather(bits: int):
+    def gather(texts: pa.Table, told: pa.Table) -> pa.Table:
+        found = pickle.dumps(tuple(Block(texts.column("text"), bits).evidence(_totals(told, "kept"))))
+        return pa.table({"evidence": pa.array([pa.compress(found, "zstd", asbytes=True)], pa.binary()), "size": pa.array([len(found)])})
+    return gather
 
 
 def _expect(weights: Weights):
@@ -264,9 +271,9 @@ def _fit(evidence: DataFrame) -> Weights:
     return weights
 
 
-def _score(weights: Weights, smoothed: int):
+def _score(weights: Weights, smoothed: int, bits: int):
     def score(texts: pa.Table, told: pa.Table) -> pa.Table:
-        block, totals = Block(texts.column("text")), _totals(told, "total")
+        block, totals = Block(texts.column("text"), bits), _totals(told, "total")
         found = block.evidence(totals)
         share, by_spelling, spelling = _alone(found, weights)
         price = np.log10(sum(_chances(found, weights, share + by_spelling)))
@@ -293,19 +300,19 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     part = F.when(fold == HELD_OUT, 2).when(fold == DELETED, 1).otherwise(0)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    blocks = max(-(-size // BLOCK_BYTES), partitions)
+    blocks, bits = max(-(-size // BLOCK_BYTES), partitions), min(int(size).bit_length() + SPARE_BITS, 64)
     # A block holds texts of one part, and each part has blocks by its share of the texts.
     own = F.when(F.col("part") == 0, -(-blocks * (FOLDS - 2) // FOLDS)).otherwise(-(-blocks // FOLDS))
     rows = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"), part.alias("part"))
             .withColumn("block", F.pmod(F.xxhash64("key", "text"), own) * 3 + F.col("part")).repartition(partitions, "block"))
-    asked = rows.groupBy("block").applyInArrow(_ask(blocks), "block bigint, part int, kind bigint, range bigint, size bigint, keys binary, counts binary")
+    asked = rows.groupBy("block").applyInArrow(_ask(blocks, bits), "block bigint, part int, kind bigint, range bigint, size bigint, keys binary, counts binary")
     told = asked.groupBy("kind", "range").applyInArrow(
         _answer, "block bigint, kind bigint, range bigint, size bigint, total binary, kept binary, range_keys bigint, range_count bigint").checkpoint()
     distinct, total = told.filter(F.col("kind") == WORDS).agg(F.sum("range_keys"), F.sum("range_count")).first()
     evidence = (rows.filter("part = 1").groupBy("block").cogroup(told.filter("kept is not null").groupBy("block"))
-                .applyInArrow(_gather, "evidence binary, size bigint").checkpoint())
+                .applyInArrow(_gather(bits), "evidence binary, size bigint").checkpoint())
     schema = (f"key {docs.schema[key].dataType.simpleString()}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, "
               "score double, known_base_score double, known_score double, spelled_score double")
     return (rows.groupBy("block").cogroup(told.groupBy("block"))
-            .applyInArrow(_score(_fit(evidence), (total or 0) + (distinct or 0) + 1), schema)
+            .applyInArrow(_score(_fit(evidence), (total or 0) + (distinct or 0) + 1, bits), schema)
             .withColumn("train_tokens", F.lit(total or 0).cast("bigint")))
