@@ -53,15 +53,15 @@ def _records(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     return [tuple(_norm(v) for v in rec) for rec in df[cols].astype(object).itertuples(index=False, name=None)]
 
 
-def _close(x, y, rel: float) -> bool:
+def _close(x, y, rel: float, abs_tol: float) -> bool:
     if x is None or y is None:
         return x is None and y is None
     if isinstance(x, float) and isinstance(y, float):
-        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
+        return math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol)
     return x == y
 
 
-def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, rel: float = 1e-9) -> tuple[int, list]:
+def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, rel: float = 1e-9, abs_tol: float = 1e-9) -> tuple[int, list]:
     """Return (row count, differences) between a Spark frame and SQL, ignoring row order.
 
     Rows are matched on their non-float values; float columns then compare with
@@ -86,7 +86,7 @@ def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, rel: float = 1e-
     for key in set(ga) | set(gb):
         xs = sorted(ga.get(key, []), key=lambda t: [(v is None, v or 0) for v in t])
         ys = sorted(gb.get(key, []), key=lambda t: [(v is None, v or 0) for v in t])
-        if len(xs) != len(ys) or not all(_close(x, y, rel) for tx, ty in zip(xs, ys) for x, y in zip(tx, ty)):
+        if len(xs) != len(ys) or not all(_close(x, y, rel, abs_tol) for tx, ty in zip(xs, ys) for x, y in zip(tx, ty)):
             diff.append((key, xs[:2], ys[:2]))
             if len(diff) >= 5:
                 break

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from unitlens.plans import (
-    cohort_reports, coverage, fact_reports, jobs, legacy_extract, publish, report_tables, research_reports,
+    audits, cohort_reports, coverage, fact_reports, jobs, legacy_extract, publish, report_tables, research_reports,
     unit_reports, workforce_reports,
 )
 from unitlens.operators.hierarchy import org_hierarchy as _org_hierarchy
@@ -398,6 +398,31 @@ def scorecard_revisions(spark: SparkSession, base: str) -> DataFrame:
     return unit_reports.scorecard_revisions(Warehouse(spark, base))
 
 
+def payroll_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """Headcount, mix and pay effects behind each unit's payroll change."""
+    return workforce_reports.payroll_drivers(Warehouse(spark, base))
+
+
+def graduation_outlook(spark: SparkSession, base: str) -> DataFrame:
+    """Projected six-year graduation of the cohorts too young to have it."""
+    return cohort_reports.graduation_outlook(Warehouse(spark, base))
+
+
+def reference_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Write the codes that no lookup table has under the checkpoint root and return the faults of each link."""
+    return jobs.write_reference_audit(spark, base, scratch_path(spark, "reference_audit"))
+
+
+def suspect_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Facts that break with the other years of their unit and metric."""
+    return audits.suspect_facts(Warehouse(spark, base))
+
+
+def scorecard_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Why department cells of the unit scorecard are blank."""
+    return audits.scorecard_gaps(Warehouse(spark, base))
+
+
 def fact_store_versions(spark: SparkSession, base: str) -> DataFrame:
     """Load the facts month by month into a new versioned store and report what each load changed."""
     store = jobs.load_fact_months(spark, base, scratch_path(spark, "fact_store"))

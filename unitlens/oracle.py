@@ -5,7 +5,7 @@ this maps report names to them for the tests.
 """
 
 from unitlens.plans import (
-    coverage_sql, fact_reports_sql, unit_reports_sql, cohort_reports_sql,
+    audits_sql, coverage_sql, fact_reports_sql, unit_reports_sql, cohort_reports_sql,
     workforce_reports_sql, research_reports_sql, legacy_extract_sql, report_tables_sql,
 )
 from unitlens.streaming import fact_upsert_sql
@@ -82,4 +82,9 @@ ORACLE_SQL: dict[str, str] = {
     "workforce_turnover": workforce_reports_sql.WORKFORCE_TURNOVER_SQL,
     "growth_contributions": unit_reports_sql.GROWTH_CONTRIBUTIONS_SQL,
     "scorecard_revisions": unit_reports_sql.SCORECARD_REVISIONS_SQL,
+    "payroll_drivers": workforce_reports_sql.PAYROLL_DRIVERS_SQL,
+    "graduation_outlook": cohort_reports_sql.GRADUATION_OUTLOOK_SQL,
+    "reference_audit": audits_sql.REFERENCE_AUDIT_SQL,
+    "suspect_facts": audits_sql.SUSPECT_FACTS_SQL,
+    "scorecard_gaps": audits_sql.SCORECARD_GAPS_SQL,
 }

@@ -121,6 +121,29 @@ def approx_distinct_students(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("pid", rsd).cast("long").alias("persons"))
 
 
+def graduation_outlook(wh: Warehouse) -> DataFrame:
+    """Projected six-year graduation of every cohort after the mature one, per college and institution.
+
+    A cohort's latest known outcome (its ``basis``) is scaled by how the unit's last five mature
+    cohorts went on from that outcome to graduation; a cohort without any outcome starts from
+    its entrants, all 100 percent of them.  Projections end at 100 percent.
+    """
+    bases = {"ENTERED": "100D", **{o.upper(): o for o in catalog.COHORT_OUTCOMES if o != "grad6"}}
+    rates = (cohort_rates(wh).filter(in_list("level", ("college", "total")))
+             .withColumn("_mature", _mature_cohort(wh).scalar()).filter("cohort >= _mature - 4"))
+    # A unit has one row per cohort here, so its rows of one window are few.
+    both = "CASE WHEN cohort <= _mature AND {0} IS NOT NULL AND grad6 IS NOT NULL THEN {1} END"
+    over = "OVER (PARTITION BY level, college_code)"
+    ratios = {f"_r_{name}": F.expr(f"try_divide(sum({both.format(value, 'grad6')}) {over}, sum({both.format(value, value)}) {over})")
+              for name, value in bases.items()}
+    latest = ", ".join(f"CASE WHEN {value} IS NOT NULL THEN struct('{name}' AS basis, {value} AS basis_rate, _r_{name} AS ratio) END"
+                       for name, value in reversed(bases.items()))
+    found = rates.withColumns(ratios).filter("cohort > _mature").withColumn("_basis", F.expr(f"coalesce({latest})"))
+    return (found.select("level", "college_code", "cohort", "n", "_basis.*")
+            .withColumn("projected_grad6", F.expr("if(basis_rate * ratio > 100, 100D, basis_rate * ratio)"))
+            .withColumn("expected_graduates", F.col("n") * F.col("projected_grad6") / 100))
+
+
 # ---- snapshots -------------------------------------------------------------------------
 
 def _banded_snapshot(rows: DataFrame, by_metric: str, value: str, low_is_better: bool,

@@ -86,3 +86,24 @@ JOIN (VALUES ('PERSIST1', 'Persist 1st Returning Fall', 1), ('PERSIST2', 'Persis
              ('PERSIST3', 'Persist 3rd Returning Fall', 3), ('GRAD4', 'Graduated by 4th Yr', 4), ('GRAD5', 'Graduated by 5th Yr', 5),
              ('GRAD6', 'Graduated by 6th Yr', 6), ('TTD', 'Time-to-Degree in Year', 7)) l(metric, label, trend_order) USING (metric)
 WHERE t."offset" = 0 GROUP BY ALL"""
+
+_BASES = ("ENTERED", "PERSIST1", "PERSIST2", "PERSIST3", "GRAD4", "GRAD5")
+
+GRADUATION_OUTLOOK_SQL = with_ctes([POPULATION, RATES, MATURE], f"""
+, outcomes AS (
+  SELECT * FROM ({" UNION ALL ".join(
+      f"SELECT level, college_code, cohort, n, grad6, '{b}' AS basis, {i} AS place, {'100.0::DOUBLE' if i == 0 else b.lower()} AS rate FROM rates WHERE level <> 'dept'"
+      for i, b in enumerate(_BASES))}) WHERE rate IS NOT NULL
+),
+past AS (
+  SELECT level, college_code, basis, CASE WHEN sum(rate) <> 0 THEN sum(grad6) / sum(rate) END AS ratio
+  FROM outcomes, mature WHERE cohort BETWEEN m - 4 AND m AND grad6 IS NOT NULL GROUP BY ALL
+),
+young AS (
+  SELECT o.* FROM outcomes o, mature WHERE cohort > m
+  QUALIFY row_number() OVER (PARTITION BY level, college_code, cohort ORDER BY place DESC) = 1
+)
+SELECT y.level, y.college_code, y.cohort, y.n, y.basis, y.rate AS basis_rate, p.ratio,
+       CASE WHEN y.rate * p.ratio > 100 THEN 100 ELSE y.rate * p.ratio END AS projected_grad6,
+       y.n * CASE WHEN y.rate * p.ratio > 100 THEN 100 ELSE y.rate * p.ratio END / 100 AS expected_graduates
+FROM young y LEFT JOIN past p ON p.level = y.level AND p.college_code IS NOT DISTINCT FROM y.college_code AND p.basis = y.basis""")

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from unitlens.functions.formats import stamp_run
-from unitlens.plans import cohort_reports, fact_reports, legacy_extract, report_tables, unit_reports
+from unitlens.plans import audits, cohort_reports, fact_reports, legacy_extract, report_tables, unit_reports
 from unitlens.plans.publish import PARTITIONS
 from unitlens.sources.lookups import load_lookup
 from unitlens.sources.sinks import overwrite_partitions, write_table
@@ -80,6 +80,17 @@ def quarantine_unit_facts(spark: SparkSession, base: str, quarantine_out: str, c
     }
 
 
+def write_reference_audit(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write every code that its lookup table lacks, with its rows, divided by link; return the summary of the links.
+
+    The tables are read once: codes are counted into a checkpoint that both results start from.
+    """
+    wh = Warehouse(spark, base)
+    codes = audits.reference_codes(wh).checkpoint()
+    write_table(audits.orphan_codes(codes), out, ["child"])
+    return audits.reference_audit(wh, codes)
+
+
 def refresh_current_facts(spark: SparkSession, base: str, store_path: str, load_id: str,
                           compact_out: str | None = None) -> FactStore:
     """Upsert one fact extract into the current fact store; optionally write the table for outside readers.

@@ -22,7 +22,7 @@ from unitlens.operators.hierarchy import college_names, department_names
 from unitlens.operators.ordering import order_with_subtotals
 from unitlens.operators.peers import sign_status
 from unitlens.operators.reshape import category_cells, stack_tables
-from unitlens.operators.rollup import rollup_levels
+from unitlens.operators.rollup import EXACT, rollup_levels
 from unitlens.plans.unit_reports import hierarchy
 from unitlens.sources.tables import Warehouse
 
@@ -40,11 +40,12 @@ def active_rule(excluded: Sequence[str] = catalog.EXCLUDED_SUBGROUPS, keep_null_
 CLASSES = {"employee_group": employee_group, "race_ethnicity": race_ethnicity, "citizenship": citizenship}
 
 
-def active_positions(wh: Warehouse, keep_null_subgroup: bool = True, classes: Sequence[str] = tuple(CLASSES)) -> DataFrame:
-    """Active positions, once each, with the classes asked for; the scan reads only what those need."""
-    return wh.memo(("active_positions", keep_null_subgroup, tuple(classes)), lambda: (
+def active_positions(wh: Warehouse, keep_null_subgroup: bool = True, classes: Sequence[str] = tuple(CLASSES),
+                     measures: Sequence[str] = ()) -> DataFrame:
+    """Active positions, once each, with the classes and measures asked for; the scan reads only what those need."""
+    return wh.memo(("active_positions", keep_null_subgroup, tuple(classes), tuple(measures)), lambda: (
         wh.positions.filter(active_rule(keep_null_subgroup=keep_null_subgroup))
-        .select("position_id", "cyear", "mau_code", "dept_code", *[CLASSES[c]().alias(c) for c in classes])
+        .select("position_id", "cyear", "mau_code", "dept_code", *[CLASSES[c]().alias(c) for c in classes], *measures)
         # Rows of one position and year are full copies; equal short rows are found by hashing.
         .distinct()))
 
@@ -206,6 +207,36 @@ def workforce_turnover(wh: Warehouse, keep_null_subgroup: bool = True) -> DataFr
                       F.when(F.col("opening") > 0, F.col("departed") / F.col("opening")).alias("turnover"))
 
 
+def payroll_drivers(wh: Warehouse, before: str = catalog.DEFAULT_SNAPSHOT_YEARS[0],
+                    after: str = catalog.DEFAULT_SNAPSHOT_YEARS[1], keep_null_subgroup: bool = True) -> DataFrame:
+    """Each unit's payroll change between two snapshots, split into headcount, mix and pay effects that add up to it.
+
+    Headcount: the first payroll grown like the number of positions.  Mix: what the changed
+    shares of the employee groups add at the first snapshot's mean salaries.  Pay: the rest,
+    which is changed salaries within groups.  A group new to the unit counts at its own new
+    salary, and a new unit's payroll is all headcount.  Salaries are summed per HR department
+    and group before they are placed.
+    """
+    group = "employee_group"
+    act = active_positions(wh, keep_null_subgroup, [group], ["anl_sal"]).filter(in_list("cyear", (before, after)))
+    sums = {f"{name}{i}": F.sum(F.when(F.col("cyear") == year, value)).alias(f"{name}{i}")
+            for i, year in enumerate((before, after)) for name, value in (("n", F.lit(1)), ("pay", F.col("anl_sal").cast(EXACT)))}
+    counts = act.groupBy("mau_code", F.col("dept_code").alias("_hr_dept"), group).agg(*sums.values())
+    placed = counts.join(_unit_lookup(wh), _detail_key("mau_code", "_hr_dept") == F.col("_detail")).select(
+        F.col("_college").alias("college_code"), F.col("_dept").alias("dept_code"), group, *sums)
+    by_group = rollup_levels(placed, [group], [F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c) for c in sums])
+    # What the second snapshot's positions would cost at the first one's mean salaries.
+    at_first = F.expr("CASE WHEN n0 > 0 THEN pay0 / n0 * n1 ELSE pay1 END")
+    units = by_group.withColumn("at_first", at_first).groupBy("level", "college_code", "dept_code").agg(
+        *[F.sum(c).alias(c) for c in (*sums, "at_first")])
+    return units.selectExpr(
+        "level", "college_code", "dept_code", "CAST(n0 AS BIGINT) AS headcount_before", "CAST(n1 AS BIGINT) AS headcount_after",
+        "pay0 AS pay_before", "pay1 AS pay_after",
+        "CASE WHEN n0 > 0 THEN pay0 * (n1 / n0 - 1) ELSE pay1 END AS headcount_effect",
+        "CASE WHEN n0 > 0 THEN at_first - pay0 * n1 / n0 ELSE 0D END AS mix_effect",
+        "CASE WHEN n0 > 0 THEN pay1 - at_first ELSE 0D END AS pay_effect")
+
+
 def _label_units(df: DataFrame, wh: Warehouse, group: Sequence[str]) -> DataFrame:
     """Add ``unit_label`` and ``row_order``: the college subtotal first, then departments by label.
 

@@ -65,6 +65,27 @@ tab AS (
 
 _LEVELS = (("dept", "college_code", "dept_code"), ("college", "college_code", "NULL"), ("total", "NULL", "NULL"))
 
+PAYROLL_DRIVERS_SQL = with_ctes([ACTIVE, ORG, PLACED_POSITIONS], f"""
+, paid AS (
+  SELECT pu.*, s.anl_sal FROM pu JOIN (SELECT DISTINCT position_id, cyear, anl_sal FROM positions) s USING (position_id, cyear)
+),
+unit_positions AS ({" UNION ALL ".join(
+    f"SELECT '{level}' AS level, {college} AS college_code, {dept} AS dept_code, employee_group, cyear, anl_sal FROM paid WHERE cyear IN ('2015', '2020')"
+    for level, college, dept in _LEVELS)}),
+groups AS (
+  SELECT level, college_code, dept_code, employee_group, count(*) FILTER (WHERE cyear = '2015') AS h0, count(*) FILTER (WHERE cyear = '2020') AS h1,
+         coalesce(sum(anl_sal) FILTER (WHERE cyear = '2015'), 0) AS p0, coalesce(sum(anl_sal) FILTER (WHERE cyear = '2020'), 0) AS p1,
+         coalesce(avg(anl_sal) FILTER (WHERE cyear = '2015'), avg(anl_sal) FILTER (WHERE cyear = '2020')) AS a0
+  FROM unit_positions GROUP BY ALL
+),
+units AS (SELECT level, college_code, dept_code, sum(h0) AS u0, sum(h1) AS u1, sum(p0) AS q0, sum(p1) AS q1 FROM groups GROUP BY ALL)
+SELECT u.level, u.college_code, u.dept_code, CAST(u0 AS BIGINT) AS headcount_before, CAST(u1 AS BIGINT) AS headcount_after,
+       q0 AS pay_before, q1 AS pay_after, CASE WHEN u0 = 0 THEN q1 ELSE q0 * (u1 / u0 - 1) END AS headcount_effect,
+       CASE WHEN u0 = 0 THEN 0 ELSE sum(a0 * (h1 - h0 * u1 / u0)) END AS mix_effect,
+       CASE WHEN u0 = 0 THEN 0 ELSE q1 - sum(a0 * h1) END AS pay_effect
+FROM units u JOIN groups g ON g.level = u.level AND g.college_code IS NOT DISTINCT FROM u.college_code AND g.dept_code IS NOT DISTINCT FROM u.dept_code
+GROUP BY u.level, u.college_code, u.dept_code, u0, u1, q0, q1""")
+
 WORKFORCE_TURNOVER_SQL = with_ctes([ACTIVE, ORG, PLACED_POSITIONS], f"""
 , years AS (SELECT cyear AS from_year, lead(cyear) OVER (ORDER BY cyear) AS to_year FROM (SELECT DISTINCT cyear FROM pu)),
 unit_positions AS ({" UNION ALL ".join(
