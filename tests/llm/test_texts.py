@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -241,3 +242,47 @@ def test_sharding_and_mixing_take_any_column_names(spark):
     assert sharding.assign_shards(docs.limit(0)).count() == 0
     again = source_mixing.mix_sources(source_mixing.mix_sources(docs))
     assert len(set(again.columns)) == len(again.columns) and again.select("text").distinct().count() == 40
+
+
+def test_standard_licence_notices_are_found(spark):
+    parts = license_scan.SENTENCES
+    bsd = "\n".join(parts[i] for i in ("bsd-grant", "bsd-source", "bsd-binary"))
+    endorse = parts["bsd-endorse"]
+    gnu = ("# {} you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by\n"
+           "# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version.\n#\n# It comes without warranty.")
+    texts = {
+        bsd + "\n" + endorse.replace("the copyright holder", "Example Inc."): "BSD-3-Clause",  # names made up for the test
+        bsd + "\n3. " + endorse.replace("the copyright holder", "the University of\n   Somewhere"): "BSD-3-Clause",
+        gnu.format("This program is free software:", "", ",", "3"): "GPL-3",
+        gnu.format("Tool X is free software;", "", ";", "2"): "GPL-2",
+        gnu.format("This library is free software;", "Lesser ", ";", "2.1"): "LGPL-2.1",
+        gnu.format("This program is free software:", "Affero ", ",", "3"): "AGPL-3",
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        " * file, You can obtain one at https://mozilla.org/MPL/2.0/. */": "MPL-2.0",
+        " * This program and the accompanying materials are made\n * available under the terms of the Eclipse Public License 2.0\n"
+        " * which is available at https://www.eclipse.org/legal/epl-2.0/\n *\n * SPDX: none": "EPL-2.0",
+        "// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file LICENSE_1_0.txt)": "BSL-1.0",
+        "This software is provided 'as-is', without any warranty.\n\n" + parts["zlib-grant"] + "\n\n1. The origin must not be misrepresented.": "Zlib",
+        "SPDX-License-Identifier: BSL-1.0": "BSL-1.0",
+        "// SPDX-License-Identifier: GPL-3.0-or-later\nint main() {}": "GPL-3",
+    }
+    found = {r.text: r.licences for r in license_scan.scan_licences(spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
+    assert found == {text: [licence] for text, licence in texts.items()}
+
+
+def test_phone_pseudonyms_are_phone_numbers(spark):
+    numbers = [f"{200 + i % 800}-{i % 900 + 100}-{i:04d}" for i in range(4000)]
+    rows = pseudonyms.pseudonymise_texts(spark.createDataFrame([(n,) for n in numbers], "text string"), "key").collect()
+    assert len({r.text for r in rows}) == len(numbers) and not {r.text for r in rows} & set(numbers)
+    assert all(re.fullmatch(pseudonyms.PATTERNS["phone"], r.text) for r in rows)
+    # The same number in brackets gets the same digits; one with an impossible area code stays of its kind.
+    pair = spark.createDataFrame([("234-567-8901",), ("(234) 567-8901",), ("(034) 567-8901",)], "text string")
+    plain, bracketed, other = (re.sub(r"\D", "", r.text) for r in pseudonyms.pseudonymise_texts(pair, "key").collect())
+    assert plain == bracketed and other[0] in "01"
+
+
+def test_pseudonym_key_comes_from_the_session(spark):
+    assert pseudonyms.session_key(spark) != pseudonyms.session_key(spark)
+    spark.conf.set(pseudonyms.KEY_SETTING, "made up for the test")
+    assert pseudonyms.session_key(spark) == "made up for the test"
+    spark.conf.unset(pseudonyms.KEY_SETTING)

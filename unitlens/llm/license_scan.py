@@ -21,10 +21,13 @@ NAMES = {
     "BSD-3-Clause": ["the BSD 3-Clause License", "the New BSD License", "BSD-3-Clause"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0", "the Mozilla Public License 2.0", "MPL-2.0"],
     "EPL-2.0": ["the Eclipse Public License, Version 2.0", "the Eclipse Public License 2.0", "EPL-2.0"],
+    "BSL-1.0": ["the Boost Software License, Version 1.0", "the Boost Software License 1.0", "BSL-1.0"],
+    "Zlib": ["the zlib License", "Zlib"],
     "Unlicense": ["the Unlicense"],
 } | {
     f"{short}-{version}": [f"the GNU {kind}General Public License, version {version}", f"the GNU {kind}General Public License v{version}",
-                           f"the GNU {kind}General Public License version {version}", f"the {short} v{version}", f"{short}-{version}"]
+                           f"the GNU {kind}General Public License version {version}", f"the {short} v{version}", f"{short}-{version}",
+                           *(f"{short}-{version if '.' in version else version + '.0'}{later}" for later in ("", "-only", "-or-later"))]
     for short, kind, versions in (("GPL", "", ("2", "3")), ("LGPL", "Lesser ", ("2.1", "3")), ("AGPL", "Affero ", ("3",)))
     for version in versions
 } | {
@@ -40,6 +43,21 @@ NAMING = ("Licensed under {}.", "Released under {}.", "Distributed under {}.", "
           "This work is licensed under {}.", "This project is licensed under {}.", "This software is licensed under {}.",
           "This file is licensed under {}.", "This program is licensed under {}.", "SPDX-License-Identifier: {}", "License: {}")
 
+# Licence -> sentences of its standard notice for the head of a file; what stands before "you can" varies.
+NOTICES = {
+    f"{short}-{version}": [f"you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License as published by the "
+                           f"Free Software Foundation, {terms}." for terms in (
+                               f"either version {version} of the License, or (at your option) any later version", f"version {version} of the License", f"version {version}")]
+    for short, kind, versions in (("GPL", "", ("2", "3")), ("LGPL", "Lesser ", ("2.1", "3")), ("AGPL", "Affero ", ("3",)))
+    for version in versions
+} | {
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "EPL-2.0": [f"This program and the accompanying materials are made available under the terms of the Eclipse Public License {version} which {place}"
+                for version in ("2.0", "v2.0", "v. 2.0") for place in (
+                    "is available at https://www.eclipse.org/legal/epl-2.0", "is available at http://www.eclipse.org/legal/epl-2.0",
+                    "accompanies this distribution, and is available at https://www.eclipse.org/legal/epl-2.0")],
+}
+
 # Identifier -> sentence of a licence's own text.
 SENTENCES = {
     "mit-grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:',
@@ -51,6 +69,7 @@ SENTENCES = {
     "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     "apache-grant": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
     "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
     "unlicense-grant": "This is free and unencumbered software released into the public domain.",
 }
 
@@ -63,6 +82,7 @@ RULES = [
     (("apache-grant",), "Apache-2.0"),
     (("mit-grant",), "MIT"),
     (("isc-grant",), "ISC"),
+    (("zlib-grant",), "Zlib"),
     (("unlicense-grant",), "Unlicense"),
 ]
 GAP = r"[^\p{L}\p{N}]+"
@@ -73,24 +93,32 @@ def _openings(sentences: list[str]) -> str:
 
 
 # How a known sentence begins, after any list mark; what begins otherwise is not looked up.
-OPENING = rf"(?i)(?:{GAP})?(?:(?:\d+|[a-c]){GAP})?(?:{_openings([*SENTENCES.values(), *(form.format('') for form in NAMING)])})"
+OPENING = rf"(?i)(?:{GAP})?(?:(?:\d+|[a-c]){GAP})?(?:{_openings([*SENTENCES.values(), *(s for notice in NOTICES.values() for s in notice), *(form.format('') for form in NAMING)])})"
 # A colon ends a sentence unless it stands between "License" and a licence's name.
 NAMED = "|".join(sorted({re.sub(r"[^A-Za-z0-9]+", lambda _: GAP, name) for names in NAMES.values() for name in names}))
 COLON = rf"(?!(?<=licen[sc]e:|license-identifier:)\s+(?:{NAMED}))"
-SENTENCE = rf"(?i)\n[\s*#/]*\n|(?<=[.:!?]){COLON}\s+"
-LINE = rf"(?i)(?<!license:|identifier:)\n|(?<=[.;:!?]){COLON}\s+"
+# A full stop inside a name ("Example Inc. nor the names") or a version ("v. 2.0") does not end one either.
+STOP = rf"(?<!\sv\.)(?!\s+(?-i:nor)\b){COLON}"
+SENTENCE = rf"(?i)\n[\s*#/]*\n|(?<=[.:!?]|is free software[;,]){STOP}\s+"
+LINE = rf"(?i)(?<!license:|identifier:)\n|(?<=[.;:!?]){STOP}\s+"
 
 
 def normalised(sentence: Column) -> Column:
-    """Lower case, letters and digits only, one space between words; list marks at the start go."""
+    """Lower case, letters and digits only, one space between words; list marks at the start go.
+
+    Where a sentence names the owner of the software, any name counts as "the copyright holder".
+    """
     words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
-    return F.regexp_replace(words, r"^(?:\d+|[a-c]) (?=redistribution|neither)", "")
+    words = F.regexp_replace(words, r"^(?:\d+|[a-c]) (?=redistribution|neither)", "")
+    return F.regexp_replace(words, "^neither the names? (?:of )?.+ nor the names of (?:its|their|other) contributors may",
+                            "neither the name of the copyright holder nor the names of its contributors may")
 
 
 def _known(docs: DataFrame) -> Column:
     """A map from normalised sentence to identifier, as one constant."""
     sentences = [(text, name) for name, text in SENTENCES.items()]
     sentences += [(form.format(name), f"names-{licence}") for licence, names in NAMES.items() for name in names for form in NAMING]
+    sentences += [(text, f"names-{licence}") for licence, notice in NOTICES.items() for text in notice]
     rows = docs.sparkSession.createDataFrame(sentences, "sentence string, id string").select(normalised(F.col("sentence")), "id").collect()
     return F.create_map(*(F.lit(x) for pair in dict(map(tuple, rows)).items() for x in pair))
 

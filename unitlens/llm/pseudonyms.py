@@ -12,8 +12,11 @@ wrong check digit, an address part over 255) stay as they are, like the rest of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+import secrets
 
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+KEY_SETTING = "spark.unitlens.pseudonymKey"
 ROUNDS = 4
 FIRST_DAY, YEARS_SPLIT, DAYS_SPLIT = "1900-01-01", 256, 286  # 73,216 days, to 2100
 
@@ -33,6 +36,11 @@ PATTERNS = {
 }
 
 
+def session_key(spark: SparkSession) -> str:
+    """The secret in the session's ``spark.unitlens.pseudonymKey``; without one a new random key, whose pseudonyms link within one run only."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
 def _quoted(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -61,9 +69,12 @@ def _email(key: str) -> str:
 
 
 def _phone(key: str) -> str:
-    """The last ten digits, as ten digits; a country code and the spacing stay."""
-    body = _let("p", _permuted("phone", key, "left(d, 5)", "right(d, 5)", "100000", "100000"),
-                "concat(lpad(p.l, 5, '0'), lpad(p.r, 5, '0'))")
+    """The last ten digits, as ten digits; a country code and the spacing stay.
+
+    Area codes start with 2 to 9; numbers with such a code are permuted among themselves, and so are the others.
+    """
+    new = _permuted("phone", key, "cast(left(d, 5) as bigint) - b", "right(d, 5)", "if(b = 0, 20000, 80000)", "100000")
+    body = _let("b", "if(d < '2', 0, 20000)", _let("p", new, "concat(lpad(p.l + b, 5, '0'), lpad(p.r, 5, '0'))"))
     new = _let("d", "right(regexp_replace(m, '[^0-9]', ''), 10)", body)
     return _let("n", new, r"concat(regexp_extract(m, '^(.*?)[0-9]{3}[^0-9]*[0-9]{3}[^0-9]*[0-9]{4}$', 1), left(n, 3), "
                           r"regexp_extract(m, '([^0-9]*)[0-9]{3}[^0-9]*[0-9]{4}$', 1), substring(n, 4, 3), "

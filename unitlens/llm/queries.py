@@ -56,9 +56,9 @@ def sampled_pieces(spark: SparkSession, folder: str, tokenizers: str | None = No
                           F.col("text").eqNullSafe(F.col("original")).alias("lossless"))
 
 
-def pseudonymised(spark: SparkSession, folder: str, key: str = TRIAL_KEY) -> DataFrame:
-    """Every document with pseudonyms for its personal data, and how many values they replace."""
-    return personal.pseudonymise_texts(documents(spark, folder), key, count="n_pseudonyms").select("doc_id", "text", "n_pseudonyms")
+def pseudonymised(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document with pseudonyms for its personal data, and how many values they replace; ``key`` defaults to the session's."""
+    return personal.pseudonymise_texts(documents(spark, folder), key or personal.session_key(spark), count="n_pseudonyms").select("doc_id", "text", "n_pseudonyms")
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
