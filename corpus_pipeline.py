@@ -12,7 +12,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from unitlens.llm import near_duplicates, piece_sampling, pseudonyms, quality_ledger, source_mixing
-from unitlens.llm.queries import TRIAL_KEY
 from unitlens.session import scratch_path
 
 
@@ -27,8 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by pseudonyms."""
-    return pseudonyms.pseudonymise_texts(docs, TRIAL_KEY)
+    """Replace personal data by pseudonyms under the key of the session."""
+    return pseudonyms.pseudonymise_texts(docs, pseudonyms.session_key(spark))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
