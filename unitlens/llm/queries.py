@@ -10,9 +10,6 @@ from unitlens.llm import (license_scan, near_duplicates as duplicates, ngram_sco
                           quality_ledger as quality, sharding, source_mixing, text_classifier, token_alignment, token_counts as counts,
                           vector_links)
 
-# A key for trials; real runs pass a secret of their own.
-TRIAL_KEY = "trial"
-
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
