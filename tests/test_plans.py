@@ -69,3 +69,10 @@ def test_scans_read_only_needed_columns(spark, data_dir, full_metadata):
     assert schema.startswith("struct<year_id:int,row_id:int,auc_id:string,value:double,loaded_at:timestamp>")
     schema = scan_line(api.workforce_citizenship(spark, base), "positions").split("ReadSchema: ")[1]
     assert "anl_sal" in schema and "ethnc_nm" not in schema and "racial_cat_nm_1" not in schema
+
+
+@pytest.mark.parametrize("name", ["student_entries_load", "positions_load"])
+def test_wide_rows_are_dealt_out_before_they_are_compared(spark, data_dir, name):
+    text = plan_text(getattr(api, name)(spark, os.path.join(data_dir, "sf0.001")))
+    before, after = text.split("Exchange hashpartitioning", 1)
+    assert "Aggregate" in before and "Aggregate" not in after

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FACT_KEY = ("year_id", "row_id", "auc_id")
@@ -66,3 +66,20 @@ def restatement_audit(facts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("keys"),
                  F.count_if(F.col("_first") < F.col("_last")).alias("restated"),
                  F.min("_first").alias("first_load"), F.max("_last").alias("last_load")))
+
+
+# Spark sorts rows in memory to write them to more partitions than this.
+MOST_PARTITIONS = 200
+ROWS_PER_PARTITION = 250_000
+
+
+def distinct_rows(table: DataFrame, rule: Column | None = None) -> DataFrame:
+    """Exact repeats once, for a table of wide rows with few repeats; ``rule`` selects the rows.
+
+    Rows are dealt out by their hash before they are compared, over partitions by the table's
+    number of rows.  ``distinct`` alone first gathers all rows of a file split in one task's
+    memory, where they take many times their size on disk.
+    """
+    partitions = min(table.count() // ROWS_PER_PARTITION + 1, MOST_PARTITIONS)
+    rows = table if rule is None else table.filter(rule)
+    return rows.repartition(partitions, *rows.columns).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from unitlens.operators.facts import FACT_KEY, latest_per_key, quarantine_reasons, restatement_audit
+from unitlens.operators.facts import FACT_KEY, distinct_rows, latest_per_key, quarantine_reasons, restatement_audit
 from unitlens.sources.tables import Warehouse
 from unitlens.streaming.fact_upsert import FactStore
 
@@ -60,9 +60,9 @@ def fact_store_versions(wh: Warehouse, store: FactStore) -> DataFrame:
 
 def student_entries_load(wh: Warehouse) -> DataFrame:
     """Student entries with exact repeats once, columns unchanged."""
-    return wh.student_entries.distinct()
+    return distinct_rows(wh.student_entries)
 
 
 def positions_load(wh: Warehouse) -> DataFrame:
     """Position snapshots with exact repeats once, columns unchanged."""
-    return wh.positions.distinct()
+    return distinct_rows(wh.positions)
