@@ -71,7 +71,7 @@ def test_scans_read_only_needed_columns(spark, data_dir, full_metadata):
     assert "anl_sal" in schema and "ethnc_nm" not in schema and "racial_cat_nm_1" not in schema
 
 
-@pytest.mark.parametrize("name", ["student_entries_load", "positions_load"])
+@pytest.mark.parametrize("name", ["student_entries_load", "positions_load", "cohort_population"])
 def test_wide_rows_are_dealt_out_before_they_are_compared(spark, data_dir, name):
     text = plan_text(getattr(api, name)(spark, os.path.join(data_dir, "sf0.001")))
     before, after = text.split("Exchange hashpartitioning", 1)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from unitlens import catalog
 from unitlens.functions.rules import in_list
 from unitlens.functions.text import extract_code, relative_change
+from unitlens.operators.facts import distinct_rows
 from unitlens.operators.peers import attach_benchmark, benchmark_status, empirical_cutoffs, tertile_band
 from unitlens.operators.reshape import period_matrix, unpivot_metrics
 from unitlens.operators.rollup import EXACT, rollup_levels
@@ -39,7 +40,7 @@ def population_rule() -> Column:
 def cohort_population(wh: Warehouse) -> DataFrame:
     """The reported entries, exact repeated rows once."""
     return wh.memo("cohort_population", lambda: (
-        wh.student_entries.filter(population_rule()).distinct().select(*POPULATION_COLUMNS)))
+        distinct_rows(wh.student_entries, population_rule()).select(*POPULATION_COLUMNS)))
 
 
 def latest_mature_cohort(wh: Warehouse) -> DataFrame:
