@@ -150,6 +150,21 @@ def test_scores(spark):
     assert all(r.score < 0 for r in found.values())
 
 
+def test_scores_shuffle_only_packed_texts(spark):
+    scored = ngram_scores.score_texts(spark.createDataFrame(variants(7), "doc_id long, text string"))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "texts#" in plan and "text#" not in plan
+
+
+def test_packed_texts_keep_every_row():
+    rows = [(key, None if key % 11 == 0 else "é" * (key * 37 % 90), key % 3) for key in range(500)] + [(500, "long " * 400, 1)]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(("key", "text", "part"), row)) for row in rows[i:i + 70]]) for i in range(0, 501, 70)]
+    blocks = [(block.column("part")[0].as_py(), ngram_scores._unpacked_texts(block.column("texts")[0]).to_pylist())
+              for block in ngram_scores._pack(1000)(iter(batches))]
+    assert sorted((row["key"], row["text"], part) for part, block in blocks for row in block) == rows
+    assert all(sum(len((row["text"] or "").encode()) for row in block[:-1]) < 1000 for _, block in blocks)
+
+
 def test_scores_know_word_order(spark):
     draw = random.Random(1)
     chain = {f"w{i}": [f"w{draw.randrange(60)}" for _ in range(2)] for i in range(60)}

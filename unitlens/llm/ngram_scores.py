@@ -8,19 +8,18 @@ spelling, which predicts each byte from up to ``ORDERS - 1`` bytes before it in
 weights come from expectation-maximisation on a part of the training texts whose counts were
 left out ("deleted") for that step.
 
-Texts lie in blocks.  Each block sends the distinct words, pairs, triples and byte runs of its
-texts with their counts, cut into ranges of keys; each range adds them up and answers every
-block.  So a key travels once per block however common it is, no task holds the counts of the
-whole corpus, and the statistics grow with it.  Words go as 64-bit hashes.  Pairs and triples,
-which are most of what is sent, keep as many bits of theirs as tell the runs of a corpus of this
-size apart: one in some ten thousand may be taken for another.
+Texts lie in blocks, packed where they are read: only packed texts are stored and shuffled.  Each
+block sends the distinct words, pairs, triples and byte runs of its texts with their counts, cut
+into ranges of keys; each range adds them up and answers every block.  So a key travels once per
+block however common it is, no task holds the counts of the whole corpus, and the statistics grow
+with it.  Words go as 64-bit hashes.  Pairs and triples, which are most of what is sent, keep as
+many bits of theirs as tell the runs of a corpus of this size apart: one in some ten thousand may
+be taken for another.
 """
 
 from __future__ import annotations
 
 import pickle
-import re
-import string
 from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
@@ -28,15 +27,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-WORD = re.compile(rb"[^ \t-\r]+")
-LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 END = b"\n"  # no word holds it
 ORDERS = 5
 BUCKETS = 64  # one per binary length of a count
 STEPS = 6
 FOLDS, HELD_OUT, DELETED = 7, 2, 3
+PARTS = range(3)  # training texts, the deleted part of them, held-out texts
 BLOCK_BYTES = 8 << 20
 SPARE_BITS = 14  # of a hash of several words, beyond the bits that number all bytes of the corpus
 WORDS, PAIRS, TRIPLES, BYTES = range(4)
@@ -44,7 +43,8 @@ ALL_WORDS, ALL_BYTES = ORDERS, ORDERS + 1  # stand in for an order in the keys o
 
 
 def tokens(text: str | None) -> list[bytes]:
-    return [*WORD.findall((text or "").encode().translate(LOWER)), END]
+    """Lower-cased words and an end.  Of bytes, only A to Z change case and only ASCII white space parts words."""
+    return [*(text or "").encode().lower().split(), END]
 
 
 def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -55,8 +55,8 @@ def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _run_keys(order: int, runs: np.ndarray) -> np.ndarray:
-    """Keys of byte runs: one to one, and spread over all 64 bits."""
-    return (runs | (order << 8 * ORDERS)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    """Keys of byte runs: one to one, and spread over the highest bits, as many as runs and orders take."""
+    return (runs | (order << 8 * ORDERS)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) << np.uint64(61 - 8 * ORDERS)
 
 
 def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +109,7 @@ class Block:
         """``bits``: how many each hash of a pair or triple keeps."""
         index: defaultdict[bytes, int] = defaultdict()
         index.default_factory = index.__len__
-        found = [np.array([index[word] for word in tokens(text.as_py())], np.int32) for text in texts]
+        found = [np.fromiter(map(index.__getitem__, tokens(text.as_py())), np.int32) for text in texts]
         self.word, self.end = np.concatenate(found), index[END]
         self.starts = np.cumsum([0] + [len(x) for x in found[:-1]])
         hashes = np.frombuffer(b"".join(blake2b(word, digest_size=8).digest() for word in index), np.uint64)
@@ -205,18 +205,58 @@ def _unpacked(data: bytes, size: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
 
 
+def _zstd() -> pa.Codec:
+    return pa.Codec("zstd", compression_level=3)
+
+
+def _packed_texts(part: int, rows: list[pa.Table]) -> pa.RecordBatch:
+    texts, sink = pa.concat_tables(rows).combine_chunks(), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression=_zstd())) as stream:
+        stream.write_table(texts)
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["part", "texts"])
+
+
+def _unpacked_texts(texts: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(texts.as_buffer()).read_all()
+
+
+def _pack(block_bytes: int):
+    """Rows of one part each, packed together until their texts fill ``block_bytes``."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, filled = [[] for _ in PARTS], [0 for _ in PARTS]
+        for batch in batches:
+            for part in PARTS:
+                rows = pa.Table.from_batches([batch]).filter(pc.field("part") == part).select(["key", "text"])
+                if not len(rows):
+                    continue
+                ends = filled[part] + np.cumsum(pc.fill_null(pc.binary_length(rows.column("text")), 0).to_numpy().astype(np.int64))
+                start = 0
+                for last in np.unique(np.searchsorted(ends, np.arange(block_bytes, ends[-1] + 1, block_bytes))).tolist():
+                    yield _packed_texts(part, [*waiting[part], rows.slice(start, last + 1 - start)])
+                    waiting[part], start = [], last + 1
+                if start < len(rows):
+                    waiting[part].append(rows.slice(start))
+                filled[part] = int(ends[-1]) % block_bytes
+        yield from (_packed_texts(part, rows) for part, rows in zip(PARTS, waiting) if rows)
+    return pack
+
+
 def _ask(ranges: int, bits: int):
     cuts = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
 
-    def ask(texts: pa.Table) -> pa.Table:
-        block, rows = Block(texts.column("text"), bits), []
+    def ask_for(number: pa.Scalar, part: pa.Scalar, texts: pa.Scalar) -> pa.Table:
+        block, rows = Block(_unpacked_texts(texts).column("text"), bits), []
         for kind, (keys, counts) in enumerate(zip(block.keys, block.counts)):
             edges = [0, *np.searchsorted(keys, cuts), len(keys)]
             rows += [(kind, i, b - a, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(counts[a:b]))
                      for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
         names = ["kind", "range", "size", "keys", "counts"]
-        return pa.table({"block": pa.repeat(texts.column("block")[0], len(rows)), "part": pa.repeat(texts.column("part")[0], len(rows)),
-                         **dict(zip(names, map(pa.array, zip(*rows))))})
+        return pa.table({"block": pa.repeat(number, len(rows)), "part": pa.repeat(part, len(rows)), **dict(zip(names, map(pa.array, zip(*rows))))})
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, part, texts in zip(batch.column("block"), batch.column("part"), batch.column("texts")):
+                yield from ask_for(number, part, texts).to_batches()
     return ask
 
 
@@ -246,9 +286,14 @@ def _totals(told: pa.Table, name: str) -> list[np.ndarray]:
 
 
 def _gather(bits: int):
-    def gather(texts: pa.Table, told: pa.Table) -> pa.Table:
-        found = pickle.dumps(tuple(Block(texts.column("text"), bits).evidence(_totals(told, "kept"))))
-        return pa.table({"evidence": pa.array([pa.compress(found, "zstd", asbytes=True)], pa.binary()), "size": pa.array([len(found)])})
+    def gather(packed: pa.Table, told: pa.Table) -> pa.Table:
+        texts = _unpacked_texts(packed.column("texts")[0])
+        found = Block(texts.column("text"), bits).evidence(_totals(told, "kept"))
+        # Expectations are sums over tokens in any order; with like ones side by side they take half the room.
+        order = np.lexsort((found.by_triple, found.word, found.by_pair, found.pair_bucket))
+        alike = {name: getattr(found, name)[order] for name in ("word", "by_triple", "by_pair", "triple_bucket", "pair_bucket")}
+        data = pickle.dumps(tuple(found._replace(**alike)))
+        return pa.table({"evidence": pa.array([_zstd().compress(data, asbytes=True)], pa.binary()), "size": pa.array([len(data)])})
     return gather
 
 
@@ -272,7 +317,8 @@ def _fit(evidence: DataFrame) -> Weights:
 
 
 def _score(weights: Weights, smoothed: int, bits: int):
-    def score(texts: pa.Table, told: pa.Table) -> pa.Table:
+    def score(packed: pa.Table, told: pa.Table) -> pa.Table:
+        texts = _unpacked_texts(packed.column("texts")[0])
         block, totals = Block(texts.column("text"), bits), _totals(told, "total")
         found = block.evidence(totals)
         share, by_spelling, spelling = _alone(found, weights)
@@ -282,7 +328,7 @@ def _score(weights: Weights, smoothed: int, bits: int):
         by_text = {"n_tokens": np.ones(len(seen), np.int64), "n_known": known.astype(np.int64), "base_score": base, "score": price,
                    "known_base_score": base * known, "known_score": price * known,
                    "spelled_score": price + np.where(known, 0, spelling[block.word] / np.log(10))}
-        return pa.table({"key": texts.column("key"), "held_out": pa.array(texts.column("part").to_numpy() == 2),
+        return pa.table({"key": texts.column("key"), "held_out": pa.repeat(packed.column("part")[0].as_py() == 2, len(texts)),
                          **{name: pa.array(np.add.reduceat(x, block.starts)) for name, x in by_text.items()}})
     return score
 
@@ -301,11 +347,14 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks, bits = max(-(-size // BLOCK_BYTES), partitions), min(int(size).bit_length() + SPARE_BITS, 64)
-    # A block holds texts of one part, and each part has blocks by its share of the texts.
-    own = F.when(F.col("part") == 0, -(-blocks * (FOLDS - 2) // FOLDS)).otherwise(-(-blocks // FOLDS))
-    rows = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"), part.alias("part"))
-            .withColumn("block", F.pmod(F.xxhash64("key", "text"), own) * 3 + F.col("part")).repartition(partitions, "block"))
-    asked = rows.groupBy("block").applyInArrow(_ask(blocks, bits), "block bigint, part int, kind bigint, range bigint, size bigint, keys binary, counts binary")
+    packed = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"), part.alias("part")).coalesce(blocks)
+              .mapInArrow(_pack(max(-(-size // blocks), 1)), "part int, texts binary")
+              .withColumn("block", F.monotonically_increasing_id()).checkpoint())
+    rows = packed.repartition(partitions, "block")
+    # Texts read by fewer tasks than could run at once are dealt out first.
+    few = packed.rdd.getNumPartitions() < docs.sparkSession.sparkContext.defaultParallelism
+    asked = (rows if few else packed).mapInArrow(
+        _ask(blocks, bits), "block bigint, part int, kind bigint, range bigint, size bigint, keys binary, counts binary")
     told = asked.groupBy("kind", "range").applyInArrow(
         _answer, "block bigint, kind bigint, range bigint, size bigint, total binary, kept binary, range_keys bigint, range_count bigint").checkpoint()
     distinct, total = told.filter(F.col("kind") == WORDS).agg(F.sum("range_keys"), F.sum("range_count")).first()
