@@ -70,6 +70,22 @@ def test_near_duplicates_of_odd_rows(odd):
     assert near_duplicates.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_shingles_of_odd_texts(monkeypatch):
+    """Random letters, white space of all kinds and repeated words; the words of a text are hashed in one call."""
+    calls, digest, draw = [], near_duplicates._digest, random.Random(6)
+    monkeypatch.setattr(near_duplicates, "_digest", lambda words: calls.append(words) or digest(words))
+    texts = ["".join(draw.choices("aAbé漢İ \t\n\r\x0b\x0c\x1c\x85\xa0\u2003\x00", k=draw.randrange(40))) for _ in range(500)]
+    codes = {}
+    for text in [*texts, "\ud800 a", None, ""]:
+        words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+        pairs = {tuple(words[i:i + 2]) for i in range(max(len(words) - 1, min(len(words), 1)))}
+        hashes = near_duplicates.shingle_hashes(text, 2).tolist()
+        assert len(hashes) == len(pairs) and hashes == sorted(hashes)
+        codes.setdefault(frozenset(pairs), hashes)
+        assert codes[frozenset(pairs)] == hashes
+    assert len({tuple(hashes) for hashes in codes.values()}) == len(codes) and len(calls) <= len(texts) + 1
+
+
 def test_pseudonyms_keep_formats_and_links(spark, odd):
     text = "card 4111 1111 1111 1111, ip 10.2.3.4, born 1987-03-12, call +1 (212) 555-0100, mail a.b@c.example.org"
     rows = spark.createDataFrame([(1, text), (2, "x 4111111111111111 4111111111111112 300.1.1.1")], "doc_id long, text string")

op8_near_duplicates: hash the words of a text in one call

Symptom: Near-duplicate search spent most of its CPU time in Python, 685 of 814 CPU seconds per GB of input.
Evidence: Describing the texts took 296 task seconds on 0.51 GB, and comparing the candidates 72; most of that went into one blake2b object and one integer conversion per distinct word of every text.
Fix: A text is lower-cased and split as bytes, and pandas' hash_array hashes all its words at once. The words and shingles stay the same.
Effect: at 0.6 GB of input CPU 1139 -> 754 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 78 -> 34 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 9968 -> 4933 s, shuffle 16.07 -> 15.73 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 165 -> 66 s, peak JVM execution memory of a task 344 -> 311 MB; with hot keys, at 0.6 GB of input CPU 1720 -> 880 s, shuffle 1.01 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 99 -> 30 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -18,18 +18,15 @@ With 64 bands of 7, a pair at similarity 0.8 shares no band with probability 3e-
 
 from __future__ import annotations
 
-import re
-import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from unitlens.llm.components import component_keys, connected_components, spread_join
 
-WORD = re.compile(r"[^ \t-\r]+")
-LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 BANDS, BAND_WIDTH = 64, 7
 BLOCK = 256
 
@@ -44,13 +41,13 @@ def _mix(x: np.ndarray, first: int, second: int) -> np.ndarray:
 def shingle_hashes(text: str | None, shingle: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the runs of ``shingle`` words.
 
-    A-Z count as a-z.  Fewer words than that are one shingle; no words, none.
+    A-Z count as a-z, and only ASCII white space parts words.  Fewer words than that are one
+    shingle; no words, none.
     """
-    words = WORD.findall((text or "").translate(LOWER))
+    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    ids = {word: int.from_bytes(_digest(word), "little") for word in set(words)}
-    codes = np.array([ids[word] for word in words], np.uint64)
+    codes = _digest(words)
     size = min(shingle, len(codes))
     total = np.full(len(codes) - size + 1, size, np.uint64)
     for i in range(size):
@@ -58,9 +55,9 @@ def shingle_hashes(text: str | None, shingle: int) -> np.ndarray:
     return np.unique(total)
 
 
-def _digest(word: str) -> bytes:
-    from hashlib import blake2b
-    return blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest()
+def _digest(words: list[bytes]) -> np.ndarray:
+    """64-bit hashes of the words of a text, the same in every process."""
+    return hash_array(np.array(words, object), categorize=False)
 
 
 def signature(hashes: np.ndarray, size: int) -> np.ndarray:
