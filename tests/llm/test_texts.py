@@ -181,6 +181,20 @@ def test_packed_texts_keep_every_row():
     assert all(sum(len((row["text"] or "").encode()) for row in block[:-1]) < 1000 for _, block in blocks)
 
 
+def test_blocks_number_every_word(monkeypatch):
+    """Null, empty and repeated texts among others, numbered a few texts at a time."""
+    texts = [None, "", " \t", "One one", "one ONE", *[text for _, text in variants(8)], "é\xa0É \x00", None]
+    whole = ngram_scores.Block(pa.chunked_array([texts]))
+    monkeypatch.setattr(ngram_scores, "TEXTS_AT_ONCE", 3)
+    block = ngram_scores.Block(pa.chunked_array([texts[:7], texts[7:]]))
+    words = [word for text in texts for word in ngram_scores.tokens(text)]
+    numbers = {}
+    assert block.word.tolist() == [numbers.setdefault(word, len(numbers)) for word in words] == whole.word.tolist()
+    assert [words[start - 1] for start in block.starts[1:]] == [ngram_scores.END] * (len(texts) - 1) and words[block.starts[-1]] == ngram_scores.END
+    assert sorted(block.counts[ngram_scores.WORDS].tolist()) == sorted(Counter(words).values())
+    assert all((a == b).all() for a, b in zip(block.keys + block.counts, whole.keys + whole.counts))
+
+
 def test_scores_know_word_order(spark):
     draw = random.Random(1)
     chain = {f"w{i}": [f"w{draw.randrange(60)}" for _ in range(2)] for i in range(60)}

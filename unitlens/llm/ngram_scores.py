@@ -20,12 +20,13 @@ be taken for another.
 from __future__ import annotations
 
 import pickle
-from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
@@ -37,6 +38,7 @@ STEPS = 6
 FOLDS, HELD_OUT, DELETED = 7, 2, 3
 PARTS = range(3)  # training texts, the deleted part of them, held-out texts
 BLOCK_BYTES = 8 << 20
+TEXTS_AT_ONCE = 256  # whose words are Python objects at one time
 SPARE_BITS = 14  # of a hash of several words, beyond the bits that number all bytes of the corpus
 WORDS, PAIRS, TRIPLES, BYTES = range(4)
 ALL_WORDS, ALL_BYTES = ORDERS, ORDERS + 1  # stand in for an order in the keys of totals
@@ -107,12 +109,15 @@ class Block:
 
     def __init__(self, texts: pa.ChunkedArray, bits: int = 64):
         """``bits``: how many each hash of a pair or triple keeps."""
-        index: defaultdict[bytes, int] = defaultdict()
-        index.default_factory = index.__len__
-        found = [np.fromiter(map(index.__getitem__, tokens(text.as_py())), np.int32) for text in texts]
-        self.word, self.end = np.concatenate(found), index[END]
-        self.starts = np.cumsum([0] + [len(x) for x in found[:-1]])
-        hashes = np.frombuffer(b"".join(blake2b(word, digest_size=8).digest() for word in index), np.uint64)
+        found, sizes = [], []
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            some = [tokens(text.as_py()) for text in texts.slice(start, TEXTS_AT_ONCE)]
+            sizes += map(len, some)
+            found.append(pa.array(chain.from_iterable(some), pa.binary()))
+        numbered = pa.chunked_array(found).dictionary_encode().combine_chunks()
+        self.word, index = numbered.indices.to_numpy(), numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.end, self.starts = self.word[-1], np.cumsum([0, *sizes[:-1]])
+        hashes = np.frombuffer(b"".join([blake2b(word, digest_size=8).digest() for word in index]), np.uint64)
         # The end of the text before stands before the first word.
         pair = _joined(hashes[np.roll(self.word, 1)], hashes[self.word])
         context = np.roll(pair, 1)
@@ -123,7 +128,7 @@ class Block:
         pairs, self.pair = np.unique(pair & kept, return_inverse=True)
         triples, self.triple = np.unique(triple & kept, return_inverse=True)
         runs, self.run_word = spelled([b"" if word == END else word for word in index])
-        self.runs, self.run = np.unique(runs, return_inverse=True)
+        self.run, self.runs = pd.factorize(runs, sort=True)  # few distinct ones: hashing beats sorting
         times = np.bincount(self.word)
         run_times = np.bincount(self.run, times[self.run_word])
         keys = [_run_keys(order, self.runs & ((1 << 8 * (order + 1)) - 1)) for order in range(ORDERS)]
