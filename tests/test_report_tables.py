@@ -6,10 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from test_cases import hierarchy_tables, position, write
+from test_cases import entry, hierarchy_tables, position, write
 from unitlens import api
 from unitlens.functions.formats import format_value
-from unitlens.plans import report_tables, unit_reports
+from unitlens.plans import cohort_reports, publish, report_tables, unit_reports
 from unitlens.sources.tables import Warehouse
 
 
@@ -63,3 +63,17 @@ def test_nothing_is_revised_after_every_load(spark, data_dir):
     assert unit_reports.scorecard_revisions(wh, later).count() == 0
     rows = unit_reports.scorecard_revisions(wh, earlier)
     assert rows.filter("value_before IS NULL AND change IS NULL").count() == rows.count() == unit_reports.unit_scorecard(wh).count()
+
+
+def test_kept_cohort_figures_need_no_entries(spark, scratch):
+    """Repeated entries, null outcomes and a null unit among them."""
+    placed = entry("A1", 2010, 100.0, grad="2013-2014", ttd=4.0)
+    write(spark, scratch, "student_entries", [
+        placed, placed, entry("A2", 2010, None), entry("A3", 2011, 0.0, grad="2013-2014"), (*placed[:6], None, None, None, None, *placed[10:])])
+    plain, kept = Warehouse(spark, scratch), Warehouse(spark, scratch)
+    publish.materialize_cohorts(kept)
+    for figures in (cohort_reports.cohort_rates, lambda wh: cohort_reports.time_to_degree(wh, beside_rates=True)):
+        rows = figures(kept)
+        assert "student_entries" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() >= 3 and rows.columns == figures(plain).columns
+        assert sorted(map(str, rows.collect())) == sorted(map(str, figures(plain).collect()))

snapshot_report: compute unit and cohort sums once per run

Symptom: The snapshot report read 72 MB of shuffled data for 22 MB written, on 0.01 GB of tables.
Evidence: At least four stages each read the same 12 MB of student entries again and removed repeated rows again, for rates, cutoffs and the latest mature cohort.
Fix: As in the publishing job, the cohort rates, times to degree and unit metrics are first written to the checkpoint folder, and all sections start from these. They are bounded by units, periods and the catalog. The job now needs a checkpoint folder; materialize=False works without one.
Effect: at 1 GB of input CPU 1033 -> 929 s, shuffle 1.77 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 11 -> 24 s, peak JVM execution memory of a task 269 -> 235 MB; at 6 GB of input CPU 4066 -> 3019 s, shuffle 11.08 -> 10.93 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.43 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 439 -> 439 MB; with hot keys, at 1 GB of input CPU 1326 -> 960 s, shuffle 2.00 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 269 -> 235 MB.

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from unitlens.functions.formats import stamp_run
 from unitlens.plans import audits, cohort_reports, fact_reports, legacy_extract, report_tables, unit_reports
-from unitlens.plans.publish import PARTITIONS
+from unitlens.plans.publish import PARTITIONS, materialize_cohorts, materialize_units
+from unitlens.session import checkpoint_root
 from unitlens.sources.lookups import load_lookup
 from unitlens.sources.sinks import overwrite_partitions, write_table
 from unitlens.sources.tables import Warehouse
@@ -44,14 +45,20 @@ def write_cohort_trends(spark: SparkSession, base: str, out: str) -> dict[str, s
     }
 
 
-def write_snapshot_report(spark: SparkSession, base: str, out: str, run_date: dt.date | str, glossary: str | None = None) -> str:
+def write_snapshot_report(spark: SparkSession, base: str, out: str, run_date: dt.date | str, glossary: str | None = None,
+                          materialize: bool = True) -> str:
     """The printed snapshot report, divided by run date, section and college.
 
     A run replaces only the partitions it writes.  ``glossary`` names a headed CSV file of
-    terms to print instead of the warehouse's own.
+    terms to print instead of the warehouse's own.  Figures, cutoffs and labels all start from
+    the units' sums; with ``materialize`` these are computed once, in the checkpoint folder.
     """
-    terms = None if glossary is None else load_lookup(spark, glossary)
-    report = report_tables.snapshot_report(Warehouse(spark, base), terms).withColumn("run_date", stamp_run(run_date))
+    terms, wh = None if glossary is None else load_lookup(spark, glossary), Warehouse(spark, base)
+    if materialize:
+        checkpoint_root(spark)
+        materialize_cohorts(wh)
+        materialize_units(wh)
+    report = report_tables.snapshot_report(wh, terms).withColumn("run_date", stamp_run(run_date))
     return overwrite_partitions(report, out, PARTITIONS)
 
 

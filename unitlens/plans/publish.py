@@ -37,12 +37,10 @@ def report_sections(wh: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def materialize_shared(wh: Warehouse) -> None:
-    """Checkpoint the aggregates many sections read, cutting their lineage.
+def materialize_cohorts(wh: Warehouse) -> None:
+    """Checkpoint the cohort rates and times to degree, which are bounded by the units and cohorts.
 
-    All are bounded by the dimensions.  Cohort rates and time to degree are written as one
-    table, so the entries are scanned once for both; the headcounts serve the composition and
-    its change.
+    They are written as one table, so the entries are scanned and shuffled once for both.
     """
     rates, degrees = cohort_reports.cohort_rates(wh), cohort_reports.time_to_degree(wh, beside_rates=True)
     both = stack_tables([df.withColumn("_of", F.lit(name)) for name, df in (("rates", rates), ("degrees", degrees))]).checkpoint()
@@ -50,7 +48,20 @@ def materialize_shared(wh: Warehouse) -> None:
     wh.put("cohort_rates", of_rates)
     for beside_rates in (False, True):
         wh.put(("time_to_degree", beside_rates), of_degrees)
+
+
+def materialize_units(wh: Warehouse) -> None:
+    """Checkpoint the unit metrics, which are bounded by the units, years and catalog."""
     wh.put("unit_metric_values", unit_reports.unit_metric_values(wh).checkpoint())
+
+
+def materialize_shared(wh: Warehouse) -> None:
+    """Checkpoint the aggregates many sections read, cutting their lineage.
+
+    All are bounded by the dimensions; the headcounts serve the composition and its change.
+    """
+    materialize_cohorts(wh)
+    materialize_units(wh)
     headcounts = workforce_reports.workforce_composition(wh)
     wh.put(workforce_reports.composition_key(), headcounts.checkpoint())
 
